@@ -11,22 +11,36 @@ from kerbline.functions import ColumnOrName, as_column
 
 SECONDS_PER_HOUR = 3600
 
+_SECOND = 1_000_000
+_MINUTE = 60 * _SECOND
+_HOUR = 60 * _MINUTE
+_DAY = 24 * _HOUR
+
 _ISO_MINUTE = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d\z"
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?\z"
 
+# Given any format, Spark changes a timestamp's type without applying a time zone. That exposes
+# the stored number, so that the arithmetic needs no calendar objects, which cost more per row
+# than reading the row does.
+_ANY_FORMAT = "yyyy"
+
+
+def _to_micros(moment: ColumnOrName) -> Column:
+    return F.unix_micros(F.to_timestamp_ltz(moment, F.lit(_ANY_FORMAT)))
+
 
-def _exact_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+def _from_micros(micros: Column) -> Column:
+    return F.to_timestamp_ntz(F.timestamp_micros(micros), F.lit(_ANY_FORMAT))
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed whole microseconds from ``start`` to ``end``."""
-    return (_exact_seconds(start, end) * 1_000_000).cast("long")
+    return _to_micros(end) - _to_micros(start)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed seconds from ``start`` to ``end``, fractions included."""
-    return _exact_seconds(start, end).cast("double")
+    return micros_between(start, end) / _SECOND
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -36,27 +50,31 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def add_hours(moment: ColumnOrName, hours: Column) -> Column:
     """``moment`` moved by a whole number of hours."""
-    return as_column(moment) + F.make_dt_interval(hours=hours.cast("int"))
-
-
-def _midnight(moment: ColumnOrName) -> Column:
-    return as_column(moment).cast("date").cast("timestamp_ntz")
+    return _from_micros(_to_micros(moment) + hours * _HOUR)
 
 
 def floor_to_hour(moment: ColumnOrName) -> Column:
     """The start of the hour that ``moment`` falls in."""
-    return add_hours(_midnight(moment), F.hour(moment))
+    micros = _to_micros(moment)
+    return _from_micros(micros - F.pmod(micros, _HOUR))
 
 
 def round_to_hour(moment: ColumnOrName) -> Column:
     """The nearest full hour; an exact half hour goes to the even hour (00:30 down, 01:30 up)."""
-    midnight = _midnight(moment)
-    return add_hours(midnight, F.rint(hours_between(midnight, moment)))
+    micros = _to_micros(moment)
+    past_even_hour = F.pmod(micros, 2 * _HOUR)
+    whole_hours = F.rint(past_even_hour / _HOUR).cast("long")
+    return _from_micros(micros - past_even_hour + whole_hours * _HOUR)
+
+
+def hour_of_day(moment: ColumnOrName) -> Column:
+    """The hour of the day, 0 to 23."""
+    return (F.pmod(_to_micros(moment), _DAY) / _HOUR).cast("int")
 
 
 def minutes_after_midnight(moment: ColumnOrName) -> Column:
     """The minute of the day, 0 to 1439; seconds are ignored."""
-    return F.hour(moment) * 60 + F.minute(moment)
+    return (F.pmod(_to_micros(moment), _DAY) / _MINUTE).cast("int")
 
 
 def calendar_parts(moment: ColumnOrName, prefix: str) -> dict[str, Column]:

@@ -14,7 +14,7 @@ _NOT_FINITE = (math.inf, -math.inf, math.nan)
 
 def nan_to_null(value: ColumnOrName) -> Column:
     """Null in place of NaN, which Spark would otherwise treat as larger than every number."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return F.nanvl(value, F.lit(None))
 
 
 def null_if_in(value: ColumnOrName, *sentinels: float | str) -> Column:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.errors import InputError
 from kerbline.operators.features import LABEL
 from kerbline.operators.ordering import DEFAULT_SEED
-from kerbline.storage import freeze
+from kerbline.storage import freeze, materialize
 
 PREDICTION = "predicted_h"
 VECTOR = "features"
@@ -61,17 +61,11 @@ def fit_encoder(rows: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Learn how to lay out ``features``, in that order, as one vector column.
 
     Each text column becomes ``<name>_code``: its values numbered in ascending order and marked as
-    unordered categories, with one more code for values not seen here. Numbers stay as they are,
-    except that infinities, which MLlib refuses, become very large.
+    unordered categories, with one more code for values not seen here. Numbers stay as they are.
     """
     kinds = dict(rows.dtypes)
     codes = {name: f"{name}_code" for name in features if kinds[name] == "string"}
-    numbers = {name: f"{name}_value" for name in features if name not in codes}
-    bounded = (
-        f"if(abs({name}) > {_LARGEST_FEATURE}, sign({name}) * {_LARGEST_FEATURE}, {name}) AS {alias}"
-        for name, alias in numbers.items()
-    )
-    stages = [SQLTransformer(statement=f"SELECT {', '.join(['*', *bounded])} FROM __THIS__")]
+    stages = []
     if codes:
         stages.append(
             StringIndexer(
@@ -81,7 +75,7 @@ def fit_encoder(rows: DataFrame, features: Sequence[str]) -> PipelineModel:
                 handleInvalid="keep",
             )
         )
-    inputs = [(codes | numbers)[name] for name in features]
+    inputs = [codes.get(name, name) for name in features]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=VECTOR))
     return Pipeline(stages=stages).fit(rows)
 
@@ -91,6 +85,10 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, features: Sequence[str], key: str = "trip_id"):
         self.features = tuple(features)
+        # MLlib scores infinite values but refuses to train on them.
+        finite = {math.inf: _LARGEST_FEATURE, -math.inf: -_LARGEST_FEATURE}
+        doubles = [name for name, kind in rows.dtypes if name in features and kind == "double"]
+        rows = materialize(rows.select(key, LABEL, *features).replace(finite, subset=doubles))
         figures = rows.agg(F.count("*"), F.avg(LABEL), F.stddev_samp(LABEL)).first()
         self.count, self.label_mean, self.label_stddev = figures
         if not self.count:
@@ -164,4 +162,5 @@ def first_trees(model: PipelineModel, count: int) -> PipelineModel:
 
 def importances(model: PipelineModel, features: Sequence[str]) -> dict[str, float]:
     """Each feature's share of the error reduction in the model's splits."""
-    return dict(zip(features, model.stages[-1].featureImportances.toArray().tolist(), strict=True))
+    shares = model.stages[-1].featureImportances.toArray().tolist()
+    return dict(zip(features, shares, strict=True))

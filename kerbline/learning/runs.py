@@ -3,13 +3,11 @@
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import zip_longest
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +21,7 @@ from kerbline.learning.boosting import (
     until_stop,
 )
 from kerbline.learning.evaluation import SCORE_DECIMALS
-from kerbline.sources.tables import small_table
-from kerbline.storage import read_record, write_record
+from kerbline.storage import exists, list_names, read_record, small_table, write_record
 
 
 @dataclass(frozen=True)
@@ -48,14 +45,21 @@ class Run:
         """Store the run in a new folder below ``runs_dir``, and return that folder."""
         folder = f"{runs_dir}/{self.summary['run_id']}"
         self.model.save(f"{folder}/model")
-        record = {"train_rmse": self.train_rmse, "test_rmse": self.test_rmse, "summary": self.summary}
+        record = {name: value for name, value in vars(self).items() if name != "model"}
         write_record(spark, f"{folder}/run.json", record)
         return folder
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Run":
         """Read a run from the folder that :meth:`save` returned."""
-        return cls(PipelineModel.load(f"{folder}/model"), **read_record(spark, f"{folder}/run.json"))
+        record = read_record(spark, f"{folder}/run.json")
+        return cls(PipelineModel.load(f"{folder}/model"), **record)
+
+
+def finished_run(spark: SparkSession, runs_dir: str) -> str | None:
+    """The folder of a run that was saved whole below ``runs_dir``, if there is one."""
+    folders = (f"{runs_dir}/{name}" for name in list_names(spark, runs_dir))
+    return next((folder for folder in folders if exists(spark, f"{folder}/run.json")), None)
 
 
 def of_split(rows: DataFrame, split: str) -> DataFrame:
@@ -95,7 +99,9 @@ def run_training(train: TrainingSet, test: DataFrame, settings: Settings, preset
     return Run(first_trees(model, stop.iteration + 1), curves["train"], curves["test"], summary)
 
 
-def train_and_test(rows: DataFrame, features: Sequence[str], settings: Settings, preset: str) -> Run:
+def train_and_test(
+    rows: DataFrame, features: Sequence[str], settings: Settings, preset: str
+) -> Run:
     """:func:`run_training` on rows that carry their ``split``."""
     train = TrainingSet(of_split(rows, "train"), features)
     return run_training(train, of_split(rows, "test"), settings, preset)
@@ -105,11 +111,4 @@ def fingerprint(rows: DataFrame, settings: Settings) -> str:
     """A name that two runs share only if they have the same rows, in any order, and settings."""
     content = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
     identity = (rows.dtypes, tuple(rows.agg(F.count("*"), content).first()), settings)
-    return hashlib.sha256(repr(identity).encode()).hexdigest()
-
-
-def side_by_side(spark: SparkSession, job: Callable, inputs: Iterable) -> list:
-    """``job`` of each input, run at the same time so that their many short Spark jobs overlap."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
-        return [future.result() for future in futures]
+    return hashlib.sha256(repr(identity).encode()).hexdigest()[:20]

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.errors import InputError
 from kerbline.functions.numbers import METRES_PER_MILE
 from kerbline.operators.balancing import look_up
-from kerbline.routing.crossing import JOURNEY
-from kerbline.routing.network import MM_PER_METRE, length_mm
+from kerbline.routing.network import JOURNEY, MM_PER_METRE, length_mm
 from kerbline.routing.paths import k_shortest_paths, path_legs
 from kerbline.routing.street_map import StreetMap
 from kerbline.routing.tiles import cut_into_tiles
@@ -40,7 +39,7 @@ class StreetSpeeds:
     by_street_moment: DataFrame
 
     def attach(self, segments: DataFrame) -> DataFrame:
-        """Add ``speed_mph`` to segments with an ``hour_of_day`` and ``condition``, or nulls there."""
+        """Add ``speed_mph`` to segments with an ``hour_of_day`` and a ``condition``, if known."""
         rows = segments.withColumn("log_speed", F.lit(self.overall))
         for effects in (self.by_hour, self.by_moment, self.by_street, self.by_street_moment):
             rows = rows.join(effects, effects.drop("effect").columns, "left")

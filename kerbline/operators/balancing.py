@@ -5,10 +5,12 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbline.functions import ColumnOrName
+from kerbline.storage import materialize
 
-_TASKS_PER_CORE = 2
+Solver = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -36,8 +38,8 @@ def solve_by_block(
     work: DataFrame,
     blocks: DataFrame,
     keys: Sequence[str],
-    solve: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    solve: Solver,
+    schema: StructType | str,
     *,
     together: Sequence[ColumnOrName],
     rows_per_call: int,
@@ -46,28 +48,28 @@ def solve_by_block(
 
     Blocks must be of bounded size, but any amount of work may name the same one. That work is
     salted into shares of about ``rows_per_call`` rows, and each share gets its own copy of the
-    block. Rows equal in ``together`` stay in one share. ``work`` is read twice, so pass a stored
-    table if it is costly.
+    block, which is empty if there is no such block. Rows equal in ``together`` stay in one share.
+    ``work`` is read twice, so pass a stored table if it is costly.
     """
-    keys = list(keys)
-    shares = work.groupBy(keys).agg(F.ceil(F.count("*") / rows_per_call).alias("_shares"))
-    salted = look_up(work, shares, keys, "inner").withColumn(
-        "_share", F.pmod(F.xxhash64(*together), "_shares")
-    )
-    copies = blocks.join(shares, keys).withColumn(
-        "_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
-    )
-
+    spark, keys = work.sparkSession, list(keys)
     # Few bytes can mean much work here, so a fixed count keeps Spark from merging partitions.
-    spark = work.sparkSession
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        _TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+    tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
+    share_count = F.ceil(F.count("*") / rows_per_call).alias("_shares")
+    shares = materialize(work.groupBy(keys).agg(share_count))
+    salted = work.join(shares, keys).withColumn("_share", F.pmod(F.xxhash64(*together), "_shares"))
+    # A block's rows are dealt out first, or one task would make all copies of a busy block.
+    copies = (
+        blocks.join(shares, keys)
+        .repartition(tasks, *blocks.columns)
+        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
     )
 
-    def grouped(side: DataFrame):
+    def grouped(side: DataFrame, columns: list[str]):
         # Both sides can stem from one table; new aliases keep their columns apart.
-        own = side.select([F.col(name).alias(name) for name in side.columns if name != "_shares"])
-        return own.repartition(partitions, *keys, "_share").groupBy(*keys, "_share")
+        own = side.selectExpr(*(f"{name} AS {name}" for name in (*columns, "_share")))
+        return own.repartition(tasks, *keys, "_share").groupBy(*keys, "_share")
 
-    return grouped(salted).cogroup(grouped(copies)).applyInArrow(solve, schema)
+    pairs = grouped(salted, work.columns).cogroup(grouped(copies, blocks.columns))
+    return pairs.applyInArrow(lambda rows, block: solve(rows.drop_columns("_share"), block), schema)

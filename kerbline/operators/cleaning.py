@@ -1,13 +1,11 @@
 """Row filters. A comparison with a missing value never rejects a row."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import round_to_hour
+from kerbline.functions.clock import hour_of_day, round_to_hour
 from kerbline.functions.numbers import finite_or_null
 
 OUTLIER_SIGMAS = 3.0
@@ -15,7 +13,7 @@ OUTLIER_SIGMAS = 3.0
 
 def is_complete(columns: Iterable[str]) -> Column:
     """Whether none of ``columns`` is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns) or "true")
 
 
 def drop_incomplete(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -66,8 +64,8 @@ def without_hour_wraparound(trips: DataFrame) -> DataFrame:
     """
     hours = trips.withColumns(
         {
-            "pickup_hour": F.hour(round_to_hour("pickup_ts")),
-            "dropoff_hour": F.hour(round_to_hour("dropoff_ts")),
+            "pickup_hour": hour_of_day(round_to_hour("pickup_ts")),
+            "dropoff_hour": hour_of_day(round_to_hour("dropoff_ts")),
         }
     )
     return drop_where(hours, F.col("pickup_hour") > F.col("dropoff_hour"))

@@ -22,7 +22,7 @@ def with_duration(trips: DataFrame) -> DataFrame:
 
 
 def with_duration_and_speed(trips: DataFrame) -> DataFrame:
-    """Add ``duration_h`` and ``avg_speed`` in miles per hour, null where it is zero or undefined."""
+    """Add ``duration_h`` and ``avg_speed`` in miles per hour, null if zero or undefined."""
     return with_duration(trips).withColumn("avg_speed", average_speed("distance_mi", "duration_h"))
 
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import calendar_parts
+from kerbline.functions.clock import calendar_parts, hour_of_day
 from kerbline.operators.cleaning import drop_incomplete, drop_where, is_complete, outlier_test
 from kerbline.operators.enrichment import with_context
 from kerbline.sources.schemas import WEATHER_MEASURES
@@ -109,10 +109,10 @@ def full_features(enriched: DataFrame) -> DataFrame:
 def basic_features(trips: DataFrame, zones: DataFrame, weather: DataFrame) -> DataFrame:
     """The label and ``BASIC_FEATURES`` of all trips that have them, with no value filter.
 
-    ``pickup_hour`` is the rounded hour that the weather belongs to; ``dropoff_hour`` is not rounded.
+    ``pickup_hour`` is the rounded hour that the weather belongs to; ``dropoff_hour`` is unrounded.
     """
     timed = with_context(trips, zones, weather).withColumns(
-        {"pickup_hour": F.hour("weather_hour"), "dropoff_hour": F.hour("dropoff_ts")}
+        {"pickup_hour": hour_of_day("weather_hour"), "dropoff_hour": hour_of_day("dropoff_ts")}
     )
     # A trip with a duration has both hours, so they need no test of their own.
     complete = drop_incomplete(timed, [LABEL, *_SHARED_FEATURES])

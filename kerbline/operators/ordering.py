@@ -1,4 +1,4 @@
-"""Numbering, ranking and random draws that never sort a table, or a group, in one task."""
+"""Numbering, ranking and random draws that never sort a large table or group in one task."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -8,13 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions import ColumnOrName, as_column
-from kerbline.storage import freeze
+from kerbline.functions import ColumnOrName
+from kerbline.storage import freeze, small_table
 
 DEFAULT_SEED = 123
 TRAIN_SHARE = 0.8
+# The largest group that is given to one task as a whole.
+ROWS_PER_TASK = 1_000_000
 
-_HISTOGRAM_BITS = 11
+_HISTOGRAM_BITS = 12
 
 
 def number_rows(
@@ -30,29 +32,52 @@ def number_rows(
         .sortWithinPartitions(*order_by)
         .withColumns({"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()})
     )
-    # One row per shuffle partition, whatever the table's size: small enough to sort and broadcast.
-    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_slot").alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = sizes.select("_range", (rows_before - F.col("first") + start).alias("_shift"))
+    # One row per shuffle partition, whatever the table's size: safe to collect and to broadcast.
+    sizes = ranged.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect()
+    shifts, number = [], start
+    for index, first_slot, size in sorted(sizes):
+        shifts.append({"_range": index, "_shift": number - first_slot})
+        number += size
+    shifts = small_table(rows.sparkSession, shifts, "_range int, _shift bigint")
     numbered = ranged.join(F.broadcast(shifts), "_range")
     return numbered.select(*rows.columns, (F.col("_slot") + F.col("_shift")).alias(name))
 
 
+def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    """The number of rows in the largest group; 0 if there are no rows."""
+    largest = rows.groupBy(*by).count().orderBy(F.desc("count")).first()
+    return largest["count"] if largest else 0
+
+
 def running_total(
-    rows: DataFrame, weight: ColumnOrName, within: Sequence[str], order_by: Sequence[ColumnOrName]
+    rows: DataFrame,
+    weight: ColumnOrName,
+    within: Sequence[str],
+    order_by: Sequence[ColumnOrName],
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``running``, the sum of ``weight`` up to each row of its group, and the group ``total``.
 
-    A window would give each group to one task. Here a large group spans several ranges of the
-    sort order, which are summed separately and then offset against each other.
+    A window gives each group to one task, so it is used only if all groups are small enough.
+    Otherwise groups span several ranges of the sort order, which are summed separately and then
+    offset against each other. ``rows`` is read twice.
     """
+
+    def so_far(*group: str) -> Column:
+        up_to_row = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(weight).over(up_to_row.partitionBy(*group).orderBy(*order_by))
+
+    if largest_group(rows, within) <= rows_per_task:
+        total = F.sum(weight).over(Window.partitionBy(*within))
+        return rows.withColumns({"running": so_far(*within), "total": total})
+
     ranged = freeze(
         rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
-    ).withColumns({"_group": F.struct(*within), "_weight": as_column(weight)})
+    ).withColumn("_group", F.struct(*within))
     group = Window.partitionBy("_group")
     offsets = (
         ranged.groupBy("_group", "_range")
-        .agg(F.sum("_weight").alias("part"))
+        .agg(F.sum(weight).alias("part"))
         .select(
             "_group",
             "_range",
@@ -60,48 +85,45 @@ def running_total(
             F.sum("part").over(group).alias("total"),
         )
     )
-    so_far = (
-        Window.partitionBy("_group", "_range")
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = F.col("_before") + F.sum("_weight").over(so_far)
+    running = F.col("_before") + so_far("_group", "_range")
     placed = ranged.join(offsets, ["_group", "_range"])
     return placed.select(*rows.columns, running.alias("running"), "total")
 
 
 class _Stretch(NamedTuple):
-    """The keys from ``low`` to ``high``, and how many rows have a smaller key."""
+    """The keys from ``low`` to ``high``: how many rows have one, and how many a smaller key."""
 
     low: int
     high: int
-    rows_before: int
+    rows: int = 0
+    rows_before: int = 0
 
 
 class KeyOrder:
-    """Finds the key at any position in the sort order of a non-null bigint, without sorting.
+    """Finds the key at any position in the sort order of a bigint column, without sorting.
 
     Each pass takes a fixed-size histogram of the stretches of keys that hold a wanted position,
     and keeps the bin that holds it. Only bin counts are shuffled; 10^12 evenly spread keys take
-    four passes over the one column.
+    four passes over the one column. Null keys have no position.
     """
 
     def __init__(self, rows: DataFrame, key: ColumnOrName):
-        self._keys = rows.select(as_column(key).alias("key"))
-        self.count, low, high = self._keys.agg(F.count("key"), F.min("key"), F.max("key")).first()
-        self._whole = _Stretch(low, high, 0)
+        self._keys = rows.select(key).toDF("key")
+        self._bins = self._split([_Stretch(-(2**63), 2**63 - 1)])
+        self.count = sum(stretch.rows for stretch in self._bins)
 
     def keys_at(self, positions: Iterable[int]) -> dict[int, int]:
         """The key at each position, counted from 0. Positions beyond the table are left out."""
-        held_by = {position: self._whole for position in positions if 0 <= position < self.count}
-        while wide := {stretch for stretch in held_by.values() if stretch.low < stretch.high}:
-            bins = self._histograms(sorted(wide))
-            for position, stretch in held_by.items():
-                if stretch in wide:
-                    held_by[position] = max(b for b in bins[stretch] if b.rows_before <= position)
-        return {position: stretch.low for position, stretch in held_by.items()}
-
-    def _histograms(self, stretches: list[_Stretch]) -> dict[_Stretch, list[_Stretch]]:
+        positions = {position for position in positions if 0 <= position < self.count}
+        bins = self._bins
+        while True:
+            held_by = {at: max(b for b in bins if b.rows_before <= at) for at in positions}
+            wide = {stretch for stretch in held_by.values() if stretch.low < stretch.high}
+            if not wide:
+                return {at: stretch.low for at, stretch in held_by.items()}
+            bins = [*(set(held_by.values()) - wide), *self._split(sorted(wide))]
+
+    def _split(self, stretches: list[_Stretch]) -> list[_Stretch]:
         def bin_of(index: int, stretch: _Stretch) -> Column:
             shift = max((stretch.high - stretch.low).bit_length() - _HISTOGRAM_BITS, 0)
             place = F.struct(F.lit(index).alias("stretch"), F.shiftright("key", shift).alias("bin"))
@@ -114,10 +136,9 @@ class KeyOrder:
             .groupBy("place.stretch", "place.bin")
             .agg(F.min("key"), F.max("key"), F.count("*"))
         )
-        bins = {stretch: [] for stretch in stretches}
-        passed = [stretch.rows_before for stretch in stretches]
+        bins, passed = [], [stretch.rows_before for stretch in stretches]
         for index, _, low, high, size in sorted(counts.collect()):
-            bins[stretches[index]].append(_Stretch(low, high, passed[index]))
+            bins.append(_Stretch(low, high, size, passed[index]))
             passed[index] += size
         return bins
 
@@ -152,6 +173,7 @@ def split_rows(
     """Add ``split``: ``train`` for exactly ``floor(train_share * n)`` random rows, else ``test``.
 
     The rows are not shuffled: once the draw at the cut is known, each compares its own to it.
+    Finding the cut reads the key column a few times.
     """
     if not 0 <= train_share <= 1:
         raise ValueError(f"train_share must be between 0 and 1, not {train_share}")

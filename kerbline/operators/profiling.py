@@ -59,18 +59,46 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return drop_incomplete(values, ["value"]).groupBy("column_name", "value").count()
 
 
+def missing_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``, the ``missing_rows`` and the ``only_missing_rows`` that lack no other.
+
+    Few patterns of gaps occur, so rows are first counted per pattern, one bit for each column.
+    """
+    bits = {name: 1 << index for index, name in enumerate(columns)}
+    gaps = F.expr(" + ".join(f"if(`{name}` IS NULL, {bit}L, 0L)" for name, bit in bits.items()))
+    figures = (
+        f"struct(sum(if(gaps & {bit} > 0, count, 0)) AS missing_rows,"
+        f" sum(if(gaps = {bit}, count, 0)) AS only_missing_rows) AS `{name}`"
+        for name, bit in bits.items()
+    )
+    totals = rows.groupBy(gaps.alias("gaps")).count().selectExpr(*figures)
+    return totals.unpivot([], None, "column_name", "of").select("column_name", "of.*").fillna(0)
+
+
+def describe_columns(rows: DataFrame) -> DataFrame:
+    """Each ``column_name`` with its ``data_type``, the ``row_count`` and its ``missing_rows``."""
+    figures = (
+        f"struct('{kind}' AS data_type, count(*) AS row_count,"
+        f" count(*) - count(`{name}`) AS missing_rows) AS `{name}`"
+        for name, kind in rows.dtypes
+    )
+    described = rows.selectExpr(*figures).unpivot([], None, "column_name", "of")
+    return described.select("column_name", "of.*")
+
+
 def figures_table(rows: DataFrame, sections: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Evaluate named aggregates together, as rows of ``section``, ``item`` and ``value``."""
-    figures = [
-        F.struct(
-            F.lit(section).alias("section"),
-            F.lit(item).alias("item"),
-            figure.cast("double").alias("value"),
-        )
+    figures = (
+        figure.alias(f"{section}/{item}")
         for section, items in sections.items()
         for item, figure in items.items()
-    ]
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    )
+    name = F.split("name", "/", 2)
+    return (
+        rows.agg(*figures)
+        .unpivot([], None, "name", "value")
+        .select(name[0].alias("section"), name[1].alias("item"), F.col("value").cast("double"))
+    )
 
 
 def profile(trips: DataFrame) -> DataFrame:

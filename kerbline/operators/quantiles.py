@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.ordering import running_total
+from kerbline.operators.ordering import ROWS_PER_TASK, running_total
+from kerbline.storage import materialize
 
 
 def summarize_groups(
@@ -14,6 +15,7 @@ def summarize_groups(
     column: str,
     quantiles: Mapping[str, float],
     means: Mapping[str, str] | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """One row per group, with its number of ``rows``, exact quantiles of ``column`` and means.
 
@@ -44,7 +46,7 @@ def summarize_groups(
         between = lower + (upper - lower) * F.max(position - F.floor(position))
         return F.when(lower == upper, lower).otherwise(between)
 
-    placed = running_total(counted, "copies", within=by, order_by=["value"])
+    placed = running_total(materialize(counted), "copies", by, ["value"], rows_per_task)
     return placed.groupBy(*by).agg(
         F.sum("copies").alias("rows"),
         *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in means),

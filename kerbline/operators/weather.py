@@ -34,23 +34,23 @@ _RECENCY = ("fetched_at", "payload_id", "position")
 
 
 def _envelope() -> Column:
-    """The body inside an outer object.
+    """The body in a list, followed by an end marker.
 
     Spark's JSON parsers ignore whatever follows the first value. Inside an envelope, such text
     is an error.
     """
-    return F.concat(F.lit('{"answers":['), "body", F.lit('],"closed":true}'))
+    return F.concat(F.lit('{"answers":['), "body", F.lit(',{"_end":true}]}'))
 
 
 def _envelope_schema(time_type: str, measure_type: str) -> str:
     measures = ", ".join(f"{name}: array<{measure_type}>" for name in _MEASURE_ARRAYS)
-    answer = f"struct<hourly: struct<time: array<{time_type}>, {measures}>>"
-    return f"struct<answers: array<{answer}>, closed: boolean, corrupt: string>"
+    answer = f"struct<hourly: struct<time: array<{time_type}>, {measures}>, _end: boolean>"
+    return f"struct<answers: array<{answer}>, corrupt: string>"
 
 
 def _only_answer(envelope: Column) -> Column:
     answers = envelope["answers"]
-    return F.when(envelope["closed"] & (F.array_size(answers) == 1), F.get(answers, 0))
+    return F.when((F.array_size(answers) == 2) & F.get(answers, 1)["_end"], F.get(answers, 0))
 
 
 def _array_lengths(hourly: Column) -> list[Column]:
@@ -84,7 +84,8 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     rows = _computed_once(payloads, "_typed", typed)
     answer = F.when(F.col("_typed.corrupt").isNull(), _only_answer(F.col("_typed")))
     rows = rows.withColumn("_answer", answer)
-    usable = _shape_fault(F.col("_answer")).isNull() & F.forall("_answer.hourly.time", is_iso_minute)
+    has_real_times = F.forall("_answer.hourly.time", is_iso_minute)
+    usable = _shape_fault(F.col("_answer")).isNull() & has_real_times
     rows = _computed_once(rows, "hourly", F.when(usable, F.col("_answer.hourly")))
 
     untyped = F.try_variant_get(

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbline.errors import InputError
 from kerbline.learning.boosting import BASIC, FULL, QUICK, Settings, TrainingSet, importances
-from kerbline.learning.runs import Run, of_split, run_training, side_by_side
+from kerbline.learning.runs import Run, of_split, run_training
 from kerbline.operators.features import (
     BASIC_FEATURES,
     FULL_FEATURES,
@@ -20,11 +21,11 @@ from kerbline.operators.features import (
     with_calendar,
 )
 from kerbline.operators.ordering import split_rows
-from kerbline.plans.forecasting import split_by_delivery
-from kerbline.plans.preparation import build_features_basic, cleaned_trips, enrich_trips
+from kerbline.plans.inputs import cleaned_trips, split_by_delivery
+from kerbline.plans.preparation import build_features_basic, enrich_trips
+from kerbline.session import side_by_side
 from kerbline.sources.run_log import append_to_run_log
-from kerbline.sources.tables import small_table
-from kerbline.storage import materialize, output_folder
+from kerbline.storage import materialize, output_folder, small_table
 
 
 def compare_feature_sets(
@@ -60,7 +61,7 @@ def compare_feature_sets(
             "mean_only_train_rmse": (train.label_stddev or 0.0) * math.sqrt(1 - 1 / train.count),
         }
 
-    results = side_by_side(spark, measure, variants)
+    results = side_by_side(spark, *(partial(measure, variant) for variant in variants))
     for run, _ in results:
         append_to_run_log(spark, f"{out_dir}/run_log", run.summary)
     return small_table(
@@ -93,7 +94,8 @@ def tune_duration_model(
         replace(FULL, rounds=rounds, max_depth=depth, learning_rate=rate)
         for depth, rate in sorted(product(depths, learning_rates))
     ]
-    runs = side_by_side(spark, lambda point: run_training(train, validation, point, "tune"), grid)
+    fits = (partial(run_training, train, validation, point, "tune") for point in grid)
+    runs = side_by_side(spark, *fits)
     run_log = f"{output_folder(spark, out_dir)}/run_log"
     for run in runs:
         append_to_run_log(spark, run_log, run.summary)
@@ -119,7 +121,7 @@ def tune_duration_model(
 
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
-    """Rank the features by their share of the error reduction, marking those that leak the label."""
+    """Rank the features by their share of the error reduction; mark those that leak the label."""
     model = TrainingSet(cleaned_trips(spark, data_dir), FULL_FEATURES).fit(settings)
     shares = importances(model, FULL_FEATURES)
     ranked = sorted(shares, key=lambda name: (-shares[name], name))

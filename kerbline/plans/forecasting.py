@@ -1,6 +1,6 @@
 """Learning from earlier deliveries and predicting the newest, as a model in service has to."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from kerbline.learning.evaluation import error, mae, rmse, with_errors
 from kerbline.learning.runs import of_split
 from kerbline.operators.features import FULL_FEATURES, LABEL, PRE_TRIP_FEATURES, pickup_hour_of_day
 from kerbline.operators.profiling import ROUTE
-from kerbline.plans.preparation import cleaned_trips
+from kerbline.plans.inputs import split_by_delivery
 from kerbline.sources.tables import read_table
 from kerbline.storage import materialize, output_folder, save
 
@@ -19,41 +19,32 @@ from kerbline.storage import materialize, output_folder, save
 DISPUTED = 4
 
 
-def split_by_delivery(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The cleaned trips with ``split``: ``test`` for the newest delivery, else ``train``."""
-    newest = read_table(spark, data_dir, "trips").agg(F.max("file_month")).first()[0]
-    split = F.when(F.col("file_month") == newest, "test").otherwise("train")
-    return cleaned_trips(spark, data_dir, ["file_month", *carry]).withColumn("split", split)
-
-
-def fit_and_save_model(rows: DataFrame, path: str, settings: Settings = QUICK) -> None:
-    """Fit all features on the ``train`` rows; save the model with its feature order and codes."""
-    TrainingSet(of_split(rows, "train"), FULL_FEATURES).fit(settings).write().overwrite().save(path)
-
-
-def _stored_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None, settings: Settings
-) -> DataFrame:
-    out_dir = output_folder(spark, out_dir)
-    rows = split_by_delivery(spark, data_dir)
-    fit_and_save_model(rows, f"{out_dir}/model", settings)
+def _train_and_predict(rows: DataFrame, out_dir: str | None, settings: Settings) -> DataFrame:
+    out_dir = output_folder(rows.sparkSession, out_dir)
+    fitted = TrainingSet(of_split(rows, "train"), FULL_FEATURES).fit(settings)
+    fitted.write().overwrite().save(f"{out_dir}/model")
     scored = predict(PipelineModel.load(f"{out_dir}/model"), of_split(rows, "test"))
     hour = pickup_hour_of_day().alias("hour_of_day")
     predictions = scored.select("trip_id", "pickup_borough", hour, LABEL, PREDICTION)
     return save(with_errors(predictions), f"{out_dir}/predictions")
 
 
-def _predictions(spark: SparkSession, data_dir: str, scored_dir: str | None) -> DataFrame:
+def _predictions(
+    spark: SparkSession, scored_dir: str | None, rows: Callable[[], DataFrame]
+) -> DataFrame:
     if scored_dir is None:
-        return _stored_predictions(spark, data_dir, None, QUICK)
+        return _train_and_predict(rows(), None, QUICK)
     return spark.read.parquet(f"{scored_dir}/predictions")
 
 
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = QUICK
 ) -> DataFrame:
-    """Train on earlier deliveries, save the ``model``, load it, and save its ``predictions``."""
-    predictions = _stored_predictions(spark, data_dir, out_dir, settings)
+    """Train on earlier deliveries, save the ``model``, load it, and save its ``predictions``.
+
+    The saved model carries its feature order and borough codes, so it is all that scoring needs.
+    """
+    predictions = _train_and_predict(split_by_delivery(spark, data_dir), out_dir, settings)
     return predictions.select("trip_id", LABEL, PREDICTION, "abs_error_h")
 
 
@@ -65,20 +56,22 @@ def prediction_lookup(
 ) -> DataFrame:
     """Look up the stored prediction for ``trip_ids``, by default for all disputed trips.
 
-    ``status`` is ``scored``, or says why there is none: ``rejected`` by cleaning, or ``trained_on``.
+    ``status`` is ``scored``, or says why there is none: ``rejected`` by cleaning or ``trained_on``.
     ``scored_dir`` is the output of :func:`score_with_saved_model`, which runs first without it.
     """
-    by_id = trip_ids is not None
-    is_asked = F.col("trip_id").isin(list(trip_ids)) if by_id else F.col("payment_type") == DISPUTED
-    asked = read_table(spark, data_dir, "trips").where(is_asked).select("trip_id")
-    cleaned = split_by_delivery(spark, data_dir, ["payment_type"]).where(is_asked)
+    if trip_ids is None:
+        is_asked, needing = F.col("payment_type") == DISPUTED, ["payment_type"]
+    else:
+        is_asked, needing = F.col("trip_id").isin(list(trip_ids)), []
+    asked = read_table(spark, data_dir, "trips", needing).where(is_asked).select("trip_id")
+    cleaned = split_by_delivery(spark, data_dir, needing)
+    stored = _predictions(spark, scored_dir, lambda: cleaned).select("trip_id", PREDICTION)
     status = (
         F.when(F.col("split") == "test", "scored")
         .when(F.col("split") == "train", "trained_on")
         .otherwise("rejected")
     )
-    stored = _predictions(spark, data_dir, scored_dir).select("trip_id", PREDICTION)
-    found = asked.join(cleaned, "trip_id", "left").join(stored, "trip_id", "left")
+    found = asked.join(cleaned.where(is_asked), "trip_id", "left").join(stored, "trip_id", "left")
     return found.select("trip_id", status.alias("status"), LABEL, PREDICTION)
 
 
@@ -87,8 +80,8 @@ def error_breakdown(spark: SparkSession, data_dir: str, scored_dir: str | None =
 
     ``scored_dir`` is the output of :func:`score_with_saved_model`, which runs first without it.
     """
-    groups = _predictions(spark, data_dir, scored_dir).groupBy("pickup_borough", "hour_of_day")
-    return groups.agg(
+    predictions = _predictions(spark, scored_dir, lambda: split_by_delivery(spark, data_dir))
+    return predictions.groupBy("pickup_borough", "hour_of_day").agg(
         F.count("*").alias("trips"),
         F.avg(LABEL).alias("mean_duration_h"),
         F.avg(error()).alias("bias_h"),
@@ -97,7 +90,9 @@ def error_breakdown(spark: SparkSession, data_dir: str, scored_dir: str | None =
     )
 
 
-def train_pre_trip_model(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
+def train_pre_trip_model(
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK
+) -> DataFrame:
     """Predict the newest delivery from only what is known when a trip starts."""
     rows = split_by_delivery(spark, data_dir)
     model = TrainingSet(of_split(rows, "train"), PRE_TRIP_FEATURES).fit(settings)

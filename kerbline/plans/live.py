@@ -1,15 +1,16 @@
 """The streaming jobs, bound to folders.
 
 New Parquet files of a table arrive in ``<inbox>/<table name>``; tables at rest are in
-``data_dir``. A job takes in what has arrived since its last run on the same ``out_dir``, and returns
-its output. With ``every``, such as ``"1 minute"``, it keeps running instead.
+``data_dir``. A job takes in what has arrived since its last run on the same ``out_dir``, and
+returns its output. If its ``pace`` says how often to look, it keeps running instead.
 """
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.plans.streets import read_street_map
-from kerbline.sources.tables import read_tables, stream_table
+from kerbline.plans.inputs import read_street_map
+from kerbline.sources.tables import read_tables
+from kerbline.streaming.feeds import CATCH_UP, Pace, stream_table
 from kerbline.streaming.requests import start_routing
 from kerbline.streaming.trips import (
     start_enrichment,
@@ -22,12 +23,12 @@ from kerbline.streaming.weather import start_weather_matching, start_weather_ups
 
 
 def stream_enrich_trips(
-    spark: SparkSession, inbox: str, data_dir: str, out_dir: str, every: str | None = None
+    spark: SparkSession, inbox: str, data_dir: str, out_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Enrich arriving trips with boroughs, weather, duration and speed; keep the complete ones."""
     zones, weather = read_tables(spark, data_dir, "zones", "weather")
-    trips = stream_table(spark, inbox, "trips")
-    return start_enrichment(trips, zones, weather, out_dir, every).finish()
+    trips = stream_table(spark, inbox, "trips", pace)
+    return start_enrichment(trips, zones, weather, out_dir, pace).finish()
 
 
 def stream_score_trips(
@@ -36,54 +37,57 @@ def stream_score_trips(
     data_dir: str,
     model_dir: str,
     out_dir: str,
-    every: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Predict the duration of arriving trips with a saved model, and record each residual."""
     zones, weather = read_tables(spark, data_dir, "zones", "weather")
-    trips, model = stream_table(spark, inbox, "trips"), PipelineModel.load(model_dir)
-    return start_scoring(trips, zones, weather, model, out_dir, every).finish()
+    trips, model = stream_table(spark, inbox, "trips", pace), PipelineModel.load(model_dir)
+    return start_scoring(trips, zones, weather, model, out_dir, pace).finish()
 
 
 def stream_quality_counters(
-    spark: SparkSession, inbox: str, out_dir: str, every: str | None = None
+    spark: SparkSession, inbox: str, out_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep data-quality counts and duration statistics for each delivery while it arrives."""
-    return start_quality_counters(stream_table(spark, inbox, "trips"), out_dir, every).finish()
+    trips = stream_table(spark, inbox, "trips", pace)
+    return start_quality_counters(trips, out_dir, pace).finish()
 
 
 def stream_top_routes(
-    spark: SparkSession, inbox: str, out_dir: str, every: str | None = None
+    spark: SparkSession, inbox: str, out_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep a live list of the ten busiest routes."""
-    return start_top_routes(stream_table(spark, inbox, "trips"), out_dir, every).finish()
+    trips = stream_table(spark, inbox, "trips", pace)
+    return start_top_routes(trips, out_dir, pace).finish()
 
 
 def stream_hourly_zone_counts(
-    spark: SparkSession, inbox: str, out_dir: str, every: str | None = None
+    spark: SparkSession, inbox: str, out_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep hourly pickup counts and durations per zone up to date, late trips included."""
-    return start_hourly_zone_counts(stream_table(spark, inbox, "trips"), out_dir, every).finish()
+    trips = stream_table(spark, inbox, "trips", pace)
+    return start_hourly_zone_counts(trips, out_dir, pace).finish()
 
 
 def stream_trips_with_weather(
-    spark: SparkSession, inbox: str, out_dir: str, every: str | None = None
+    spark: SparkSession, inbox: str, out_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match arriving trips with arriving hourly weather, whichever comes first."""
-    trips, weather = stream_table(spark, inbox, "trips"), stream_table(spark, inbox, "weather")
-    return start_weather_matching(trips, weather, out_dir, every).finish()
+    trips, weather = (stream_table(spark, inbox, name, pace) for name in ("trips", "weather"))
+    return start_weather_matching(trips, weather, out_dir, pace).finish()
 
 
 def stream_weather_upsert(
-    spark: SparkSession, inbox: str, out_dir: str, every: str | None = None
+    spark: SparkSession, inbox: str, out_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the hourly weather table current from overlapping, revised and broken answers."""
-    payloads = stream_table(spark, inbox, "weather_payloads")
-    return start_weather_upsert(payloads, out_dir, every).finish()
+    payloads = stream_table(spark, inbox, "weather_payloads", pace)
+    return start_weather_upsert(payloads, out_dir, pace).finish()
 
 
 def stream_route_requests(
-    spark: SparkSession, inbox: str, data_dir: str, out_dir: str, every: str | None = None
+    spark: SparkSession, inbox: str, data_dir: str, out_dir: str, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Answer arriving route requests, once each, with their three shortest routes."""
-    requests = stream_table(spark, inbox, "route_requests")
-    return start_routing(requests, read_street_map(spark, data_dir), out_dir, every).finish()
+    requests = stream_table(spark, inbox, "route_requests", pace)
+    return start_routing(requests, read_street_map(spark, data_dir), out_dir, pace).finish()

@@ -1,4 +1,4 @@
-"""Taking in monthly trip deliveries."""
+"""Taking in the raw files: monthly trip deliveries and the CSV tables."""
 
 import logging
 from collections.abc import Sequence
@@ -7,15 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.features import LABEL, METER_COLUMNS, enrich
-from kerbline.plans.preparation import read_trip_inputs
+from kerbline.plans.inputs import read_trip_inputs
+from kerbline.sources.csv_files import read_aliases_csv, read_weather_csv, read_zones_csv
 from kerbline.sources.deliveries import find_deliveries, read_deliveries
 from kerbline.sources.stored_table import StoredTable, parts_of
 from kerbline.sources.tables import read_table
-from kerbline.storage import output_folder
+from kerbline.storage import output_folder, save
 
 log = logging.getLogger(__name__)
 
 
+def load_zone_lookup(spark: SparkSession, csv: str, out_dir: str | None = None) -> DataFrame:
+    """Load the zone lookup from its quoted, comma-separated file into ``zones.parquet``."""
+    return save(read_zones_csv(spark, csv), f"{output_folder(spark, out_dir)}/zones.parquet")
+
+
+def load_zone_aliases(spark: SparkSession, csv: str, out_dir: str | None = None) -> DataFrame:
+    """Load the semicolon-separated zone-to-place list into ``zone_aliases.parquet``."""
+    aliases = read_aliases_csv(spark, csv)
+    return save(aliases, f"{output_folder(spark, out_dir)}/zone_aliases.parquet")
+
+
+def load_weather_csv(spark: SparkSession, csv: str, out_dir: str | None = None) -> DataFrame:
+    """Load hourly weather, with wall-clock times, from its CSV file into ``weather.parquet``."""
+    return save(read_weather_csv(spark, csv), f"{output_folder(spark, out_dir)}/weather.parquet")
+
+
 def ingest_trip_files(
     spark: SparkSession,
     deliveries_dir: str,

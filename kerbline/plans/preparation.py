@@ -1,6 +1,6 @@
 """From raw trips to the tables that models are trained on."""
 
-from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +22,10 @@ from kerbline.operators.ordering import (
     shuffle_rows,
     split_rows,
 )
+from kerbline.plans.inputs import cleaned_trips, read_trip_inputs
 from kerbline.sources.schemas import WEATHER_MEASURES
 from kerbline.sources.tables import read_table, read_tables
-from kerbline.storage import output_folder, save
-
-
-def read_trip_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The trips, zones and weather of a data folder."""
-    return read_tables(spark, data_dir, "trips", "zones", "weather")
-
-
-def cleaned_trips(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The rows of :func:`build_features_full`, unsaved, so that a report reads only what it uses."""
-    return full_features(enrich(*read_trip_inputs(spark, data_dir), carry))
+from kerbline.storage import materialize, output_folder, save
 
 
 def attach_zones_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +35,13 @@ def attach_zones_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select("trip_id", *details, "weather_hour", *WEATHER_MEASURES)
 
 
-def attach_places(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
-    """Translate both zones of each trip into place names that can be located on a map."""
+def attach_places(
+    spark: SparkSession, data_dir: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Translate both zones of each trip into place names that can be located on a map.
+
+    A zone with two places doubles its trips. With ``left``, trips without a place are kept.
+    """
     trips, zones, aliases = read_tables(spark, data_dir, "trips", "zones", "zone_aliases")
     placed = attach_zone_places(trips, zone_places(zones, aliases), how)
     names = (f"{end}_{name}" for end in TRIP_ENDS for name in ("zone_name", "place"))
@@ -64,8 +60,10 @@ def enrich_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return save(enriched, f"{output_folder(spark, out_dir)}/enriched")
 
 
-def build_features_full(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save ``enriched``, then ``features_full``: the duration and 25 features of the clean trips."""
+def build_features_full(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Save ``enriched``, then ``features_full``: the duration and 25 features of clean trips."""
     out_dir = output_folder(spark, out_dir)
     return save(full_features(enrich_trips(spark, data_dir, out_dir)), f"{out_dir}/features_full")
 
@@ -79,7 +77,7 @@ def build_features_basic(
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number all trips from 0 in pickup order, and save them in that order as ``numbered_trips``."""
+    """Number all trips from 0 in pickup order, and save them so sorted as ``numbered_trips``."""
     trips = read_table(spark, data_dir, "trips")
     numbered = number_rows(trips, [F.asc_nulls_last("pickup_ts"), "trip_id"])
     saved = save(numbered, f"{output_folder(spark, out_dir)}/numbered_trips")
@@ -95,8 +93,9 @@ def shuffle_trips(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def split_train_test(
     spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Divide the cleaned trips at random into an exact share for training and the rest for tests."""
-    split = split_rows(cleaned_trips(spark, data_dir), train_share=train_share, seed=seed)
+    """Divide the cleaned trips at random into an exact share to train on and the rest to test."""
+    trips = materialize(cleaned_trips(spark, data_dir).select("trip_id", "pickup_borough", LABEL))
+    split = split_rows(trips, train_share=train_share, seed=seed)
     return split.select("trip_id", "split", "pickup_borough", LABEL)
 
 

@@ -14,8 +14,14 @@ from kerbline.operators.balancing import look_up
 from kerbline.operators.cleaning import OUTLIER_SIGMAS, drop_incomplete, is_beyond, spread_of
 from kerbline.operators.enrichment import named_aliases, with_duration, with_duration_and_speed
 from kerbline.operators.ordering import KeyOrder, rows_at, running_total
-from kerbline.operators.profiling import ROUTE, check_counts, profile, value_counts
-from kerbline.routing.geocoding import geocode, place_index
+from kerbline.operators.profiling import (
+    ROUTE,
+    check_counts,
+    describe_columns,
+    profile,
+    value_counts,
+)
+from kerbline.routing.geocoding import Geocoder
 from kerbline.sources.schemas import TABLES
 from kerbline.sources.tables import read_table, read_tables
 from kerbline.storage import materialize
@@ -43,22 +49,13 @@ def describe_tables(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = tuple(TABLES)
 ) -> DataFrame:
     """List every column of the input tables with its type, its table's size and its gaps."""
-
-    def describe(name: str) -> DataFrame:
-        table = read_table(spark, data_dir, name)
-        columns = (
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(kind).alias("data_type"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(column)).alias("missing_rows"),
-            )
-            for column, kind in table.dtypes
+    described = (
+        describe_columns(read_table(spark, data_dir, name)).select(
+            F.lit(name).alias("table_name"), "*"
         )
-        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
-
-    return reduce(DataFrame.unionByName, map(describe, tables))
+        for name in tables
+    )
+    return reduce(DataFrame.unionByName, described)
 
 
 def inspect_trips(
@@ -107,7 +104,7 @@ def monthly_vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         zero_durations="zero_duration",
         outside_month="outside_month",
     )
-    trips = read_table(spark, data_dir, "trips")
+    trips = read_table(spark, data_dir, "trips", needing=["vendor_id"])
     return trips.groupBy("file_month", "vendor_id").agg(F.count("*").alias("trips"), *faults)
 
 
@@ -130,11 +127,15 @@ def charge_value_counts(
 
 def negative_fare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each negative fare, find the rides that it could cancel: same trip, opposite fare."""
-    trips = read_table(spark, data_dir, "trips").withColumn("amount", F.abs("fare_amount"))
+    trips = read_table(spark, data_dir, "trips", needing=["vendor_id"])
+    trips = trips.withColumn("amount", F.abs("fare_amount"))
     ride = ["vendor_id", "pickup_ts", "dropoff_ts", *ROUTE, "amount"]
     refunds = trips.where(F.col("fare_amount") < 0).select("trip_id", "fare_amount", *ride)
+    # Refunds are rare, so a list of their hashes rules out most rides before any are grouped.
+    hashes = materialize(refunds.select(F.xxhash64(*ride).alias("refunded")).distinct())
     originals = (
         trips.where(F.col("fare_amount") > 0)
+        .join(hashes, F.xxhash64(*ride) == F.col("refunded"), "left_semi")
         .groupBy(ride)
         .agg(F.count("*").alias("candidates"), F.min("trip_id").alias("original_trip_id"))
     )
@@ -146,7 +147,7 @@ def negative_fare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_duration_outliers(
     spark: SparkSession, data_dir: str, sigmas: float = OUTLIER_SIGMAS
 ) -> DataFrame:
-    """Flag trips that are far too long or short for their own route, which a global bound misses."""
+    """Flag trips far too long or short for their own route, which a global bound misses."""
     complete = drop_incomplete(
         read_table(spark, data_dir, "trips"), ["pickup_ts", "dropoff_ts", *ROUTE]
     )
@@ -162,7 +163,7 @@ def route_duration_outliers(
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of duration, distance and fare per pickup zone with mergeable sketches."""
+    """Estimate the spread of duration, distance and fare per pickup zone, with sketches."""
     measures = ("distance_mi", "fare_amount", "duration_h")
     shares = list(_SPREAD_QUANTILES.values())
     trips = with_duration(drop_incomplete(read_table(spark, data_dir, "trips"), ["pickup_zone_id"]))
@@ -199,7 +200,8 @@ def alias_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     places = named_aliases(aliases).groupBy("zone_name", "place").count()
     of_aliases = (
-        geocode(places, "place", place_index(gazetteer))
+        Geocoder(gazetteer, only=aliases)
+        .locate(places, "place")
         .groupBy("zone_name")
         .agg(
             F.sum("count").alias("alias_rows"),
@@ -208,4 +210,6 @@ def alias_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     coverage = of_zones.join(of_aliases, "zone_name", "full").fillna(0)
-    return coverage.select("zone_name", "zones", "alias_rows", "places", "located_places", "pickups")
+    return coverage.select(
+        "zone_name", "zones", "alias_rows", "places", "located_places", "pickups"
+    )

@@ -10,7 +10,8 @@ from kerbline.operators.features import (
     completeness_rules,
     with_rejection_reason,
 )
-from kerbline.plans.preparation import read_trip_inputs
+from kerbline.operators.profiling import missing_counts
+from kerbline.plans.inputs import read_trip_inputs
 from kerbline.storage import output_folder, save
 
 # The stages of cleaning that follow "raw" and "complete", each with the reason it rejects for.
@@ -64,19 +65,4 @@ def quarantine_trips(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def missing_after_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per enriched column, count the trips that lack it, and those that lack nothing else."""
-    joined = with_context(*read_trip_inputs(spark, data_dir))
-    # Few patterns of gaps occur, so trips are counted per pattern, one bit for each column.
-    bits = {name: 1 << index for index, name in enumerate(ENRICHED_COLUMNS)}
-    gaps = sum(F.col(name).isNull().cast("long") * bit for name, bit in bits.items())
-    columns = (
-        F.struct(F.lit(name).alias("column_name"), F.lit(bit).alias("bit"))
-        for name, bit in bits.items()
-    )
-    patterns = joined.groupBy(gaps.alias("gaps")).count().select("*", F.inline(F.array(*columns)))
-    lacks_it = F.col("gaps").bitwiseAND(F.col("bit")) != 0
-    lacks_only_it = F.col("gaps") == F.col("bit")
-    counts = patterns.groupBy("column_name").agg(
-        F.sum(F.when(lacks_it, F.col("count"))).alias("missing_rows"),
-        F.sum(F.when(lacks_only_it, F.col("count"))).alias("only_missing_rows"),
-    )
-    return counts.fillna(0)
+    return missing_counts(with_context(*read_trip_inputs(spark, data_dir)), ENRICHED_COLUMNS)

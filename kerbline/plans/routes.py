@@ -5,23 +5,11 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.balancing import look_up
 from kerbline.operators.cleaning import drop_incomplete
-from kerbline.plans.streets import read_segments, read_street_map
-from kerbline.routing.crossing import JOURNEY
+from kerbline.plans.inputs import read_snapped_requests, read_street_map
 from kerbline.routing.distances import distances_from
-from kerbline.routing.network import DRIVE, MM_PER_METRE
+from kerbline.routing.network import DRIVE, JOURNEY, MM_PER_METRE
 from kerbline.routing.paths import ROUTES_PER_JOURNEY, compare_with_best, path_legs, path_steps
-from kerbline.routing.street_map import StreetMap
 from kerbline.sources.tables import read_table
-from kerbline.storage import materialize
-
-
-def read_snapped_requests(
-    spark: SparkSession, data_dir: str, network_type: str = DRIVE
-) -> tuple[StreetMap, DataFrame]:
-    """The street map of a data folder, and its requests with the junctions at their ends."""
-    requests = read_table(spark, data_dir, "route_requests")
-    street_map = read_street_map(spark, data_dir, network_type)
-    return street_map, street_map.snap_requests(requests)
 
 
 def plan_routes(
@@ -33,7 +21,9 @@ def plan_routes(
     """
     requests = read_table(spark, data_dir, "route_requests")
     routes = read_street_map(spark, data_dir, network_type).plan(requests, k)
-    return routes.select("request_id", "rank", "origin_node", "destination_node", "length_m", "path")
+    return routes.select(
+        "request_id", "rank", "origin_node", "destination_node", "length_m", "path"
+    )
 
 
 def route_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +31,7 @@ def route_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     street_map, requests = read_snapped_requests(spark, data_dir)
     mapped = street_map.segments.select("area", F.lit(True).alias("is_mapped")).distinct()
     shortest = street_map.routes(requests, k=1).select(*JOURNEY, "length_m")
+    judged = look_up(requests, mapped, "area").join(shortest, list(JOURNEY), "left")
     outcome = (
         F.when(F.col("is_mapped").isNull(), "no_network")
         .when(F.col("origin_node").isNull(), "unknown_origin")
@@ -49,7 +40,7 @@ def route_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("length_m").isNull(), "unreachable")
         .otherwise("routed")
     )
-    return look_up(look_up(requests, mapped, "area"), shortest, JOURNEY).select(
+    return judged.select(
         "request_id",
         outcome.alias("outcome"),
         "origin_node",
@@ -60,16 +51,17 @@ def route_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_waypoints(spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY) -> DataFrame:
     """Lay out every planned route junction by junction, ready to be drawn or followed."""
-    street_map, requests = read_snapped_requests(spark, data_dir)
-    spots = read_table(spark, data_dir, "road_nodes").drop("area")
-    names = read_segments(spark, data_dir).select("src", "dst", "street_name")
-    names = materialize(names.toDF("previous", "node_id", "street_name"))
-    waypoints = (
-        path_steps(street_map.routes(requests, k), *JOURNEY, "rank")
-        .join(spots, "node_id")
-        .join(names, ["previous", "node_id"], "left")
+    street_map, requests = read_snapped_requests(spark, data_dir, carry=["street_name"])
+    along_street = street_map.segments.where(F.col("src") != F.col("dst")).selectExpr(
+        "src AS previous", "dst AS node_id", "dst_lat AS lat", "dst_lon AS lon", "street_name"
+    )
+    at_start = read_table(spark, data_dir, "road_nodes").selectExpr(
+        "node_id AS previous", "node_id", "lat", "lon"
     )
-    return requests.join(waypoints, list(JOURNEY)).select(
+    arrivals = along_street.unionByName(at_start, allowMissingColumns=True)
+    routes = requests.join(street_map.routes(requests, k), list(JOURNEY))
+    steps = path_steps(routes, "request_id", "rank")
+    return steps.join(arrivals, ["previous", "node_id"]).select(
         "request_id",
         "rank",
         "step",
@@ -107,7 +99,7 @@ def street_segment_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distances_from_busiest_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map the driving distance from each area's most requested start to every junction it reaches."""
+    """Map the driving distance from each area's most requested start to all junctions in reach."""
     street_map, requests = read_snapped_requests(spark, data_dir)
     origins = drop_incomplete(requests, ["origin_node"]).groupBy("area", "origin_node").count()
     sources = origins.groupBy("area").agg(

@@ -15,8 +15,8 @@ from kerbline.operators.ordering import split_rows
 from kerbline.plans.weather import CITY_LAT, CITY_LON, FIRST_DAY, LAST_DAY, export_city_weather
 from kerbline.sources.csv_files import read_weather_csv
 from kerbline.sources.run_log import append_to_run_log
-from kerbline.sources.tables import read_tables, small_table
-from kerbline.storage import exists, output_folder, read_record, save, write_record
+from kerbline.sources.tables import read_tables
+from kerbline.storage import exists, output_folder, read_record, save, small_table, write_record
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,8 @@ class _Stages:
     def enriched(self) -> dict:
         trips, zones = read_tables(self.spark, self.data_dir, "trips", "zones")
         weather = read_weather_csv(self.spark, f"{self.out_dir}/weather_csv")
-        return {"row_count": save(enrich(trips, zones, weather), f"{self.out_dir}/enriched").count()}
+        enriched = save(enrich(trips, zones, weather), f"{self.out_dir}/enriched")
+        return {"row_count": enriched.count()}
 
     def features(self) -> dict:
         features = full_features(self.spark.read.parquet(f"{self.out_dir}/enriched"))
@@ -59,7 +60,8 @@ class _Stages:
         folder = read_record(self.spark, self.marker("train"))["run_folder"]
         run = Run.load(self.spark, folder)
         scored = predict(run.model, of_split(self._split(), "test"))
-        saved = save(with_errors(scored.select("trip_id", LABEL, PREDICTION)), f"{folder}/predictions")
+        predictions = with_errors(scored.select("trip_id", LABEL, PREDICTION))
+        saved = save(predictions, f"{folder}/predictions")
         append_to_run_log(self.spark, f"{self.out_dir}/run_log", run.summary)
         return _accuracy(saved)
 

@@ -2,33 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators.cleaning import drop_incomplete
+from kerbline.plans.inputs import read_segments
 from kerbline.routing.components import components
-from kerbline.routing.geocoding import REGION_SUFFIX, geocode, place_index
+from kerbline.routing.geocoding import REGION_SUFFIX, Geocoder
 from kerbline.routing.nearest import NodeIndex
-from kerbline.routing.network import DRIVE, GRAPH_COLUMNS, project_to_utm, street_segments
-from kerbline.routing.street_map import StreetMap, request_ends
+from kerbline.routing.network import DRIVE, GRAPH_COLUMNS, project_to_utm
+from kerbline.routing.street_map import request_ends
 from kerbline.routing.tiles import TiledGraph, cut_into_tiles
 from kerbline.sources.tables import read_table, read_tables
 from kerbline.storage import materialize
 
 
-def read_segments(
-    spark: SparkSession, data_dir: str, network_type: str = DRIVE, area: str | None = None
-) -> DataFrame:
-    """The street segments of a data folder, of all areas or of one."""
-    nodes, edges = read_tables(spark, data_dir, "road_nodes", "road_edges")
-    return street_segments(nodes, edges, network_type, area)
-
-
-def read_street_map(
-    spark: SparkSession, data_dir: str, network_type: str = DRIVE, area: str | None = None
-) -> StreetMap:
-    """The streets and places of a data folder, prepared for searches."""
-    segments = read_segments(spark, data_dir, network_type, area)
-    return StreetMap(segments, read_table(spark, data_dir, "gazetteer"))
-
-
 def _read_graph(spark: SparkSession, data_dir: str, network_type: str) -> TiledGraph:
     segments = read_segments(spark, data_dir, network_type)
     return cut_into_tiles(materialize(segments.select(*GRAPH_COLUMNS)))
@@ -37,7 +21,7 @@ def _read_graph(spark: SparkSession, data_dir: str, network_type: str) -> TiledG
 def load_drive_network(
     spark: SparkSession, data_dir: str, network_type: str = DRIVE, area: str | None = None
 ) -> DataFrame:
-    """Cut each area's street graph out of the raw tables: one row per directed pair of junctions."""
+    """Cut each area's graph out of the raw tables: one row per directed pair of junctions."""
     segments = read_segments(spark, data_dir, network_type, area)
     return segments.select("area", "src", "dst", "edge_key", "length_m", "parallel_edges")
 
@@ -50,14 +34,14 @@ def project_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def geocode_requests(spark: SparkSession, data_dir: str, suffix: str = REGION_SUFFIX) -> DataFrame:
     """Resolve the typed origin and destination of every route request to coordinates."""
     requests, gazetteer = read_tables(spark, data_dir, "route_requests", "gazetteer")
-    located = geocode(request_ends(requests), "text", place_index(gazetteer, suffix), suffix)
+    located = Geocoder(gazetteer, suffix).locate(request_ends(requests), "text")
     return located.select("request_id", "role", "place_id", "lat", "lon")
 
 
 def nearest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snap every place with coordinates to the closest of all junctions, however far it is."""
     gazetteer, nodes = read_tables(spark, data_dir, "gazetteer", "road_nodes")
-    snapped = NodeIndex(nodes).snap(drop_incomplete(gazetteer, ["lat", "lon"]))
+    snapped = NodeIndex(nodes).snap(gazetteer.select("place_id", "lat", "lon"))
     return snapped.select("place_id", "node_id", "distance_m")
 
 

@@ -18,7 +18,7 @@ from kerbline.operators.profiling import (
     count_routes,
 )
 from kerbline.operators.quantiles import summarize_groups
-from kerbline.plans.preparation import cleaned_trips
+from kerbline.plans.inputs import cleaned_trips
 from kerbline.sources.tables import read_table, read_tables
 from kerbline.storage import materialize
 
@@ -49,10 +49,11 @@ def top_routes(spark: SparkSession, data_dir: str, count: int = TOP_ROUTES) -> D
 
 
 def top_routes_by_borough(spark: SparkSession, data_dir: str, count: int = TOP_ROUTES) -> DataFrame:
-    """Name the busiest routes out of each borough in each delivery, with their share of its trips."""
+    """Name the busiest routes out of each borough per delivery, with their share of its trips."""
     trips, zones = read_tables(spark, data_dir, "trips", "zones")
     group = ["file_month", "pickup_borough"]
-    routes = drop_incomplete(attach_zones(materialize(count_routes(trips, "file_month")), zones), group)
+    counts = materialize(count_routes(trips, "file_month"))
+    routes = drop_incomplete(attach_zones(counts, zones), group)
     totals = routes.groupBy(group).agg(F.sum("trips").alias("total"))
     # A rank that is filtered at once lets every task drop all but its own best before the shuffle.
     rank = F.row_number().over(Window.partitionBy(group).orderBy(busiest_first()))

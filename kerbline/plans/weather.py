@@ -19,7 +19,7 @@ from kerbline.operators.weather import (
 from kerbline.sources.csv_files import read_weather_csv, write_weather_csv
 from kerbline.sources.schemas import WEATHER_MEASURES
 from kerbline.sources.tables import read_table, read_tables
-from kerbline.sources.weather_table import merge_payloads, open_weather_hours
+from kerbline.sources.weather_table import upsert_payloads
 from kerbline.storage import materialize, output_folder, save
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,8 @@ def flatten_weather_payloads(
     parsed = _parse_all(spark, data_dir).observe(
         counts, F.count_if(F.col("status") != USABLE).alias("unusable"), F.count("*").alias("all")
     )
-    readings = hourly_readings(parsed).select("payload_id", "position", *POINT_HOUR, *WEATHER_MEASURES)
+    columns = ("payload_id", "position", *POINT_HOUR, *WEATHER_MEASURES)
+    readings = hourly_readings(parsed).select(*columns)
     saved = save(readings, f"{output_folder(spark, out_dir)}/weather_readings")
     log.info("%(unusable)d of %(all)d weather payloads are unusable", counts.get)
     return saved
@@ -87,19 +88,12 @@ def export_city_weather(
     return read_weather_csv(spark, f"{out_dir}/weather_csv")
 
 
-def upsert_payloads(payloads: DataFrame, out_dir: str) -> DataFrame:
-    """Merge one batch of answers into the stored table ``weather_hours``, and return that table."""
-    table = open_weather_hours(payloads.sparkSession, f"{out_dir}/weather_hours")
-    merge_payloads(table, parse_payloads(use_all_cores(payloads)))
-    return table.read().drop("position", "versions")
-
-
 def upsert_weather_hours(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge a data folder's weather answers into a table of the newest reading per point and hour."""
+    """Merge weather answers into ``weather_hours``, the newest reading per point and hour."""
     payloads = read_table(spark, data_dir, "weather_payloads")
-    return upsert_payloads(payloads, output_folder(spark, out_dir))
+    return upsert_payloads(payloads, f"{output_folder(spark, out_dir)}/weather_hours")
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,14 +12,15 @@ from kerbline.operators.cleaning import drop_incomplete, is_complete
 from kerbline.operators.enrichment import attach_weather
 from kerbline.operators.features import pickup_hour_of_day, weather_condition
 from kerbline.operators.profiling import ROUTE, TOP_ROUTES, busiest_routes, count_routes
-from kerbline.plans.preparation import cleaned_trips
-from kerbline.plans.routes import read_snapped_requests
-from kerbline.plans.streets import read_street_map
-from kerbline.routing.crossing import JOURNEY
+from kerbline.plans.inputs import (
+    cleaned_trips,
+    read_snapped_requests,
+    read_snapped_zones,
+    read_street_map,
+)
 from kerbline.routing.distances import distances_from
-from kerbline.routing.network import MM_PER_METRE
+from kerbline.routing.network import JOURNEY, MM_PER_METRE
 from kerbline.routing.paths import ROUTES_PER_JOURNEY
-from kerbline.routing.street_map import StreetMap
 from kerbline.sources.tables import read_table, read_tables
 from kerbline.storage import materialize
 
@@ -27,10 +28,6 @@ from kerbline.storage import materialize
 CITY = "Quillhaven"
 
 
-def _zone_nodes(spark: SparkSession, data_dir: str, street_map: StreetMap, city: str) -> DataFrame:
-    return street_map.snap_zones(*read_tables(spark, data_dir, "zones", "zone_aliases"), city)
-
-
 def _as_origins(zone_nodes: DataFrame) -> DataFrame:
     return zone_nodes.toDF("pickup_zone_id", "area", "origin_node")
 
@@ -50,8 +47,7 @@ def zone_distance_matrix(spark: SparkSession, data_dir: str, city: str = CITY) -
 
     The table's size is fixed by the zone lookup, and it takes one search per zone, not per pair.
     """
-    street_map = read_street_map(spark, data_dir, area=city)
-    zone_nodes = _zone_nodes(spark, data_dir, street_map, city)
+    street_map, zone_nodes = read_snapped_zones(spark, data_dir, city)
     sources = zone_nodes.select("area", F.col("node_id").alias("source")).distinct()
     distances = (
         distances_from(street_map.graph, sources)
@@ -82,12 +78,12 @@ def busiest_route_alternatives(
     k: int = ROUTES_PER_JOURNEY,
     city: str = CITY,
 ) -> DataFrame:
-    """Find the ``k`` shortest street routes for the busiest journeys between two different zones."""
+    """Find the ``k`` shortest street routes for the busiest journeys between different zones."""
     trips = read_table(spark, data_dir, "trips")
     between_zones = trips.where(F.col("pickup_zone_id") != F.col("dropoff_zone_id"))
     busiest = busiest_routes(count_routes(between_zones), count).drop("rank")
-    street_map = read_street_map(spark, data_dir, area=city)
-    journeys = materialize(_with_journey(busiest, _zone_nodes(spark, data_dir, street_map, city)))
+    street_map, zone_nodes = read_snapped_zones(spark, data_dir, city)
+    journeys = materialize(_with_journey(busiest, zone_nodes))
     routes = journeys.join(street_map.routes(journeys, k), list(JOURNEY))
     return routes.select(*ROUTE, "trips", "rank", "length_m", "path")
 
@@ -120,8 +116,8 @@ def fastest_routes_by_learned_speed(
     trips = cleaned_trips(spark, data_dir).withColumns(
         {"hour_of_day": pickup_hour_of_day(), "condition": weather_condition()}
     )
-    trips = _with_journey(trips, _zone_nodes(spark, data_dir, street_map, city))
-    speeds = learn_street_speeds(street_map, trips)
+    zone_nodes = street_map.snap_zones(*read_tables(spark, data_dir, "zones", "zone_aliases"), city)
+    speeds = learn_street_speeds(street_map, _with_journey(trips, zone_nodes))
 
     condition = F.when(is_complete(["snowfall", "precipitation"]), weather_condition())
     asked = attach_weather(requests, read_table(spark, data_dir, "weather"), "requested_at").select(

@@ -6,14 +6,14 @@ which Spark resolves by spreading the lowest id.
 """
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.balancing import look_up
-from kerbline.routing.search import Streets, gates_of, streets_of
+from kerbline.routing.search import Streets, Tile
 from kerbline.routing.tiles import TiledGraph
 from kerbline.storage import materialize
 
@@ -27,9 +27,13 @@ def components(graph: TiledGraph, directed: bool) -> DataFrame:
     ``is_largest`` marks one component per area, that with the lowest id on a tie.
     """
     tiles = graph.edges.groupBy("area", "tile")
-    nodes = materialize(tiles.applyInArrow(partial(_pieces_of_tile, directed=directed), _SCHEMA))
+    nodes = materialize(tiles.applyInArrow(_strong_pieces if directed else _plain_pieces, _SCHEMA))
     if graph.has_gates:
-        merged = _strong_components(_links_between_pieces(graph, nodes))
+        links = _links_at_gates(nodes)
+        if directed:
+            merged = _strong_components(links.union(_edges_between_pieces(graph, nodes)))
+        else:
+            merged = _lowest_reaching(materialize(links))
         nodes = nodes.join(merged.toDF("piece", "merged"), "piece", "left")
         piece = F.coalesce("merged", "piece").alias("piece")
         nodes = materialize(nodes.select("area", "node_id", piece).distinct())
@@ -47,15 +51,20 @@ def components(graph: TiledGraph, directed: bool) -> DataFrame:
     )
 
 
-def _links_between_pieces(graph: TiledGraph, nodes: DataFrame) -> DataFrame:
-    """The edges between pieces, and links both ways between each gate and its pieces."""
-    links = graph.edges
-    for end in ("src", "dst"):
-        pieces = nodes.select("area", "tile", "node_id", "piece")
-        links = links.join(pieces.toDF("area", "tile", end, f"{end}_piece"), ["area", "tile", end])
+def _links_at_gates(nodes: DataFrame) -> DataFrame:
+    """Links both ways between the pieces that share a gate, by way of the lowest of them."""
     gates = nodes.where("is_gate")
-    links = links.select("src_piece", "dst_piece").toDF("src", "dst")
-    links = links.union(gates.select("node_id", "piece")).union(gates.select("piece", "node_id"))
+    lowest = gates.groupBy("node_id").agg(F.min("piece").alias("lowest"))
+    pairs = look_up(gates, lowest, "node_id").where(F.col("piece") != F.col("lowest"))
+    pairs = pairs.select("piece", "lowest").distinct()
+    return pairs.union(pairs.select("lowest", "piece")).toDF("src", "dst")
+
+
+def _edges_between_pieces(graph: TiledGraph, nodes: DataFrame) -> DataFrame:
+    edges, pieces = graph.edges, nodes.select("area", "tile", "node_id", "piece")
+    for end in ("src", "dst"):
+        edges = edges.join(pieces.toDF("area", "tile", end, f"{end}_piece"), ["area", "tile", end])
+    links = edges.select("src_piece", "dst_piece").toDF("src", "dst")
     return links.where(F.col("src") != F.col("dst")).distinct()
 
 
@@ -83,14 +92,19 @@ def _strong_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_reaching(links: DataFrame) -> DataFrame:
-    """Each vertex with the lowest id from which it can be reached, its own included."""
+    """Each vertex with the lowest id from which it can be reached, its own included.
+
+    A vertex hears of a lower id along its links, and also straight from the vertex that it holds
+    as its lowest. These short cuts grow with every step.
+    """
     vertices = links.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
     labels = changed = vertices.select("vertex", F.col("vertex").alias("lowest"))
     while not changed.isEmpty():
-        offers = links.join(changed.toDF("src", "lowest"), "src").select("dst", "lowest", F.lit(None))
+        ways = links.unionByName(labels.toDF("dst", "src"))
+        offers = ways.join(changed.toDF("src", "lowest"), "src").select("dst", "lowest")
         step = materialize(
-            labels.select("vertex", "lowest", F.col("lowest").alias("earlier"))
-            .union(offers)
+            labels.withColumn("earlier", F.col("lowest"))
+            .unionByName(offers.toDF("vertex", "lowest"), allowMissingColumns=True)
             .groupBy("vertex")
             .agg(F.min("lowest").alias("lowest"), F.min("earlier").alias("earlier"))
         )
@@ -99,25 +113,30 @@ def _lowest_reaching(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _pieces_of_tile(edges: pa.Table, *, directed: bool) -> pa.Table:
-    """Kosaraju's two walks. With every edge also turned around they find the plain components."""
-    forward, backward = streets_of(edges), streets_of(edges, "dst", "src")
-    if not directed:
-        for node, streets in backward.items():
-            forward[node] += streets
-        backward = forward
+def _turned_around(edges: pa.Table) -> pa.Table:
+    swap = {"src": "dst", "dst": "src", "src_is_gate": "dst_is_gate", "dst_is_gate": "src_is_gate"}
+    return edges.rename_columns(swap).select(edges.column_names)
+
+
+def _plain_pieces(edges: pa.Table) -> pa.Table:
+    both_ways = pa.concat_tables([edges, _turned_around(edges)], promote_options="default")
+    return _strong_pieces(both_ways)
+
+
+def _strong_pieces(edges: pa.Table) -> pa.Table:
+    """Kosaraju's two walks."""
+    tile, backward = Tile(edges), Tile(_turned_around(edges)).streets
     piece_of, seen = {}, set()
-    for root in reversed(_walk(forward, list(forward), set())):
+    for root in reversed(_walk(tile.streets, tile.streets, set())):
         if members := _walk(backward, [root], seen):
             piece_of.update(dict.fromkeys(members, min(members)))
-    gates = gates_of(edges)
     return pa.table(
         {
-            "area": pa.repeat(edges["area"][0], len(piece_of)),
-            "tile": pa.repeat(edges["tile"][0], len(piece_of)),
-            "node_id": list(piece_of),
-            "piece": list(piece_of.values()),
-            "is_gate": [node in gates for node in piece_of],
+            "area": pa.repeat(edges["area"][0], len(tile.nodes)),
+            "tile": pa.repeat(edges["tile"][0], len(tile.nodes)),
+            "node_id": tile.nodes,
+            "piece": [piece_of[node] for node in tile.streets],
+            "is_gate": tile.is_gate,
         }
     )
 

@@ -18,19 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.routing.distances import gate_distances
-from kerbline.routing.search import (
-    PATH_FIELDS,
-    best_first,
-    gates_of,
-    group_rows,
-    settle,
-    streets_of,
-)
+from kerbline.routing.network import JOURNEY
+from kerbline.routing.search import PATH_FIELDS, Tile, best_first, group_rows
 from kerbline.routing.tiles import TiledGraph
 from kerbline.storage import materialize
 
-JOURNEY = ("area", "origin_node", "destination_node")
-
 # A branch leaves the path of rank "parent". Its first "fixed" nodes are given; the last is "turn".
 _BRANCH = (*JOURNEY, "parent", "fixed", "turn")
 _LABEL = (*_BRANCH, "bound", "nodes", "costs")
@@ -146,19 +138,22 @@ def _ceilings(labels: DataFrame, wanted: int) -> DataFrame:
 
 
 def _extend_through_tile(work: pa.Table, edges: pa.Table) -> pa.Table:
-    forward, backward, gates = streets_of(edges), streets_of(edges, "dst", "src"), gates_of(edges)
+    tile = Tile(edges)
+    gates = set(tile.nodes[tile.is_gate].tolist())
     labels = work.select([*_BRANCH, "ceiling", "nodes", "costs"]).to_pylist()
+    groups = group_rows(({**label, "row": row} for row, label in enumerate(labels)), JOURNEY)
+    journeys = work.take([group[0]["row"] for group in groups]).to_pylist()
+    seeds = [{post["node"]: post["cost"] for post in j["signposts"] or ()} for j in journeys]
     rows = []
-    for of_journey in group_rows(({**label, "row": i} for i, label in enumerate(labels)), JOURNEY):
-        (journey,) = work.slice(of_journey[0]["row"], 1).to_pylist()
-        signposts = {post["node"]: post["cost"] for post in journey["signposts"] or ()}
-        to_go = settle(backward, signposts, limit=journey["shortest"])
-        guide = zip(journey["guide_nodes"], journey["guide_costs"])
+    for group, journey, least in zip(groups, journeys, tile.least_costs(seeds, backwards=True)):
+        # The backward search ended at the origin, so all that is known beyond is "no nearer".
+        to_go = tile.by_node(least.clip(max=journey["shortest"]))
+        guide = zip(journey["guide_nodes"], journey["guide_costs"], strict=True)
         along_guide = {node: journey["guide_costs"][-1] - cost for node, cost in guide}
-        for branch in group_rows(of_journey, _BRANCH):
+        for branch in group_rows(group, _BRANCH):
             starts = [(tuple(label["nodes"]), tuple(label["costs"])) for label in branch]
             bound, reached = inf, []
-            for estimate, nodes, costs in best_first(forward, starts, to_go):
+            for estimate, (nodes, costs) in best_first(tile.streets, starts, to_go):
                 if estimate > min(bound, branch[0]["ceiling"]):
                     break
                 bound = min(bound, costs[-1] + along_guide.get(nodes[-1], inf))

@@ -1,6 +1,6 @@
 """Shortest distances from many sources at once.
 
-Inside a tile a task runs Dijkstra's search. Between tiles, Spark passes on the distances of the
+A task carries its searches through one tile. Between tiles, Spark passes on the distances of the
 gates that improved, until none does. The number of steps thus follows the tiles that a path
 crosses, not its edges, and only gates are stored in between.
 """
@@ -8,30 +8,31 @@ crosses, not its edges, and only gates are stored in between.
 from functools import partial
 from math import inf
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.routing.search import gates_of, group_rows, settle, streets_of
+from kerbline.operators.cleaning import drop_where
+from kerbline.routing.search import Tile, group_rows
 from kerbline.routing.tiles import TiledGraph
 from kerbline.storage import materialize
 
 _SEARCH = ("area", "source", "goal")
 _SCHEMA = "area string, source bigint, goal bigint, node bigint, cost double"
-_SOURCES_PER_CALL = 16
+_SOURCES_PER_CALL = 32
 _GATES_PER_CALL = 4096
 
 
 def distances_from(graph: TiledGraph, sources: DataFrame) -> DataFrame:
-    """The least ``cost`` from each distinct ``area`` and ``source`` to every ``node`` it reaches."""
+    """The least ``cost`` from each distinct ``area`` and ``source`` to every ``node`` in reach."""
     searches = sources.select("area", "source", F.lit(None).cast("long").alias("goal"))
-    if graph.has_gates:
-        seeds, rows_per_call = gate_distances(graph, searches), _GATES_PER_CALL
-    else:
-        seeds, rows_per_call = _at_source(searches), _SOURCES_PER_CALL
-    work = graph.address(seeds.withColumn("limit", F.lit(inf)), "node")
-    inner = graph.solve(work, partial(_spread, to_gates=False), _SCHEMA, _SEARCH, rows_per_call)
-    return seeds.unionByName(inner).drop("goal")
+    if not graph.has_gates:
+        reached = _spread_from(graph, _at_source(searches), _SOURCES_PER_CALL, to_gates=False)
+        return reached.drop("goal")
+    seeds = gate_distances(graph, searches)
+    inner = _spread_from(graph, seeds, _GATES_PER_CALL, to_gates=False)
+    return seeds.unionByName(inner.where(F.col("node") != F.col("source"))).drop("goal")
 
 
 def gate_distances(graph: TiledGraph, searches: DataFrame) -> DataFrame:
@@ -44,9 +45,9 @@ def gate_distances(graph: TiledGraph, searches: DataFrame) -> DataFrame:
     while not (frontier := labels.where("fresh")).isEmpty():
         arrived = labels.where(F.col("node") == F.col("goal"))
         limits = arrived.select(*_SEARCH, F.col("cost").alias("limit"))
-        limited = frontier.join(limits, list(_SEARCH), "left").fillna({"limit": inf})
-        work = graph.address(limited.where(F.col("cost") <= F.col("limit")), "node")
-        found = graph.solve(work, partial(_spread, to_gates=True), _SCHEMA, _SEARCH, _GATES_PER_CALL)
+        limited = frontier.join(limits, list(_SEARCH), "left")
+        seeds = drop_where(limited, F.col("cost") > F.col("limit"))
+        found = _spread_from(graph, seeds, _GATES_PER_CALL, to_gates=True)
         offers = labels.drop("fresh").withColumn("earlier", F.col("cost"))
         labels = materialize(
             offers.unionByName(found.withColumn("earlier", F.lit(inf)))
@@ -60,19 +61,23 @@ def _at_source(searches: DataFrame) -> DataFrame:
     return searches.select(*_SEARCH, F.col("source").alias("node"), F.lit(0.0).alias("cost"))
 
 
+def _spread_from(graph: TiledGraph, seeds: DataFrame, per_call: int, to_gates: bool) -> DataFrame:
+    work = graph.address(seeds.select(*_SEARCH, "node", "cost"), "node")
+    return graph.solve(work, partial(_spread, to_gates=to_gates), _SCHEMA, _SEARCH, per_call)
+
+
 def _spread(work: pa.Table, edges: pa.Table, *, to_gates: bool) -> pa.Table:
     """Carry each search through the tile; report its gates and goal, or else all other nodes."""
-    streets, gates = streets_of(edges), gates_of(edges)
-    parts = []
-    for seeds in group_rows(work.to_pylist(), _SEARCH):
-        search = seeds[0]
-        goal = {search["goal"]} - {None}
-        starts = {seed["node"]: seed["cost"] for seed in seeds}
-        costs = settle(streets, starts, goal, search["limit"]).costs
-        nodes = costs.keys() & (gates | goal) if to_gates else costs.keys() - gates
-        nodes = list(nodes - {search["source"]})
-        part = {key: pa.repeat(pa.scalar(search[key], work[key].type), len(nodes)) for key in _SEARCH}
-        part["node"] = pa.array(nodes, pa.int64())
-        part["cost"] = pa.array([costs[node] for node in nodes], pa.float64())
-        parts.append(pa.table(part))
-    return pa.concat_tables(parts).combine_chunks()
+    tile = Tile(edges)
+    searches = group_rows(work.to_pylist(), _SEARCH)
+    starts = [{seed["node"]: seed["cost"] for seed in seeds} for seeds in searches]
+    nodes, costs = [], []
+    for (search, *_), least in zip(searches, tile.least_costs(starts), strict=True):
+        wanted = tile.is_gate | (tile.nodes == search["goal"]) if to_gates else ~tile.is_gate
+        reached = wanted & (least < inf)
+        nodes.append(tile.nodes[reached])
+        costs.append(least[reached])
+    keys = pa.Table.from_pylist([seeds[0] for seeds in searches], work.select(_SEARCH).schema)
+    rows = keys.take(np.repeat(np.arange(len(searches)), [len(part) for part in nodes]))
+    rows = rows.append_column("node", pa.array(np.concatenate(nodes)))
+    return rows.append_column("cost", pa.array(np.concatenate(costs)))

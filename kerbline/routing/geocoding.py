@@ -4,29 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import place_key
-from kerbline.operators.balancing import look_up
 from kerbline.operators.cleaning import drop_incomplete
+from kerbline.storage import materialize
 
 # The state and country that people often type after a place name.
 REGION_SUFFIX = ", Tarnmark, Ovrenia"
 
 
-def place_index(gazetteer: DataFrame, suffix: str = REGION_SUFFIX) -> DataFrame:
-    """One entry per ``place_key``: of those with coordinates, the one with the lowest id."""
-    keyed = drop_incomplete(gazetteer, ["lat", "lon"]).withColumn(
-        "place_key", place_key("place", suffix)
-    )
-    return keyed.groupBy("place_key").agg(
-        F.min("place_id").alias("place_id"),
-        F.min_by("lat", "place_id").alias("lat"),
-        F.min_by("lon", "place_id").alias("lon"),
-    )
+class Geocoder:
+    """The gazetteer, prepared once for any number of lookups.
 
-
-def geocode(rows: DataFrame, text: str, index: DataFrame, suffix: str = REGION_SUFFIX) -> DataFrame:
-    """Add the ``place_id``, ``lat`` and ``lon`` that :func:`place_index` has for the ``text``.
-
-    Case, outer spaces and a final ``suffix`` do not matter. Empty and unknown names give nulls.
+    Case, outer spaces and a final ``suffix`` do not matter in a name. Of the entries that have
+    the name and coordinates, the one with the lowest id is taken. If few names will be asked for,
+    list them in the ``place`` column of ``only``, and the rest of the gazetteer is not shuffled.
     """
-    keyed = rows.withColumn("place_key", F.nullif(place_key(text, suffix), F.lit("")))
-    return look_up(keyed, index, "place_key").drop("place_key")
+
+    def __init__(
+        self, gazetteer: DataFrame, suffix: str = REGION_SUFFIX, only: DataFrame | None = None
+    ):
+        self._suffix = suffix
+        entries = self._with_key(drop_incomplete(gazetteer, ["lat", "lon"]), "place")
+        if only is not None:
+            entries = entries.join(self._with_key(only, "place"), "place_key", "left_semi")
+        index = entries.groupBy("place_key").agg(
+            F.min("place_id").alias("place_id"),
+            F.min_by("lat", "place_id").alias("lat"),
+            F.min_by("lon", "place_id").alias("lon"),
+        )
+        self._index = materialize(index).where(F.col("place_key") != "")
+
+    def locate(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the ``place_id``, ``lat`` and ``lon`` of ``text``; nulls if empty or unknown."""
+        return self._with_key(rows, text).join(self._index, "place_key", "left").drop("place_key")
+
+    def _with_key(self, rows: DataFrame, text: str) -> DataFrame:
+        return rows.withColumn("place_key", place_key(text, self._suffix))

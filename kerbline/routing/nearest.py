@@ -12,23 +12,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from kerbline.functions.geo import great_circle_m, z_order
 from kerbline.functions.numbers import is_finite
-from kerbline.operators.balancing import look_up, solve_by_block
-from kerbline.operators.ordering import number_rows
+from kerbline.operators.balancing import Solver, solve_by_block
+from kerbline.operators.ordering import largest_group, number_rows
+from kerbline.sources.schemas import DOUBLE, LONG, struct_of
 from kerbline.storage import materialize
 
 BLOCK_NODES = 4096
 
 _SAMPLES_PER_BOX = 16
 _POINTS_PER_CALL = 10_000
-_POINTS_PER_MATRIX = 64
+_POINTS_PER_MATRIX = 32
 # More than the rounding error of a squared chord, so that rounding never drops the true winner.
 _CHORD_SLACK = 1e-14
 
-_POINT = ("scope", "lat", "lon")
-
 
 class NodeIndex:
     """Nodes with a ``node_id``, ``lat`` and ``lon``, packed once for any number of searches.
@@ -39,10 +39,10 @@ class NodeIndex:
     def __init__(self, nodes: DataFrame, within: str | None = None, block_nodes: int = BLOCK_NODES):
         self._scope = F.lit("") if within is None else F.col(within)
         # Of many nodes on one spot only the lowest id can win.
-        spots = nodes.withColumn("scope", self._scope).where(_is_located()).groupBy(*_POINT)
+        spots = self._located(nodes).groupBy("scope", "lat", "lon")
         spots = materialize(spots.agg(F.min("node_id").alias("node_id")))
 
-        largest = spots.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
+        largest = largest_group(spots, ["scope"])
         spans, span = [], block_nodes
         while span < largest:
             spans.insert(0, span)
@@ -55,45 +55,42 @@ class NodeIndex:
         for span in spans:
             self._levels.append(_boxes(spots, block, span))
             block = F.expr(f"slot div {span}")
-        self._spots = spots.withColumn("block", block)
+        self._spots = spots.select("scope", block.alias("block"), "node_id", "lat", "lon")
 
     def snap(self, points: DataFrame) -> DataFrame:
         """Add the ``node_id`` nearest to each point's ``lat`` and ``lon``, and its ``distance_m``.
 
         Distance is along the great circle, and of equally near nodes the lowest id wins. Points
-        without coordinates or without any node get nulls. ``points`` is read twice.
+        without coordinates or without any node are left out, and equal rows come back once.
+        ``points`` is read twice.
         """
-        scoped = points.withColumn("scope", self._scope)
-        asked = scoped.where(_is_located()).select(*_POINT, _top_block().alias("block")).distinct()
+        asked = self._located(points).withColumn("block", _top_block())
         for boxes in self._levels:
-            asked = _descend(asked, boxes, _boxes_in_reach, "block bigint")
-        found = "node_id bigint, node_lat double, node_lon double"
-        distance = great_circle_m("lat", "lon", "node_lat", "node_lon").alias("distance_m")
-        nearest = (
-            _descend(asked, self._spots, _closest_nodes, found)
-            .groupBy(*_POINT)
-            .agg(F.min(F.struct(distance, "node_id")).alias("nearest"))
+            asked = materialize(_descend(asked, boxes, _boxes_in_reach))
+        found = _descend(
+            asked, self._spots, _closest_nodes, node_id=LONG, node_lat=DOUBLE, node_lon=DOUBLE
         )
-        snapped = look_up(scoped, nearest, _POINT)
+        distance = great_circle_m("lat", "lon", "node_lat", "node_lon").alias("distance_m")
+        nearest = F.min(F.struct(distance, "node_id")).alias("nearest")
+        snapped = found.groupBy(points.columns).agg(nearest)
         return snapped.select(*points.columns, "nearest.node_id", "nearest.distance_m")
 
-
-def _is_located() -> Column:
-    return is_finite("lat") & is_finite("lon")
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return rows.where(is_finite("lat") & is_finite("lon")).withColumn("scope", self._scope)
 
 
 def _top_block() -> Column:
     return F.lit(0).cast("long")
 
 
-def _descend(points: DataFrame, content: DataFrame, solve: Callable, found: str) -> DataFrame:
+def _descend(points: DataFrame, content: DataFrame, solve: Solver, **added: DataType) -> DataFrame:
     return solve_by_block(
-        materialize(points),
+        points,
         content,
         ["scope", "block"],
         solve,
-        f"scope string, lat double, lon double, {found}",
-        together=["lat", "lon"],
+        StructType([*points.schema, *struct_of(**added)]),
+        together=points.columns,
         rows_per_call=_POINTS_PER_CALL,
     )
 
@@ -103,7 +100,8 @@ def _boxes(spots: DataFrame, block: Column, span: int) -> DataFrame:
     lat, lon = F.radians("lat"), F.radians("lon")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     is_sample = F.col("slot") % max(span // _SAMPLES_PER_BOX, 1) == 0
-    return spots.groupBy("scope", block.alias("block"), F.expr(f"slot div {span}").alias("box")).agg(
+    box = F.expr(f"slot div {span}")
+    return spots.groupBy("scope", block.alias("block"), box.alias("box")).agg(
         *(F.min(value).alias(f"low_{axis}") for axis, value in axes.items()),
         *(F.max(value).alias(f"high_{axis}") for axis, value in axes.items()),
         F.collect_list(F.when(is_sample, F.struct("lat", "lon"))).alias("samples"),
@@ -126,7 +124,7 @@ def _matches(
         row, column = np.divmod(np.flatnonzero(matrix), matrix.shape[1])
         rows.append(row + first)
         columns.append(column)
-    return points.select(_POINT).take(np.concatenate(rows)), np.concatenate(columns)
+    return points.take(np.concatenate(rows)), np.concatenate(columns)
 
 
 def _boxes_in_reach(points: pa.Table, boxes: pa.Table) -> pa.Table:
@@ -143,7 +141,7 @@ def _boxes_in_reach(points: pa.Table, boxes: pa.Table) -> pa.Table:
         return (gaps**2).sum(axis=2) <= to_sample + _CHORD_SLACK
 
     found, box = _matches(points, in_reach)
-    return found.append_column("block", boxes["box"].take(box))
+    return found.drop_columns("block").append_column("block", boxes["box"].take(box))
 
 
 def _closest_nodes(points: pa.Table, nodes: pa.Table) -> pa.Table:
@@ -151,7 +149,7 @@ def _closest_nodes(points: pa.Table, nodes: pa.Table) -> pa.Table:
 
     def closest(vectors: np.ndarray) -> np.ndarray:
         cosines = vectors @ targets
-        return cosines >= cosines.max(axis=1, keepdims=True) - _CHORD_SLACK
+        return cosines >= cosines.max(axis=1, initial=-1.0, keepdims=True) - _CHORD_SLACK
 
     found, node = _matches(points, closest)
     for name, source in (("node_id", "node_id"), ("node_lat", "lat"), ("node_lon", "lon")):

@@ -13,6 +13,8 @@ MM_PER_METRE = 1000
 
 # The columns of street_segments() that searches need.
 GRAPH_COLUMNS = ("area", "src", "dst", "length_m", "src_lat", "src_lon", "dst_lat", "dst_lon")
+# The columns that name a journey between two junctions.
+JOURNEY = ("area", "origin_node", "destination_node")
 
 
 def street_segments(
@@ -33,15 +35,14 @@ def street_segments(
         columns = placed.select("area", "node_id", "lat", "lon")
         return columns.toDF("area", end, f"{end}_lat", f"{end}_lon")
 
-    inside = usable.join(as_end("dst"), "dst").join(as_end("src"), ["area", "src"])
     shortest = F.struct("length_m", "edge_key")
-    return inside.groupBy("area", "src", "dst").agg(
+    pairs = usable.groupBy("src", "dst").agg(
         F.min_by("edge_key", shortest).alias("edge_key"),
         F.min("length_m").alias("length_m"),
         F.count_distinct("edge_key").alias("parallel_edges"),
         F.min_by("street_name", shortest).alias("street_name"),
-        *(F.min(name).alias(name) for name in ("src_lat", "src_lon", "dst_lat", "dst_lon")),
     )
+    return pairs.join(as_end("dst"), "dst").join(as_end("src"), ["area", "src"])
 
 
 def length_mm() -> Column:
@@ -50,7 +51,7 @@ def length_mm() -> Column:
 
 
 def junctions(segments: DataFrame) -> DataFrame:
-    """The ``area``, ``node_id``, ``lat`` and ``lon`` of both ends of every segment, with repeats."""
+    """The ``area``, ``node_id``, ``lat`` and ``lon`` of all segment ends, with repeats."""
     ends = (
         F.struct(
             F.col(end).alias("node_id"),

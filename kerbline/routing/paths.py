@@ -8,15 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.routing.crossing import JOURNEY, paths_across_tiles
-from kerbline.routing.search import (
-    PATH_FIELDS,
-    gates_of,
-    group_rows,
-    paths_by_rank,
-    settle,
-    streets_of,
-)
+from kerbline.routing.crossing import paths_across_tiles
+from kerbline.routing.network import JOURNEY
+from kerbline.routing.search import PATH_FIELDS, Tile, group_rows, paths_by_rank
 from kerbline.routing.tiles import TiledGraph
 from kerbline.storage import materialize
 
@@ -65,58 +59,66 @@ def _all_but_first(array: str) -> Column:
     return F.slice(array, 2, F.array_size(array) - 1)
 
 
+def _legs(*more: Column) -> Column:
+    starts, ends = _all_but_last("nodes"), _all_but_first("nodes")
+    return F.arrays_zip(starts.alias("src"), ends.alias("dst"), *more)
+
+
 def path_steps(paths: DataFrame, *keep: str) -> DataFrame:
-    """One row per node of each path: ``keep``, ``step``, ``previous``, ``node_id`` and ``cost``."""
-    steps = F.arrays_zip(
-        F.array_prepend(_all_but_last("nodes"), F.lit(None).cast("long")).alias("previous"),
+    """One row per node of each path: ``keep``, ``step``, ``previous``, ``node_id`` and ``cost``.
+
+    At step 0 the previous node is the origin itself.
+    """
+    stops = F.arrays_zip(
+        F.concat(F.slice("nodes", 1, 1), _all_but_last("nodes")).alias("previous"),
         F.col("nodes").alias("node_id"),
         F.col("costs").alias("cost"),
     )
-    return paths.select(*keep, F.posexplode(steps).alias("step", "at")).select(*keep, "step", "at.*")
+    steps = paths.select(*keep, F.posexplode(stops).alias("step", "stop"))
+    return steps.select(*keep, "step", "stop.*")
 
 
 def path_legs(paths: DataFrame, *keep: str) -> DataFrame:
     """One row per edge of each path: the columns ``keep``, ``src`` and ``dst``."""
-    legs = F.arrays_zip(_all_but_last("nodes").alias("src"), _all_but_first("nodes").alias("dst"))
-    return paths.select(*keep, F.inline(legs))
+    return paths.select(*keep, F.inline(_legs()))
 
 
 def compare_with_best(paths: DataFrame) -> DataFrame:
     """Add ``extra_cost``, ``shared_edges`` and ``shared_cost`` against the journey's best path."""
-    legs = F.arrays_zip(
-        _all_but_last("nodes").alias("src"),
-        _all_but_first("nodes").alias("dst"),
-        F.zip_with(_all_but_first("costs"), _all_but_last("costs"), lambda to, of: to - of).alias("cost"),
-    )
+    leg_costs = F.zip_with(_all_but_first("costs"), _all_but_last("costs"), lambda to, of: to - of)
     journey = Window.partitionBy(*JOURNEY).orderBy("rank")
-    shared = F.array_intersect("legs", F.first("legs").over(journey))
-    compared = paths.withColumn("legs", legs).withColumn("shared", shared)
+    compared = paths.withColumn("legs", _legs(leg_costs.alias("cost"))).withColumn(
+        "shared", F.array_intersect("legs", F.first("legs").over(journey))
+    )
+    shared_cost = F.aggregate("shared.cost", F.lit(0.0), lambda total, cost: total + cost)
     return compared.select(
         *paths.columns,
         (F.col("cost") - F.first("cost").over(journey)).alias("extra_cost"),
         F.array_size("shared").alias("shared_edges"),
-        F.aggregate("shared.cost", F.lit(0.0), lambda total, cost: total + cost).alias("shared_cost"),
+        shared_cost.alias("shared_cost"),
     )
 
 
 def _paths_within_tile(work: pa.Table, edges: pa.Table, *, k: int) -> pa.Table:
     """Rank the paths of each journey, or give it one row without a rank if the tile cannot tell."""
-    forward, backward = streets_of(edges), streets_of(edges, "dst", "src")
-    inside = forward.keys() | backward.keys()
-    gates = dict.fromkeys(gates_of(edges), 0.0)
-    to_gate, from_gate = settle(backward, gates).costs, settle(forward, gates).costs
+    tile = Tile(edges)
+    gates = [dict.fromkeys(tile.nodes[tile.is_gate].tolist(), 0.0)]
+    (to_gate,) = map(tile.by_node, tile.least_costs(gates, backwards=True))
+    (from_gate,) = map(tile.by_node, tile.least_costs(gates))
 
     journeys = work.select(JOURNEY)
+    on_map = (row for row in journeys.to_pylist() if row["origin_node"] in tile.streets)
+    parties = group_rows(on_map, ["destination_node"])
+    destinations = [party[0]["destination_node"] for party in parties]
+    seeds = [{destination: 0.0} for destination in destinations]
+    signposts = map(tile.by_node, tile.least_costs(seeds, backwards=True))
     rows = []
-    for party in group_rows(journeys.to_pylist(), ["destination_node"]):
-        destination = party[0]["destination_node"]
-        to_go = settle(backward, {destination: 0.0}, (journey["origin_node"] for journey in party))
-        way_back_in = from_gate.get(destination, inf) if destination in inside else 0.0
+    for party, destination, to_go in zip(parties, destinations, signposts, strict=True):
         for journey in party:
             origin = journey["origin_node"]
-            paths = list(islice(paths_by_rank(forward, origin, destination, to_go), k))
+            paths = list(islice(paths_by_rank(tile.streets, origin, destination, to_go), k))
             last_cost = paths[-1][1][-1] if len(paths) == k else inf
-            least_via_others = to_gate.get(origin, inf) + way_back_in
+            least_via_others = to_gate[origin] + from_gate.get(destination, 0.0)
             if origin == destination or least_via_others == inf or last_cost < least_via_others:
                 for rank, (nodes, costs) in enumerate(paths, 1):
                     rows.append({**journey, "rank": rank, "nodes": nodes, "costs": costs})

@@ -2,38 +2,86 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from math import inf
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
+# For each node, where its edges lead and what they cost, in the order of the node ids.
 Streets = dict[int, list[tuple[int, float]]]
+Costs = dict[int, float]
 # The nodes of a path, and the cost run up on reaching each.
 Path = tuple[tuple[int, ...], tuple[float, ...]]
 
 PATH_FIELDS = (("nodes", pa.list_(pa.int64())), ("costs", pa.list_(pa.float64())))
 
-
-class Reach(NamedTuple):
-    """The exact ``costs`` of the nodes that a search settled. All others cost at least ``beyond``."""
-
-    costs: dict[int, float]
-    beyond: float
-
-
-def streets_of(edges: pa.Table, start: str = "src", end: str = "dst") -> Streets:
-    """For each node, where its edges lead and what they cost. Swap the ends to search backwards."""
-    streets = defaultdict(list)
-    for here, there, cost in zip(*(edges[name].to_numpy().tolist() for name in (start, end, "cost"))):
-        streets[here].append((there, cost))
-    return streets
-
-
-def gates_of(edges: pa.Table) -> set[int]:
-    """The nodes that this tile shares with others."""
-    ends = (edges[end].filter(edges[f"{end}_is_gate"]) for end in ("src", "dst"))
-    return {node for nodes in ends for node in nodes.to_pylist()}
+# Searches run together as long as their costs to all nodes fit into this many cells.
+_CELLS_PER_BATCH = 2**20
+
+
+class Tile:
+    """The edges of one tile, with its sorted ``nodes`` and, parallel to them, ``is_gate``."""
+
+    def __init__(self, edges: pa.Table):
+        ends = np.stack([edges["src"].to_numpy(), edges["dst"].to_numpy()])
+        self.nodes = np.unique(ends)
+        self._ends = np.searchsorted(self.nodes, ends)
+        self._costs = edges["cost"].to_numpy()
+        self.is_gate = np.zeros(len(self.nodes), bool)
+        self.is_gate[self._ends] = [edges[f"{end}_is_gate"].to_numpy() for end in ("src", "dst")]
+        self._places = {node: place for place, node in enumerate(self.nodes.tolist())}
+
+    @cached_property
+    def streets(self) -> Streets:
+        """The edges that leave each node."""
+        order = np.argsort(self._ends[1])
+        streets = {node: [] for node in self._places}
+        heres, theres = self.nodes[self._ends[:, order]].tolist()
+        for here, there, cost in zip(heres, theres, self._costs[order].tolist(), strict=True):
+            streets[here].append((there, cost))
+        return streets
+
+    def by_node(self, costs: np.ndarray) -> Costs:
+        """A result of :meth:`least_costs`, keyed by node id."""
+        return dict(zip(self._places, costs.tolist(), strict=True))
+
+    def least_costs(
+        self, searches: Sequence[Costs], backwards: bool = False
+    ) -> Iterator[np.ndarray]:
+        """For each search, the least cost of every node from its seeds; infinite if out of reach.
+
+        This is the Bellman-Ford method, for many searches at once: each step passes on the costs
+        that the step before has lowered. Seeds outside the tile are ignored.
+        """
+        size = len(self.nodes)
+        starts, ends = self._ends[::-1] if backwards else self._ends
+        order = np.argsort(starts)
+        leaps, steps = (ends - starts)[order], self._costs[order]
+        degrees = np.bincount(starts, minlength=size)
+        edges_up_to = np.cumsum(degrees)
+        together = _CELLS_PER_BATCH // (size + 1) + 1
+        for first in range(0, len(searches), together):
+            batch = searches[first : first + together]
+            matrix = np.full((len(batch), size), inf)
+            for row, seeds in zip(matrix, batch, strict=True):
+                for seed in seeds.keys() & self._places.keys():
+                    row[self._places[seed]] = seeds[seed]
+            cells = matrix.ravel()
+            lowered = np.flatnonzero(cells < inf)
+            while lowered.size:
+                node = lowered % size
+                degree = degrees[node]
+                here = np.repeat(lowered, degree)
+                edge = np.repeat(edges_up_to[node] - np.cumsum(degree), degree)
+                edge += np.arange(edge.size)
+                there, offer = here + leaps[edge], cells[here] + steps[edge]
+                better = np.flatnonzero(offer < cells[there])
+                np.minimum.at(cells, there[better], offer[better])
+                lowered = np.sort(there[better])
+                lowered = lowered[np.diff(lowered, prepend=-1) > 0]
+            yield from matrix
 
 
 def group_rows(rows: Iterable[dict], keys: Sequence[str]) -> list[list[dict]]:
@@ -44,43 +92,15 @@ def group_rows(rows: Iterable[dict], keys: Sequence[str]) -> list[list[dict]]:
     return list(groups.values())
 
 
-def settle(
-    streets: Streets, seeds: dict[int, float], until: Iterable[int] = (), limit: float = inf
-) -> Reach:
-    """Dijkstra's search from ``seeds``; it ends at ``limit`` or once all of ``until`` are found."""
-    waiting = set(until)
-    costs, offered = {}, dict(seeds)
-    heap = [(cost, node) for node, cost in seeds.items()]
-    heapify(heap)
-    while heap:
-        cost, node = heappop(heap)
-        if node in costs:
-            continue
-        if cost > limit:
-            break
-        costs[node] = cost
-        if node in waiting:
-            waiting.remove(node)
-            if not waiting:
-                return Reach(costs, cost)
-        for there, step in streets[node]:
-            total = cost + step
-            if total < offered.get(there, inf):
-                offered[there] = total
-                heappush(heap, (total, there))
-    return Reach(costs, limit)
-
-
 def best_first(
-    streets: Streets, starts: Iterable[Path], to_go: Reach
-) -> Iterator[tuple[float, tuple[int, ...], tuple[float, ...]]]:
+    streets: Streets, starts: Iterable[Path], to_go: Costs
+) -> Iterator[tuple[float, Path]]:
     """A* search: yield the best loopless extension of ``starts`` to each node, with its estimate.
 
     The estimate is the cost so far plus ``to_go``. Paths come by rising estimate and then in the
     order of their node ids, so the first to reach a node also wins every tie.
     """
-    known, beyond = to_go
-    heap = [(c[-1] + known.get(n[-1], beyond), n, c[:-1], c[-1]) for n, c in starts]
+    heap = [(costs[-1] + to_go[nodes[-1]], nodes, costs[:-1], costs[-1]) for nodes, costs in starts]
     heapify(heap)
     done = set()
     while heap and heap[0][0] < inf:
@@ -90,35 +110,49 @@ def best_first(
             continue
         done.add(node)
         costs += (cost,)
-        yield estimate, nodes, costs
+        yield estimate, (nodes, costs)
         for there, step in streets[node]:
             if there not in done:
-                total = cost + step
-                heappush(heap, (total + known.get(there, beyond), nodes + (there,), costs, total))
+                heappush(heap, (cost + step + to_go[there], (*nodes, there), costs, cost + step))
+
+
+def _complete(streets: Streets, beginning: Path, destination: int, to_go: Costs) -> Path | None:
+    """The best loopless path to ``destination`` that has the given beginning, if there is one."""
+    nodes, costs = map(list, beginning)
+    passed = set(nodes)
+    while (here := nodes[-1]) != destination:
+        there, step = next(way for way in streets[here] if way[1] + to_go[way[0]] == to_go[here])
+        if there in passed:
+            detours = (path for _, path in best_first(streets, [beginning], to_go))
+            return next((path for path in detours if path[0][-1] == destination), None)
+        passed.add(there)
+        nodes.append(there)
+        costs.append(costs[-1] + step)
+    return tuple(nodes), tuple(costs)
 
 
-def paths_by_rank(streets: Streets, origin: int, destination: int, to_go: Reach) -> Iterator[Path]:
+def paths_by_rank(streets: Streets, origin: int, destination: int, to_go: Costs) -> Iterator[Path]:
     """Yield all loopless paths between two nodes, best first, by the method of Yen and Lawler.
 
-    The heap divides the paths not yet given by how they begin. An entry starts as such a beginning
-    with a lower bound, and is completed to its best path only if it gets to the top.
+    ``to_go`` is every node's least cost to the destination. Each turn off a path that was yielded
+    waits with the lower bound that this gives, and is completed only once it could be the next.
     """
-    known, beyond = to_go
-    heap = [(0.0, (origin,), (0.0,), 1)]
-    while heap:
-        _, nodes, costs, fixed = heappop(heap)
-        if nodes[-1] != destination:
-            extensions = best_first(streets, [(nodes, costs)], to_go)
-            best = next((path for path in extensions if path[1][-1] == destination), None)
-            if best:
-                heappush(heap, (*best, fixed))
+    paths, turns = [], []
+    if to_go[origin] < inf:
+        turns.append((to_go[origin], 0, origin, 0.0, (), ()))
+    while paths or turns:
+        if turns and (not paths or turns[0][0] <= paths[0][0]):
+            _, keep, turn, cost, nodes, costs = heappop(turns)
+            beginning = (*nodes[:keep], turn), (*costs[:keep], cost)
+            if path := _complete(streets, beginning, destination, to_go):
+                heappush(paths, (path[1][-1], *path, keep + 1))
             continue
+        _, nodes, costs, fixed = heappop(paths)
         yield nodes, costs
         passed = set(nodes[:fixed])
         for keep in range(fixed, len(nodes)):
             passed.add(nodes[keep])
             for turn, step in streets[nodes[keep - 1]]:
-                if turn not in passed:
+                if turn not in passed and to_go[turn] < inf:
                     cost = costs[keep - 1] + step
-                    beginning = nodes[:keep] + (turn,), costs[:keep] + (cost,)
-                    heappush(heap, (cost + known.get(turn, beyond), *beginning, keep + 1))
+                    heappush(turns, (cost + to_go[turn], keep, turn, cost, nodes, costs))

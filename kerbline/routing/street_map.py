@@ -4,76 +4,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.text import path_label
-from kerbline.operators.balancing import look_up
 from kerbline.operators.enrichment import zone_places
-from kerbline.routing.crossing import JOURNEY
-from kerbline.routing.geocoding import REGION_SUFFIX, geocode, place_index
+from kerbline.routing.geocoding import Geocoder
 from kerbline.routing.nearest import NodeIndex
-from kerbline.routing.network import GRAPH_COLUMNS, MM_PER_METRE, junctions
+from kerbline.routing.network import JOURNEY, MM_PER_METRE, junctions
 from kerbline.routing.paths import ROUTES_PER_JOURNEY, k_shortest_paths
 from kerbline.routing.tiles import TILE_EDGES, cut_into_tiles
 from kerbline.storage import materialize
 
 ROLES = ("origin", "destination")
 
+_REQUEST = ("request_id", "requested_at", "area")
+
 
 def request_ends(requests: DataFrame) -> DataFrame:
-    """Two rows per distinct request, with the ``role`` and typed ``text`` of each end."""
-    once = requests.dropDuplicates(["request_id"])
-    return once.unpivot(["request_id", "requested_at", "area"], list(ROLES), "role", "text")
+    """Two rows per request, with the ``role`` and typed ``text`` of each end. Copies count once."""
+    once = requests.select(*_REQUEST, *ROLES).distinct()
+    return once.unpivot(list(_REQUEST), list(ROLES), "role", "text")
 
 
 class StreetMap:
     """Street segments and place names, prepared once for any number of searches."""
 
-    def __init__(
-        self,
-        segments: DataFrame,
-        gazetteer: DataFrame,
-        suffix: str = REGION_SUFFIX,
-        tile_edges: int = TILE_EDGES,
-    ):
-        self.segments = materialize(segments.select(*GRAPH_COLUMNS))
+    def __init__(self, segments: DataFrame, geocoder: Geocoder, tile_edges: int = TILE_EDGES):
+        self.segments = materialize(segments)
         self.tile_edges = tile_edges
         self.graph = cut_into_tiles(self.segments, tile_edges=tile_edges)
         self._junctions = NodeIndex(junctions(self.segments), within="area")
-        self._places = materialize(place_index(gazetteer, suffix))
-        self._suffix = suffix
+        self._geocoder = geocoder
 
     def snap_requests(self, requests: DataFrame) -> DataFrame:
         """Each distinct request with its ``origin_node`` and ``destination_node``, stored.
 
         An end is null if its text is not located or the request's area has no streets.
         """
-        ends = geocode(request_ends(requests), "text", self._places, self._suffix).drop("text")
-        snapped = self._junctions.snap(materialize(ends))
+        located = self._geocoder.locate(request_ends(requests), "text")
+        ends = materialize(located.select(*_REQUEST, "role", "lat", "lon"))
         nodes = (
             F.min(F.when(F.col("role") == role, F.col("node_id"))).alias(f"{role}_node")
             for role in ROLES
         )
-        return materialize(snapped.groupBy("request_id", "requested_at", "area").agg(*nodes))
+        snapped_or_not = self._junctions.snap(ends).unionByName(ends, allowMissingColumns=True)
+        return materialize(snapped_or_not.groupBy(*_REQUEST).agg(*nodes))
 
     def snap_zones(self, zones: DataFrame, aliases: DataFrame, area: str) -> DataFrame:
         """The ``node_id`` in ``area`` of each zone that has a located place, stored.
 
         Of a zone's places, the one with the lowest place id stands for it.
         """
-        places = geocode(zone_places(zones, aliases), "place", self._places, self._suffix)
+        places = self._geocoder.locate(zone_places(zones, aliases), "place")
         spots = places.groupBy("zone_id").agg(
             F.lit(area).alias("area"),
             F.min_by("lat", "place_id").alias("lat"),
             F.min_by("lon", "place_id").alias("lon"),
         )
         snapped = self._junctions.snap(materialize(spots))
-        return materialize(snapped.select("zone_id", "area", "node_id").dropna())
-
-    def plan(self, requests: DataFrame, k: int = ROUTES_PER_JOURNEY) -> DataFrame:
-        """The ``k`` shortest routes of each request; equal journeys are searched only once."""
-        snapped = self.snap_requests(requests)
-        return look_up(snapped, self.routes(snapped, k), JOURNEY, "inner")
+        return materialize(snapped.select("zone_id", "area", "node_id"))
 
     def routes(self, journeys: DataFrame, k: int = ROUTES_PER_JOURNEY) -> DataFrame:
         """The rows of ``k_shortest_paths``, with ``length_m`` and the nodes as text in ``path``."""
         return k_shortest_paths(self.graph, journeys, k).withColumns(
             {"length_m": F.col("cost") / MM_PER_METRE, "path": path_label("nodes")}
         )
+
+    def plan(self, requests: DataFrame, k: int = ROUTES_PER_JOURNEY) -> DataFrame:
+        """The ``k`` shortest routes of each request; equal journeys are searched only once."""
+        snapped = self.snap_requests(requests)
+        return snapped.join(self.routes(snapped, k), list(JOURNEY))

@@ -1,15 +1,14 @@
 """Cuts street graphs into tiles that are small enough for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import ColumnOrName
 from kerbline.functions.geo import z_order
-from kerbline.operators.balancing import solve_by_block
+from kerbline.operators.balancing import Solver, solve_by_block
 from kerbline.operators.ordering import number_rows
 from kerbline.routing.network import length_mm
 from kerbline.storage import materialize
@@ -17,6 +16,8 @@ from kerbline.storage import materialize
 # About 100 MB in a Python worker, and enough for the whole of most cities.
 TILE_EDGES = 250_000
 
+_EDGE_COLUMNS = ("area", "tile", "src", "dst", "cost", "src_is_gate", "dst_is_gate")
+
 
 @dataclass(frozen=True)
 class TiledGraph:
@@ -41,11 +42,11 @@ class TiledGraph:
 
     def reversed(self) -> "TiledGraph":
         """The same tiles with every edge turned around."""
-        turned = self.edges.select("area", "tile", "dst", "src", "cost", "dst_is_gate", "src_is_gate")
-        return TiledGraph(turned.toDF(*self.edges.columns), self.node_tiles)
+        turned = ("area", "tile", "dst", "src", "cost", "dst_is_gate", "src_is_gate")
+        return TiledGraph(self.edges.select(*turned).toDF(*_EDGE_COLUMNS), self.node_tiles)
 
     def address(self, rows: DataFrame, node: str, every_tile: bool = True) -> DataFrame:
-        """Add the ``tile`` of each row's ``node``. A gate gets a row per tile, or only its first."""
+        """Add the ``tile`` of each row's ``node``. A gate gets all its tiles, or the first."""
         only_tile = F.lit(0).cast("long")
         if not self.has_gates:
             return rows.withColumn("tile", only_tile)
@@ -57,7 +58,7 @@ class TiledGraph:
     def solve(
         self,
         work: DataFrame,
-        task: Callable[[pa.Table, pa.Table], pa.Table],
+        task: Solver,
         schema: str,
         together: Sequence[ColumnOrName],
         rows_per_call: int,
@@ -80,10 +81,9 @@ def cut_into_tiles(
     """Tile stored street segments. ``cost`` is a whole number, by default the millimetres."""
     cost = length_mm() if cost is None else cost
     edges = segments.withColumn("cost", cost.cast("double"))
-    columns = ("area", "tile", "src", "dst", "cost", "src_is_gate", "dst_is_gate")
     uncut = edges.withColumns(
         {"tile": F.lit(0).cast("long"), "src_is_gate": F.lit(False), "dst_is_gate": F.lit(False)}
-    ).select(*columns)
+    ).select(*_EDGE_COLUMNS)
     large = edges.groupBy("area").count().where(F.col("count") > tile_edges)
     if large.isEmpty():
         return TiledGraph(uncut, None)
@@ -102,5 +102,6 @@ def cut_into_tiles(
     gates = node_tiles.where(F.array_size("tiles") > 1).select("area", "node", F.lit(True))
     for end in ("src", "dst"):
         cut = cut.join(gates.toDF("area", end, f"{end}_is_gate"), ["area", end], "left")
-    tiled = uncut.join(large, "area", "left_anti").unionByName(cut.fillna(False).select(*columns))
+    cut = cut.fillna(False).select(*_EDGE_COLUMNS)
+    tiled = uncut.join(large, "area", "left_anti").unionByName(cut)
     return TiledGraph(materialize(tiled), node_tiles)

@@ -1,7 +1,11 @@
-"""A Spark session for the command line and for tests. Jobs accept any other session as well."""
+"""Starting a Spark session, and sharing one. Jobs accept any other session as well."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _DEFAULTS = {
@@ -22,3 +26,13 @@ def build_session(
     """Start a session with the library's defaults; ``settings`` adds to or overrides them."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, run at the same time so that their Spark jobs overlap."""
+    with ThreadPoolExecutor() as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+        return [step.result() for step in started]

@@ -9,8 +9,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.errors import InputError
 from kerbline.sources.schemas import TRIPS, check_schema, conform, struct_of
-from kerbline.sources.tables import small_table
-from kerbline.storage import list_names, materialize
+from kerbline.storage import list_names, materialize, small_table
 
 # The names that deliveries use for our trip columns. All other columns have the same name.
 DELIVERY_NAMES = {
@@ -79,7 +78,7 @@ def read_delivery(spark: SparkSession, path: str, month: str, columns: Sequence[
 def read_deliveries(
     spark: SparkSession, deliveries: Mapping[str, str], columns: Sequence[str]
 ) -> DataFrame:
-    """All deliveries of :func:`find_deliveries` as one table; all are checked before any is read."""
+    """The deliveries of :func:`find_deliveries` as one table, all checked before any is read."""
     schema = StructType([TRIPS[name] for name in ("trip_id", "file_month", *columns)])
     trips = small_table(spark, [], schema)
     for month, path in deliveries.items():

@@ -70,6 +70,17 @@ TRIPS = struct_of(
     cbd_congestion_fee=DOUBLE,
     file_month=TEXT,
 )
+# No feature is built from these, so a trip table may come without them.
+OPTIONAL_TRIP_COLUMNS = (
+    "vendor_id",
+    "passenger_count",
+    "store_and_fwd_flag",
+    "payment_type",
+    "mta_tax",
+    "tip_amount",
+    "improvement_surcharge",
+    "total_amount",
+)
 ZONES = struct_of(zone_id=LONG, borough=TEXT, zone_name=TEXT, service_zone=TEXT)
 ZONE_ALIASES = struct_of(zone_name=TEXT, place=TEXT)
 WEATHER = struct_of(weather_ts=WALL_CLOCK, **dict.fromkeys(WEATHER_MEASURES, DOUBLE))
@@ -126,10 +137,11 @@ def conform(rows: DataFrame, declared: StructType, what: str) -> DataFrame:
     """
     found = rows.schema
     check_schema(found, declared, what)
-    changes = {}
-    for field in declared:
-        if field.dataType == DOUBLE:
-            changes[field.name] = nan_to_null(field.name)
-        elif field.dataType != found[field.name].dataType:
-            changes[field.name] = F.col(field.name).cast(field.dataType)
-    return rows.withColumns(changes)
+    widened = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in declared
+        if field.dataType != found[field.name].dataType
+    }
+    doubles = (field.name for field in declared if field.dataType == DOUBLE)
+    without_nan = {name: nan_to_null(widened.get(name, name)) for name in doubles}
+    return rows.withColumns(widened | without_nan)

@@ -1,41 +1,25 @@
-"""The Parquet input tables, at rest in a data folder or arriving in an inbox folder."""
+"""The Parquet input tables of a data folder."""
 
-from collections.abc import Iterable, Mapping
-from typing import Any
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbline.sources.schemas import TABLES, conform
+from kerbline.sources.schemas import OPTIONAL_TRIP_COLUMNS, TABLES, conform
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
 
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, needing: Sequence[str] = ()
+) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, checked against its schema.
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, checked against its schema."""
-    return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), TABLES[name], name)
+    An optional trip column may be absent, unless ``needing`` names it.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    excused = set(OPTIONAL_TRIP_COLUMNS) - {*rows.columns, *needing}
+    return conform(rows, StructType([f for f in TABLES[name] if f.name not in excused]), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one data folder, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
-    """Stream the Parquet files that arrive in or below ``<inbox>/<name>`` as rows of that table.
-
-    A backlog is worked off in batches of a size that suits the cluster.
-    """
-    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
-    return conform(reader.parquet(f"{inbox}/{name}", recursiveFileLookup=True), TABLES[name], name)
-
-
-def small_table(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
-) -> DataFrame:
-    """A few records, such as a run's figures, as a table that needs no Python worker to be read."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.functions.clock import month_label
-from kerbline.operators.weather import hourly_readings, newest_readings
+from kerbline.operators.balancing import use_all_cores
+from kerbline.operators.weather import hourly_readings, newest_readings, parse_payloads
 from kerbline.sources.schemas import DOUBLE, INT, LONG, WALL_CLOCK, WEATHER_MEASURES, struct_of
 from kerbline.sources.stored_table import StoredTable
 from kerbline.storage import materialize
@@ -32,3 +33,10 @@ def merge_payloads(table: StoredTable, parsed: DataFrame, batch_id: int | None =
     """
     readings = materialize(newest_readings(hourly_readings(parsed)))
     table.merge(readings, month_label("weather_ts"), newest_readings, batch_id)
+
+
+def upsert_payloads(payloads: DataFrame, path: str) -> DataFrame:
+    """Merge one batch of raw answers into the table at ``path``, and return that table."""
+    table = open_weather_hours(payloads.sparkSession, path)
+    merge_payloads(table, parse_payloads(use_all_cores(payloads)))
+    return table.read().drop("position", "versions")

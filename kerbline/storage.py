@@ -7,12 +7,15 @@ executors can reach, so that losing an executor loses nothing that cannot be rea
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from kerbline.errors import SetupError
 
@@ -125,3 +128,12 @@ def freeze(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` on shared storage, keeping their partitions and the order in each."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def small_table(
+    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
+) -> DataFrame:
+    """A few records, such as a run's figures, as a table that needs no Python worker to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -8,6 +8,7 @@ from kerbline.routing.paths import ROUTES_PER_JOURNEY
 from kerbline.routing.street_map import StreetMap
 from kerbline.sources.schemas import DOUBLE, INT, LONG, TEXT, struct_of
 from kerbline.sources.stored_table import StoredTable
+from kerbline.streaming.feeds import CATCH_UP, Pace
 from kerbline.streaming.sinks import RunningStream, handle_batches
 
 ANSWERS = struct_of(request_id=LONG, rank=INT, length_m=DOUBLE, path=TEXT)
@@ -17,7 +18,7 @@ def start_routing(
     requests: DataFrame,
     street_map: StreetMap,
     out_dir: str,
-    every: str | None = None,
+    pace: Pace = CATCH_UP,
     k: int = ROUTES_PER_JOURNEY,
 ) -> RunningStream:
     """Append the ``k`` shortest routes of each request to a table, once however often it comes.
@@ -33,4 +34,4 @@ def start_routing(
         routes = street_map.plan(drop_by_id(batch, answered, "request_id"), k)
         table.append(routes.select(ANSWERS.names), batch_id)
 
-    return RunningStream(handle_batches(requests, answer_batch, out_dir, every), table.read)
+    return RunningStream(handle_batches(requests, answer_batch, out_dir, pace), table.read)

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.sources.stored_table import StoredTable
-from kerbline.storage import materialize, scratch_scope
+from kerbline.storage import materialize, scratch_scope, small_table
+from kerbline.streaming.feeds import Pace
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class RunningStream(NamedTuple):
@@ -22,49 +25,53 @@ class RunningStream(NamedTuple):
         return self.output()
 
 
-def _start(writer: DataStreamWriter, out_dir: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` so often, such as ``"1 minute"``; without it, catch up and end."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def _start(writer: DataStreamWriter, out_dir: str, pace: Pace) -> StreamingQuery:
+    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return writer.trigger(**trigger).option("checkpointLocation", f"{out_dir}/checkpoint").start()
 
 
-def append_to_files(rows: DataFrame, out_dir: str, every: str | None) -> RunningStream:
+def append_to_files(rows: DataFrame, out_dir: str, pace: Pace) -> RunningStream:
     """Append a stream to the Parquet table ``<out_dir>/table``."""
     path = f"{out_dir}/table"
-    query = _start(rows.writeStream.format("parquet").option("path", path), out_dir, every)
+    query = _start(rows.writeStream.format("parquet").option("path", path), out_dir, pace)
     return RunningStream(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
 
 
 def handle_batches(
-    rows: DataFrame, handle: Callable[[DataFrame, int], None], out_dir: str, every: str | None
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    out_dir: str,
+    pace: Pace,
+    prepare: Step = _unchanged,
 ) -> StreamingQuery:
-    """Call ``handle(batch, batch_id)``, which must allow for a batch being replayed.
+    """Call ``handle(prepare(batch), batch_id)``, which must allow for a batch being replayed.
 
-    The batch is stored first, so it may be read any number of times, and it belongs to the
-    caller's session, so adaptive execution applies. Its scratch tables are removed afterwards.
+    The prepared batch is stored, so it may be read any number of times, and it belongs to the
+    caller's session. Its scratch tables are removed afterwards.
     """
     spark = rows.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            handle(materialize(batch, spark), batch_id)
+            handle(materialize(prepare(batch), spark), batch_id)
 
-    return _start(rows.writeStream.foreachBatch(on_batch), out_dir, every)
+    return _start(rows.writeStream.foreachBatch(on_batch), out_dir, pace)
 
 
 def publish_totals(
-    totals: DataFrame,
-    out_dir: str,
-    every: str | None,
-    present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    totals: DataFrame, out_dir: str, pace: Pace, present: Step = _unchanged
 ) -> RunningStream:
-    """After each batch, replace ``<out_dir>/table`` by ``present`` of an aggregate with few keys."""
+    """After each batch, replace ``<out_dir>/table`` by ``present`` of an aggregate of few keys."""
     spark = totals.sparkSession
-    schema = present(spark.createDataFrame([], totals.schema)).schema
+    schema = present(small_table(spark, [], totals.schema)).schema
     table = StoredTable.create(spark, f"{out_dir}/table", schema)
 
     def on_batch(batch: DataFrame, _: int) -> None:
         table.put("current", present(batch))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(on_batch)
-    return RunningStream(_start(writer, out_dir, every), table.read)
+    return RunningStream(_start(writer, out_dir, pace), table.read)

@@ -1,5 +1,7 @@
 """Streams of trips: enriched, scored and counted as they arrive."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +14,17 @@ from kerbline.operators.enrichment import with_duration
 from kerbline.operators.features import LABEL, enrich, with_calendar
 from kerbline.operators.profiling import TOP_ROUTES, busiest_routes, check_counts, count_routes
 from kerbline.sources.stored_table import StoredTable
+from kerbline.streaming.feeds import CATCH_UP, Pace
 from kerbline.streaming.sinks import RunningStream, append_to_files, handle_batches, publish_totals
 
 _ZONE_HOUR = ("pickup_zone_id", "hour_start")
 
 
 def start_enrichment(
-    trips: DataFrame, zones: DataFrame, weather: DataFrame, out_dir: str, every: str | None = None
+    trips: DataFrame, zones: DataFrame, weather: DataFrame, out_dir: str, pace: Pace = CATCH_UP
 ) -> RunningStream:
     """Append each complete trip, with boroughs, weather, duration and speed, to a table."""
-    return append_to_files(enrich(trips, zones, weather), out_dir, every)
+    return append_to_files(enrich(trips, zones, weather), out_dir, pace)
 
 
 def start_scoring(
@@ -30,16 +33,16 @@ def start_scoring(
     weather: DataFrame,
     model: PipelineModel,
     out_dir: str,
-    every: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> RunningStream:
     """Append each complete trip's predicted duration and residual to a table."""
     features = with_calendar(enrich(trips, zones, weather, carry=["file_month"]))
     scored = with_errors(predict(model, features))
     columns = ("trip_id", "file_month", LABEL, PREDICTION, "residual_h")
-    return append_to_files(scored.select(*columns), out_dir, every)
+    return append_to_files(scored.select(*columns), out_dir, pace)
 
 
-def start_quality_counters(trips: DataFrame, out_dir: str, every: str | None = None) -> RunningStream:
+def start_quality_counters(trips: DataFrame, out_dir: str, pace: Pace = CATCH_UP) -> RunningStream:
     """Keep running fault counts and duration statistics for each delivery."""
     seconds = seconds_between("pickup_ts", "dropoff_ts")
     totals = trips.groupBy("file_month").agg(
@@ -53,18 +56,18 @@ def start_quality_counters(trips: DataFrame, out_dir: str, every: str | None = N
         F.avg(seconds).alias("mean_duration_s"),
         F.stddev_samp(seconds).alias("stddev_duration_s"),
     )
-    return publish_totals(totals, out_dir, every)
+    return publish_totals(totals, out_dir, pace)
 
 
 def start_top_routes(
-    trips: DataFrame, out_dir: str, every: str | None = None, count: int = TOP_ROUTES
+    trips: DataFrame, out_dir: str, pace: Pace = CATCH_UP, count: int = TOP_ROUTES
 ) -> RunningStream:
     """Keep a list of the busiest routes. All routes are counted, so late risers are exact too."""
-    return publish_totals(count_routes(trips), out_dir, every, lambda rows: busiest_routes(rows, count))
+    return publish_totals(count_routes(trips), out_dir, pace, partial(busiest_routes, count=count))
 
 
 def start_hourly_zone_counts(
-    trips: DataFrame, out_dir: str, every: str | None = None
+    trips: DataFrame, out_dir: str, pace: Pace = CATCH_UP
 ) -> RunningStream:
     """Keep pickup counts and mean durations per zone and hour, however late a trip comes.
 
@@ -91,4 +94,5 @@ def start_hourly_zone_counts(
         mean = F.try_divide("timed_hours", "timed_trips")
         return table.read().withColumn("mean_duration_h", mean).drop("timed_hours")
 
-    return RunningStream(handle_batches(contributions, add_batch, out_dir, every), output)
+    query = handle_batches(contributions, add_batch, out_dir, pace, prepare=add_up)
+    return RunningStream(query, output)

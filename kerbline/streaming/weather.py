@@ -4,61 +4,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import month_label, round_to_hour
-from kerbline.operators.cleaning import drop_by_id, drop_incomplete
+from kerbline.operators.balancing import use_all_cores
+from kerbline.operators.cleaning import drop_incomplete
 from kerbline.operators.features import WEATHER_FEATURES
 from kerbline.operators.weather import parse_payloads, unusable_payloads, without_usable_bodies
-from kerbline.sources.stored_table import StoredTable, parts_of
+from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.weather_table import merge_payloads, open_weather_hours
 from kerbline.storage import materialize
+from kerbline.streaming.feeds import CATCH_UP, Pace
 from kerbline.streaming.sinks import RunningStream, handle_batches
 
+_MATCHED = "matched"
 
-def start_weather_upsert(
-    payloads: DataFrame, out_dir: str, every: str | None = None
-) -> RunningStream:
+
+def start_weather_upsert(payloads: DataFrame, out_dir: str, pace: Pace = CATCH_UP) -> RunningStream:
     """Keep the newest reading per point and hour; broken answers go to ``<out_dir>/quarantine``."""
     spark = payloads.sparkSession
-    parsed = without_usable_bodies(parse_payloads(payloads))
     table = open_weather_hours(spark, f"{out_dir}/table")
-    quarantine = StoredTable.create(spark, f"{out_dir}/quarantine", unusable_payloads(parsed).schema)
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine.append(unusable_payloads(batch), batch_id)
-        merge_payloads(table, batch, batch_id)
+    def parse(batch: DataFrame) -> DataFrame:
+        return without_usable_bodies(parse_payloads(use_all_cores(batch)))
+
+    def merge_batch(parsed: DataFrame, batch_id: int) -> None:
+        unusable = unusable_payloads(parsed)
+        quarantine = StoredTable.create(spark, f"{out_dir}/quarantine", unusable.schema)
+        quarantine.append(unusable, batch_id)
+        merge_payloads(table, parsed, batch_id)
 
-    query = handle_batches(parsed, merge_batch, out_dir, every)
+    query = handle_batches(payloads, merge_batch, out_dir, pace, prepare=parse)
     return RunningStream(query, lambda: table.read().drop("fetched_at", "position"))
 
 
 def start_weather_matching(
-    trips: DataFrame, weather: DataFrame, out_dir: str, every: str | None = None
+    trips: DataFrame, weather: DataFrame, out_dir: str, pace: Pace = CATCH_UP
 ) -> RunningStream:
     """Append each trip with the weather of its pickup hour, as soon as both have arrived.
 
     Spark's join of two streams would have to keep every trip for good. An hour comes only once,
-    though, so a matched trip can be forgotten: ``<out_dir>/waiting`` holds just the hours seen
-    and the trips whose hour is still to come.
+    though, so a matched trip can be forgotten. Next to the parts with the matches, the table has
+    a part per month with just the hours seen and the trips whose hour is still to come. A batch
+    changes both kinds at once, so a stop cannot lose or repeat a match.
     """
-    spark = trips.sparkSession
     pickups = drop_incomplete(trips, ["pickup_ts"]).select(
         "trip_id", "pickup_ts", round_to_hour("pickup_ts").alias("weather_ts")
     )
-    hours = weather.select("weather_ts", *WEATHER_FEATURES)
+    hours = weather.select("weather_ts", *WEATHER_FEATURES, F.lit(True).alias("has_weather"))
     arrivals = pickups.unionByName(hours, allowMissingColumns=True)
-    matches = StoredTable.create(spark, f"{out_dir}/table", arrivals.schema)
-    waiting = StoredTable.create(spark, f"{out_dir}/waiting", arrivals.schema)
-    month, is_trip = month_label("weather_ts"), F.col("pickup_ts").isNotNull()
+    table = StoredTable.create(trips.sparkSession, f"{out_dir}/table", arrivals.schema)
+    is_trip = F.col("pickup_ts").isNotNull()
 
-    def match_batch(batch: DataFrame, batch_id: int) -> None:
-        present = waiting.read(parts_of(batch, month)).unionByName(batch)
-        known = materialize(present.where(~is_trip).select(hours.columns))
-        met = present.where(is_trip).select(pickups.columns).join(known, "weather_ts")
-        # Matches are stored first: after a stop in between, the trips are then still waiting.
-        matches.append(met, batch_id)
+    def match(rows: DataFrame) -> DataFrame:
+        known = materialize(rows.where(~is_trip).select(hours.columns))
+        joined = rows.where(is_trip).select(pickups.columns).join(known, "weather_ts", "left")
+        return joined.unionByName(known, allowMissingColumns=True)
 
-        def still_needed(rows: DataFrame) -> DataFrame:
-            return drop_by_id(rows.where(is_trip), known, "weather_ts").unionByName(known, True)
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        matches = F.when(is_trip & F.col("has_weather"), f"{_MATCHED}-{batch_id}")
+        table.merge(batch, matches.otherwise(month_label("weather_ts")), match, batch_id)
 
-        waiting.merge(batch, month, still_needed, batch_id)
+    def output() -> DataFrame:
+        matches = table.read(part for part in table.parts() if part.startswith(_MATCHED))
+        return matches.drop("has_weather")
 
-    return RunningStream(handle_batches(arrivals, match_batch, out_dir, every), matches.read)
+    return RunningStream(handle_batches(arrivals, match_batch, out_dir, pace), output)
