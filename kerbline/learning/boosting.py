@@ -44,8 +44,8 @@ class Settings:
 
 BASIC = Settings(rounds=500, learning_rate=0.01, max_depth=3)
 FULL = Settings(rounds=700, learning_rate=0.02, max_depth=4)
-# Every tree level is one pass over the data. This takes 72 passes where FULL takes 2,800.
-QUICK = Settings(rounds=12, learning_rate=0.5, max_depth=6, max_bins=128)
+# Every tree level is one pass over the data. This takes 35 passes where FULL takes 2,800.
+QUICK = Settings(rounds=5, learning_rate=0.7, max_depth=7, max_bins=64)
 
 
 class Progress(NamedTuple):

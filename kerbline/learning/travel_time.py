@@ -9,40 +9,58 @@ import math
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.numbers import is_finite
+from kerbline.errors import InputError
 from kerbline.learning.boosting import PREDICTION, VECTOR
 from kerbline.operators.features import LABEL
+from kerbline.storage import materialize
 
 _MINUTES_PER_DAY = 24 * 60
 _DAILY_WAVES = 4
+# The distances in one band differ by about a fifth.
+_BAND_WIDTH = 0.2
 # Keeps the equations solvable when all trips start at the same minute.
 _RIDGE = 1e-6
 
 
-def _encode(rows: DataFrame, minute: str) -> DataFrame:
+def _log_distance() -> Column:
     # Some meters report the distance with the wrong sign.
-    terms = {"_log_distance": F.coalesce(F.log(F.abs("distance_mi")), F.lit(0.0))}
+    return F.coalesce(F.log(F.abs("distance_mi")), F.lit(0.0))
+
+
+def _encode(rows: DataFrame) -> DataFrame:
+    waves = {}
     for wave in range(1, _DAILY_WAVES + 1):
-        angle = F.col(minute).cast("double") * (2 * math.pi * wave / _MINUTES_PER_DAY)
-        terms |= {f"_sin_{wave}": F.sin(angle), f"_cos_{wave}": F.cos(angle)}
-    assembler = VectorAssembler(inputCols=list(terms), outputCol=VECTOR)
-    return assembler.transform(rows.withColumns(terms))
+        angle = F.col("minutes_after_midnight") * (2 * math.pi * wave / _MINUTES_PER_DAY)
+        waves |= {f"sin_{wave}": F.sin(angle), f"cos_{wave}": F.cos(angle)}
+    assembler = VectorAssembler(inputCols=["log_distance", *waves], outputCol=VECTOR)
+    return assembler.transform(rows.withColumns(waves))
 
 
 def fit_travel_time(features: DataFrame) -> LinearRegressionModel:
-    """Fit the model to cleaned trips."""
-    trips = features.withColumn("log_hours", F.log(LABEL)).where(is_finite("log_hours"))
+    """Fit the model to cleaned trips, averaged first per minute and band of like distances."""
+    minute = F.col("pickup_minutes_after_midnight").alias("minutes_after_midnight")
+    cells = materialize(
+        features.where(F.col(LABEL) > 0)
+        .groupBy(minute, F.floor(_log_distance() / _BAND_WIDTH).alias("band"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.avg(_log_distance()).alias("log_distance"),
+            F.avg(F.log(LABEL)).alias("log_hours"),
+        )
+    )
+    if cells.isEmpty():
+        raise InputError("there are no trips to learn travel times from")
     regression = LinearRegression(
-        featuresCol=VECTOR, labelCol="log_hours", solver="normal", regParam=_RIDGE
+        featuresCol=VECTOR, labelCol="log_hours", weightCol="trips", regParam=_RIDGE
     )
-    return regression.fit(_encode(trips, "pickup_minutes_after_midnight"))
+    return regression.fit(_encode(cells))
 
 
 def estimate_travel_time(model: LinearRegressionModel, routes: DataFrame) -> DataFrame:
     """Add ``predicted_h`` for each ``distance_mi`` and ``minutes_after_midnight``."""
-    scored = model.transform(_encode(routes, "minutes_after_midnight"))
+    scored = model.transform(_encode(routes.withColumn("log_distance", _log_distance())))
     hours = F.when(F.col("distance_mi") > 0, F.exp(model.getPredictionCol())).otherwise(0.0)
     return scored.select(*routes.columns, hours.alias(PREDICTION))

@@ -12,6 +12,8 @@ from kerbline.storage import materialize
 
 Solver = Callable[[pa.Table, pa.Table], pa.Table]
 
+_COPIES_PER_TASK = 32
+
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan of a few small files over all cores before costly per-row work.
@@ -59,12 +61,11 @@ def solve_by_block(
     share_count = F.ceil(F.count("*") / rows_per_call).alias("_shares")
     shares = materialize(work.groupBy(keys).agg(share_count))
     salted = work.join(shares, keys).withColumn("_share", F.pmod(F.xxhash64(*together), "_shares"))
-    # A block's rows are dealt out first, or one task would make all copies of a busy block.
-    copies = (
-        blocks.join(shares, keys)
-        .repartition(tasks, *blocks.columns)
-        .withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-    )
+    needed = blocks.join(shares, keys)
+    if not shares.where(F.col("_shares") > _COPIES_PER_TASK).isEmpty():
+        # The rows are dealt out first, or one task would make all copies of a very busy block.
+        needed = needed.repartition(tasks, *blocks.columns)
+    copies = needed.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
 
     def grouped(side: DataFrame, columns: list[str]):
         # Both sides can stem from one table; new aliases keep their columns apart.

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.features import enrich, full_features
-from kerbline.routing.geocoding import Geocoder
 from kerbline.routing.network import DRIVE, GRAPH_COLUMNS, street_segments
 from kerbline.routing.street_map import StreetMap
 from kerbline.sources.tables import read_table, read_tables
 
+_MAP_TABLES = ("road_nodes", "road_edges", "gazetteer")
+
 
 def read_trip_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The trips, zones and weather."""
@@ -43,8 +44,9 @@ def read_street_map(
     spark: SparkSession, data_dir: str, network_type: str = DRIVE, carry: Sequence[str] = ()
 ) -> StreetMap:
     """All streets and places, prepared for searches; the segments keep the columns in ``carry``."""
-    segments = read_segments(spark, data_dir, network_type).select(*GRAPH_COLUMNS, *carry)
-    return StreetMap(segments, Geocoder(read_table(spark, data_dir, "gazetteer")))
+    nodes, edges, gazetteer = read_tables(spark, data_dir, *_MAP_TABLES)
+    segments = street_segments(nodes, edges, network_type)
+    return StreetMap(segments.select(*GRAPH_COLUMNS, *carry), gazetteer)
 
 
 def read_snapped_requests(
@@ -60,7 +62,9 @@ def read_snapped_zones(
     spark: SparkSession, data_dir: str, city: str
 ) -> tuple[StreetMap, DataFrame]:
     """The drivable street map of the area ``city``, and the junction of each taxi zone in it."""
-    zones, aliases, gazetteer = read_tables(spark, data_dir, "zones", "zone_aliases", "gazetteer")
-    segments = read_segments(spark, data_dir, area=city).select(*GRAPH_COLUMNS)
-    street_map = StreetMap(segments, Geocoder(gazetteer, only=aliases))
+    nodes, edges, gazetteer, zones, aliases = read_tables(
+        spark, data_dir, *_MAP_TABLES, "zones", "zone_aliases"
+    )
+    segments = street_segments(nodes, edges, area=city).select(*GRAPH_COLUMNS)
+    street_map = StreetMap(segments, gazetteer, only=aliases)
     return street_map, street_map.snap_zones(zones, aliases, city)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import minutes_after_midnight
+from kerbline.functions.clock import hour_of_day, minutes_after_midnight
 from kerbline.functions.numbers import METRES_PER_MILE
 from kerbline.functions.text import path_label
 from kerbline.learning.street_speeds import MOMENT, fastest_routes, learn_street_speeds
@@ -21,6 +21,7 @@ from kerbline.plans.inputs import (
 from kerbline.routing.distances import distances_from
 from kerbline.routing.network import JOURNEY, MM_PER_METRE
 from kerbline.routing.paths import ROUTES_PER_JOURNEY
+from kerbline.session import side_by_side
 from kerbline.sources.tables import read_table, read_tables
 from kerbline.storage import materialize
 
@@ -62,12 +63,15 @@ def zone_distance_matrix(spark: SparkSession, data_dir: str, city: str = CITY) -
 
 def trip_detours(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
     """Compare each cleaned trip's metered distance with the shortest route between its zones."""
-    matrix = zone_distance_matrix(spark, data_dir, city).where(F.col("road_m") > 0)
-    trips = cleaned_trips(spark, data_dir).select(
-        "trip_id", *ROUTE, (F.col("distance_mi") * METRES_PER_MILE).alias("metered_m")
+    matrix, trips = side_by_side(
+        spark,
+        lambda: materialize(zone_distance_matrix(spark, data_dir, city).where(F.col("road_m") > 0)),
+        lambda: cleaned_trips(spark, data_dir),
     )
-    return trips.join(materialize(matrix.select(*ROUTE, "road_m")), list(ROUTE)).select(
-        *trips.columns, "road_m", (F.col("metered_m") / F.col("road_m")).alias("detour_ratio")
+    metered = F.col("distance_mi") * METRES_PER_MILE
+    ratio = metered / F.col("road_m")
+    return trips.join(matrix, list(ROUTE)).select(
+        "trip_id", *ROUTE, metered.alias("metered_m"), "road_m", ratio.alias("detour_ratio")
     )
 
 
@@ -92,9 +96,12 @@ def route_travel_time_estimates(
     spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY
 ) -> DataFrame:
     """Estimate the driving time of every planned route from its length and the time of day."""
-    model = fit_travel_time(cleaned_trips(spark, data_dir))
     requests = drop_incomplete(read_table(spark, data_dir, "route_requests"), ["requested_at"])
-    routes = read_street_map(spark, data_dir).plan(requests, k)
+    model, routes = side_by_side(
+        spark,
+        lambda: fit_travel_time(cleaned_trips(spark, data_dir)),
+        lambda: read_street_map(spark, data_dir).plan(requests, k),
+    )
     inputs = routes.select(
         "request_id",
         "rank",
@@ -112,8 +119,12 @@ def fastest_routes_by_learned_speed(
     Speeds depend on the hour and weather of the request. Where those are unknown they are null in
     the result, and the request is routed on the speeds that hold in general.
     """
-    street_map, requests = read_snapped_requests(spark, data_dir)
-    trips = cleaned_trips(spark, data_dir).withColumns(
+    (street_map, requests), trips = side_by_side(
+        spark,
+        lambda: read_snapped_requests(spark, data_dir),
+        lambda: cleaned_trips(spark, data_dir),
+    )
+    trips = trips.withColumns(
         {"hour_of_day": pickup_hour_of_day(), "condition": weather_condition()}
     )
     zone_nodes = street_map.snap_zones(*read_tables(spark, data_dir, "zones", "zone_aliases"), city)
@@ -123,7 +134,7 @@ def fastest_routes_by_learned_speed(
     asked = attach_weather(requests, read_table(spark, data_dir, "weather"), "requested_at").select(
         "request_id",
         *JOURNEY,
-        F.hour("requested_at").alias("hour_of_day"),
+        hour_of_day("requested_at").alias("hour_of_day"),
         condition.alias("condition"),
     )
     return fastest_routes(street_map, speeds, asked).select(

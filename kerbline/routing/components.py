@@ -8,6 +8,7 @@ which Spark resolves by spreading the lowest id.
 from collections.abc import Iterable
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,11 @@ def components(graph: TiledGraph, directed: bool) -> DataFrame:
     If ``directed``, two nodes share a component only if each can be reached from the other.
     ``is_largest`` marks one component per area, that with the lowest id on a tie.
     """
-    tiles = graph.edges.groupBy("area", "tile")
-    nodes = materialize(tiles.applyInArrow(_strong_pieces if directed else _plain_pieces, _SCHEMA))
+
+    def pieces(edges: pa.Table) -> pa.Table:
+        return _pieces_of_tile(edges, directed)
+
+    nodes = materialize(graph.edges.groupBy("area", "tile").applyInArrow(pieces, _SCHEMA))
     if graph.has_gates:
         links = _links_at_gates(nodes)
         if directed:
@@ -113,21 +117,17 @@ def _lowest_reaching(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _turned_around(edges: pa.Table) -> pa.Table:
-    swap = {"src": "dst", "dst": "src", "src_is_gate": "dst_is_gate", "dst_is_gate": "src_is_gate"}
-    return edges.rename_columns(swap).select(edges.column_names)
-
-
-def _plain_pieces(edges: pa.Table) -> pa.Table:
-    both_ways = pa.concat_tables([edges, _turned_around(edges)], promote_options="default")
-    return _strong_pieces(both_ways)
-
-
-def _strong_pieces(edges: pa.Table) -> pa.Table:
-    """Kosaraju's two walks."""
-    tile, backward = Tile(edges), Tile(_turned_around(edges)).streets
+def _pieces_of_tile(edges: pa.Table, directed: bool) -> pa.Table:
+    """Kosaraju's two walks. If direction does not matter, the second one is enough."""
+    tile = Tile(edges)
+    nodes = tile.nodes.tolist()
+    src, dst, cost = (edges[name].to_numpy() for name in ("src", "dst", "cost"))
+    if directed:
+        roots, backward = _walk(tile.streets, nodes, set()), Streets(dst, src, cost)
+    else:
+        roots, backward = nodes, Streets(np.r_[src, dst], np.r_[dst, src], np.r_[cost, cost])
     piece_of, seen = {}, set()
-    for root in reversed(_walk(tile.streets, tile.streets, set())):
+    for root in reversed(roots):
         if members := _walk(backward, [root], seen):
             piece_of.update(dict.fromkeys(members, min(members)))
     return pa.table(
@@ -135,7 +135,7 @@ def _strong_pieces(edges: pa.Table) -> pa.Table:
             "area": pa.repeat(edges["area"][0], len(tile.nodes)),
             "tile": pa.repeat(edges["tile"][0], len(tile.nodes)),
             "node_id": tile.nodes,
-            "piece": [piece_of[node] for node in tile.streets],
+            "piece": [piece_of[node] for node in nodes],
             "is_gate": tile.is_gate,
         }
     )

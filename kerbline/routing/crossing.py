@@ -3,162 +3,179 @@
 A *branch* stands for all paths of a journey that begin in a given way. Its *labels* are the best
 paths found so far to gates and to the destination. Tasks extend labels through one tile, and
 Spark keeps the better ones and sends them on. When nothing improves, the best arrival is the
-journey's next path, and every turn off that path starts a new branch.
+journey's next path. It becomes the *guide*, and every turn off it opens a new branch.
 
 Two things keep the branches narrow. A backward search from the destination steers them, and a
-branch that meets the previous path again knows a ``bound`` on its cost, above which nothing
-needs to be looked at.
+branch that meets the guide again knows a ``bound`` on its cost, above which nothing needs to be
+looked at.
 """
 
-from functools import reduce
+from bisect import insort
+from collections.abc import Iterator
+from functools import partial, reduce
 from math import inf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.routing.distances import gate_distances
+from kerbline.routing.distances import SEARCHES_PER_CALL, costs_by_tile, gate_distances
 from kerbline.routing.network import JOURNEY
-from kerbline.routing.search import PATH_FIELDS, Tile, best_first, group_rows
+from kerbline.routing.search import (
+    PATH_FIELDS,
+    Costs,
+    Search,
+    Tile,
+    best_first,
+    group_rows,
+    turns_off,
+)
 from kerbline.routing.tiles import TiledGraph
 from kerbline.storage import materialize
 
 # A branch leaves the path of rank "parent". Its first "fixed" nodes are given; the last is "turn".
-_BRANCH = (*JOURNEY, "parent", "fixed", "turn")
-_LABEL = (*_BRANCH, "bound", "nodes", "costs")
+_BRANCH = ("parent", "fixed", "turn")
+_LABEL_FIELDS = (
+    ("parent", pa.int32()),
+    ("fixed", pa.int32()),
+    ("turn", pa.int64()),
+    ("bound", pa.float64()),
+    *PATH_FIELDS,
+)
 _SCHEMA = (
     "area string, origin_node bigint, destination_node bigint, parent int, fixed int, turn bigint,"
     " bound double, nodes array<bigint>, costs array<double>"
 )
-_LABELS_PER_CALL = 1024
 
 
 def paths_across_tiles(graph: TiledGraph, journeys: DataFrame, k: int) -> DataFrame:
     """The ``rank``, ``nodes`` and ``costs`` of up to ``k`` paths for each distinct journey."""
     shortest, signposts = _search_backwards(graph, journeys)
-    labels = shortest.select(
-        *JOURNEY,
-        F.lit(0).alias("parent"),
-        F.lit(1).alias("fixed"),
-        F.col("origin_node").alias("turn"),
-        F.col("shortest").alias("bound"),
-        F.array("origin_node").alias("nodes"),
-        F.array(F.lit(0.0)).alias("costs"),
+    stub = shortest.selectExpr("*", "0 AS parent", "1 AS fixed", "array(0d) AS costs")
+    labels = stub.selectExpr(
+        "* EXCEPT (shortest)",
+        "origin_node AS turn",
+        "shortest AS bound",
+        "array(origin_node) AS nodes",
+        "true AS fresh",
     )
-    previous = shortest.select(*JOURNEY, F.array("destination_node"), F.array(F.lit(0.0)))
+    guides = stub.selectExpr("* EXCEPT (shortest)", "array(destination_node) AS nodes")
+    visits = _visits(graph, labels, k)
     ranked = []
     for rank in range(1, k + 1):
-        guides = shortest.join(previous.toDF(*JOURNEY, "guide_nodes", "guide_costs"), list(JOURNEY))
-        arrivals = _complete(graph, labels, guides, signposts, wanted=k - rank + 1)
-        best_first_order = Window.partitionBy(*JOURNEY).orderBy(F.element_at("costs", -1), "nodes")
-        arrivals = materialize(arrivals.withColumn("place", F.row_number().over(best_first_order)))
+        wanted = k - rank + 1
+        extend = partial(_extend_through_tile, wanted=wanted)
+        while True:
+            work = visits.join(guides.join(shortest, list(JOURNEY)), list(JOURNEY))
+            work = work.join(signposts, [*JOURNEY, "tile"], "left")
+            found = graph.solve(work, extend, _SCHEMA, JOURNEY, SEARCHES_PER_CALL)
+            labels = _keep_best(labels, found)
+            if _frontier(labels).isEmpty():
+                break
+            visits = _visits(graph, labels, wanted)
+
+        place = F.row_number().over(Window.partitionBy(*JOURNEY).orderBy(_last("costs"), "nodes"))
+        arrivals = materialize(labels.where(_has_arrived()).withColumn("place", place))
+        labels = arrivals.where(F.col("place").between(2, wanted)).drop("place")
         winners = arrivals.where(F.col("place") == 1)
-        runners_up = arrivals.where(F.col("place").between(2, k - rank + 1))
         ranked.append(winners.select(*JOURNEY, F.lit(rank).alias("rank"), "nodes", "costs"))
-        previous = winners.select(*JOURNEY, "nodes", "costs")
-        labels = runners_up.select(*_LABEL).unionByName(_turns_off(graph, winners, rank))
+        guides = winners.select(*JOURNEY, F.lit(rank).alias("parent"), "fixed", "nodes", "costs")
+        stops = winners.select(*JOURNEY, F.explode("nodes").alias("node"))
+        visits = graph.address(stops, "node").drop("node").distinct()
     return reduce(DataFrame.unionByName, ranked)
 
 
+def _last(array: str) -> Column:
+    return F.element_at(array, -1)
+
+
+def _has_arrived() -> Column:
+    return _last("nodes") == F.col("destination_node")
+
+
+def _frontier(labels: DataFrame) -> DataFrame:
+    return labels.where(F.col("fresh") & ~_has_arrived())
+
+
 def _search_backwards(graph: TiledGraph, journeys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The least cost of each journey that has a path, and per tile its gates' cost to the end."""
     searches = journeys.select(*JOURNEY).toDF("area", "goal", "source")
-    to_go = gate_distances(graph.reversed(), searches).withColumnsRenamed(
-        {"goal": "origin_node", "source": "destination_node"}
+    to_go = gate_distances(graph.reversed(), searches)
+    shortest = to_go.where(F.col("node") == F.col("goal")).drop("node")
+    names = {"goal": "origin_node", "source": "destination_node", "cost": "shortest"}
+    return tuple(
+        materialize(rows.withColumnsRenamed(names))
+        for rows in (shortest, costs_by_tile(graph, to_go))
     )
-    at_origin = to_go.where(F.col("node") == F.col("origin_node"))
-    signposts = (
-        graph.address(to_go, "node")
+
+
+def _visits(graph: TiledGraph, labels: DataFrame, wanted: int) -> DataFrame:
+    """Per journey and tile, the ``labels`` to extend there.
+
+    Each has a ``ceiling``, above which its branch has a better path or ``wanted`` others do.
+    """
+    branch = [*JOURNEY, *_BRANCH]
+    all_rows = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    of_rivals = F.nth_value("bound", wanted).over(all_rows.partitionBy(*JOURNEY).orderBy("bound"))
+    bounds = labels.groupBy(branch).agg(F.min("bound").alias("bound"))
+    ceilings = bounds.select(*branch, F.least("bound", of_rivals).alias("ceiling"))
+    return (
+        graph.address(_frontier(labels).withColumn("node", _last("nodes")), "node")
+        .join(ceilings, branch)
         .groupBy(*JOURNEY, "tile")
-        .agg(F.collect_list(F.struct("node", "cost")).alias("signposts"))
+        .agg(F.collect_list(F.struct(*_BRANCH, "ceiling", "nodes", "costs")).alias("labels"))
     )
-    shortest = at_origin.select(*JOURNEY, F.col("cost").alias("shortest"))
-    return materialize(shortest), materialize(signposts)
 
 
-def _turns_off(graph: TiledGraph, paths: DataFrame, rank: int) -> DataFrame:
-    """A new branch for every edge that leaves a path after its fixed beginning."""
-    steps = paths.select("*", F.posexplode("nodes").alias("step", "src")).where(
-        (F.col("step") >= F.col("fixed") - 1) & (F.col("src") != F.col("destination_node"))
+def _keep_best(labels: DataFrame, found: DataFrame) -> DataFrame:
+    """The best label per branch and end node; ``fresh`` marks those that were just found."""
+    # Of two equal labels the stale one sorts first, so that it is not sent on again.
+    best = F.min(F.struct(_last("costs").alias("cost"), "nodes", "fresh", "costs"))
+    return materialize(
+        labels.withColumn("fresh", F.lit(False))
+        .unionByName(found.withColumn("fresh", F.lit(True)))
+        .groupBy(*JOURNEY, *_BRANCH, _last("nodes"))
+        .agg(F.min("bound").alias("bound"), best.alias("best"))
+        .select(*JOURNEY, *_BRANCH, "bound", "best.nodes", "best.costs", "best.fresh")
     )
-    keep = F.col("step") + 1
-    turns = steps.join(graph.edges.select("area", "src", "dst", "cost"), ["area", "src"])
-    turn_cost = F.element_at("costs", keep) + F.col("cost")
-    return turns.where(~F.array_contains(F.slice("nodes", 1, keep + 1), F.col("dst"))).select(
-        *JOURNEY,
-        F.lit(rank).alias("parent"),
-        (keep + 1).alias("fixed"),
-        F.col("dst").alias("turn"),
-        F.lit(inf).alias("bound"),
-        F.array_append(F.slice("nodes", 1, keep), F.col("dst")).alias("nodes"),
-        F.array_append(F.slice("costs", 1, keep), turn_cost).alias("costs"),
-    )
-
 
-def _complete(
-    graph: TiledGraph, labels: DataFrame, guides: DataFrame, signposts: DataFrame, wanted: int
-) -> DataFrame:
-    """Extend labels until none improves; return those at the destination.
 
-    Each journey's ``wanted`` best branches are sure to arrive with their best path.
-    """
-    node, cost = F.element_at("nodes", -1), F.element_at("costs", -1)
-    arrived = node == F.col("destination_node")
-    labels = materialize(labels.withColumn("fresh", F.lit(True)))
-    while not (frontier := labels.where(F.col("fresh") & ~arrived)).isEmpty():
-        work = (
-            graph.address(frontier.withColumn("node", node), "node")
-            .join(_ceilings(labels, wanted), list(_BRANCH))
-            .join(guides, list(JOURNEY))
-            .join(signposts, [*JOURNEY, "tile"], "left")
-        )
-        found = graph.solve(work, _extend_through_tile, _SCHEMA, JOURNEY, _LABELS_PER_CALL)
-        # Of two equal labels the stale one sorts first, so that it is not sent on again.
-        best = F.min(F.struct(cost.alias("cost"), "nodes", "fresh", "costs"))
-        labels = materialize(
-            labels.withColumn("fresh", F.lit(False))
-            .unionByName(found.withColumn("fresh", F.lit(True)))
-            .groupBy(*_BRANCH, node)
-            .agg(F.min("bound").alias("bound"), best.alias("best"))
-            .select(*_BRANCH, "bound", "best.nodes", "best.costs", "best.fresh")
-        )
-    return labels.where(arrived)
-
-
-def _ceilings(labels: DataFrame, wanted: int) -> DataFrame:
-    """Per branch, the cost above which it has a better path or ``wanted`` other branches do."""
-    bounds = labels.groupBy(*_BRANCH).agg(F.min("bound").alias("bound"))
-    rivals = (
-        Window.partitionBy(*JOURNEY)
-        .orderBy("bound")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    ceiling = F.least("bound", F.nth_value("bound", wanted).over(rivals))
-    return bounds.select(*_BRANCH, ceiling.alias("ceiling"))
-
-
-def _extend_through_tile(work: pa.Table, edges: pa.Table) -> pa.Table:
-    tile = Tile(edges)
-    gates = set(tile.nodes[tile.is_gate].tolist())
-    labels = work.select([*_BRANCH, "ceiling", "nodes", "costs"]).to_pylist()
-    groups = group_rows(({**label, "row": row} for row, label in enumerate(labels)), JOURNEY)
-    journeys = work.take([group[0]["row"] for group in groups]).to_pylist()
-    seeds = [{post["node"]: post["cost"] for post in j["signposts"] or ()} for j in journeys]
-    rows = []
-    for group, journey, least in zip(groups, journeys, tile.least_costs(seeds, backwards=True)):
-        # The backward search ended at the origin, so all that is known beyond is "no nearer".
-        to_go = tile.by_node(least.clip(max=journey["shortest"]))
-        guide = zip(journey["guide_nodes"], journey["guide_costs"], strict=True)
-        along_guide = {node: journey["guide_costs"][-1] - cost for node, cost in guide}
-        for branch in group_rows(group, _BRANCH):
-            starts = [(tuple(label["nodes"]), tuple(label["costs"])) for label in branch]
-            bound, reached = inf, []
-            for estimate, (nodes, costs) in best_first(tile.streets, starts, to_go):
-                if estimate > min(bound, branch[0]["ceiling"]):
-                    break
-                bound = min(bound, costs[-1] + along_guide.get(nodes[-1], inf))
-                if nodes[-1] in gates or nodes[-1] == journey["destination_node"]:
-                    reached.append({"nodes": nodes, "costs": costs})
-            rows += [{**branch[0], **path, "bound": bound} for path in reached]
-    schema = pa.schema([*work.select(_BRANCH).schema, ("bound", pa.float64()), *PATH_FIELDS])
-    return pa.Table.from_pylist(rows, schema)
+def _extend_through_tile(work: pa.Table, edges: pa.Table, *, wanted: int) -> pa.Table:
+    tile, visits = Tile(edges), work.to_pylist()
+    searches = [Search(dict(visit["seeds"] or ()), limit=visit["shortest"]) for visit in visits]
+    rows = [
+        {**visit, **label}
+        for visit, to_go in zip(visits, tile.least_costs(searches, backwards=True), strict=True)
+        for label in _extend(tile, visit, to_go, wanted)
+    ]
+    return pa.Table.from_pylist(rows, pa.schema([*work.select(JOURNEY).schema, *_LABEL_FIELDS]))
+
+
+def _extend(tile: Tile, visit: dict, to_go: Costs, wanted: int) -> list[dict]:
+    """The labels that one journey's branches reach in the tile, and that can still matter."""
+    guide = zip(visit["nodes"], visit["costs"], strict=True)
+    along_guide = {node: visit["costs"][-1] - cost for node, cost in guide}
+    is_opening = "labels" not in visit
+    branches = _turns(tile, visit, to_go) if is_opening else group_rows(visit["labels"], _BRANCH)
+    bounds, found = [inf] * wanted, []
+    for branch in branches:
+        starts = [(tuple(label["nodes"]), tuple(label["costs"])) for label in branch]
+        bound, reached = inf, []
+        for estimate, (nodes, costs) in best_first(tile.streets, starts, to_go):
+            if estimate > min(bound, branch[0]["ceiling"], bounds[wanted - 1]):
+                break
+            bound = min(bound, costs[-1] + along_guide.get(nodes[-1], inf))
+            if nodes[-1] in tile.gates or nodes[-1] == visit["destination_node"]:
+                reached.append({"nodes": nodes, "costs": costs, "estimate": estimate})
+        insort(bounds, bound)
+        found += [{**branch[0], **path, "bound": bound} for path in reached]
+    return [label for label in found if label["estimate"] <= bounds[wanted - 1]]
+
+
+def _turns(tile: Tile, guide: dict, to_go: Costs) -> Iterator[list[dict]]:
+    """A new branch for every edge of the tile that leaves the guide, the most promising first."""
+    nodes, costs = guide["nodes"], guide["costs"]
+    turns = turns_off(tile.streets, (nodes, costs), guide["fixed"], to_go)
+    for _, keep, turn, cost in sorted(turns):
+        branch = {"parent": guide["parent"], "fixed": keep + 1, "turn": turn, "ceiling": inf}
+        yield [{**branch, "nodes": [*nodes[:keep], turn], "costs": [*costs[:keep], cost]}]

@@ -13,26 +13,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.operators.cleaning import drop_where
-from kerbline.routing.search import Tile, group_rows
+from kerbline.routing.search import Search, Tile
 from kerbline.routing.tiles import TiledGraph
 from kerbline.storage import materialize
 
+SEARCHES_PER_CALL = 32
+
 _SEARCH = ("area", "source", "goal")
 _SCHEMA = "area string, source bigint, goal bigint, node bigint, cost double"
-_SOURCES_PER_CALL = 32
-_GATES_PER_CALL = 4096
 
 
 def distances_from(graph: TiledGraph, sources: DataFrame) -> DataFrame:
     """The least ``cost`` from each distinct ``area`` and ``source`` to every ``node`` in reach."""
     searches = sources.select("area", "source", F.lit(None).cast("long").alias("goal"))
     if not graph.has_gates:
-        reached = _spread_from(graph, _at_source(searches), _SOURCES_PER_CALL, to_gates=False)
-        return reached.drop("goal")
-    seeds = gate_distances(graph, searches)
-    inner = _spread_from(graph, seeds, _GATES_PER_CALL, to_gates=False)
-    return seeds.unionByName(inner.where(F.col("node") != F.col("source"))).drop("goal")
+        seeds = searches.withColumn("seeds", F.create_map("source", F.lit(0.0)))
+        return _spread(graph, graph.address(seeds, "source"), to_gates=False).drop("goal")
+    known = gate_distances(graph, searches)
+    inner = _spread(graph, costs_by_tile(graph, known), to_gates=False)
+    return known.unionByName(inner.where(F.col("node") != F.col("source"))).drop("goal")
 
 
 def gate_distances(graph: TiledGraph, searches: DataFrame) -> DataFrame:
@@ -41,13 +40,12 @@ def gate_distances(graph: TiledGraph, searches: DataFrame) -> DataFrame:
     A search whose goal is not null goes no farther than that goal is away. Costs up to the goal's
     are then exact, and farther gates are absent or too high.
     """
-    labels = _at_source(searches).withColumn("fresh", F.lit(True))
+    labels = searches.selectExpr(*_SEARCH, "source AS node", "0d AS cost", "true AS fresh")
     while not (frontier := labels.where("fresh")).isEmpty():
         arrived = labels.where(F.col("node") == F.col("goal"))
         limits = arrived.select(*_SEARCH, F.col("cost").alias("limit"))
-        limited = frontier.join(limits, list(_SEARCH), "left")
-        seeds = drop_where(limited, F.col("cost") > F.col("limit"))
-        found = _spread_from(graph, seeds, _GATES_PER_CALL, to_gates=True)
+        work = costs_by_tile(graph, frontier).join(limits, list(_SEARCH), "left")
+        found = _spread(graph, work.fillna({"limit": inf}), to_gates=True)
         offers = labels.drop("fresh").withColumn("earlier", F.col("cost"))
         labels = materialize(
             offers.unionByName(found.withColumn("earlier", F.lit(inf)))
@@ -57,27 +55,27 @@ def gate_distances(graph: TiledGraph, searches: DataFrame) -> DataFrame:
     return labels.drop("fresh")
 
 
-def _at_source(searches: DataFrame) -> DataFrame:
-    return searches.select(*_SEARCH, F.col("source").alias("node"), F.lit(0.0).alias("cost"))
+def costs_by_tile(graph: TiledGraph, costs: DataFrame) -> DataFrame:
+    """Per search and ``tile``, the map ``seeds`` from its nodes in that tile to their costs."""
+    seeds = F.map_from_entries(F.collect_list(F.struct("node", "cost"))).alias("seeds")
+    return graph.address(costs, "node").groupBy(*_SEARCH, "tile").agg(seeds)
 
 
-def _spread_from(graph: TiledGraph, seeds: DataFrame, per_call: int, to_gates: bool) -> DataFrame:
-    work = graph.address(seeds.select(*_SEARCH, "node", "cost"), "node")
-    return graph.solve(work, partial(_spread, to_gates=to_gates), _SCHEMA, _SEARCH, per_call)
+def _spread(graph: TiledGraph, work: DataFrame, to_gates: bool) -> DataFrame:
+    task = partial(_spread_through_tile, to_gates=to_gates)
+    return graph.solve(work, task, _SCHEMA, _SEARCH, SEARCHES_PER_CALL)
 
 
-def _spread(work: pa.Table, edges: pa.Table, *, to_gates: bool) -> pa.Table:
-    """Carry each search through the tile; report its gates and goal, or else all other nodes."""
-    tile = Tile(edges)
-    searches = group_rows(work.to_pylist(), _SEARCH)
-    starts = [{seed["node"]: seed["cost"] for seed in seeds} for seeds in searches]
+def _spread_through_tile(work: pa.Table, edges: pa.Table, *, to_gates: bool) -> pa.Table:
+    """Report the costs of each search's gates and goal, or else those of all other nodes."""
+    tile, rows = Tile(edges), work.to_pylist()
+    searches = [Search(dict(row["seeds"]), [row["goal"]], row.get("limit", inf)) for row in rows]
     nodes, costs = [], []
-    for (search, *_), least in zip(searches, tile.least_costs(starts), strict=True):
-        wanted = tile.is_gate | (tile.nodes == search["goal"]) if to_gates else ~tile.is_gate
-        reached = wanted & (least < inf)
+    for row, least in zip(rows, tile.least_costs(searches), strict=True):
+        wanted = tile.is_gate | (tile.nodes == row["goal"]) if to_gates else ~tile.is_gate
+        reached = wanted & (least.found <= least.limit) & (least.found < inf)
         nodes.append(tile.nodes[reached])
-        costs.append(least[reached])
-    keys = pa.Table.from_pylist([seeds[0] for seeds in searches], work.select(_SEARCH).schema)
-    rows = keys.take(np.repeat(np.arange(len(searches)), [len(part) for part in nodes]))
-    rows = rows.append_column("node", pa.array(np.concatenate(nodes)))
-    return rows.append_column("cost", pa.array(np.concatenate(costs)))
+        costs.append(least.found[reached])
+    keys = work.select(_SEARCH).take(np.repeat(np.arange(len(rows)), [len(n) for n in nodes]))
+    found = keys.append_column("node", [np.concatenate(nodes)])
+    return found.append_column("cost", [np.concatenate(costs)])

@@ -2,14 +2,13 @@
 
 Nodes are sorted along a space-filling curve and packed into blocks of a fixed size, and these
 into larger blocks, however densely they lie. Points descend these levels. At each they keep only
-the blocks whose bounding box is no farther away than a node they have already seen.
+the blocks with a bounding box that is no farther away than a node they have already seen.
 """
 
-from collections.abc import Callable
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -21,13 +20,14 @@ from kerbline.operators.ordering import largest_group, number_rows
 from kerbline.sources.schemas import DOUBLE, LONG, struct_of
 from kerbline.storage import materialize
 
-BLOCK_NODES = 4096
+BLOCK_NODES = 32_768
 
-_SAMPLES_PER_BOX = 16
-_POINTS_PER_CALL = 10_000
-_POINTS_PER_MATRIX = 32
-# More than the rounding error of a squared chord, so that rounding never drops the true winner.
-_CHORD_SLACK = 1e-14
+_BOXES_PER_BLOCK = 32
+_POINTS_PER_CALL = 32_768
+_PAIRS_AT_ONCE = 50_000
+# More than the rounding error of a distance on the unit sphere, so that no winner is dropped.
+_SLACK = 1e-13
+_DIAMETER = 2.0
 
 
 class NodeIndex:
@@ -46,9 +46,10 @@ class NodeIndex:
         spans, span = [], block_nodes
         while span < largest:
             spans.insert(0, span)
-            span *= max(block_nodes // _SAMPLES_PER_BOX, 2)
+            span *= max(block_nodes // _BOXES_PER_BLOCK, 2)
         if spans:
-            spots = number_rows(spots, ["scope", z_order("lat", "lon"), "node_id"], "slot")
+            spots = spots.withColumn("curve", z_order("lat", "lon"))
+            spots = number_rows(spots, ["scope", "curve", "node_id"], "slot")
 
         self._levels = []
         block = _top_block()
@@ -62,18 +63,24 @@ class NodeIndex:
 
         Distance is along the great circle, and of equally near nodes the lowest id wins. Points
         without coordinates or without any node are left out, and equal rows come back once.
-        ``points`` is read twice.
+        """
+        nearest = F.min("candidate").alias("nearest")
+        snapped = self.candidates(points).groupBy(points.columns).agg(nearest)
+        return snapped.select(*points.columns, "nearest.node_id", "nearest.distance_m")
+
+    def candidates(self, points: DataFrame) -> DataFrame:
+        """Each point with one or a few ``candidate`` nodes, the least of which is the nearest.
+
+        A candidate is a struct of ``distance_m`` and ``node_id``. ``points`` is read twice.
         """
         asked = self._located(points).withColumn("block", _top_block())
         for boxes in self._levels:
-            asked = materialize(_descend(asked, boxes, _boxes_in_reach))
+            asked = materialize(_descend(asked, boxes, _blocks_in_reach))
         found = _descend(
             asked, self._spots, _closest_nodes, node_id=LONG, node_lat=DOUBLE, node_lon=DOUBLE
         )
         distance = great_circle_m("lat", "lon", "node_lat", "node_lon").alias("distance_m")
-        nearest = F.min(F.struct(distance, "node_id")).alias("nearest")
-        snapped = found.groupBy(points.columns).agg(nearest)
-        return snapped.select(*points.columns, "nearest.node_id", "nearest.distance_m")
+        return found.select(*points.columns, F.struct(distance, "node_id").alias("candidate"))
 
     def _located(self, rows: DataFrame) -> DataFrame:
         return rows.where(is_finite("lat") & is_finite("lon")).withColumn("scope", self._scope)
@@ -96,62 +103,78 @@ def _descend(points: DataFrame, content: DataFrame, solve: Solver, **added: Data
 
 
 def _boxes(spots: DataFrame, block: Column, span: int) -> DataFrame:
-    """Per ``span`` consecutive nodes, their bounding box on the unit sphere and a few samples."""
+    """Cover each ``child`` block of ``span`` nodes with boxes, each with one node as a sample."""
     lat, lon = F.radians("lat"), F.radians("lon")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    is_sample = F.col("slot") % max(span // _SAMPLES_PER_BOX, 1) == 0
-    box = F.expr(f"slot div {span}")
-    return spots.groupBy("scope", block.alias("block"), box.alias("box")).agg(
+    child, box = (F.expr(f"slot div {size}") for size in (span, max(span // _BOXES_PER_BLOCK, 1)))
+    return spots.groupBy("scope", block.alias("block"), child.alias("child"), box.alias("box")).agg(
         *(F.min(value).alias(f"low_{axis}") for axis, value in axes.items()),
         *(F.max(value).alias(f"high_{axis}") for axis, value in axes.items()),
-        F.collect_list(F.when(is_sample, F.struct("lat", "lon"))).alias("samples"),
+        *(F.min_by(name, "node_id").alias(name) for name in ("lat", "lon")),
     )
 
 
 def _unit_vectors(places: pa.Table) -> np.ndarray:
+    """The x, y and z of the places, as three rows."""
     lat, lon = np.radians(places["lat"].to_numpy()), np.radians(places["lon"].to_numpy())
-    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-
-
-def _matches(
-    points: pa.Table, test: Callable[[np.ndarray], np.ndarray]
-) -> tuple[pa.Table, np.ndarray]:
-    """The points and column numbers where ``test``, a matrix with a row per point, is true."""
-    vectors = _unit_vectors(points)
-    rows, columns = [], []
-    for first in range(0, len(vectors), _POINTS_PER_MATRIX):
-        matrix = test(vectors[first : first + _POINTS_PER_MATRIX])
-        row, column = np.divmod(np.flatnonzero(matrix), matrix.shape[1])
-        rows.append(row + first)
-        columns.append(column)
-    return points.take(np.concatenate(rows)), np.concatenate(columns)
-
-
-def _boxes_in_reach(points: pa.Table, boxes: pa.Table) -> pa.Table:
-    samples = pc.list_flatten(boxes["samples"]).combine_chunks()
-    samples = _unit_vectors(pa.Table.from_struct_array(samples))
-    low, high = (
-        np.column_stack([boxes[f"{side}_{axis}"].to_numpy() for axis in "xyz"])
-        for side in ("low", "high")
-    )
+    return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
-    def in_reach(vectors: np.ndarray) -> np.ndarray:
-        to_sample = 2 - 2 * (vectors @ samples.T).max(axis=1, initial=-1.0, keepdims=True)
-        gaps = vectors[:, None] - np.clip(vectors[:, None], low, high)
-        return (gaps**2).sum(axis=2) <= to_sample + _CHORD_SLACK
 
-    found, box = _matches(points, in_reach)
-    return found.drop_columns("block").append_column("block", boxes["box"].take(box))
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->j", vectors, vectors))
 
 
-def _closest_nodes(points: pa.Table, nodes: pa.Table) -> pa.Table:
-    targets = np.ascontiguousarray(_unit_vectors(nodes).T)
+def _nearest(points: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    """Two rows that pair each point's number with those of its nearest spots, near ties included.
+
+    The points are halved again and again, and each half keeps the spots that could still win.
+    """
+    pairs, pending = [], [(np.arange(points.shape[1]), np.arange(spots.shape[1]))]
+    while pending:
+        rows, near = pending.pop()
+        centre = points.take(rows, axis=1).mean(axis=1, keepdims=True)
+        group, offsets = points.take(rows, axis=1) - centre, spots.take(near, axis=1) - centre
+        away = _lengths(offsets)
+        reach = away.min(initial=_DIAMETER) + 2 * _lengths(group).max() + _SLACK
+        kept = np.flatnonzero(away <= reach)
+        if (len(rows) - 1) * len(kept) > _PAIRS_AT_ONCE:
+            ordered = rows[np.argsort(group[np.ptp(group, axis=1).argmax()])]
+            pending += [(half, near[kept]) for half in np.array_split(ordered, 2)]
+        else:
+            scores = away[kept] ** 2 - (2 * group.T) @ offsets.take(kept, axis=1)
+            best = scores.min(axis=1, initial=np.inf, keepdims=True)
+            row, column = np.divmod(np.flatnonzero(scores <= best + reach * _SLACK), len(kept))
+            pairs.append((rows[row], near[kept[column]]))
+    return np.concatenate(pairs, axis=1)
+
+
+def _to_box(vectors: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return _lengths(vectors - vectors.clip(low[:, None], high[:, None]))
+
+
+def _blocks_in_reach(points: pa.Table, boxes: pa.Table) -> pa.Table:
+    vectors, samples = _unit_vectors(points), _unit_vectors(boxes)
+    point, sample = _nearest(vectors, samples)
+    reach = np.zeros(len(points))
+    reach[point] = _lengths(vectors[:, point] - samples[:, sample]) + _SLACK
+    lows, highs = (
+        np.column_stack([boxes[f"{side}_{axis}"].to_numpy() for axis in "xyz"])
+        for side in ("low", "high")
+    )
+    children, child_of_box = np.unique(boxes["child"].to_numpy(), return_inverse=True)
+    reached = np.zeros((len(children), len(points)), bool)
+    for child, marks in enumerate(reached):
+        low, high = lows[child_of_box == child], highs[child_of_box == child]
+        rows = np.flatnonzero(_to_box(vectors, low.min(axis=0), high.max(axis=0)) <= reach)
+        gaps = map(partial(_to_box, vectors.take(rows, axis=1)), low, high)
+        marks[rows] = reduce(np.minimum, gaps) <= reach[rows]
+    child, point = np.nonzero(reached)
+    return points.take(point).drop_columns("block").append_column("block", [children[child]])
 
-    def closest(vectors: np.ndarray) -> np.ndarray:
-        cosines = vectors @ targets
-        return cosines >= cosines.max(axis=1, initial=-1.0, keepdims=True) - _CHORD_SLACK
 
-    found, node = _matches(points, closest)
+def _closest_nodes(points: pa.Table, nodes: pa.Table) -> pa.Table:
+    point, node = _nearest(_unit_vectors(points), _unit_vectors(nodes))
+    found = points.take(point)
     for name, source in (("node_id", "node_id"), ("node_lat", "lat"), ("node_lon", "lon")):
         found = found.append_column(name, nodes[source].take(node))
     return found

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.routing.crossing import paths_across_tiles
 from kerbline.routing.network import JOURNEY
-from kerbline.routing.search import PATH_FIELDS, Tile, group_rows, paths_by_rank
+from kerbline.routing.search import PATH_FIELDS, Search, Tile, group_rows, paths_by_rank
 from kerbline.routing.tiles import TiledGraph
 from kerbline.storage import materialize
 
@@ -46,8 +46,9 @@ def k_shortest_paths(
     if graph.has_gates:
         paths = materialize(paths)
         unsettled = paths.where(F.col("rank").isNull()).select(*JOURNEY)
-        settled = paths.where(F.col("rank").isNotNull())
-        paths = settled.unionByName(paths_across_tiles(graph, unsettled, k))
+        if not unsettled.isEmpty():
+            settled = paths.where(F.col("rank").isNotNull())
+            paths = settled.unionByName(paths_across_tiles(graph, unsettled, k))
     return paths.withColumn("cost", F.element_at("costs", -1))
 
 
@@ -102,23 +103,26 @@ def compare_with_best(paths: DataFrame) -> DataFrame:
 def _paths_within_tile(work: pa.Table, edges: pa.Table, *, k: int) -> pa.Table:
     """Rank the paths of each journey, or give it one row without a rank if the tile cannot tell."""
     tile = Tile(edges)
-    gates = [dict.fromkeys(tile.nodes[tile.is_gate].tolist(), 0.0)]
-    (to_gate,) = map(tile.by_node, tile.least_costs(gates, backwards=True))
-    (from_gate,) = map(tile.by_node, tile.least_costs(gates))
+    gates = [Search(dict.fromkeys(tile.gates, 0.0))]
+    (to_gate,), (from_gate,) = tile.least_costs(gates, backwards=True), tile.least_costs(gates)
 
     journeys = work.select(JOURNEY)
-    on_map = (row for row in journeys.to_pylist() if row["origin_node"] in tile.streets)
+    on_map = (row for row in journeys.to_pylist() if row["origin_node"] in tile)
     parties = group_rows(on_map, ["destination_node"])
     destinations = [party[0]["destination_node"] for party in parties]
-    seeds = [{destination: 0.0} for destination in destinations]
-    signposts = map(tile.by_node, tile.least_costs(seeds, backwards=True))
+    searches = [
+        Search({destination: 0.0}, goals=[journey["origin_node"] for journey in party])
+        for party, destination in zip(parties, destinations, strict=True)
+    ]
+    signposts = tile.least_costs(searches, backwards=True)
     rows = []
     for party, destination, to_go in zip(parties, destinations, signposts, strict=True):
+        way_back_in = from_gate[destination] if destination in tile else 0.0
         for journey in party:
             origin = journey["origin_node"]
             paths = list(islice(paths_by_rank(tile.streets, origin, destination, to_go), k))
             last_cost = paths[-1][1][-1] if len(paths) == k else inf
-            least_via_others = to_gate[origin] + from_gate.get(destination, 0.0)
+            least_via_others = to_gate[origin] + way_back_in
             if origin == destination or least_via_others == inf or last_cost < least_via_others:
                 for rank, (nodes, costs) in enumerate(paths, 1):
                     rows.append({**journey, "rank": rank, "nodes": nodes, "costs": costs})

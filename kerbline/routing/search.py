@@ -1,87 +1,135 @@
 """The searches that a task runs on the one tile of streets that Spark hands it."""
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# For each node, where its edges lead and what they cost, in the order of the node ids.
-Streets = dict[int, list[tuple[int, float]]]
-Costs = dict[int, float]
 # The nodes of a path, and the cost run up on reaching each.
 Path = tuple[tuple[int, ...], tuple[float, ...]]
 
 PATH_FIELDS = (("nodes", pa.list_(pa.int64())), ("costs", pa.list_(pa.float64())))
 
 # Searches run together as long as their costs to all nodes fit into this many cells.
-_CELLS_PER_BATCH = 2**20
+_CELLS_PER_BATCH = 2**22
+_EDGES_PER_STRIDE = 2
+# A search goes a little beyond its goals, because that is where the next best paths lead.
+_OVERSHOOT = 1.1
+
+
+class Search(NamedTuple):
+    """Starts from ``seeds`` at the given costs; ends at ``limit`` or when all ``goals`` are met."""
+
+    seeds: dict[int, float]
+    goals: Collection[int] = ()
+    limit: float = inf
+
+
+class Costs(dict[int, float]):
+    """What a search found, by node id: the least cost, or ``limit`` if it is more than that."""
+
+    def __init__(self, places: dict[int, int], found: np.ndarray, limit: float):
+        super().__init__()
+        self._places, self.found, self.limit = places, found, limit
+
+    def __missing__(self, node: int) -> float:
+        self[node] = cost = min(self.found.item(self._places[node]), self.limit)
+        return cost
+
+
+class Streets(dict[int, list[tuple[int, float]]]):
+    """For any node id, where its edges lead and what they cost, in the order of the node ids."""
+
+    def __init__(self, starts: np.ndarray, ends: np.ndarray, costs: np.ndarray):
+        super().__init__()
+        order = np.lexsort([ends, starts])
+        self._starts, self._ends, self._costs = (a[order].tolist() for a in (starts, ends, costs))
+
+    def __missing__(self, node: int) -> list[tuple[int, float]]:
+        edges = slice(bisect_left(self._starts, node), bisect_right(self._starts, node))
+        self[node] = ways = list(zip(self._ends[edges], self._costs[edges], strict=True))
+        return ways
 
 
 class Tile:
-    """The edges of one tile, with its sorted ``nodes`` and, parallel to them, ``is_gate``."""
+    """The ``streets`` of one tile, its sorted ``nodes`` and, parallel to them, ``is_gate``."""
 
     def __init__(self, edges: pa.Table):
         ends = np.stack([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-        self.nodes = np.unique(ends)
-        self._ends = np.searchsorted(self.nodes, ends)
-        self._costs = edges["cost"].to_numpy()
+        self.nodes, places = np.unique(ends, return_inverse=True)
+        self._ends, self._costs = places.reshape(ends.shape), edges["cost"].to_numpy()
+        self._places = {node: place for place, node in enumerate(self.nodes.tolist())}
         self.is_gate = np.zeros(len(self.nodes), bool)
         self.is_gate[self._ends] = [edges[f"{end}_is_gate"].to_numpy() for end in ("src", "dst")]
-        self._places = {node: place for place, node in enumerate(self.nodes.tolist())}
+        self.gates = set(self.nodes[self.is_gate].tolist())
+
+    def __contains__(self, node: int) -> bool:
+        return node in self._places
 
     @cached_property
     def streets(self) -> Streets:
         """The edges that leave each node."""
-        order = np.argsort(self._ends[1])
-        streets = {node: [] for node in self._places}
-        heres, theres = self.nodes[self._ends[:, order]].tolist()
-        for here, there, cost in zip(heres, theres, self._costs[order].tolist(), strict=True):
-            streets[here].append((there, cost))
-        return streets
-
-    def by_node(self, costs: np.ndarray) -> Costs:
-        """A result of :meth:`least_costs`, keyed by node id."""
-        return dict(zip(self._places, costs.tolist(), strict=True))
-
-    def least_costs(
-        self, searches: Sequence[Costs], backwards: bool = False
-    ) -> Iterator[np.ndarray]:
-        """For each search, the least cost of every node from its seeds; infinite if out of reach.
-
-        This is the Bellman-Ford method, for many searches at once: each step passes on the costs
-        that the step before has lowered. Seeds outside the tile are ignored.
+        return Streets(*self.nodes[self._ends], self._costs)
+
+    def least_costs(self, searches: Sequence[Search], backwards: bool = False) -> Iterator[Costs]:
+        """Run the searches, ignoring seeds and goals that lie outside the tile.
+
+        Many run at once, as rows of one array. Each step passes on the costs that were lowered
+        and lie within a stride of their search's lowest, as in Meyer and Sanders' delta-stepping.
         """
-        size = len(self.nodes)
+        # A spare last column, never reached, is the goal of the searches that have none.
+        size = len(self.nodes) + 1
         starts, ends = self._ends[::-1] if backwards else self._ends
         order = np.argsort(starts)
         leaps, steps = (ends - starts)[order], self._costs[order]
         degrees = np.bincount(starts, minlength=size)
         edges_up_to = np.cumsum(degrees)
-        together = _CELLS_PER_BATCH // (size + 1) + 1
+        stride = _EDGES_PER_STRIDE * steps.sum() / max(len(steps), 1)
+
+        def pass_on(cells: np.ndarray, due: np.ndarray) -> np.ndarray:
+            node = due % size
+            degree = degrees[node]
+            here = np.repeat(due, degree)
+            edge = np.repeat(edges_up_to[node] - np.cumsum(degree), degree) + np.arange(here.size)
+            there, offer = here + leaps[edge], cells[here] + steps[edge]
+            better = np.flatnonzero(offer < cells[there])
+            np.minimum.at(cells, there[better], offer[better])
+            return there[better]
+
+        together = _CELLS_PER_BATCH // size + 1
         for first in range(0, len(searches), together):
             batch = searches[first : first + together]
-            matrix = np.full((len(batch), size), inf)
-            for row, seeds in zip(matrix, batch, strict=True):
-                for seed in seeds.keys() & self._places.keys():
-                    row[self._places[seed]] = seeds[seed]
-            cells = matrix.ravel()
+            cells, goals, first_goals = self._lay_out(batch, size)
+            limits = np.array([search.limit for search in batch])
             lowered = np.flatnonzero(cells < inf)
             while lowered.size:
-                node = lowered % size
-                degree = degrees[node]
-                here = np.repeat(lowered, degree)
-                edge = np.repeat(edges_up_to[node] - np.cumsum(degree), degree)
-                edge += np.arange(edge.size)
-                there, offer = here + leaps[edge], cells[here] + steps[edge]
-                better = np.flatnonzero(offer < cells[there])
-                np.minimum.at(cells, there[better], offer[better])
-                lowered = np.sort(there[better])
+                farthest_goals = np.maximum.reduceat(cells[goals], first_goals)
+                limits = np.minimum(limits, np.floor(farthest_goals * _OVERSHOOT))
+                row, costs, lowest = lowered // size, cells[lowered], np.full(len(batch), inf)
+                np.minimum.at(lowest, row, costs)
+                is_live, is_due = costs <= limits[row], costs <= lowest[row] + stride
+                reached = pass_on(cells, lowered[is_live & is_due])
+                lowered = np.sort(np.concatenate([reached, lowered[is_live & ~is_due]]))
                 lowered = lowered[np.diff(lowered, prepend=-1) > 0]
-            yield from matrix
+            for found, limit in zip(cells.reshape(-1, size), limits.tolist(), strict=True):
+                yield Costs(self._places, found[:-1], limit)
+
+    def _lay_out(self, batch: Sequence[Search], size: int) -> tuple[np.ndarray, ...]:
+        """A row of ``size`` costs per search, the cells of all goals, and each search's first."""
+        cells, goals, first_goals = np.full(len(batch) * size, inf), [], []
+        for row, search in enumerate(batch):
+            for seed in search.seeds.keys() & self._places.keys():
+                cells[row * size + self._places[seed]] = search.seeds[seed]
+            places = [self._places[goal] for goal in search.goals if goal in self]
+            first_goals.append(len(goals))
+            goals += [row * size + place for place in places or [size - 1]]
+        return cells, np.array(goals), np.array(first_goals)
 
 
 def group_rows(rows: Iterable[dict], keys: Sequence[str]) -> list[list[dict]]:
@@ -117,12 +165,17 @@ def best_first(
 
 
 def _complete(streets: Streets, beginning: Path, destination: int, to_go: Costs) -> Path | None:
-    """The best loopless path to ``destination`` that has the given beginning, if there is one."""
+    """The best loopless path to ``destination`` that has the given beginning, if there is one.
+
+    Mostly it is enough to follow ``to_go``. Only if that leads back or nowhere is there a search.
+    """
     nodes, costs = map(list, beginning)
     passed = set(nodes)
     while (here := nodes[-1]) != destination:
-        there, step = next(way for way in streets[here] if way[1] + to_go[way[0]] == to_go[here])
-        if there in passed:
+        for there, step in streets[here]:
+            if there not in passed and step + to_go[there] == to_go[here]:
+                break
+        else:
             detours = (path for _, path in best_first(streets, [beginning], to_go))
             return next((path for path in detours if path[0][-1] == destination), None)
         passed.add(there)
@@ -131,10 +184,27 @@ def _complete(streets: Streets, beginning: Path, destination: int, to_go: Costs)
     return tuple(nodes), tuple(costs)
 
 
+def turns_off(
+    streets: Streets, path: Path, fixed: int, to_go: Costs
+) -> Iterator[tuple[float, int, int, float]]:
+    """Each way to leave a path after its first ``fixed`` nodes.
+
+    A turn is given as its estimate, the number of nodes kept, the next node and the cost there.
+    """
+    nodes, costs = path
+    passed = set(nodes[:fixed])
+    for keep in range(fixed, len(nodes)):
+        passed.add(nodes[keep])
+        for turn, step in streets[nodes[keep - 1]]:
+            if turn not in passed and to_go[turn] < inf:
+                cost = costs[keep - 1] + step
+                yield cost + to_go[turn], keep, turn, cost
+
+
 def paths_by_rank(streets: Streets, origin: int, destination: int, to_go: Costs) -> Iterator[Path]:
     """Yield all loopless paths between two nodes, best first, by the method of Yen and Lawler.
 
-    ``to_go`` is every node's least cost to the destination. Each turn off a path that was yielded
+    ``to_go`` is a backward search from the destination. Each turn off a path that was yielded
     waits with the lower bound that this gives, and is completed only once it could be the next.
     """
     paths, turns = [], []
@@ -149,10 +219,5 @@ def paths_by_rank(streets: Streets, origin: int, destination: int, to_go: Costs)
             continue
         _, nodes, costs, fixed = heappop(paths)
         yield nodes, costs
-        passed = set(nodes[:fixed])
-        for keep in range(fixed, len(nodes)):
-            passed.add(nodes[keep])
-            for turn, step in streets[nodes[keep - 1]]:
-                if turn not in passed and to_go[turn] < inf:
-                    cost = costs[keep - 1] + step
-                    heappush(turns, (cost + to_go[turn], keep, turn, cost, nodes, costs))
+        for turn in turns_off(streets, (nodes, costs), fixed, to_go):
+            heappush(turns, (*turn, nodes, costs))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import path_label
 from kerbline.operators.enrichment import zone_places
-from kerbline.routing.geocoding import Geocoder
+from kerbline.routing.geocoding import REGION_SUFFIX, Geocoder
 from kerbline.routing.nearest import NodeIndex
 from kerbline.routing.network import JOURNEY, MM_PER_METRE, junctions
 from kerbline.routing.paths import ROUTES_PER_JOURNEY, k_shortest_paths
 from kerbline.routing.tiles import TILE_EDGES, cut_into_tiles
+from kerbline.session import side_by_side
 from kerbline.storage import materialize
 
 ROLES = ("origin", "destination")
@@ -24,14 +25,29 @@ def request_ends(requests: DataFrame) -> DataFrame:
 
 
 class StreetMap:
-    """Street segments and place names, prepared once for any number of searches."""
+    """Street segments and place names, prepared once for any number of searches.
 
-    def __init__(self, segments: DataFrame, geocoder: Geocoder, tile_edges: int = TILE_EDGES):
-        self.segments = materialize(segments)
+    ``suffix`` and ``only`` are those of :class:`Geocoder`.
+    """
+
+    def __init__(
+        self,
+        segments: DataFrame,
+        gazetteer: DataFrame,
+        suffix: str = REGION_SUFFIX,
+        only: DataFrame | None = None,
+        tile_edges: int = TILE_EDGES,
+    ):
+        spark = segments.sparkSession
         self.tile_edges = tile_edges
-        self.graph = cut_into_tiles(self.segments, tile_edges=tile_edges)
-        self._junctions = NodeIndex(junctions(self.segments), within="area")
-        self._geocoder = geocoder
+        self.segments, self._geocoder = side_by_side(
+            spark, lambda: materialize(segments), lambda: Geocoder(gazetteer, suffix, only)
+        )
+        self.graph, self._junctions = side_by_side(
+            spark,
+            lambda: cut_into_tiles(self.segments, tile_edges=tile_edges),
+            lambda: NodeIndex(junctions(self.segments), within="area"),
+        )
 
     def snap_requests(self, requests: DataFrame) -> DataFrame:
         """Each distinct request with its ``origin_node`` and ``destination_node``, stored.
@@ -40,12 +56,11 @@ class StreetMap:
         """
         located = self._geocoder.locate(request_ends(requests), "text")
         ends = materialize(located.select(*_REQUEST, "role", "lat", "lon"))
-        nodes = (
-            F.min(F.when(F.col("role") == role, F.col("node_id"))).alias(f"{role}_node")
-            for role in ROLES
-        )
-        snapped_or_not = self._junctions.snap(ends).unionByName(ends, allowMissingColumns=True)
-        return materialize(snapped_or_not.groupBy(*_REQUEST).agg(*nodes))
+        nearest = {role: F.min(F.when(F.col("role") == role, F.col("candidate"))) for role in ROLES}
+        nodes = (candidate["node_id"].alias(f"{role}_node") for role, candidate in nearest.items())
+        asked = ends.where(F.col("role") == ROLES[0]).select(*_REQUEST)
+        found = self._junctions.candidates(ends).unionByName(asked, allowMissingColumns=True)
+        return materialize(found.groupBy(*_REQUEST).agg(*nodes))
 
     def snap_zones(self, zones: DataFrame, aliases: DataFrame, area: str) -> DataFrame:
         """The ``node_id`` in ``area`` of each zone that has a located place, stored.

@@ -13,8 +13,8 @@ from kerbline.operators.ordering import number_rows
 from kerbline.routing.network import length_mm
 from kerbline.storage import materialize
 
-# About 100 MB in a Python worker, and enough for the whole of most cities.
-TILE_EDGES = 250_000
+# A few hundred MB in a Python worker, and enough for the whole of nearly every city.
+TILE_EDGES = 1_000_000
 
 _EDGE_COLUMNS = ("area", "tile", "src", "dst", "cost", "src_is_gate", "dst_is_gate")
 

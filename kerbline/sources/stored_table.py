@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from kerbline.errors import InputError
 from kerbline.storage import list_names, read_record, write_record
 
+_FILES_PER_TASK = 16
+
 
 class StoredTable:
     """Named parts, such as months, each in a Parquet folder of its own.
@@ -78,8 +80,10 @@ class StoredTable:
         touched = parts_of(rows, part_of)
         merged = combine(self.read(touched).unionByName(rows)).withColumn("part", part_of)
         folder = f"data/{uuid.uuid4().hex}"
-        # Rebalancing gives small parts one file each and still spreads a large one over many tasks.
-        merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        if len(touched) > _FILES_PER_TASK:
+            # This gives small parts one file each and still spreads a large one over many tasks.
+            merged = merged.hint("rebalance", "part")
+        merged.write.partitionBy("part").parquet(f"{self.path}/{folder}")
         names = list_names(self.spark, f"{self.path}/{folder}")
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         self._commit(dict.fromkeys(touched) | written, batch_id)

@@ -1,10 +1,12 @@
 """The Parquet input tables of a data folder."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kerbline.session import side_by_side
 from kerbline.sources.schemas import OPTIONAL_TRIP_COLUMNS, TABLES, conform
 
 
@@ -22,4 +24,4 @@ def read_table(
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several tables of one data folder, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return side_by_side(spark, *(partial(read_table, spark, data_dir, name) for name in names))

@@ -6,6 +6,7 @@ executors can reach, so that losing an executor loses nothing that cannot be rea
 
 import json
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.errors import SetupError
 
+_SETUP_LOCK = threading.Lock()
 _SCOPED_TABLES: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -72,10 +74,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
-            raise SetupError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="kerbline-"))
+    with _SETUP_LOCK:
+        if context.getCheckpointDir() is None:
+            if not configured and context.master.partition("[")[0] != "local":
+                raise SetupError("set spark.checkpoint.dir to a folder that all executors reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="kerbline-"))
     root = configured or context.getCheckpointDir()
     return f"{root.rstrip('/')}/kerbline-{context.applicationId}"
 

@@ -78,7 +78,7 @@ def test_the_components(graph, directed):
     )
 
 
-@pytest.mark.parametrize("block_nodes", [BLOCK_NODES, 64], ids=["one block", "three levels"])
+@pytest.mark.parametrize("block_nodes", [BLOCK_NODES, 96], ids=["one block", "three levels"])
 @pytest.mark.parametrize("within", [None, "place"])
 def test_the_nearest_node_however_far(spark, block_nodes, within):
     draw = random.Random(2)

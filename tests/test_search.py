@@ -1,12 +1,13 @@
 """The searches within a tile, which need no Spark session."""
 
+from itertools import product
 from math import inf
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbline.routing.search import Tile, paths_by_rank
+from kerbline.routing.search import Search, Tile, paths_by_rank
 from tests.brute_force import all_paths, best_paths, cost_of, graph_of
 from tests.records import edge
 
@@ -31,19 +32,22 @@ def tile_of(graph):
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 def test_all_paths_come_in_the_order_of_brute_force(graph):
     tile = tile_of(graph)
-    signposts = tile.least_costs([{node: 0.0} for node in graph], backwards=True)
-    for destination, to_go in zip(graph, map(tile.by_node, signposts), strict=True):
-        for origin in graph:
-            expected = all_paths(graph, origin, destination)
-            found = list(paths_by_rank(tile.streets, origin, destination, to_go))
-            assert [(costs[-1], nodes) for nodes, costs in found] == expected
-            assert to_go[origin] == (expected[0][0] if expected else inf)
-            assert best_paths(graph, origin, destination, 3) == expected[:3]
-            for nodes, costs in found:
-                assert list(costs) == [cost_of(graph, nodes[: n + 1]) for n in range(len(nodes))]
-
-
-def test_a_search_starts_from_all_its_seeds_in_the_tile():
-    tile = tile_of({1: {2: 10}, 2: {3: 10}, 3: {}, 4: {1: 10}})
-    (costs,) = tile.least_costs([{1: 0.0, 3: 5.0, 99: 0.0}])
-    assert tile.by_node(costs) == {1: 0, 2: 10, 3: 5, 4: inf}
+    journeys = list(product(graph, graph))
+    searches = [Search({destination: 0.0}, goals=[origin]) for origin, destination in journeys]
+    signposts = tile.least_costs(searches, backwards=True)
+    for (origin, destination), to_go in zip(journeys, signposts, strict=True):
+        expected = all_paths(graph, origin, destination)
+        found = list(paths_by_rank(tile.streets, origin, destination, to_go))
+        assert [(costs[-1], nodes) for nodes, costs in found] == expected
+        assert to_go[origin] == (expected[0][0] if expected else inf)
+        assert best_paths(graph, origin, destination, 3) == expected[:3]
+        for nodes, costs in found:
+            assert list(costs) == [cost_of(graph, nodes[: n + 1]) for n in range(len(nodes))]
+
+
+def test_a_search_starts_from_all_its_seeds_and_ends_at_its_limit():
+    graph = {1: {2: 10}, 2: {3: 10}, 3: {}, 4: {1: 10}}
+    searches = [Search({1: 0.0, 3: 5.0, 99: 0.0}), Search({1: 0.0}, limit=15)]
+    whole, limited = tile_of(graph).least_costs(searches)
+    assert [whole[node] for node in graph] == [0, 10, 5, inf]
+    assert [limited[node] for node in graph] == [0, 10, 15, 15]
