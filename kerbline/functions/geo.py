@@ -69,6 +69,16 @@ def utm_coordinates(
     return _FALSE_EASTING_M + radius * east, false_northing + radius * north
 
 
+def geojson_line(spots: Column) -> Column:
+    """An array of ``[lon, lat]`` pairs as GeoJSON text: a line, or a point if there is only one."""
+
+    def geometry(kind: str, coordinates: Column) -> Column:
+        return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
+
+    line = F.when(F.array_size(spots) > 1, geometry("LineString", spots))
+    return line.otherwise(geometry("Point", spots[0]))
+
+
 def z_order(lat: ColumnOrName, lon: ColumnOrName) -> Column:
     """A sort key that keeps nearby points together: their place on a Z-shaped curve."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.errors import InputError
 from kerbline.operators.features import LABEL
 from kerbline.operators.ordering import DEFAULT_SEED
-from kerbline.storage import freeze, materialize
+from kerbline.storage import freeze, materialize, scratch_scope
 
 PREDICTION = "predicted_h"
 VECTOR = "features"
@@ -80,29 +80,35 @@ def fit_encoder(rows: DataFrame, features: Sequence[str]) -> PipelineModel:
     return Pipeline(stages=stages).fit(rows)
 
 
+def _without_infinities(rows: DataFrame) -> DataFrame:
+    """MLlib scores infinite values but refuses to train on them, so they become very large."""
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.replace({math.inf: _LARGEST_FEATURE, -math.inf: -_LARGEST_FEATURE}, subset=doubles)
+
+
+def _task_count(rows: int, cores: int) -> int:
+    worth_it, needed = math.ceil(rows / _MIN_ROWS_PER_TASK), math.ceil(rows / _MAX_ROWS_PER_TASK)
+    return max(min(cores, worth_it), needed)
+
+
 class TrainingSet:
     """Training rows, encoded and checkpointed once for any number of fits."""
 
     def __init__(self, rows: DataFrame, features: Sequence[str], key: str = "trip_id"):
+        spark = rows.sparkSession
         self.features = tuple(features)
-        # MLlib scores infinite values but refuses to train on them.
-        finite = {math.inf: _LARGEST_FEATURE, -math.inf: -_LARGEST_FEATURE}
-        doubles = [name for name, kind in rows.dtypes if name in features and kind == "double"]
-        rows = materialize(rows.select(key, LABEL, *features).replace(finite, subset=doubles))
-        figures = rows.agg(F.count("*"), F.avg(LABEL), F.stddev_samp(LABEL)).first()
-        self.count, self.label_mean, self.label_stddev = figures
-        if not self.count:
-            raise InputError("there are no rows to train on")
-        self.encoder = fit_encoder(rows, features)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(cores, math.ceil(self.count / _MIN_ROWS_PER_TASK)),
-            math.ceil(self.count / _MAX_ROWS_PER_TASK),
-        )
-        # MLlib draws its candidate splits per partition. A layout that depends only on the rows
-        # makes the model the same however the input was divided into files.
-        arranged = rows.repartition(partitions, key).sortWithinPartitions(key)
-        self.vectors = freeze(self.encoder.transform(arranged).select(LABEL, VECTOR))
+        with scratch_scope(spark):
+            stored = materialize(_without_infinities(rows.select(key, LABEL, *features)))
+            figures = stored.agg(F.count("*"), F.avg(LABEL), F.stddev_samp(LABEL)).first()
+            self.count, self.label_mean, self.label_stddev = figures
+            if not self.count:
+                raise InputError("there are no rows to train on")
+            self.encoder = fit_encoder(stored, features)
+            # MLlib draws its candidate splits per partition. A layout that depends only on the
+            # rows makes the model the same however the input was divided into files.
+            tasks = _task_count(self.count, spark.sparkContext.defaultParallelism)
+            arranged = stored.repartition(tasks, key).sortWithinPartitions(key)
+            self.vectors = freeze(self.encoder.transform(arranged).select(LABEL, VECTOR))
 
     def fit(self, settings: Settings) -> PipelineModel:
         """Fit all of ``settings.rounds`` trees. The model takes rows with the raw features."""

@@ -4,9 +4,9 @@ import hashlib
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from itertools import zip_longest
-from typing import Any
+from typing import Any, Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +25,9 @@ from kerbline.storage import exists, list_names, read_record, small_table, write
 
 
 @dataclass(frozen=True)
-class Run:
-    """A model, its ``train_rmse`` and ``test_rmse`` after each tree, and its log ``summary``."""
+class Record:
+    """A run's ``train_rmse`` and ``test_rmse`` after each tree, and its log ``summary``."""
 
-    model: PipelineModel
     train_rmse: list[float]
     test_rmse: list[float]
     summary: dict[str, Any]
@@ -41,19 +40,30 @@ class Run:
         )
         return small_table(spark, points, "iteration int, train_rmse double, test_rmse double")
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read only the figures of a saved run, which is much quicker than reading its trees."""
+        return cls(**read_record(spark, f"{folder}/run.json"))
+
+
+@dataclass(frozen=True)
+class Run(Record):
+    """A fitted ``model`` with its figures."""
+
+    model: PipelineModel
+
     def save(self, spark: SparkSession, runs_dir: str) -> str:
         """Store the run in a new folder below ``runs_dir``, and return that folder."""
         folder = f"{runs_dir}/{self.summary['run_id']}"
         self.model.save(f"{folder}/model")
-        record = {name: value for name, value in vars(self).items() if name != "model"}
-        write_record(spark, f"{folder}/run.json", record)
+        figures = {field.name: getattr(self, field.name) for field in fields(Record)}
+        write_record(spark, f"{folder}/run.json", figures)
         return folder
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Run":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read a run from the folder that :meth:`save` returned."""
-        record = read_record(spark, f"{folder}/run.json")
-        return cls(PipelineModel.load(f"{folder}/model"), **record)
+        return cls(**vars(Record.load(spark, folder)), model=PipelineModel.load(f"{folder}/model"))
 
 
 def finished_run(spark: SparkSession, runs_dir: str) -> str | None:
@@ -96,7 +106,7 @@ def run_training(train: TrainingSet, test: DataFrame, settings: Settings, preset
         "label_mean_h": train.label_mean,
         "label_stddev_h": train.label_stddev,
     }
-    return Run(first_trees(model, stop.iteration + 1), curves["train"], curves["test"], summary)
+    return Run(curves["train"], curves["test"], summary, first_trees(model, stop.iteration + 1))
 
 
 def train_and_test(

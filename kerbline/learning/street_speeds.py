@@ -115,7 +115,7 @@ def fastest_routes(street_map: StreetMap, speeds: StreetSpeeds, requests: DataFr
     layers = asked.select("layer", "layer.*").distinct()
     timed = speeds.attach(street_map.segments.join(materialize(layers), "area"))
     timed = materialize(timed.withColumn("area", F.to_json("layer")))
-    graph = cut_into_tiles(timed, F.round(_hours() * _MS_PER_HOUR), street_map.tile_edges)
+    graph = cut_into_tiles(timed, F.round(_hours() * _MS_PER_HOUR), street_map.options.tile_edges)
 
     journeys = asked.select(*JOURNEY, *MOMENT, F.to_json("layer").alias("layer")).distinct()
     paths = k_shortest_paths(graph, journeys.withColumn("area", F.col("layer")), 1)

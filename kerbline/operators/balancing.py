@@ -12,6 +12,7 @@ from kerbline.storage import materialize
 
 Solver = Callable[[pa.Table, pa.Table], pa.Table]
 
+_TASKS_PER_CORE = 3
 _COPIES_PER_TASK = 32
 
 
@@ -54,15 +55,16 @@ def solve_by_block(
     ``work`` is read twice, so pass a stored table if it is costly.
     """
     spark, keys = work.sparkSession, list(keys)
-    # Few bytes can mean much work here, so a fixed count keeps Spark from merging partitions.
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
     share_count = F.ceil(F.count("*") / rows_per_call).alias("_shares")
     shares = materialize(work.groupBy(keys).agg(share_count))
+    calls, most_copies = shares.agg(F.sum("_shares"), F.max("_shares")).fillna(1).first()
+    # Few bytes can mean much work here, so a fixed count keeps Spark from merging partitions.
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(calls, max(usual, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+
     salted = work.join(shares, keys).withColumn("_share", F.pmod(F.xxhash64(*together), "_shares"))
     needed = blocks.join(shares, keys)
-    if not shares.where(F.col("_shares") > _COPIES_PER_TASK).isEmpty():
+    if most_copies > _COPIES_PER_TASK:
         # The rows are dealt out first, or one task would make all copies of a very busy block.
         needed = needed.repartition(tasks, *blocks.columns)
     copies = needed.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))

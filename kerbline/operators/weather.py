@@ -109,13 +109,14 @@ def without_usable_bodies(parsed: DataFrame) -> DataFrame:
 
 
 def hourly_readings(parsed: DataFrame) -> DataFrame:
-    """One row per usable payload and ``position`` in its parallel arrays."""
+    """One row per usable payload and ``position`` in its arrays; ``versions`` is 1."""
     origin = ("payload_id", "fetched_at", "lat", "lon")
     arrays = (F.col("hourly")[name].alias(name) for name in ("time", *_MEASURE_ARRAYS))
     hours = parsed.select(*origin, F.posexplode(F.arrays_zip(*arrays)).alias("position", "hour"))
     return hours.select(
         *origin,
         "position",
+        F.lit(1).cast("long").alias("versions"),
         F.col("hour.time").cast("timestamp_ntz").alias("weather_ts"),
         *(F.col("hour")[array].alias(measure) for array, measure in _MEASURE_ARRAYS.items()),
     )
@@ -127,9 +128,8 @@ def newest_readings(readings: DataFrame) -> DataFrame:
     The latest fetch wins, then the highest payload id, then the last position. Results of this
     function can be united and passed in again, which is how a stored table takes in a batch.
     """
-    versions = F.sum("versions") if "versions" in readings.columns else F.count("*")
-    newest = F.max(F.struct(*_RECENCY, *WEATHER_MEASURES))
-    merged = readings.groupBy(*POINT_HOUR).agg(versions.alias("versions"), newest.alias("newest"))
+    newest = F.max(F.struct(*_RECENCY, *WEATHER_MEASURES)).alias("newest")
+    merged = readings.groupBy(*POINT_HOUR).agg(F.sum("versions").alias("versions"), newest)
     return merged.select(*POINT_HOUR, "versions", "newest.*")
 
 

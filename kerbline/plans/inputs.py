@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.features import enrich, full_features
-from kerbline.routing.network import DRIVE, GRAPH_COLUMNS, street_segments
-from kerbline.routing.street_map import StreetMap
-from kerbline.sources.tables import read_table, read_tables
+from kerbline.routing.street_map import DRIVING, MapOptions, StreetMap
+from kerbline.sources.tables import read_tables
 
 _MAP_TABLES = ("road_nodes", "road_edges", "gazetteer")
 
@@ -32,39 +31,25 @@ def split_by_delivery(spark: SparkSession, data_dir: str, carry: Sequence[str] =
     return cleaned.withColumn("split", split)
 
 
-def read_segments(
-    spark: SparkSession, data_dir: str, network_type: str = DRIVE, area: str | None = None
-) -> DataFrame:
-    """The street segments of all areas or of one."""
-    nodes, edges = read_tables(spark, data_dir, "road_nodes", "road_edges")
-    return street_segments(nodes, edges, network_type, area)
-
-
-def read_street_map(
-    spark: SparkSession, data_dir: str, network_type: str = DRIVE, carry: Sequence[str] = ()
-) -> StreetMap:
-    """All streets and places, prepared for searches; the segments keep the columns in ``carry``."""
-    nodes, edges, gazetteer = read_tables(spark, data_dir, *_MAP_TABLES)
-    segments = street_segments(nodes, edges, network_type)
-    return StreetMap(segments.select(*GRAPH_COLUMNS, *carry), gazetteer)
+def read_street_map(spark: SparkSession, data_dir: str, options: MapOptions = DRIVING) -> StreetMap:
+    """All streets and places, prepared for searches."""
+    return StreetMap(*read_tables(spark, data_dir, *_MAP_TABLES), options)
 
 
 def read_snapped_requests(
-    spark: SparkSession, data_dir: str, carry: Sequence[str] = ()
+    spark: SparkSession, data_dir: str, options: MapOptions, carry: Sequence[str] = ()
 ) -> tuple[StreetMap, DataFrame]:
-    """The drivable street map, and the route requests with the junctions at their ends."""
-    requests = read_table(spark, data_dir, "route_requests")
-    street_map = read_street_map(spark, data_dir, carry=carry)
+    """The street map, and the route requests with the junctions at their ends."""
+    *map_tables, requests = read_tables(spark, data_dir, *_MAP_TABLES, "route_requests")
+    street_map = StreetMap(*map_tables, options, carry=carry)
     return street_map, street_map.snap_requests(requests)
 
 
 def read_snapped_zones(
-    spark: SparkSession, data_dir: str, city: str
+    spark: SparkSession, data_dir: str, options: MapOptions, city: str
 ) -> tuple[StreetMap, DataFrame]:
-    """The drivable street map of the area ``city``, and the junction of each taxi zone in it."""
-    nodes, edges, gazetteer, zones, aliases = read_tables(
-        spark, data_dir, *_MAP_TABLES, "zones", "zone_aliases"
-    )
-    segments = street_segments(nodes, edges, area=city).select(*GRAPH_COLUMNS)
-    street_map = StreetMap(segments, gazetteer, only=aliases)
+    """The street map of the area ``city``, and the junction of each taxi zone in it."""
+    names = (*_MAP_TABLES, "zones", "zone_aliases")
+    *map_tables, zones, aliases = read_tables(spark, data_dir, *names)
+    street_map = StreetMap(*map_tables, options, area=city, only=aliases)
     return street_map, street_map.snap_zones(zones, aliases, city)

@@ -109,9 +109,8 @@ junctions AS (
 ),
 requests AS (SELECT DISTINCT * FROM route_requests),
 request_ends AS (
-    SELECT request_id, area, role, place_id, lat, lon
-    FROM (
-        SELECT request_id, area, unnest(['origin', 'destination']) AS role,
+    SELECT * FROM (
+        SELECT request_id, requested_at, area, unnest(['origin', 'destination']) AS role,
                unnest([origin, destination]) AS typed
         FROM requests
     )

@@ -9,6 +9,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.plans.inputs import read_street_map
+from kerbline.routing.paths import ROUTES_PER_JOURNEY
+from kerbline.routing.street_map import DRIVING, MapOptions
 from kerbline.sources.tables import read_tables
 from kerbline.streaming.feeds import CATCH_UP, Pace, stream_table
 from kerbline.streaming.requests import start_routing
@@ -86,8 +88,15 @@ def stream_weather_upsert(
 
 
 def stream_route_requests(
-    spark: SparkSession, inbox: str, data_dir: str, out_dir: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    inbox: str,
+    data_dir: str,
+    out_dir: str,
+    pace: Pace = CATCH_UP,
+    k: int = ROUTES_PER_JOURNEY,
+    options: MapOptions = DRIVING,
 ) -> DataFrame:
-    """Answer arriving route requests, once each, with their three shortest routes."""
+    """Answer arriving route requests, once each, with their ``k`` shortest routes."""
     requests = stream_table(spark, inbox, "route_requests", pace)
-    return start_routing(requests, read_street_map(spark, data_dir), out_dir, pace).finish()
+    street_map = read_street_map(spark, data_dir, options)
+    return start_routing(requests, street_map, out_dir, pace, k).finish()

@@ -144,6 +144,25 @@ def negative_fare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records that equal one with a lower id in all but their id and delivery.
+
+    They inflate every count, and a random split can put a copy on both sides.
+    """
+    trips = read_table(spark, data_dir, "trips")
+    record = F.struct(*trips.drop("trip_id", "file_month").columns)
+    records = trips.select("trip_id", "file_month", record.alias("record"))
+    # Repeats are rare, so hashes are counted first, and only the suspects are shuffled whole.
+    hashes = records.groupBy(F.xxhash64("record").alias("hash")).count()
+    repeated = materialize(hashes.where(F.col("count") > 1).select("hash"))
+    suspects = materialize(records.join(repeated, F.xxhash64("record") == F.col("hash"), "semi"))
+    groups = suspects.groupBy("record").agg(
+        F.min("trip_id").alias("first_trip_id"), F.count("*").alias("copies")
+    )
+    copies = look_up(suspects, groups, "record", "inner")
+    return copies.where(F.col("trip_id") > F.col("first_trip_id")).drop("record")
+
+
 def route_duration_outliers(
     spark: SparkSession, data_dir: str, sigmas: float = OUTLIER_SIGMAS
 ) -> DataFrame:

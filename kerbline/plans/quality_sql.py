@@ -91,6 +91,17 @@ WHERE refund.fare_amount < 0
 GROUP BY ALL
 """
 
+REPEATED_RECORDS = f"""
+WITH {TRIP_STAGES},
+alike AS (
+    SELECT * EXCLUDE (trip_id, file_month), list(trip_id ORDER BY trip_id) AS ids
+    FROM raw_trips
+    GROUP BY ALL
+)
+SELECT trip_id, file_month, ids[1] AS first_trip_id, len(ids) AS copies
+FROM (SELECT unnest(ids[2:]) AS trip_id, ids FROM alike) JOIN trips USING (trip_id)
+"""
+
 ROUTE_DURATION_OUTLIERS = f"""
 WITH {TRIP_STAGES}
 SELECT trip_id, pickup_zone_id, dropoff_zone_id, duration_h,

@@ -3,32 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.functions.geo import geojson_line
 from kerbline.operators.balancing import look_up
 from kerbline.operators.cleaning import drop_incomplete
-from kerbline.plans.inputs import read_snapped_requests, read_street_map
+from kerbline.plans.inputs import read_snapped_requests
 from kerbline.routing.distances import distances_from
-from kerbline.routing.network import DRIVE, JOURNEY, MM_PER_METRE
+from kerbline.routing.network import JOURNEY, MM_PER_METRE
 from kerbline.routing.paths import ROUTES_PER_JOURNEY, compare_with_best, path_legs, path_steps
+from kerbline.routing.street_map import DRIVING, MapOptions
 from kerbline.sources.tables import read_table
 
 
 def plan_routes(
-    spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY, network_type: str = DRIVE
+    spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY, options: MapOptions = DRIVING
 ) -> DataFrame:
     """Turn each request's two place names into its ``k`` shortest routes that repeat no junction.
 
-    A request gives no rows if an end is unknown, its area has no streets or there is no way.
+    Routes use the edges of ``options.network_type``. A request gives no rows if an end is unknown,
+    its area has no such edges or there is no way.
     """
-    requests = read_table(spark, data_dir, "route_requests")
-    routes = read_street_map(spark, data_dir, network_type).plan(requests, k)
-    return routes.select(
+    street_map, requests = read_snapped_requests(spark, data_dir, options)
+    return street_map.with_routes(requests, k).select(
         "request_id", "rank", "origin_node", "destination_node", "length_m", "path"
     )
 
 
-def route_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_request_outcomes(
+    spark: SparkSession, data_dir: str, options: MapOptions = DRIVING
+) -> DataFrame:
     """Say for every route request how far it is, or why it cannot be served."""
-    street_map, requests = read_snapped_requests(spark, data_dir)
+    street_map, requests = read_snapped_requests(spark, data_dir, options)
     mapped = street_map.segments.select("area", F.lit(True).alias("is_mapped")).distinct()
     shortest = street_map.routes(requests, k=1).select(*JOURNEY, "length_m")
     judged = look_up(requests, mapped, "area").join(shortest, list(JOURNEY), "left")
@@ -49,9 +53,11 @@ def route_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def route_waypoints(spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY) -> DataFrame:
+def route_waypoints(
+    spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY, options: MapOptions = DRIVING
+) -> DataFrame:
     """Lay out every planned route junction by junction, ready to be drawn or followed."""
-    street_map, requests = read_snapped_requests(spark, data_dir, carry=["street_name"])
+    street_map, requests = read_snapped_requests(spark, data_dir, options, carry=["street_name"])
     along_street = street_map.segments.where(F.col("src") != F.col("dst")).selectExpr(
         "src AS previous", "dst AS node_id", "dst_lat AS lat", "dst_lon AS lon", "street_name"
     )
@@ -59,8 +65,7 @@ def route_waypoints(spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOUR
         "node_id AS previous", "node_id", "lat", "lon"
     )
     arrivals = along_street.unionByName(at_start, allowMissingColumns=True)
-    routes = requests.join(street_map.routes(requests, k), list(JOURNEY))
-    steps = path_steps(routes, "request_id", "rank")
+    steps = path_steps(street_map.with_routes(requests, k), "request_id", "rank")
     return steps.join(arrivals, ["previous", "node_id"]).select(
         "request_id",
         "rank",
@@ -73,11 +78,29 @@ def route_waypoints(spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOUR
     )
 
 
+def route_geometries(
+    spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY, options: MapOptions = DRIVING
+) -> DataFrame:
+    """Give every planned route as a GeoJSON line for a map, or as a point if it has no length."""
+    street_map, requests = read_snapped_requests(spark, data_dir, options)
+    route = (*JOURNEY, "rank", "length_m")
+    spots = read_table(spark, data_dir, "road_nodes").drop("area")
+    stops = F.collect_list(F.struct("step", F.array("lon", "lat").alias("spot")))
+    geometries = (
+        path_steps(street_map.routes(requests, k), *route)
+        .join(spots, "node_id")
+        .groupBy(*route)
+        .agg(geojson_line(F.sort_array(stops)["spot"]).alias("geometry"))
+    )
+    routes = look_up(requests, geometries, JOURNEY, "inner")
+    return routes.select("request_id", "rank", "length_m", "geometry")
+
+
 def route_alternative_overlap(
-    spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY
+    spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY, options: MapOptions = DRIVING
 ) -> DataFrame:
     """Show how much longer each alternative route is, and how much of it repeats the best one."""
-    street_map, requests = read_snapped_requests(spark, data_dir)
+    street_map, requests = read_snapped_requests(spark, data_dir, options)
     overlaps = compare_with_best(street_map.routes(requests, k)).where(F.col("rank") > 1)
     return look_up(requests, overlaps, JOURNEY, "inner").select(
         "request_id",
@@ -89,18 +112,22 @@ def route_alternative_overlap(
     )
 
 
-def street_segment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def street_segment_load(
+    spark: SparkSession, data_dir: str, options: MapOptions = DRIVING
+) -> DataFrame:
     """Count the requests and journeys on each street segment if all took their shortest route."""
-    street_map, requests = read_snapped_requests(spark, data_dir)
+    street_map, requests = read_snapped_requests(spark, data_dir, options)
     demand = requests.groupBy(*JOURNEY).count()
     routes = street_map.routes(requests, k=1).join(demand, list(JOURNEY))
     segments = path_legs(routes, "area", "count").groupBy("area", "src", "dst")
     return segments.agg(F.sum("count").alias("requests"), F.count("*").alias("journeys"))
 
 
-def distances_from_busiest_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+def distances_from_busiest_origin(
+    spark: SparkSession, data_dir: str, options: MapOptions = DRIVING
+) -> DataFrame:
     """Map the driving distance from each area's most requested start to all junctions in reach."""
-    street_map, requests = read_snapped_requests(spark, data_dir)
+    street_map, requests = read_snapped_requests(spark, data_dir, options)
     origins = drop_incomplete(requests, ["origin_node"]).groupBy("area", "origin_node").count()
     sources = origins.groupBy("area").agg(
         F.min_by("origin_node", F.struct(-F.col("count"), "origin_node")).alias("source")

@@ -1,20 +1,25 @@
 """Jobs on the street network and the places along it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbline.plans.inputs import read_segments
+from kerbline.functions.text import place_key
 from kerbline.routing.components import components
 from kerbline.routing.geocoding import REGION_SUFFIX, Geocoder
 from kerbline.routing.nearest import NodeIndex
-from kerbline.routing.network import DRIVE, GRAPH_COLUMNS, project_to_utm
-from kerbline.routing.street_map import request_ends
+from kerbline.routing.network import DRIVE, GRAPH_COLUMNS, project_to_utm, street_segments
+from kerbline.routing.street_map import ROLES, request_ends
 from kerbline.routing.tiles import TiledGraph, cut_into_tiles
 from kerbline.sources.tables import read_table, read_tables
 from kerbline.storage import materialize
 
 
+def _read_roads(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, "road_nodes", "road_edges")
+
+
 def _read_graph(spark: SparkSession, data_dir: str, network_type: str) -> TiledGraph:
-    segments = read_segments(spark, data_dir, network_type)
+    segments = street_segments(*_read_roads(spark, data_dir), network_type)
     return cut_into_tiles(materialize(segments.select(*GRAPH_COLUMNS)))
 
 
@@ -22,7 +27,7 @@ def load_drive_network(
     spark: SparkSession, data_dir: str, network_type: str = DRIVE, area: str | None = None
 ) -> DataFrame:
     """Cut each area's graph out of the raw tables: one row per directed pair of junctions."""
-    segments = read_segments(spark, data_dir, network_type, area)
+    segments = street_segments(*_read_roads(spark, data_dir), network_type, area)
     return segments.select("area", "src", "dst", "edge_key", "length_m", "parallel_edges")
 
 
@@ -38,6 +43,23 @@ def geocode_requests(spark: SparkSession, data_dir: str, suffix: str = REGION_SU
     return located.select("request_id", "role", "place_id", "lat", "lon")
 
 
+def unlocated_place_names(
+    spark: SparkSession, data_dir: str, suffix: str = REGION_SUFFIX
+) -> DataFrame:
+    """Count how often each name that the gazetteer cannot locate is typed, to mend those first."""
+    requests, gazetteer = read_tables(spark, data_dir, "route_requests", "gazetteer")
+    located = Geocoder(gazetteer, suffix).locate(request_ends(requests), "text")
+    lost = located.where(F.col("place_id").isNull()).withColumn("name", place_key("text", suffix))
+    return (
+        lost.where(F.col("name") != "")
+        .groupBy("name")
+        .agg(
+            *(F.count_if(F.col("role") == role).alias(f"as_{role}") for role in ROLES),
+            F.max("requested_at").alias("last_requested_at"),
+        )
+    )
+
+
 def nearest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snap every place with coordinates to the closest of all junctions, however far it is."""
     gazetteer, nodes = read_tables(spark, data_dir, "gazetteer", "road_nodes")

@@ -1,10 +1,23 @@
 """The results of the street jobs, stated in DuckDB's SQL by brute force."""
 
-from kerbline.plans.inputs_sql import GREAT_CIRCLE_M, STREET_STAGES
+from kerbline.plans.inputs_sql import GREAT_CIRCLE_M, STREET_STAGES, place_key
 
 DRIVE_NETWORK = f"WITH {STREET_STAGES} SELECT * EXCLUDE length_mm FROM segments"
 
-LOCATED_REQUEST_ENDS = f"WITH {STREET_STAGES} SELECT * EXCLUDE area FROM request_ends"
+LOCATED_REQUEST_ENDS = f"""
+WITH {STREET_STAGES}
+SELECT request_id, role, place_id, lat, lon FROM request_ends
+"""
+
+UNLOCATED_NAMES = f"""
+WITH {STREET_STAGES}
+SELECT {place_key("typed")} AS name, count(*) FILTER (role = 'origin') AS as_origin,
+       count(*) FILTER (role = 'destination') AS as_destination,
+       max(requested_at) AS last_requested_at
+FROM request_ends
+WHERE place_id IS NULL AND name IS NOT NULL
+GROUP BY name
+"""
 
 NEAREST_NODES = f"""
 SELECT place_id, nearest.node_id, nearest.distance_m

@@ -33,6 +33,12 @@ def _parse_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_payloads(use_all_cores(read_table(spark, data_dir, "weather_payloads")))
 
 
+def _parse_point(spark: SparkSession, data_dir: str, lat: float, lon: float) -> DataFrame:
+    at_point = (F.col("lat") == lat) & (F.col("lon") == lon)
+    payloads = read_table(spark, data_dir, "weather_payloads", where=at_point)
+    return parse_payloads(use_all_cores(payloads))
+
+
 def validate_weather_payloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -76,9 +82,7 @@ def export_city_weather(
     The point's broken answers are saved as ``unusable_city_payloads``. Returns the CSV's rows.
     """
     out_dir = output_folder(spark, out_dir)
-    payloads = read_table(spark, data_dir, "weather_payloads")
-    of_point = payloads.where((F.col("lat") == lat) & (F.col("lon") == lon))
-    parsed = materialize(without_usable_bodies(parse_payloads(use_all_cores(of_point))))
+    parsed = materialize(without_usable_bodies(_parse_point(spark, data_dir, lat, lon)))
     unusable = save(unusable_payloads(parsed), f"{out_dir}/unusable_city_payloads")
     log.info("%d weather payloads for %s / %s are unusable", unusable.count(), lat, lon)
 
@@ -96,6 +100,33 @@ def upsert_weather_hours(
     return upsert_payloads(payloads, f"{output_folder(spark, out_dir)}/weather_hours")
 
 
+def weather_source_differences(
+    spark: SparkSession, data_dir: str, lat: float = CITY_LAT, lon: float = CITY_LON
+) -> DataFrame:
+    """Compare the hourly table with the newest answers for its point, measure by measure.
+
+    The differences cover the hours with a value in both. ``fillable_hours`` have one only in the
+    answers, and need not be fetched again.
+    """
+    answered = newest_readings(hourly_readings(_parse_point(spark, data_dir, lat, lon)))
+    served, kept = (
+        hours.unpivot("weather_ts", list(WEATHER_MEASURES), "measure", name)
+        for name, hours in (("served", answered), ("kept", read_table(spark, data_dir, "weather")))
+    )
+    difference = F.abs(F.col("served") - F.col("kept"))
+    return (
+        served.join(kept, ["weather_ts", "measure"], "left")
+        .groupBy("measure")
+        .agg(
+            F.count(difference).alias("compared_hours"),
+            F.count_if(difference > 0).alias("differing_hours"),
+            F.avg(difference).alias("mean_difference"),
+            F.max(difference).alias("max_difference"),
+            (F.count("served") - F.count(difference)).alias("fillable_hours"),
+        )
+    )
+
+
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of hours for which trips lack usable weather, to fetch them again."""
     return uncovered_stretches(*read_tables(spark, data_dir, "trips", "weather"))

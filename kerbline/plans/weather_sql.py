@@ -82,6 +82,22 @@ WITH {PAYLOAD_STAGES}
 SELECT lat, lon, weather_ts, payload_id, fetched_at, {SEVEN_MEASURES} FROM newest
 """
 
+SOURCE_DIFFERENCES = f"""
+WITH {TRIP_STAGES}, {PAYLOAD_STAGES},
+served AS (
+    SELECT weather_ts, measure, served
+    FROM newest UNPIVOT INCLUDE NULLS (served FOR measure IN ({SEVEN_MEASURES}))
+    WHERE lat = 40.7128 AND lon = -74.0060
+),
+kept AS (SELECT * FROM hourly UNPIVOT (kept FOR measure IN ({SEVEN_MEASURES})))
+SELECT measure, count(served - kept) AS compared_hours,
+       count(*) FILTER (served <> kept) AS differing_hours,
+       avg(abs(served - kept)) AS mean_difference, max(abs(served - kept)) AS max_difference,
+       count(served) FILTER (kept IS NULL) AS fillable_hours
+FROM served s LEFT JOIN kept k USING (weather_ts, measure)
+GROUP BY measure
+"""
+
 WEATHER_GAPS = f"""
 WITH {TRIP_STAGES},
 uncovered AS (

@@ -12,15 +12,11 @@ from kerbline.operators.cleaning import drop_incomplete, is_complete
 from kerbline.operators.enrichment import attach_weather
 from kerbline.operators.features import pickup_hour_of_day, weather_condition
 from kerbline.operators.profiling import ROUTE, TOP_ROUTES, busiest_routes, count_routes
-from kerbline.plans.inputs import (
-    cleaned_trips,
-    read_snapped_requests,
-    read_snapped_zones,
-    read_street_map,
-)
+from kerbline.plans.inputs import cleaned_trips, read_snapped_requests, read_snapped_zones
 from kerbline.routing.distances import distances_from
 from kerbline.routing.network import JOURNEY, MM_PER_METRE
 from kerbline.routing.paths import ROUTES_PER_JOURNEY
+from kerbline.routing.street_map import DRIVING, MapOptions
 from kerbline.session import side_by_side
 from kerbline.sources.tables import read_table, read_tables
 from kerbline.storage import materialize
@@ -43,12 +39,14 @@ def _with_journey(trips: DataFrame, zone_nodes: DataFrame) -> DataFrame:
     return started.join(_as_destinations(zone_nodes).drop("area"), "dropoff_zone_id")
 
 
-def zone_distance_matrix(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
+def zone_distance_matrix(
+    spark: SparkSession, data_dir: str, city: str = CITY, options: MapOptions = DRIVING
+) -> DataFrame:
     """The shortest driving distance between every two located zones; null where there is no way.
 
     The table's size is fixed by the zone lookup, and it takes one search per zone, not per pair.
     """
-    street_map, zone_nodes = read_snapped_zones(spark, data_dir, city)
+    street_map, zone_nodes = read_snapped_zones(spark, data_dir, options, city)
     sources = zone_nodes.select("area", F.col("node_id").alias("source")).distinct()
     distances = (
         distances_from(street_map.graph, sources)
@@ -61,16 +59,18 @@ def zone_distance_matrix(spark: SparkSession, data_dir: str, city: str = CITY) -
     )
 
 
-def trip_detours(spark: SparkSession, data_dir: str, city: str = CITY) -> DataFrame:
+def trip_detours(
+    spark: SparkSession, data_dir: str, city: str = CITY, options: MapOptions = DRIVING
+) -> DataFrame:
     """Compare each cleaned trip's metered distance with the shortest route between its zones."""
     matrix, trips = side_by_side(
         spark,
-        lambda: materialize(zone_distance_matrix(spark, data_dir, city).where(F.col("road_m") > 0)),
+        lambda: materialize(zone_distance_matrix(spark, data_dir, city, options)),
         lambda: cleaned_trips(spark, data_dir),
     )
     metered = F.col("distance_mi") * METRES_PER_MILE
     ratio = metered / F.col("road_m")
-    return trips.join(matrix, list(ROUTE)).select(
+    return trips.join(matrix.where(F.col("road_m") > 0), list(ROUTE)).select(
         "trip_id", *ROUTE, metered.alias("metered_m"), "road_m", ratio.alias("detour_ratio")
     )
 
@@ -81,27 +81,28 @@ def busiest_route_alternatives(
     count: int = TOP_ROUTES,
     k: int = ROUTES_PER_JOURNEY,
     city: str = CITY,
+    options: MapOptions = DRIVING,
 ) -> DataFrame:
     """Find the ``k`` shortest street routes for the busiest journeys between different zones."""
     trips = read_table(spark, data_dir, "trips")
     between_zones = trips.where(F.col("pickup_zone_id") != F.col("dropoff_zone_id"))
     busiest = busiest_routes(count_routes(between_zones), count).drop("rank")
-    street_map, zone_nodes = read_snapped_zones(spark, data_dir, city)
+    street_map, zone_nodes = read_snapped_zones(spark, data_dir, options, city)
     journeys = materialize(_with_journey(busiest, zone_nodes))
-    routes = journeys.join(street_map.routes(journeys, k), list(JOURNEY))
+    routes = street_map.with_routes(journeys, k)
     return routes.select(*ROUTE, "trips", "rank", "length_m", "path")
 
 
 def route_travel_time_estimates(
-    spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY
+    spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY, options: MapOptions = DRIVING
 ) -> DataFrame:
     """Estimate the driving time of every planned route from its length and the time of day."""
-    requests = drop_incomplete(read_table(spark, data_dir, "route_requests"), ["requested_at"])
-    model, routes = side_by_side(
+    model, (street_map, requests) = side_by_side(
         spark,
         lambda: fit_travel_time(cleaned_trips(spark, data_dir)),
-        lambda: read_street_map(spark, data_dir).plan(requests, k),
+        lambda: read_snapped_requests(spark, data_dir, options),
     )
+    routes = street_map.with_routes(drop_incomplete(requests, ["requested_at"]), k)
     inputs = routes.select(
         "request_id",
         "rank",
@@ -112,7 +113,7 @@ def route_travel_time_estimates(
 
 
 def fastest_routes_by_learned_speed(
-    spark: SparkSession, data_dir: str, city: str = CITY
+    spark: SparkSession, data_dir: str, city: str = CITY, options: MapOptions = DRIVING
 ) -> DataFrame:
     """Route each request by predicted time, with street speeds learned from the city's trips.
 
@@ -121,7 +122,7 @@ def fastest_routes_by_learned_speed(
     """
     (street_map, requests), trips = side_by_side(
         spark,
-        lambda: read_snapped_requests(spark, data_dir),
+        lambda: read_snapped_requests(spark, data_dir, options),
         lambda: cleaned_trips(spark, data_dir),
     )
     trips = trips.withColumns(

@@ -102,19 +102,19 @@ def _lowest_reaching(links: DataFrame) -> DataFrame:
     as its lowest. These short cuts grow with every step.
     """
     vertices = links.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    labels = changed = vertices.select("vertex", F.col("vertex").alias("lowest"))
-    while not changed.isEmpty():
-        ways = links.unionByName(labels.toDF("dst", "src"))
-        offers = ways.join(changed.toDF("src", "lowest"), "src").select("dst", "lowest")
-        step = materialize(
-            labels.withColumn("earlier", F.col("lowest"))
-            .unionByName(offers.toDF("vertex", "lowest"), allowMissingColumns=True)
+    labels = vertices.selectExpr("vertex", "vertex AS lowest", "true AS fresh")
+    while not (changed := labels.where("fresh")).isEmpty():
+        ways = links.unionByName(labels.selectExpr("lowest AS src", "vertex AS dst"))
+        offers = ways.join(changed.selectExpr("vertex AS src", "lowest"), "src")
+        lowest = F.min("lowest")
+        labels = materialize(
+            labels.selectExpr("vertex", "lowest", "lowest AS earlier")
+            .unionByName(offers.selectExpr("dst AS vertex", "lowest", "NULL AS earlier"))
             .groupBy("vertex")
-            .agg(F.min("lowest").alias("lowest"), F.min("earlier").alias("earlier"))
+            .agg(lowest.alias("lowest"), (lowest < F.min("earlier")).alias("fresh")),
+            replaces=labels,
         )
-        labels = step.drop("earlier")
-        changed = step.where(F.col("lowest") < F.col("earlier")).drop("earlier")
-    return labels
+    return labels.drop("fresh")
 
 
 def _pieces_of_tile(edges: pa.Table, directed: bool) -> pa.Table:

@@ -136,7 +136,8 @@ def _keep_best(labels: DataFrame, found: DataFrame) -> DataFrame:
         .unionByName(found.withColumn("fresh", F.lit(True)))
         .groupBy(*JOURNEY, *_BRANCH, _last("nodes"))
         .agg(F.min("bound").alias("bound"), best.alias("best"))
-        .select(*JOURNEY, *_BRANCH, "bound", "best.nodes", "best.costs", "best.fresh")
+        .select(*JOURNEY, *_BRANCH, "bound", "best.nodes", "best.costs", "best.fresh"),
+        replaces=labels,
     )
 
 

@@ -50,7 +50,8 @@ def gate_distances(graph: TiledGraph, searches: DataFrame) -> DataFrame:
         labels = materialize(
             offers.unionByName(found.withColumn("earlier", F.lit(inf)))
             .groupBy(*_SEARCH, "node")
-            .agg(F.min("cost").alias("cost"), (F.min("cost") < F.min("earlier")).alias("fresh"))
+            .agg(F.min("cost").alias("cost"), (F.min("cost") < F.min("earlier")).alias("fresh")),
+            replaces=labels,
         )
     return labels.drop("fresh")
 

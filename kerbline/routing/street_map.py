@@ -1,5 +1,8 @@
 """Ties the gazetteer to the street graphs, to answer requests that name places or zones."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +10,14 @@ from kerbline.functions.text import path_label
 from kerbline.operators.enrichment import zone_places
 from kerbline.routing.geocoding import REGION_SUFFIX, Geocoder
 from kerbline.routing.nearest import NodeIndex
-from kerbline.routing.network import JOURNEY, MM_PER_METRE, junctions
+from kerbline.routing.network import (
+    DRIVE,
+    GRAPH_COLUMNS,
+    JOURNEY,
+    MM_PER_METRE,
+    junctions,
+    street_segments,
+)
 from kerbline.routing.paths import ROUTES_PER_JOURNEY, k_shortest_paths
 from kerbline.routing.tiles import TILE_EDGES, cut_into_tiles
 from kerbline.session import side_by_side
@@ -24,28 +34,47 @@ def request_ends(requests: DataFrame) -> DataFrame:
     return once.unpivot(list(_REQUEST), list(ROLES), "role", "text")
 
 
+@dataclass(frozen=True)
+class MapOptions:
+    """Which edges to use, the ending that place names may have, and the most edges in a tile."""
+
+    network_type: str = DRIVE
+    suffix: str = REGION_SUFFIX
+    tile_edges: int = TILE_EDGES
+
+
+DRIVING = MapOptions()
+
+
 class StreetMap:
-    """Street segments and place names, prepared once for any number of searches.
+    """Street ``segments``, their tiled ``graph`` and place names, prepared for many searches.
 
-    ``suffix`` and ``only`` are those of :class:`Geocoder`.
+    ``area`` limits the streets, and ``only`` the names as in :class:`Geocoder`. The segments keep
+    the columns in ``carry`` besides those that searches need.
     """
 
     def __init__(
         self,
-        segments: DataFrame,
+        nodes: DataFrame,
+        edges: DataFrame,
         gazetteer: DataFrame,
-        suffix: str = REGION_SUFFIX,
+        options: MapOptions = DRIVING,
+        *,
+        area: str | None = None,
         only: DataFrame | None = None,
-        tile_edges: int = TILE_EDGES,
+        carry: Sequence[str] = (),
     ):
-        spark = segments.sparkSession
-        self.tile_edges = tile_edges
+        spark = nodes.sparkSession
+        segments = street_segments(nodes, edges, options.network_type, area)
+        self.options = options
         self.segments, self._geocoder = side_by_side(
-            spark, lambda: materialize(segments), lambda: Geocoder(gazetteer, suffix, only)
+            spark,
+            lambda: materialize(segments.select(*GRAPH_COLUMNS, *carry)),
+            lambda: Geocoder(gazetteer, options.suffix, only),
         )
         self.graph, self._junctions = side_by_side(
             spark,
-            lambda: cut_into_tiles(self.segments, tile_edges=tile_edges),
+            lambda: cut_into_tiles(self.segments, tile_edges=options.tile_edges),
             lambda: NodeIndex(junctions(self.segments), within="area"),
         )
 
@@ -82,7 +111,6 @@ class StreetMap:
             {"length_m": F.col("cost") / MM_PER_METRE, "path": path_label("nodes")}
         )
 
-    def plan(self, requests: DataFrame, k: int = ROUTES_PER_JOURNEY) -> DataFrame:
-        """The ``k`` shortest routes of each request; equal journeys are searched only once."""
-        snapped = self.snap_requests(requests)
-        return snapped.join(self.routes(snapped, k), list(JOURNEY))
+    def with_routes(self, rows: DataFrame, k: int = ROUTES_PER_JOURNEY) -> DataFrame:
+        """Join rows that name a journey to its :meth:`routes`, which are searched only once."""
+        return rows.join(self.routes(rows, k), list(JOURNEY))

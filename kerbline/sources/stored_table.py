@@ -1,13 +1,15 @@
 """A Parquet table whose parts can be replaced without a reader ever seeing half a change."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbline.errors import InputError
-from kerbline.storage import list_names, read_record, write_record
+from kerbline.storage import exists, list_names, read_record, write_record
 
 _FILES_PER_TASK = 16
 
@@ -31,7 +33,7 @@ class StoredTable:
     def create(cls, spark: SparkSession, path: str, schema: StructType) -> "StoredTable":
         """Open the table at ``path``, starting an empty one if there is none."""
         table = cls(spark, path)
-        if not list_names(spark, f"{path}/versions"):
+        if table._lacks(0):
             table._publish({"number": 0, "batch_id": -1, "schema": schema.jsonValue(), "parts": {}})
         return table
 
@@ -73,7 +75,7 @@ class StoredTable:
 
         ``part_of`` names a row's part, in letters, digits and hyphens. Parts that get no new
         rows are neither read nor written, so the cost follows the batch and not the table.
-        ``rows`` is read twice.
+        ``combine`` may move rows on to parts that do not exist yet. ``rows`` is read twice.
         """
         if self.holds_batch(batch_id):
             return
@@ -95,10 +97,18 @@ class StoredTable:
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
     def _version(self) -> dict:
-        names = list_names(self.spark, f"{self.path}/versions")
-        if not names:
+        # Versions are numbered without gaps, so a few probes find the last of however many.
+        beyond = next(2**power for power in count() if self._lacks(2**power))
+        versions = bisect_left(range(beyond), True, lo=beyond // 2, key=self._lacks)
+        if not versions:
             raise InputError(f"{self.path} is not a stored table")
-        return read_record(self.spark, f"{self.path}/versions/{names[-1]}")
+        return read_record(self.spark, self._file(versions - 1))
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/versions/{number}.json"
+
+    def _lacks(self, number: int) -> bool:
+        return not exists(self.spark, self._file(number))
 
     def _commit(self, changes: dict[str, str | None], batch_id: int | None) -> None:
         version = self._version()
@@ -109,7 +119,7 @@ class StoredTable:
         self._publish(version)
 
     def _publish(self, version: dict) -> None:
-        write_record(self.spark, f"{self.path}/versions/{version['number']:012d}.json", version)
+        write_record(self.spark, self._file(version["number"]), version)
 
 
 def parts_of(rows: DataFrame, part_of: Column) -> list[str]:

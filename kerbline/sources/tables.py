@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbline.session import side_by_side
@@ -11,13 +11,20 @@ from kerbline.sources.schemas import OPTIONAL_TRIP_COLUMNS, TABLES, conform
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, needing: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    needing: Sequence[str] = (),
+    where: Column | None = None,
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, checked against its schema.
 
-    An optional trip column may be absent, unless ``needing`` names it.
+    An optional trip column may be absent, unless ``needing`` names it. ``where`` filters the values
+    as stored, before NaN becomes null, which lets Parquet skip row groups by a column of doubles.
     """
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    if where is not None:
+        rows = rows.where(where)
     excused = set(OPTIONAL_TRIP_COLUMNS) - {*rows.columns, *needing}
     return conform(rows, StructType([f for f in TABLES[name] if f.name not in excused]), name)
 

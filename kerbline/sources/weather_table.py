@@ -30,13 +30,13 @@ def merge_payloads(table: StoredTable, parsed: DataFrame, batch_id: int | None =
     """Insert the new hours of parsed payloads and replace revised ones, a month at a time.
 
     The newest reading wins whenever it arrives, so batches may come in any order or twice.
+    ``parsed`` is read twice.
     """
-    readings = materialize(newest_readings(hourly_readings(parsed)))
-    table.merge(readings, month_label("weather_ts"), newest_readings, batch_id)
+    table.merge(hourly_readings(parsed), month_label("weather_ts"), newest_readings, batch_id)
 
 
 def upsert_payloads(payloads: DataFrame, path: str) -> DataFrame:
     """Merge one batch of raw answers into the table at ``path``, and return that table."""
     table = open_weather_hours(payloads.sparkSession, path)
-    merge_payloads(table, parse_payloads(use_all_cores(payloads)))
+    merge_payloads(table, materialize(parse_payloads(use_all_cores(payloads)).drop("body")))
     return table.read().drop("position", "versions")

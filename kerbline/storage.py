@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,13 @@ from pyspark.sql.types import StructType
 from kerbline.errors import SetupError
 
 _SETUP_LOCK = threading.Lock()
-_SCOPED_TABLES: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
+# The scratch folders that materialize() has made. No other folder is ever removed.
+_SCOPED_PATHS: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+_PATH_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -94,37 +97,49 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, replaces: DataFrame | None = None
+) -> DataFrame:
     """Compute ``rows`` once, into a scratch table, and return that as read by ``reader``.
 
     Besides cutting the lineage, this tells Spark the result's true size. A later join then
     broadcasts it only if it is below the broadcast threshold, and otherwise shuffles both sides,
-    where adaptive execution splits hot keys. The table is removed when the application or the
-    enclosing :func:`scratch_scope` ends.
+    where adaptive execution splits hot keys.
+
+    The table is removed when the application or the enclosing :func:`scratch_scope` ends, or when
+    the next step of a loop ``replaces`` it.
     """
     spark = reader or rows.sparkSession
     path = f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    if (scoped := _SCOPED_TABLES.get()) is not None:
+    if (scoped := _SCOPED_PATHS.get()) is not None:
         scoped.append(path)
     else:
         file_system, location = _locate(spark, path)
         file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    if replaces in _PATH_OF_TABLE:
+        _remove_scratch(spark, _PATH_OF_TABLE.pop(replaces))
+    table = spark.read.schema(rows.schema).parquet(path)
+    _PATH_OF_TABLE[table] = path
+    return table
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as a long stream must."""
     made: list[str] = []
-    token = _SCOPED_TABLES.set(made)
+    token = _SCOPED_PATHS.set(made)
     try:
         yield
     finally:
-        _SCOPED_TABLES.reset(token)
+        _SCOPED_PATHS.reset(token)
         for path in made:
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
+            _remove_scratch(spark, path)
+
+
+def _remove_scratch(spark: SparkSession, made_here: str) -> None:
+    file_system, location = _locate(spark, made_here)
+    file_system.delete(location, True)
 
 
 def freeze(rows: DataFrame) -> DataFrame:

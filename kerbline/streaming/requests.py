@@ -31,7 +31,8 @@ def start_routing(
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
         lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
         answered = table.read().where(F.col("request_id").between(lowest, highest))
-        routes = street_map.plan(drop_by_id(batch, answered, "request_id"), k)
-        table.append(routes.select(ANSWERS.names), batch_id)
+        new = street_map.snap_requests(drop_by_id(batch, answered, "request_id"))
+        table.append(street_map.with_routes(new, k).select(ANSWERS.names), batch_id)
 
-    return RunningStream(handle_batches(requests, answer_batch, out_dir, pace), table.read)
+    query = handle_batches(requests, answer_batch, out_dir, pace, lambda batch: batch.distinct())
+    return RunningStream(query, table.read)

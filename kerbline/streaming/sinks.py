@@ -12,6 +12,9 @@ from kerbline.streaming.feeds import Pace
 
 Step = Callable[[DataFrame], DataFrame]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORES = 4
+
 
 class RunningStream(NamedTuple):
     """A started ``query``, and a function that reads its ``output`` as it stands."""
@@ -74,4 +77,11 @@ def publish_totals(
         table.put("current", present(batch))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(on_batch)
-    return RunningStream(_start(writer, out_dir, pace), table.read)
+    # A stream takes its number of state stores from this setting as it starts. Each store costs
+    # files in every batch, and a cluster's usual number is far too high for so few keys.
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, _STATE_STORES)
+    try:
+        return RunningStream(_start(writer, out_dir, pace), table.read)
+    finally:
+        spark.conf.set(_PARTITIONS, usual)

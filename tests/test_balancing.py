@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from kerbline.operators.balancing import look_up, solve_by_block, use_all_cores
@@ -25,7 +26,8 @@ def test_a_lookup_splits_a_hot_key(spark, configure):
     assert "skew=true" in final_plan(joined)
 
 
-def test_the_work_of_a_busy_block_is_shared_out_whole(spark):
+@pytest.mark.parametrize("share", [25, 100])
+def test_the_work_of_a_busy_block_is_shared_out_whole(spark, share):
     work = spark.range(1000).withColumn("block", F.expr("if(id < 990, 0, id % 2 + 1)"))
     blocks = spark.range(30).withColumn("block", F.expr("array(0, 1, 7)[id % 3]").cast("long"))
 
@@ -34,8 +36,8 @@ def test_the_work_of_a_busy_block_is_shared_out_whole(spark):
 
     schema = "block bigint, work bigint, seen bigint"
     calls = rows_of(
-        solve_by_block(work, blocks, ["block"], sizes, schema, together=["id"], rows_per_call=100)
+        solve_by_block(work, blocks, ["block"], sizes, schema, together=["id"], rows_per_call=share)
     )
     assert sum(rows for _, rows, _ in calls) == 1000
-    assert max(rows for _, rows, _ in calls) < 150
+    assert max(rows for _, rows, _ in calls) < share + 5 * share**0.5
     assert {(block, seen) for block, _, seen in calls} == {(0, 10), (1, 10), (2, 0)}

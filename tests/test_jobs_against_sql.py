@@ -32,11 +32,13 @@ SQL_OF_JOB = {
     quality.monthly_vendor_quality: quality_sql.FAULTS_PER_MONTH_AND_VENDOR,
     quality.charge_value_counts: quality_sql.CHARGE_VALUE_COUNTS,
     quality.negative_fare_matches: quality_sql.NEGATIVE_FARE_MATCHES,
+    quality.repeated_trip_records: quality_sql.REPEATED_RECORDS,
     quality.route_duration_outliers: quality_sql.ROUTE_DURATION_OUTLIERS,
     quality.alias_coverage: quality_sql.ALIAS_COVERAGE,
     weather.validate_weather_payloads: weather_sql.PAYLOAD_STATUSES,
     weather.flatten_weather_payloads: weather_sql.HOURLY_READINGS,
     weather.export_city_weather: weather_sql.CITY_WEATHER,
+    weather.weather_source_differences: weather_sql.SOURCE_DIFFERENCES,
     weather.weather_gaps: weather_sql.WEATHER_GAPS,
     weather.upsert_weather_hours: weather_sql.NEWEST_READINGS,
     loading.load_months_incrementally: loading_sql.TRIPS_PER_DELIVERY_AND_DAY,
@@ -61,6 +63,7 @@ SQL_OF_JOB = {
     travel.feature_statistics: travel_sql.FEATURE_STATISTICS,
     streets.load_drive_network: streets_sql.DRIVE_NETWORK,
     streets.geocode_requests: streets_sql.LOCATED_REQUEST_ENDS,
+    streets.unlocated_place_names: streets_sql.UNLOCATED_NAMES,
     streets.nearest_nodes: streets_sql.NEAREST_NODES,
     streets.road_components: streets_sql.ISLANDS,
     streets.road_strong_components: streets_sql.STRONG_COMPONENTS,

@@ -74,7 +74,8 @@ def test_the_full_model_beats_the_mean_and_is_logged(spark, cleaned, trained):
 
 def test_reports_describe_the_run_on_file(spark, data_dir, trained):
     out_dir, train, test = trained
-    curve = training.learning_curve(spark, data_dir, str(out_dir), SHORT_FULL).toPandas()
+    saved_features = str(out_dir)
+    curve = training.learning_curve(spark, saved_features, str(out_dir), SHORT_FULL).toPandas()
     assert list(curve.iteration) == list(range(SHORT_FULL.rounds))
     assert curve.train_rmse.is_monotonic_decreasing
     for final, rows in ((curve.train_rmse.iloc[-1], train), (curve.test_rmse.iloc[-1], test)):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from kerbline.operators.features import basic_features, enrich
-from kerbline.plans import preparation, quality, travel
+from kerbline.plans import preparation, quality, travel, weather
 from kerbline.plans.inputs import cleaned_trips, read_trip_inputs
 from kerbline.plans.preparation_sql import ENRICHED_TRIPS
 from tests.support import assert_same_table, final_plan, run_sql
@@ -25,6 +25,19 @@ def test_cleaning_needs_no_second_scan_or_join_for_its_bounds(spark, data_dir):
     assert not re.search("ShuffleQueryStage|NestedLoop|Cartesian", plan)
 
 
+def test_the_cleaning_code_is_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    cleaned = cleaned_trips(spark, data_dir)
+    final_plan(cleaned)
+    cleaned.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+def test_the_point_of_weather_answers_is_filtered_by_the_scan(spark, data_dir):
+    plan = final_plan(weather.weather_source_differences(spark, data_dir))
+    assert "EqualTo(lat,40.7128), EqualTo(lon,-74.006)" in plan
+
+
 def test_lookups_too_large_to_broadcast_are_joined_by_shuffle(spark, odd_dir, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
     assert "Broadcast" not in final_plan(preparation.attach_zones_and_weather(spark, odd_dir))

@@ -1,5 +1,6 @@
 """The jobs that rank routes, against brute force, and those that put times on routes."""
 
+import json
 import statistics
 from collections import Counter
 from itertools import pairwise
@@ -59,6 +60,16 @@ def test_waypoints(spark, odd_dir, graph, planned):
     assert_rows(routes.route_waypoints(spark, odd_dir), expected)
 
 
+def test_geometries(spark, odd_dir, planned):
+    spots = {n: [lon, lat] for n, lat, lon, _ in rows_of(run_sql(odd_dir, "FROM road_nodes"))}
+    drawn = rows_of(routes.route_geometries(spark, odd_dir))
+    assert sorted(row[:2] for row in drawn) == sorted(planned)
+    for request_id, rank, _, geometry in drawn:
+        line = [spots[n] for n in planned[request_id, rank]]
+        kind, coordinates = ("LineString", line) if len(line) > 1 else ("Point", line[0])
+        assert json.loads(geometry) == {"type": kind, "coordinates": coordinates}
+
+
 def test_the_overlap_of_alternatives(spark, odd_dir, graph, planned):
     expected = []
     for (request_id, rank), nodes in planned.items():

@@ -1,11 +1,14 @@
 """The searches within a tile, which need no Spark session."""
 
+import subprocess
+import sys
 from itertools import product
 from math import inf
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from kerbline.routing.search import Search, Tile, paths_by_rank
 from tests.brute_force import all_paths, best_paths, cost_of, graph_of
@@ -45,6 +48,12 @@ def test_all_paths_come_in_the_order_of_brute_force(graph):
             assert list(costs) == [cost_of(graph, nodes[: n + 1]) for n in range(len(nodes))]
 
 
+def test_a_worker_needs_no_copy_of_the_package(tmp_path):
+    worker = "import pickle, sys; pickle.load(sys.stdin.buffer); exit('kerbline' in sys.modules)"
+    task = cloudpickle.dumps((Tile, paths_by_rank))
+    subprocess.run([sys.executable, "-c", worker], input=task, cwd=tmp_path, check=True)
+
+
 def test_a_search_starts_from_all_its_seeds_and_ends_at_its_limit():
     graph = {1: {2: 10}, 2: {3: 10}, 3: {}, 4: {1: 10}}
     searches = [Search({1: 0.0, 3: 5.0, 99: 0.0}), Search({1: 0.0}, limit=15)]

@@ -46,6 +46,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert lasting.exists() and not passing.exists()
 
 
+def test_only_a_scratch_table_is_removed_when_it_is_replaced(spark, tmp_path):
+    saved = storage.save(spark.range(3), str(tmp_path))
+    first = storage.materialize(saved, replaces=saved)
+    second = storage.materialize(first, replaces=first)
+    assert folder_of(saved).exists() and not folder_of(first).exists()
+    assert second.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SetupError, match="spark.checkpoint.dir"):
@@ -67,6 +75,12 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, table):
     assert table.read(["b"]).inputFiles() == untouched
 
 
+def test_every_change_is_seen_by_a_new_reader(spark, table):
+    for number in range(1, 9):
+        table.put("a", counts(spark, a1=number))
+        assert_rows(StoredTable(spark, table.path).read(["a"]), [("a1", number)])
+
+
 def test_a_replayed_batch_changes_nothing(spark, table):
     table.merge(counts(spark, a1=1, b1=1), first_letter(), add_up, batch_id=0)
     table.append(counts(spark, z=1), batch_id=0)
