@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.errors import InputError
 from kerbline.operators.features import LABEL
 from kerbline.operators.ordering import DEFAULT_SEED
-from kerbline.storage import freeze, materialize, scratch_scope
+from kerbline.storage import freeze
 
 PREDICTION = "predicted_h"
 VECTOR = "features"
@@ -92,23 +92,23 @@ def _task_count(rows: int, cores: int) -> int:
 
 
 class TrainingSet:
-    """Training rows, encoded and checkpointed once for any number of fits."""
+    """Training rows, encoded and checkpointed once for any number of fits.
+
+    The rows are read three times, so pass a stored table.
+    """
 
     def __init__(self, rows: DataFrame, features: Sequence[str], key: str = "trip_id"):
-        spark = rows.sparkSession
         self.features = tuple(features)
-        with scratch_scope(spark):
-            stored = materialize(_without_infinities(rows.select(key, LABEL, *features)))
-            figures = stored.agg(F.count("*"), F.avg(LABEL), F.stddev_samp(LABEL)).first()
-            self.count, self.label_mean, self.label_stddev = figures
-            if not self.count:
-                raise InputError("there are no rows to train on")
-            self.encoder = fit_encoder(stored, features)
-            # MLlib draws its candidate splits per partition. A layout that depends only on the
-            # rows makes the model the same however the input was divided into files.
-            tasks = _task_count(self.count, spark.sparkContext.defaultParallelism)
-            arranged = stored.repartition(tasks, key).sortWithinPartitions(key)
-            self.vectors = freeze(self.encoder.transform(arranged).select(LABEL, VECTOR))
+        figures = rows.agg(F.count("*"), F.avg(LABEL), F.stddev_samp(LABEL)).first()
+        self.count, self.label_mean, self.label_stddev = figures
+        if not self.count:
+            raise InputError("there are no rows to train on")
+        self.encoder = fit_encoder(rows, features)
+        # MLlib draws its candidate splits per partition. A layout that depends only on the rows
+        # makes the model the same however the input was divided into files.
+        tasks = _task_count(self.count, rows.sparkSession.sparkContext.defaultParallelism)
+        arranged = _without_infinities(rows).repartition(tasks, key).sortWithinPartitions(key)
+        self.vectors = freeze(self.encoder.transform(arranged).select(LABEL, VECTOR))
 
     def fit(self, settings: Settings) -> PipelineModel:
         """Fit all of ``settings.rounds`` trees. The model takes rows with the raw features."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.errors import InputError
 from kerbline.functions.numbers import METRES_PER_MILE
 from kerbline.operators.balancing import look_up
-from kerbline.routing.network import JOURNEY, MM_PER_METRE, length_mm
+from kerbline.routing.network import GRAPH_COLUMNS, JOURNEY, MM_PER_METRE, length_mm
 from kerbline.routing.paths import k_shortest_paths, path_legs
 from kerbline.routing.street_map import StreetMap
 from kerbline.routing.tiles import cut_into_tiles
@@ -25,12 +25,11 @@ MOMENT = ("hour_of_day", "condition")
 _SEGMENT = ("area", "src", "dst")
 # An effect counts half once this many trips back it.
 _PRIOR_TRIPS = 20
-_MS_PER_HOUR = 3_600_000
 
 
 @dataclass(frozen=True)
 class StreetSpeeds:
-    """The ``overall`` log speed in miles per hour, and tables of ``effect`` to add to it."""
+    """The ``overall`` log speed in miles per hour, and tables of an ``effect`` to add to it."""
 
     overall: float
     by_hour: DataFrame
@@ -38,15 +37,6 @@ class StreetSpeeds:
     by_street: DataFrame
     by_street_moment: DataFrame
 
-    def attach(self, segments: DataFrame) -> DataFrame:
-        """Add ``speed_mph`` to segments with an ``hour_of_day`` and a ``condition``, if known."""
-        rows = segments.withColumn("log_speed", F.lit(self.overall))
-        for effects in (self.by_hour, self.by_moment, self.by_street, self.by_street_moment):
-            rows = rows.join(effects, effects.drop("effect").columns, "left")
-            rows = rows.withColumn("log_speed", F.col("log_speed") + F.zeroifnull("effect"))
-            rows = rows.drop("effect")
-        return rows.select(*segments.columns, F.exp("log_speed").alias("speed_mph"))
-
 
 def _explain(sums: DataFrame, name: str, *by: str) -> DataFrame:
     """Add the shrunk mean of ``unexplained`` per group as ``name``, and take it out of the sums.
@@ -60,7 +50,7 @@ def _explain(sums: DataFrame, name: str, *by: str) -> DataFrame:
 
 
 def _effects(table: DataFrame, name: str, *by: str) -> DataFrame:
-    return table.select(*by, F.col(name).alias("effect")).distinct()
+    return table.select(*by, F.col(name).alias("effect"))
 
 
 def _sums() -> list[Column]:
@@ -94,9 +84,9 @@ def learn_street_speeds(street_map: StreetMap, trips: DataFrame) -> StreetSpeeds
     streets = materialize(streets)
     return StreetSpeeds(
         overall,
-        _effects(moments, "hour", "hour_of_day"),
+        _effects(moments, "hour", "hour_of_day").distinct(),
         _effects(moments, "moment", *MOMENT),
-        _effects(streets, "street", *_SEGMENT),
+        _effects(streets, "street", *_SEGMENT).distinct(),
         _effects(streets, "both", *_SEGMENT, *MOMENT),
     )
 
@@ -104,37 +94,45 @@ def learn_street_speeds(street_map: StreetMap, trips: DataFrame) -> StreetSpeeds
 def fastest_routes(street_map: StreetMap, speeds: StreetSpeeds, requests: DataFrame) -> DataFrame:
     """Add the ``nodes``, ``length_m`` and ``predicted_h`` of the quickest path at each moment.
 
-    ``requests`` is a stored table of journeys with a moment. Those without a path are left out.
+    ``requests`` names journeys and moments. Those without a path are left out.
     """
     # Where no street has a speed of its own, the quickest path is the same at every moment, so
     # one graph serves. Any other area gets a copy of its graph for each moment that is asked for.
     observed = speeds.by_street.select("area").distinct().withColumn("observed", F.lit(True))
     layer = F.struct("area", *(F.when(F.col("observed"), F.col(n)).alias(n) for n in MOMENT))
     asked = materialize(look_up(requests, observed, "area").withColumn("layer", layer))
-
-    layers = asked.select("layer", "layer.*").distinct()
-    timed = speeds.attach(street_map.segments.join(materialize(layers), "area"))
-    timed = materialize(timed.withColumn("area", F.to_json("layer")))
-    graph = cut_into_tiles(timed, F.round(_hours() * _MS_PER_HOUR), street_map.options.tile_edges)
-
-    journeys = asked.select(*JOURNEY, *MOMENT, F.to_json("layer").alias("layer")).distinct()
-    paths = k_shortest_paths(graph, journeys.withColumn("area", F.col("layer")), 1)
-    chosen = journeys.join(paths.withColumnRenamed("area", "layer"), ["layer", *JOURNEY[1:]])
-    chosen = materialize(chosen.withColumn("ride", F.struct(*JOURNEY, *MOMENT)))
-
-    legs = path_legs(chosen, "ride", "area", *MOMENT).join(street_map.segments, list(_SEGMENT))
-    totals = (
-        speeds.attach(legs)
-        .groupBy("ride")
-        .agg(
-            (F.sum(length_mm()) / MM_PER_METRE).alias("length_m"),
-            F.sum(_hours()).alias("predicted_h"),
-        )
+    layers = materialize(asked.select("layer", "layer.*").distinct())
+
+    # An edge costs the millimetres that would take as long at the general speed of the moment.
+    copies = street_map.segments.join(layers, "area")
+    edges = _with_effects(copies, speeds.by_street, speeds.by_street_moment)
+    edges = materialize(_layers_as_areas(edges).select(*GRAPH_COLUMNS, "effects"))
+    cost = F.rint(length_mm() / F.exp("effects"))
+    graph = cut_into_tiles(edges, cost, street_map.options.tile_edges)
+
+    asked = _layers_as_areas(asked)
+    paths = materialize(k_shortest_paths(graph, asked, 1).select(*JOURNEY, "nodes", "cost"))
+    legs = path_legs(paths, *JOURNEY).join(edges, list(_SEGMENT))
+    lengths = legs.groupBy(*JOURNEY).agg((F.sum(length_mm()) / MM_PER_METRE).alias("length_m"))
+    routes = paths.join(lengths, list(JOURNEY), "left").fillna({"length_m": 0.0})
+
+    routed = look_up(asked, routes, JOURNEY, "inner")
+    timed = _with_effects(routed, speeds.by_hour, speeds.by_moment)
+    miles = F.col("cost") / MM_PER_METRE / METRES_PER_MILE
+    hours = miles / F.exp(F.col("effects") + speeds.overall)
+    return timed.withColumn("area", F.col("layer.area")).select(
+        *requests.columns, "nodes", "length_m", hours.alias("predicted_h")
     )
-    routes = chosen.select("ride", "nodes").join(totals, "ride", "left").fillna(0.0)
-    rides = requests.withColumn("ride", F.struct(*JOURNEY, *MOMENT))
-    return look_up(rides, routes, "ride", "inner").drop("ride")
 
 
-def _hours() -> Column:
-    return F.col("length_m") / METRES_PER_MILE / F.col("speed_mph")
+def _layers_as_areas(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("area", F.to_json("layer"))
+
+
+def _with_effects(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Add ``effects``, the sum of those that the tables have for each row."""
+    rows = rows.withColumn("effects", F.lit(0.0))
+    for table in tables:
+        rows = rows.join(table, table.drop("effect").columns, "left")
+        rows = rows.withColumn("effects", F.col("effects") + F.zeroifnull("effect")).drop("effect")
+    return rows

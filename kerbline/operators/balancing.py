@@ -12,7 +12,8 @@ from kerbline.storage import materialize
 
 Solver = Callable[[pa.Table, pa.Table], pa.Table]
 
-_TASKS_PER_CORE = 3
+# Hashing fills tasks unevenly, which matters less if there are more tasks than calls or cores.
+_SPARE_FACTOR = 3
 _COPIES_PER_TASK = 32
 
 
@@ -60,7 +61,8 @@ def solve_by_block(
     calls, most_copies = shares.agg(F.sum("_shares"), F.max("_shares")).fillna(1).first()
     # Few bytes can mean much work here, so a fixed count keeps Spark from merging partitions.
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(calls, max(usual, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(_SPARE_FACTOR * calls, max(_SPARE_FACTOR * cores, usual))
 
     salted = work.join(shares, keys).withColumn("_share", F.pmod(F.xxhash64(*together), "_shares"))
     needed = blocks.join(shares, keys)

@@ -37,9 +37,13 @@ def compare_feature_sets(
     none of the value filters. Each run is added to ``run_log``.
     """
     out_dir = output_folder(spark, out_dir)
-    enriched = enrich_trips(spark, data_dir, out_dir)
+    basic, enriched = side_by_side(
+        spark,
+        lambda: build_features_basic(spark, data_dir, out_dir),
+        lambda: enrich_trips(spark, data_dir, out_dir),
+    )
     variants = {
-        "basic": (build_features_basic(spark, data_dir, out_dir), BASIC_FEATURES),
+        "basic": (basic, BASIC_FEATURES),
         "full": (full_features(enriched), FULL_FEATURES),
         "unfiltered": (with_calendar(enriched), FULL_FEATURES),
     }
@@ -84,9 +88,9 @@ def tune_duration_model(
 
     Of equally good settings the shallower, then the slower, is chosen. Each run is logged.
     """
-    rows = split_by_delivery(spark, data_dir)
+    rows = materialize(split_by_delivery(spark, data_dir))
     train = TrainingSet(of_split(rows, "train"), FULL_FEATURES)
-    validation = materialize(of_split(rows, "test"))
+    validation = of_split(rows, "test")
     validation_rows = validation.count()
     if not validation_rows:
         raise InputError("the newest delivery has no clean trips to validate on")
@@ -122,7 +126,7 @@ def tune_duration_model(
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = QUICK) -> DataFrame:
     """Rank the features by their share of the error reduction; mark those that leak the label."""
-    model = TrainingSet(cleaned_trips(spark, data_dir), FULL_FEATURES).fit(settings)
+    model = TrainingSet(materialize(cleaned_trips(spark, data_dir)), FULL_FEATURES).fit(settings)
     shares = importances(model, FULL_FEATURES)
     ranked = sorted(shares, key=lambda name: (-shares[name], name))
     return small_table(

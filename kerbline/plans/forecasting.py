@@ -20,7 +20,7 @@ DISPUTED = 4
 
 
 def _train_and_predict(rows: DataFrame, out_dir: str | None, settings: Settings) -> DataFrame:
-    out_dir = output_folder(rows.sparkSession, out_dir)
+    rows, out_dir = materialize(rows), output_folder(rows.sparkSession, out_dir)
     fitted = TrainingSet(of_split(rows, "train"), FULL_FEATURES).fit(settings)
     fitted.write().overwrite().save(f"{out_dir}/model")
     scored = predict(PipelineModel.load(f"{out_dir}/model"), of_split(rows, "test"))
@@ -94,7 +94,8 @@ def train_pre_trip_model(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK
 ) -> DataFrame:
     """Predict the newest delivery from only what is known when a trip starts."""
-    rows = split_by_delivery(spark, data_dir)
+    known = ("trip_id", "split", LABEL, *PRE_TRIP_FEATURES)
+    rows = materialize(split_by_delivery(spark, data_dir).select(*known))
     model = TrainingSet(of_split(rows, "train"), PRE_TRIP_FEATURES).fit(settings)
     return predict(model, of_split(rows, "test")).select("trip_id", LABEL, PREDICTION)
 

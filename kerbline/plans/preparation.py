@@ -43,7 +43,7 @@ def attach_places(
     A zone with two places doubles its trips. With ``left``, trips without a place are kept.
     """
     trips, zones, aliases = read_tables(spark, data_dir, "trips", "zones", "zone_aliases")
-    placed = attach_zone_places(trips, zone_places(zones, aliases), how)
+    placed = attach_zone_places(trips, materialize(zone_places(zones, aliases)), how)
     names = (f"{end}_{name}" for end in TRIP_ENDS for name in ("zone_name", "place"))
     return placed.select("trip_id", *names)
 

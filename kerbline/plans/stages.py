@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class _Stages:
         return {"row_count": save(features, f"{self.out_dir}/features_full").count()}
 
     def train(self) -> dict:
-        rows = self._split()
+        rows = self._split_features
         run = train_and_test(rows, FULL_FEATURES, self.settings, "stages")
         folder = run.save(self.spark, f"{self.out_dir}/runs")
         return {**_accuracy(predict(run.model, of_split(rows, "train"))), "run_folder": folder}
@@ -59,13 +60,14 @@ class _Stages:
     def test(self) -> dict:
         folder = read_record(self.spark, self.marker("train"))["run_folder"]
         run = Run.load(self.spark, folder)
-        scored = predict(run.model, of_split(self._split(), "test"))
+        scored = predict(run.model, of_split(self._split_features, "test"))
         predictions = with_errors(scored.select("trip_id", LABEL, PREDICTION))
         saved = save(predictions, f"{folder}/predictions")
         append_to_run_log(self.spark, f"{self.out_dir}/run_log", run.summary)
         return _accuracy(saved)
 
-    def _split(self) -> DataFrame:
+    @cached_property
+    def _split_features(self) -> DataFrame:
         features = self.spark.read.parquet(f"{self.out_dir}/features_full")
         return split_rows(features, seed=self.settings.seed)
 

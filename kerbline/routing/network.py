@@ -47,7 +47,7 @@ def street_segments(
 
 def length_mm() -> Column:
     """A segment's length in whole millimetres. Sums of these are exact, so ties are real ties."""
-    return F.round(F.col("length_m") * MM_PER_METRE)
+    return F.floor(F.col("length_m") * MM_PER_METRE + 0.5).cast("double")
 
 
 def junctions(segments: DataFrame) -> DataFrame:
