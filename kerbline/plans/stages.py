@@ -3,6 +3,7 @@
 import logging
 from dataclasses import asdict, dataclass
 from functools import cached_property
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from kerbline.storage import exists, output_folder, read_record, save, small_tab
 
 log = logging.getLogger(__name__)
 
-STAGES = ("weather", "enriched", "features", "train", "test")
+Stage = Literal["weather", "enriched", "features", "train", "test"]
+STAGES = get_args(Stage)
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,7 @@ def run_all_stages(
     first_day: str = FIRST_DAY,
     last_day: str = LAST_DAY,
     settings: Settings = QUICK,
-    stop_after: str = STAGES[-1],
+    stop_after: Stage = "test",
 ) -> DataFrame:
     """Export the weather, enrich and clean the trips, train and score; one row per stage.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from kerbline.errors import InputError
 from kerbline.functions.clock import format_wall_clock, parse_wall_clock
@@ -12,7 +12,6 @@ from kerbline.functions.numbers import nan_to_null, null_if_in
 from kerbline.functions.text import NOT_AVAILABLE
 from kerbline.sources.schemas import (
     DOUBLE,
-    LONG,
     TEXT,
     WEATHER,
     WEATHER_MEASURES,
@@ -50,8 +49,16 @@ def _read_csv(
     return spark.read.csv(path, schema, **_DIALECT, **options)
 
 
-def _blank_missing_text(rows: DataFrame) -> DataFrame:
-    texts = (field.name for field in rows.schema if field.dataType == TEXT)
+def _read_lookup(
+    spark: SparkSession, path: str, header: Sequence[str], schema: StructType, separator: str
+) -> DataFrame:
+    # Unless it is told the file's line end, the parser rewrites line breaks inside quoted text.
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
+    types = [field.dataType for field in schema]
+    raw = _read_csv(spark, path, header, types, sep=separator, multiLine=True, lineSep=line_end)
+    rows = raw.toDF(*schema.names)
+    texts = (field.name for field in schema if field.dataType == TEXT)
     return rows.withColumns({name: null_if_in(name, "", NOT_AVAILABLE) for name in texts})
 
 
@@ -60,8 +67,7 @@ def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A null or repeated zone id is refused, since a join on it would lose or multiply trips.
     """
-    raw = _read_csv(spark, path, ZONES_HEADER, [LONG, TEXT, TEXT, TEXT], multiLine=True)
-    zones = _blank_missing_text(raw.toDF(*ZONES.names))
+    zones = _read_lookup(spark, path, ZONES_HEADER, ZONES, ",")
     ids = zones.groupBy("zone_id").count()
     fault = ids.where(F.col("zone_id").isNull() | (F.col("count") > 1)).first()
     if fault is not None:
@@ -72,8 +78,7 @@ def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_aliases_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the semicolon-separated zone-to-place list. Empty and ``N/A`` fields are null."""
-    raw = _read_csv(spark, path, ALIASES_HEADER, [TEXT, TEXT], sep=";", multiLine=True)
-    return _blank_missing_text(raw.toDF(*ZONE_ALIASES.names))
+    return _read_lookup(spark, path, ALIASES_HEADER, ZONE_ALIASES, ";")
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:

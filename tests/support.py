@@ -38,7 +38,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
         for name in TABLES:
-            database.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+            # Read directly, Parquet's statistics can make DuckDB believe that there is no NaN.
+            database.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
         return database.sql(sql).to_arrow_table()
 
 

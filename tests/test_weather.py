@@ -28,6 +28,7 @@ STATUS_OF_BODY = {
     answer(HOUR)[:-1]: "unreadable",
     answer(HOUR) + "}": "unreadable",
     answer(HOUR) * 2: "unreadable",
+    answer(HOUR).replace("1.5]", "1.5,]"): "unreadable",
     answer(HOUR) + '],"more":[1': "unreadable",
     f"{answer(HOUR)},{answer(HOUR)}": "unreadable",
     f"[{answer(HOUR)}]": "unreadable",
