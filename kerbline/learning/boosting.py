@@ -20,7 +20,8 @@ PREDICTION = "predicted_h"
 VECTOR = "features"
 
 _LARGEST_FEATURE = 1e300
-_MIN_ROWS_PER_TASK = 10_000
+_TREES_PER_CHECKPOINT = 25
+_MIN_ROWS_PER_TASK = 5_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
@@ -125,6 +126,7 @@ class TrainingSet:
             maxDepth=settings.max_depth,
             minInstancesPerNode=settings.min_leaf_rows,
             maxBins=max([settings.max_bins, *categories]),
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=settings.seed,
         )
         return PipelineModel([*self.encoder.stages, trees.fit(self.vectors)])

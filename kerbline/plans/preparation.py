@@ -29,7 +29,10 @@ from kerbline.storage import materialize, output_folder, save
 
 
 def attach_zones_and_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every raw trip its zone details and the weather of its pickup hour, dropping nothing."""
+    """Give every raw trip its zone details and the weather of its pickup hour, dropping nothing.
+
+    Whatever finds no match is null, which shows what :func:`enrich_trips` is going to lose.
+    """
     details = (f"{end}_{name}" for end in TRIP_ENDS for name in ZONE_DETAILS)
     joined = with_context(*read_trip_inputs(spark, data_dir))
     return joined.select("trip_id", *details, "weather_hour", *WEATHER_MEASURES)
@@ -49,13 +52,21 @@ def attach_places(
 
 
 def drop_hour_wraparound(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the trips whose rounded pickup hour of day is not later than their dropoff hour."""
+    """Keep the trips whose rounded pickup hour of day is not later than their dropoff hour.
+
+    This optional filter ignores dates, so it also drops good trips across midnight. Trips without
+    a time stay.
+    """
     kept = without_hour_wraparound(read_table(spark, data_dir, "trips"))
     return kept.select("trip_id", "pickup_hour", "dropoff_hour")
 
 
 def enrich_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add boroughs, weather, duration and speed, and save the complete trips as ``enriched``."""
+    """Add boroughs, weather, duration and speed, and save the complete trips as ``enriched``.
+
+    A trip is complete if no saved column is missing, so an unknown zone, an hour without weather
+    or a speed of zero drops it. Impossible values stay: this is the table before cleaning.
+    """
     enriched = enrich(*read_trip_inputs(spark, data_dir))
     return save(enriched, f"{output_folder(spark, out_dir)}/enriched")
 
@@ -63,7 +74,11 @@ def enrich_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def build_features_full(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Save ``enriched``, then ``features_full``: the duration and 25 features of clean trips."""
+    """Save ``enriched``, then ``features_full``: the duration and 25 features of clean trips.
+
+    Cleaning drops negative fares, then durations more than three deviations from the mean of the
+    rest, then negative durations and congestion surcharges. Earlier output is replaced.
+    """
     out_dir = output_folder(spark, out_dir)
     return save(full_features(enrich_trips(spark, data_dir, out_dir)), f"{out_dir}/features_full")
 
@@ -71,13 +86,19 @@ def build_features_full(
 def build_features_basic(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Save ``features_basic``: the duration and 16 features, without fares or value filters."""
+    """Save ``features_basic``: the duration and 16 features, without fares or value filters.
+
+    It keeps more trips than the full table, day-long and negative durations among them.
+    """
     features = basic_features(*read_trip_inputs(spark, data_dir))
     return save(features, f"{output_folder(spark, out_dir)}/features_basic")
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Number all trips from 0 in pickup order, and save them so sorted as ``numbered_trips``."""
+    """Number all trips from 0 in pickup order, and save them so sorted as ``numbered_trips``.
+
+    Trips without a pickup time come last, and ``trip_id`` breaks ties.
+    """
     trips = read_table(spark, data_dir, "trips")
     numbered = number_rows(trips, [F.asc_nulls_last("pickup_ts"), "trip_id"])
     saved = save(numbered, f"{output_folder(spark, out_dir)}/numbered_trips")
@@ -93,7 +114,10 @@ def shuffle_trips(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
 def split_train_test(
     spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Divide the cleaned trips at random into an exact share to train on and the rest to test."""
+    """Divide the cleaned trips at random into an exact share to train on and the rest to test.
+
+    The draw depends only on ``seed`` and the trip ids, not on how the input is laid out.
+    """
     trips = materialize(cleaned_trips(spark, data_dir).select("trip_id", "pickup_borough", LABEL))
     split = split_rows(trips, train_share=train_share, seed=seed)
     return split.select("trip_id", "split", "pickup_borough", LABEL)

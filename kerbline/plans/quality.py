@@ -77,7 +77,11 @@ def inspect_trips(
 
 
 def undefined_speed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the trips whose speed is zero, infinite or cannot be computed, with the cause."""
+    """List the trips whose speed is zero, infinite or cannot be computed, with the cause.
+
+    Cleaning drops all of them. ``reason`` is the first that applies of ``missing_input``,
+    ``zero_duration``, ``zero_distance`` and ``rounds_to_zero``.
+    """
     trips = with_duration_and_speed(read_table(spark, data_dir, "trips"))
     reason = (
         F.when(F.col("duration_h").isNull() | ~is_finite("distance_mi"), "missing_input")
@@ -94,7 +98,11 @@ def undefined_speed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count impossible, missing and misplaced records per monthly delivery and meter provider."""
+    """Count impossible, missing and misplaced records per monthly delivery and meter provider.
+
+    A record can count in several columns, and a missing value is never impossible.
+    ``outside_month`` counts the pickups that belong to another month than their delivery.
+    """
     faults = check_counts(
         negative_fares="negative_fare",
         negative_extras="negative_extra",
@@ -111,7 +119,11 @@ def monthly_vendor_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def charge_value_counts(
     spark: SparkSession, data_dir: str, charges: Sequence[str] = CHARGES
 ) -> DataFrame:
-    """List the values of each surcharge and fee by frequency, to expose odd amounts."""
+    """List the values of each surcharge and fee by frequency, to expose odd amounts.
+
+    Values are compared unrounded, and missing ones are left out of the rows and of ``share``. Of
+    equally frequent values the lower ranks first.
+    """
     counts = materialize(value_counts(read_table(spark, data_dir, "trips"), charges))
     totals = counts.groupBy("column_name").agg(F.sum("count").alias("records"))
     ranked = running_total(counts, F.lit(1), ["column_name"], [F.desc("count"), "value"])
@@ -126,7 +138,11 @@ def charge_value_counts(
 
 
 def negative_fare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each negative fare, find the rides that it could cancel: same trip, opposite fare."""
+    """For each negative fare, find the rides that it could cancel: same trip, opposite fare.
+
+    ``candidates`` counts the rides with the same vendor, times and zones, in any delivery, and
+    ``original_trip_id`` is the lowest of their ids. A refund without any deserves a closer look.
+    """
     trips = read_table(spark, data_dir, "trips", needing=["vendor_id"])
     trips = trips.withColumn("amount", F.abs("fare_amount"))
     ride = ["vendor_id", "pickup_ts", "dropoff_ts", *ROUTE, "amount"]
@@ -166,7 +182,11 @@ def repeated_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_duration_outliers(
     spark: SparkSession, data_dir: str, sigmas: float = OUTLIER_SIGMAS
 ) -> DataFrame:
-    """Flag trips far too long or short for their own route, which a global bound misses."""
+    """Flag trips far too long or short for their own route, which a global bound misses.
+
+    A trip is listed if it lies more than ``sigmas`` sample deviations from the mean of all raw
+    trips between its two zones.
+    """
     complete = drop_incomplete(
         read_table(spark, data_dir, "trips"), ["pickup_ts", "dropoff_ts", *ROUTE]
     )
@@ -182,7 +202,11 @@ def route_duration_outliers(
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of duration, distance and fare per pickup zone, with sketches."""
+    """Estimate the spread of duration, distance and fare per pickup zone, with sketches.
+
+    Unlike a deviation, these bounds are not bent by a few absurd values. ``n`` is exact, and each
+    quantile is off by at most a thousandth of the zone's values.
+    """
     measures = ("distance_mi", "fare_amount", "duration_h")
     shares = list(_SPREAD_QUANTILES.values())
     trips = with_duration(drop_incomplete(read_table(spark, data_dir, "trips"), ["pickup_zone_id"]))
@@ -205,7 +229,11 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alias_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the chain from zone names through aliases to map places, with the pickups affected."""
+    """Audit the chain from zone names through aliases to map places, with the pickups affected.
+
+    There is one row per name in the zones or the aliases. A zero in ``zones``, ``alias_rows``,
+    ``places`` or ``located_places`` shows where its chain breaks.
+    """
     trips, zones, aliases, gazetteer = read_tables(
         spark, data_dir, "trips", "zones", "zone_aliases", "gazetteer"
     )

@@ -31,7 +31,11 @@ def plan_routes(
 def route_request_outcomes(
     spark: SparkSession, data_dir: str, options: MapOptions = DRIVING
 ) -> DataFrame:
-    """Say for every route request how far it is, or why it cannot be served."""
+    """Say for every route request how far it is, or why it cannot be served.
+
+    ``outcome`` is the first that applies of ``no_network``, ``unknown_origin``,
+    ``unknown_destination``, ``same_node``, ``unreachable`` and ``routed``.
+    """
     street_map, requests = read_snapped_requests(spark, data_dir, options)
     mapped = street_map.segments.select("area", F.lit(True).alias("is_mapped")).distinct()
     shortest = street_map.routes(requests, k=1).select(*JOURNEY, "length_m")
@@ -56,7 +60,10 @@ def route_request_outcomes(
 def route_waypoints(
     spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY, options: MapOptions = DRIVING
 ) -> DataFrame:
-    """Lay out every planned route junction by junction, ready to be drawn or followed."""
+    """Lay out every planned route junction by junction, ready to be drawn or followed.
+
+    Each ``step`` has the street that leads to its junction and the metres travelled so far.
+    """
     street_map, requests = read_snapped_requests(spark, data_dir, options, carry=["street_name"])
     along_street = street_map.segments.where(F.col("src") != F.col("dst")).selectExpr(
         "src AS previous", "dst AS node_id", "dst_lat AS lat", "dst_lon AS lon", "street_name"
@@ -99,7 +106,10 @@ def route_geometries(
 def route_alternative_overlap(
     spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY, options: MapOptions = DRIVING
 ) -> DataFrame:
-    """Show how much longer each alternative route is, and how much of it repeats the best one."""
+    """Show how much longer each alternative route is, and how much of it repeats the best one.
+
+    A segment counts as shared only if the best route uses it in the same direction.
+    """
     street_map, requests = read_snapped_requests(spark, data_dir, options)
     overlaps = compare_with_best(street_map.routes(requests, k)).where(F.col("rank") > 1)
     return look_up(requests, overlaps, JOURNEY, "inner").select(
@@ -115,7 +125,11 @@ def route_alternative_overlap(
 def street_segment_load(
     spark: SparkSession, data_dir: str, options: MapOptions = DRIVING
 ) -> DataFrame:
-    """Count the requests and journeys on each street segment if all took their shortest route."""
+    """Count the requests and journeys on each street segment if all took their shortest route.
+
+    ``requests`` counts everyone who asked, and ``journeys`` the different pairs of ends among
+    them.
+    """
     street_map, requests = read_snapped_requests(spark, data_dir, options)
     demand = requests.groupBy(*JOURNEY).count()
     routes = street_map.routes(requests, k=1).join(demand, list(JOURNEY))

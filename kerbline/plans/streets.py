@@ -26,7 +26,11 @@ def _read_graph(spark: SparkSession, data_dir: str, network_type: str) -> TiledG
 def load_drive_network(
     spark: SparkSession, data_dir: str, network_type: str = DRIVE, area: str | None = None
 ) -> DataFrame:
-    """Cut each area's graph out of the raw tables: one row per directed pair of junctions."""
+    """Cut each area's graph out of the raw tables: one row per directed pair of junctions.
+
+    Edges need the given type, a positive length and both ends in one area. Of parallel edges the
+    shortest stands for the pair.
+    """
     segments = street_segments(*_read_roads(spark, data_dir), network_type, area)
     return segments.select("area", "src", "dst", "edge_key", "length_m", "parallel_edges")
 
@@ -37,7 +41,11 @@ def project_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_requests(spark: SparkSession, data_dir: str, suffix: str = REGION_SUFFIX) -> DataFrame:
-    """Resolve the typed origin and destination of every route request to coordinates."""
+    """Resolve the typed origin and destination of every route request to coordinates.
+
+    Case, outer spaces and a final ``suffix`` are ignored, but typos are not. Each request gives
+    one row per ``role``, with nulls if that end is unknown.
+    """
     requests, gazetteer = read_tables(spark, data_dir, "route_requests", "gazetteer")
     located = Geocoder(gazetteer, suffix).locate(request_ends(requests), "text")
     return located.select("request_id", "role", "place_id", "lat", "lon")
@@ -61,19 +69,28 @@ def unlocated_place_names(
 
 
 def nearest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snap every place with coordinates to the closest of all junctions, however far it is."""
+    """Snap every place with coordinates to the closest of all junctions, however far it is.
+
+    Distance is along the great circle. Of equally near junctions the lowest id wins.
+    """
     gazetteer, nodes = read_tables(spark, data_dir, "gazetteer", "road_nodes")
     snapped = NodeIndex(nodes).snap(gazetteer.select("place_id", "lat", "lon"))
     return snapped.select("place_id", "node_id", "distance_m")
 
 
 def road_components(spark: SparkSession, data_dir: str, network_type: str = DRIVE) -> DataFrame:
-    """Find the disconnected islands of each area's graph, and mark the main one."""
+    """Find the disconnected islands of each area's graph, and mark the main one.
+
+    Direction is ignored. No route exists between junctions with different ``component_id``.
+    """
     return components(_read_graph(spark, data_dir, network_type), directed=False)
 
 
 def road_strong_components(
     spark: SparkSession, data_dir: str, network_type: str = DRIVE
 ) -> DataFrame:
-    """Find one-way traps: group the junctions between which one can drive there and back."""
+    """Find one-way traps: group the junctions between which one can drive there and back.
+
+    A junction outside its area's largest component cannot be reached from it, or has no way back.
+    """
     return components(_read_graph(spark, data_dir, network_type), directed=True)

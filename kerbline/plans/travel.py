@@ -37,7 +37,10 @@ def borough_pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank the raw trips between every ordered pair of zones."""
+    """Count and rank the raw trips between every ordered pair of zones.
+
+    Trips that lack a zone id are left out. Of equally busy pairs the lower ids rank first.
+    """
     counts = count_routes(read_table(spark, data_dir, "trips"))
     ranked = number_rows(counts, busiest_first(), "rank", start=1)
     return ranked.select(*ROUTE, route_label(*ROUTE).alias("route"), "trips", "rank")
@@ -70,7 +73,11 @@ def top_routes_by_borough(spark: SparkSession, data_dir: str, count: int = TOP_R
 
 
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean, median and 90th-percentile duration for every zone pair and hour of the day."""
+    """The mean, median and 90th-percentile duration for every zone pair and hour of the day.
+
+    It is the table of typical and slow travel times, from the cleaned trips. The quantiles are
+    exact, and the hour is that of the unrounded pickup.
+    """
     trips = cleaned_trips(spark, data_dir).withColumn("hour_of_day", pickup_hour_of_day())
     times = summarize_groups(
         trips, [*ROUTE, "hour_of_day"], LABEL, {"median_h": 0.5, "p90_h": 0.9}, {"mean_h": LABEL}
@@ -79,7 +86,11 @@ def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_effect_on_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare trip speed and duration in snow, rain and dry weather for each borough."""
+    """Compare trip speed and duration in snow, rain and dry weather for each borough.
+
+    ``speed_vs_dry`` is the exact median speed of the cleaned trips over that of the same pickup
+    borough in dry weather.
+    """
     trips = cleaned_trips(spark, data_dir).withColumn("condition", weather_condition())
     speeds = summarize_groups(
         trips,
@@ -94,7 +105,10 @@ def weather_effect_on_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count departures and arrivals per zone and nearest hour, next to that hour's weather."""
+    """Count departures and arrivals per zone and nearest hour, next to that hour's weather.
+
+    Each end of a raw trip counts on its own, if it has a zone and a time.
+    """
     trips, weather = read_tables(spark, data_dir, "trips", "weather")
     ends = (
         F.struct(
@@ -117,7 +131,10 @@ def hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every numeric training column and how strongly it follows the label."""
+    """Describe every numeric training column and how strongly it follows the label.
+
+    A correlation near 1 hints at a feature that leaks the label; a constant column has none.
+    """
     features = cleaned_trips(spark, data_dir).drop("trip_id")
     numeric = [name for name, kind in features.dtypes if kind != "string"]
     return column_statistics(features, numeric, LABEL)

@@ -42,7 +42,11 @@ def _parse_point(spark: SparkSession, data_dir: str, lat: float, lon: float) ->
 def validate_weather_payloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Give each weather answer its status, and save the broken ones as ``unusable_payloads``."""
+    """Give each weather answer its status, and save the broken ones as ``unusable_payloads``.
+
+    ``status`` is ``ok`` or the first fault: ``unreadable``, ``no_hourly``, ``missing_array``,
+    ``uneven`` or ``bad_value``. ``readings`` is the number of hours in a usable answer.
+    """
     parsed = without_usable_bodies(_parse_all(spark, data_dir))
     checked = materialize(parsed.withColumn("readings", F.array_size("hourly.time")).drop("hourly"))
     quarantine = f"{output_folder(spark, out_dir)}/unusable_payloads"
@@ -95,7 +99,11 @@ def export_city_weather(
 def upsert_weather_hours(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge weather answers into ``weather_hours``, the newest reading per point and hour."""
+    """Merge weather answers into ``weather_hours``, the newest reading per point and hour.
+
+    Run it on each new batch of answers with the same ``out_dir``. An older answer never replaces a
+    newer one, and a run that stops leaves the earlier table as it was.
+    """
     payloads = read_table(spark, data_dir, "weather_payloads")
     return upsert_payloads(payloads, f"{output_folder(spark, out_dir)}/weather_hours")
 
@@ -128,5 +136,9 @@ def weather_source_differences(
 
 
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of hours for which trips lack usable weather, to fetch them again."""
+    """Find the stretches of hours for which trips lack usable weather, to fetch them again.
+
+    An hour counts if some pickup rounds to it and it has no weather row, or lacks a measure other
+    than visibility. ``absent_hours`` are those without a row.
+    """
     return uncovered_stretches(*read_tables(spark, data_dir, "trips", "weather"))

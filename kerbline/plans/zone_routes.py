@@ -62,7 +62,11 @@ def zone_distance_matrix(
 def trip_detours(
     spark: SparkSession, data_dir: str, city: str = CITY, options: MapOptions = DRIVING
 ) -> DataFrame:
-    """Compare each cleaned trip's metered distance with the shortest route between its zones."""
+    """Compare each cleaned trip's metered distance with the shortest route between its zones.
+
+    Trips whose zones are not on the map, share a junction or have no way between them are left
+    out.
+    """
     matrix, trips = side_by_side(
         spark,
         lambda: materialize(zone_distance_matrix(spark, data_dir, city, options)),
@@ -96,7 +100,10 @@ def busiest_route_alternatives(
 def route_travel_time_estimates(
     spark: SparkSession, data_dir: str, k: int = ROUTES_PER_JOURNEY, options: MapOptions = DRIVING
 ) -> DataFrame:
-    """Estimate the driving time of every planned route from its length and the time of day."""
+    """Estimate the driving time of every planned route from its length and the time of day.
+
+    The model is learned from all cleaned trips. Requests without a time get no estimate.
+    """
     model, (street_map, requests) = side_by_side(
         spark,
         lambda: fit_travel_time(cleaned_trips(spark, data_dir)),
