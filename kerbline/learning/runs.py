@@ -3,8 +3,8 @@
 import hashlib
 import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, fields
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, fields, replace
 from itertools import zip_longest
 from typing import Any, Self
 
@@ -23,6 +23,9 @@ from kerbline.learning.boosting import (
 from kerbline.learning.evaluation import SCORE_DECIMALS
 from kerbline.storage import exists, list_names, read_record, small_table, write_record
 
+# Short fits that turn out not to stop add at most a seventh to the trees fitted.
+_HEAD_START, _GROWTH = 10, 8
+
 
 @dataclass(frozen=True)
 class Record:
@@ -77,20 +80,31 @@ def of_split(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
+def _attempts(settings: Settings) -> Iterator[int]:
+    """Ever larger numbers of trees to fit. The training error hardly stalls, so it gets one."""
+    trees = settings.patience + _HEAD_START
+    while settings.monitor == "test" and trees * _GROWTH <= settings.rounds:
+        yield trees
+        trees *= _GROWTH
+    yield settings.rounds
+
+
 def run_training(train: TrainingSet, test: DataFrame, settings: Settings, preset: str) -> Run:
     """Fit on ``train``, measure both splits after every tree, and keep the trees up to the stop.
 
-    MLlib's own early stopping has no patience, so the rule is applied to the finished curve. The
+    MLlib's own early stopping has no patience, and its fits cannot be continued. So the rule is
+    applied to a finished curve, and a longer fit follows only if a short one did not stop. The
     result is the model that stopping on the way would have given.
     """
-    model = train.fit(settings)
-    curves = {
-        "train": rmse_by_round(model, train.vectors),
-        "test": rmse_by_round(model, train.encoder.transform(test)),
-    }
-    if not curves[settings.monitor]:
-        raise InputError(f"there are no {settings.monitor} rows to watch")
-    *_, stop = until_stop(curves[settings.monitor], settings.patience)
+    splits = {"train": train.vectors, "test": train.encoder.transform(test)}
+    for trees in _attempts(settings):
+        model = train.fit(replace(settings, rounds=trees))
+        curves = {split: rmse_by_round(model, rows) for split, rows in splits.items()}
+        if not curves[settings.monitor]:
+            raise InputError(f"there are no {settings.monitor} rows to watch")
+        *_, stop = until_stop(curves[settings.monitor], settings.patience)
+        if stop.iteration - stop.best_iteration >= settings.patience:
+            break
     curves = {split: curve[: stop.iteration + 1] for split, curve in curves.items()}
     scores = {f"{split}_score": round(c[-1], SCORE_DECIMALS) for split, c in curves.items() if c}
     summary = {

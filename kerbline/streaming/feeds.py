@@ -26,7 +26,10 @@ CATCH_UP = Pace()
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Stream the Parquet files that arrive in or below ``<inbox>/<name>`` as rows of that table."""
+    """Stream the Parquet files that arrive in or below ``<inbox>/<name>`` as rows of that table.
+
+    The files are read with the declared schema, so a column that a file lacks is null in its rows.
+    """
     if pace.files_per_batch:
         size = {"maxFilesPerTrigger": pace.files_per_batch}
     else:

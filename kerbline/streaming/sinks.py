@@ -1,9 +1,11 @@
 """How streams are started and where their rows go."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbline.sources.stored_table import StoredTable
@@ -14,6 +16,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORES = 4
+_SETTING_LOCK = threading.Lock()
 
 
 class RunningStream(NamedTuple):
@@ -77,11 +80,21 @@ def publish_totals(
         table.put("current", present(batch))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(on_batch)
-    # A stream takes its number of state stores from this setting as it starts. Each store costs
-    # files in every batch, and a cluster's usual number is far too high for so few keys.
-    usual = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, _STATE_STORES)
-    try:
+    with _few_state_stores(spark):
         return RunningStream(_start(writer, out_dir, pace), table.read)
-    finally:
-        spark.conf.set(_PARTITIONS, usual)
+
+
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """A stream that starts in this block keeps its state in only a few stores.
+
+    Their number comes from the session's shuffle partitions. Each store costs files in every
+    batch, and a cluster's usual number is far too high for an aggregate of few keys.
+    """
+    with _SETTING_LOCK:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, _STATE_STORES)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, usual)

@@ -9,6 +9,7 @@ from kerbline.errors import InputError
 from kerbline.learning.boosting import (
     Settings,
     TrainingSet,
+    first_trees,
     fit_encoder,
     importances,
     predict,
@@ -99,6 +100,21 @@ def test_a_run_keeps_the_trees_up_to_the_stop(spark, training_set, tmp_path):
     assert predict(run.model, held_out).agg(rmse()).first()[0] == pytest.approx(run.test_rmse[-1])
 
 
+@pytest.mark.parametrize(("stalls", "fits"), [(True, [11]), (False, [11, 100])])
+def test_a_long_fit_follows_only_if_a_short_one_did_not_stop(
+    spark, training_set, model, monkeypatch, stalls, fits
+):
+    asked = []
+    monkeypatch.setattr(training_set, "fit", lambda wanted: asked.append(wanted.rounds) or model)
+    held_out = trips(spark)
+    if stalls:
+        held_out = predict(first_trees(model, 1), held_out.drop("duration_h"))
+        held_out = held_out.withColumnRenamed("predicted_h", "duration_h")
+    settings = replace(SMALL, rounds=100, patience=1, monitor="test")
+    run_training(training_set, held_out, settings, "trial")
+    assert asked == fits
+
+
 def test_a_fingerprint_changes_with_any_value_or_setting_but_not_with_the_layout(spark):
     original = fingerprint(trips(spark), SMALL)
     assert original == fingerprint(trips(spark, partitions=5), SMALL)

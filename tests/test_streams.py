@@ -115,6 +115,7 @@ def test_a_paced_stream_keeps_running(spark, tmp_path, deliver):
         deliver(trips=[trip(2)])
         stream.query.processAllAvailable()
         assert stream.query.isActive
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
         assert_rows(stream.output().select("trips"), [(2,)])
     finally:
         stream.query.stop()
