@@ -60,16 +60,21 @@ def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None
         raise SetupError(f"cannot write {path}: is another job writing to the same folder?")
 
 
-def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a file written by :func:`write_record`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read a file written by :func:`write_record`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder on shared storage; also makes sure Spark can checkpoint.
 
