@@ -1,7 +1,8 @@
 """Starting a Spark session, and sharing one. Jobs accept any other session as well."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -28,6 +29,19 @@ def build_session(
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings inside the block, and restore the earlier values after it."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """The results of independent steps, run at the same time so that their Spark jobs overlap."""
     with ThreadPoolExecutor() as pool:
