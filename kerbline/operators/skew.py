@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.cleaning import is_complete
+
 _SMALLEST_SHARE = 256
 _MAX_HOT_KEYS = 1 << 16
 
@@ -39,6 +41,8 @@ def join_spread(
     def dealt(side: DataFrame, to: Column) -> DataFrame:
         return side.join(hot, list(keys), "left").withColumn("_share", to).drop("_shares")
 
-    left = dealt(rows, F.pmod(F.xxhash64(*spread), shares))
+    # A null key matches nothing, so its rows may go anywhere.
+    draw = F.xxhash64(*spread)
+    left = dealt(rows, F.when(is_complete(keys), F.pmod(draw, shares)).otherwise(draw))
     right = dealt(other, F.explode(F.sequence(F.lit(0), shares - 1)))
     return left.join(right, [*keys, "_share"], how).drop("_share")
