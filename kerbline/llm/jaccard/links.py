@@ -110,6 +110,8 @@ def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
 
 def incremental_overlaps(hosts: pa.ListArray, guests: pa.ListArray) -> Iterator[np.ndarray]:
     """For each host in turn, the number of shingles that it shares with each guest."""
+    if not len(hosts):
+        return
     (host_tokens, host_bounds), (guest_tokens, guest_bounds) = from_lists(hosts), from_lists(guests)
     distinct, tokens = factorize(np.concatenate([host_tokens, guest_tokens]))
     host_tokens, guest_tokens = tokens[: len(host_tokens)], tokens[len(host_tokens) :]
