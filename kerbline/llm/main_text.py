@@ -98,10 +98,12 @@ class _Element:
     names: frozenset[str] = frozenset()
     is_hidden: bool = False
     in_link: bool = False
+    in_paragraph: bool = False
     in_article: bool = False
     own_chars: int = 0
     chars: int = 0
     link_chars: int = 0
+    paragraph_chars: int = 0
     tags: int = 0
     links: int = 0
     density: float = 0.0
@@ -144,6 +146,7 @@ class _Page(HTMLParser):
             frozenset(word.lower() for word in _NAME_WORD.findall(names)),
             is_hidden=parent.is_hidden or tag in _NOT_TEXT or _hides(given),
             in_link=parent.in_link or (tag == "a" and "href" in given),
+            in_paragraph=parent.in_paragraph or tag in _PARAGRAPHS,
             in_article=parent.in_article or tag in ("article", "main"),
         )
         self.elements.append(element)
@@ -234,6 +237,7 @@ def _measure(elements: list[_Element]) -> None:
         own_link_chars = element.own_chars * element.in_link
         element.chars += element.own_chars
         element.link_chars += own_link_chars
+        element.paragraph_chars += element.own_chars * element.in_paragraph
         element.density = composite_density(
             element.chars, element.tags, element.link_chars, element.links, share
         )
@@ -242,6 +246,7 @@ def _measure(elements: list[_Element]) -> None:
         if parent := element.parent:
             parent.chars += element.chars
             parent.link_chars += element.link_chars
+            parent.paragraph_chars += element.paragraph_chars
             parent.tags += element.tags + 1
             parent.links += element.links + (element.tag == "a")
             parent.density_sum += element.density
@@ -251,7 +256,8 @@ def _select(elements: list[_Element]) -> set[_Element]:
     """The subtree with the largest density sum, and the further parts of the same article.
 
     The lowest density on the path from that subtree up to the body is the threshold, which further
-    parts must reach. Lists of links that stay below it go even inside the article.
+    parts must reach. Within the parts, lists of links go if they stay below it. So do boxes of
+    loose text between paragraphs, unless an article element vouches for them.
     """
     body = elements[0]
     containers = [body, *(element for element in elements if element.tag in _CONTAINERS)]
@@ -262,15 +268,17 @@ def _select(elements: list[_Element]) -> set[_Element]:
         return set()
     threshold = min(element.density for element in path)
     roots = _article_around(path, containers) or _parts_beside(path, elements, threshold)
+    uses_paragraphs = 2 * path[0].paragraph_chars > path[0].chars
     kept = set()
     for element in elements:
         is_menu = (
-            element.density < threshold
-            and element.tag != "p"
+            element.tag != "p"
             and element.links >= _MENU_LINKS
             and element.link_chars >= _MENU_LINK_SHARE * element.chars
         )
-        if element in roots or (element.parent in kept and not is_menu):
+        is_loose = element.tag == "div" and not (element.paragraph_chars or element.in_article)
+        is_insert = element.density < threshold and (is_menu or (is_loose and uses_paragraphs))
+        if element in roots or (element.parent in kept and not is_insert):
             kept.add(element)
     return kept
 
