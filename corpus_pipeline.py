@@ -36,16 +36,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that this leaves blank goes. One that loses no line stays as it is, even if null.
     """
     is_whole = F.col("n_dropped") == 0
-    shortened = F.col("row").withField("text", F.col("kept_text"))
+    text = F.when(is_whole, F.col("text")).otherwise(F.col("kept_text"))
+    row = F.col("row").withField("text", text)
     if "n_chars" in docs.columns:
-        n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
-        shortened = shortened.withField("n_chars", n_chars)
-    return (
-        drop_repeated_lines(docs.select(packed(docs), "doc_id", "text"))
-        .where(is_whole | F.col("kept_text").rlike(r"\S"))
-        .select(F.when(is_whole, F.col("row")).otherwise(shortened).alias("row"))
-        .select("row.*")
-    )
+        shortened = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(is_whole, F.col("row.n_chars")).otherwise(shortened))
+    blanked = packed(docs).withField("text", F.lit("")).alias("row")
+    kept = drop_repeated_lines(docs.select(blanked, "doc_id", "text"))
+    not_emptied = kept.where(is_whole | F.col("kept_text").rlike(r"\S"))
+    return not_emptied.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
