@@ -3,26 +3,32 @@
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Literal, NamedTuple
+from typing import Any, Literal, NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    GBTRegressionModel,
+    GBTRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.errors import InputError
 from kerbline.operators.features import LABEL
 from kerbline.operators.ordering import DEFAULT_SEED
-from kerbline.storage import freeze
+from kerbline.storage import freeze, output_folder
 
 PREDICTION = "predicted_h"
 VECTOR = "features"
 
 _LARGEST_FEATURE = 1e300
 _TREES_PER_CHECKPOINT = 25
-_MIN_ROWS_PER_TASK = 5_000
+_MIN_ROWS_PER_TASK = 30_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_ENOUGH_TASKS = 256
 
 
 @dataclass(frozen=True)
@@ -42,6 +48,11 @@ class Settings:
     monitor: Literal["train", "test"] = "train"
     seed: int = DEFAULT_SEED
 
+    @property
+    def step_size(self) -> float:
+        """The weight of each later tree. It is fitted to the gradient, which is twice the error."""
+        return self.learning_rate / 2
+
 
 BASIC = Settings(rounds=500, learning_rate=0.01, max_depth=3)
 FULL = Settings(rounds=700, learning_rate=0.02, max_depth=4)
@@ -58,6 +69,13 @@ class Progress(NamedTuple):
     best_score: float
 
 
+class Round(NamedTuple):
+    """The ``trees`` fitted so far, and the ``rmse`` that they give on each split."""
+
+    trees: Sequence[DecisionTreeRegressionModel]
+    rmse: dict[str, float]
+
+
 def fit_encoder(rows: DataFrame, features: Sequence[str]) -> PipelineModel:
     """Learn how to lay out ``features``, in that order, as one vector column.
 
@@ -87,9 +105,9 @@ def _without_infinities(rows: DataFrame) -> DataFrame:
     return rows.replace({math.inf: _LARGEST_FEATURE, -math.inf: -_LARGEST_FEATURE}, subset=doubles)
 
 
-def _task_count(rows: int, cores: int) -> int:
+def _task_count(rows: int) -> int:
     worth_it, needed = math.ceil(rows / _MIN_ROWS_PER_TASK), math.ceil(rows / _MAX_ROWS_PER_TASK)
-    return max(min(cores, worth_it), needed)
+    return max(min(_ENOUGH_TASKS, worth_it), needed)
 
 
 class TrainingSet:
@@ -106,30 +124,87 @@ class TrainingSet:
             raise InputError("there are no rows to train on")
         self.encoder = fit_encoder(rows, features)
         # MLlib draws its candidate splits per partition. A layout that depends only on the rows
-        # makes the model the same however the input was divided into files.
-        tasks = _task_count(self.count, rows.sparkSession.sparkContext.defaultParallelism)
+        # makes the model the same for any division into files and on any size of cluster.
+        tasks = _task_count(self.count)
         arranged = _without_infinities(rows).repartition(tasks, key).sortWithinPartitions(key)
         self.vectors = freeze(self.encoder.transform(arranged).select(LABEL, VECTOR))
 
     def fit(self, settings: Settings) -> PipelineModel:
         """Fit all of ``settings.rounds`` trees. The model takes rows with the raw features."""
-        indexers = (stage for stage in self.encoder.stages if hasattr(stage, "labelsArray"))
-        categories = (len(labels) + 1 for stage in indexers for labels in stage.labelsArray)
-        trees = GBTRegressor(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            predictionCol=PREDICTION,
+        booster = GBTRegressor(
             lossType="squared",
             maxIter=settings.rounds,
-            # MLlib fits each tree to the gradient, which is twice the residual.
-            stepSize=settings.learning_rate / 2,
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=max([settings.max_bins, *categories]),
+            stepSize=settings.step_size,
             checkpointInterval=_TREES_PER_CHECKPOINT,
-            seed=settings.seed,
+            **self._tree_options(settings),
         )
-        return PipelineModel([*self.encoder.stages, trees.fit(self.vectors)])
+        return PipelineModel([*self.encoder.stages, booster.fit(self.vectors)])
+
+    def grow(self, settings: Settings, test: DataFrame) -> Iterator[Round]:
+        """Boost as :meth:`fit` does, but fit each tree only when the caller asks for its round.
+
+        MLlib's booster can be neither watched nor continued, so this fits its trees one by one,
+        which takes more passes per tree. Each row's error is checkpointed now and then, and only
+        the trees since then are evaluated.
+        """
+        learner = DecisionTreeRegressor(**self._tree_options(settings))
+        tested = freeze(self.encoder.transform(test).select(LABEL, VECTOR))
+        left = stored = {"train": self.vectors, "test": tested}
+        trees, n_stored = [], 0
+        while len(trees) < settings.rounds:
+            target = F.col(LABEL) * (2 if trees else 1)
+            trees.append(learner.fit(left["train"].withColumn(LABEL, target)))
+            recent = _ensemble(trees[n_stored:], _tree_weights(settings, len(trees))[n_stored:])
+            error = (F.col(LABEL) - F.col(PREDICTION)).alias(LABEL)
+            left = {s: recent.transform(rows).select(error, VECTOR) for s, rows in stored.items()}
+            if len(trees) - n_stored == _TREES_PER_CHECKPOINT:
+                left = stored = {split: freeze(rows) for split, rows in left.items()}
+                n_stored = len(trees)
+            yield Round(tuple(trees), _root_mean_squares(left))
+
+    def model_of(
+        self, trees: Sequence[DecisionTreeRegressionModel], settings: Settings
+    ) -> PipelineModel:
+        """The model that the first ``trees`` of a fit make up."""
+        booster = _ensemble(trees, _tree_weights(settings, len(trees)))
+        return PipelineModel([*self.encoder.stages, booster])
+
+    def _tree_options(self, settings: Settings) -> dict[str, Any]:
+        indexers = (stage for stage in self.encoder.stages if hasattr(stage, "labelsArray"))
+        categories = (len(labels) + 1 for stage in indexers for labels in stage.labelsArray)
+        return {
+            "featuresCol": VECTOR,
+            "labelCol": LABEL,
+            "predictionCol": PREDICTION,
+            "maxDepth": settings.max_depth,
+            "minInstancesPerNode": settings.min_leaf_rows,
+            "maxBins": max([settings.max_bins, *categories]),
+            "seed": settings.seed,
+        }
+
+
+def _tree_weights(settings: Settings, count: int) -> list[float]:
+    return [1.0] + [settings.step_size] * (count - 1)
+
+
+def _ensemble(
+    trees: Sequence[DecisionTreeRegressionModel], weights: Sequence[float]
+) -> GBTRegressionModel:
+    """Only the JVM class has a constructor for an ensemble of given trees."""
+    gateway = SparkSession.active().sparkContext._gateway
+    classes = gateway.jvm.org.apache.spark.ml.regression
+    members = gateway.new_array(classes.DecisionTreeRegressionModel, len(trees))
+    factors = gateway.new_array(gateway.jvm.double, len(trees))
+    for index, (tree, weight) in enumerate(zip(trees, weights, strict=True)):
+        members[index], factors[index] = tree._java_obj, weight
+    joined = classes.GBTRegressionModel(trees[0].uid, members, factors, trees[0].numFeatures)
+    return GBTRegressionModel(joined).setFeaturesCol(VECTOR).setPredictionCol(PREDICTION)
+
+
+def _root_mean_squares(errors: dict[str, DataFrame]) -> dict[str, float]:
+    train, test = (rows.select(F.pow(LABEL, 2).alias(split)) for split, rows in errors.items())
+    both = train.unionByName(test, allowMissingColumns=True)
+    return both.agg(*(F.sqrt(F.avg(split)).alias(split) for split in errors)).first().asDict()
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -155,20 +230,27 @@ def until_stop(scores: Iterable[float], patience: int) -> Iterator[Progress]:
             return
 
 
-def first_trees(model: PipelineModel, count: int) -> PipelineModel:
-    """The model as it stood after ``count`` trees."""
-    *encoder, ensemble = model.stages
-    if count >= ensemble.getNumTrees:
-        return model
-    # Only the JVM class has a constructor for an ensemble of given trees.
-    fitted = ensemble._java_obj
-    build = SparkSession.active()._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    trees, weights = fitted.trees()[:count], fitted.treeWeights()[:count]
-    shorter = GBTRegressionModel(build(fitted.uid(), trees, weights, fitted.numFeatures()))
-    return PipelineModel([*encoder, shorter.copy(ensemble.extractParamMap())])
+def error_reductions(model: PipelineModel, features: Sequence[str]) -> dict[str, float]:
+    """By how much the splits on each feature lowered the sum of squared training errors.
+
+    A split's gain times its rows is what it takes off its tree's target. A later tree aims at twice
+    the error and counts with a weight w, so w(1 - w) of that comes off the error. MLlib's own
+    importances ignore this. It shows a node's rows only in a saved model, which is read here.
+    """
+    spark, booster = SparkSession.active(), model.stages[-1]
+    booster.save(folder := output_folder(spark))
+    splits = spark.read.parquet(f"{folder}/data").where("nodeData.leftChild >= 0")
+    gain = F.sum(F.col("nodeData.gain") * F.col("nodeData.rawCount"))
+    gains = splits.groupBy("treeID", "nodeData.split.featureIndex").agg(gain)
+    factors = [1.0, *(weight * (1 - weight) for weight in booster.treeWeights[1:])]
+    reductions = dict.fromkeys(features, 0.0)
+    for tree, feature, gained in sorted(gains.collect()):
+        reductions[features[feature]] += factors[tree] * gained
+    return reductions
 
 
 def importances(model: PipelineModel, features: Sequence[str]) -> dict[str, float]:
-    """Each feature's share of the error reduction in the model's splits."""
-    shares = model.stages[-1].featureImportances.toArray().tolist()
-    return dict(zip(features, shares, strict=True))
+    """Each feature's share of the error reduction in the model's splits; 0 if it has no split."""
+    reductions = error_reductions(model, features)
+    total = sum(reductions.values()) or 1.0
+    return {name: reduction / total for name, reduction in reductions.items()}

@@ -2,29 +2,37 @@
 
 import hashlib
 import json
+import logging
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, fields, replace
-from itertools import zip_longest
-from typing import Any, Self
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, fields
+from itertools import tee, zip_longest
+from typing import Any, NamedTuple, Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.errors import InputError
-from kerbline.learning.boosting import (
-    Settings,
-    TrainingSet,
-    first_trees,
-    rmse_by_round,
-    until_stop,
-)
+from kerbline.learning.boosting import Progress, Settings, TrainingSet, rmse_by_round, until_stop
 from kerbline.learning.evaluation import SCORE_DECIMALS
 from kerbline.storage import exists, list_names, read_record, small_table, write_record
 
-# Short fits that turn out not to stop add at most a seventh to the trees fitted.
-_HEAD_START, _GROWTH = 10, 8
+log = logging.getLogger(__name__)
+
+REPORT_EVERY = 100
+
+
+class Report(NamedTuple):
+    """How a fit stands after one of its rounds."""
+
+    iteration: int
+    train_rmse: float
+    test_rmse: float
+    best_iteration: int
+    best_score: float
+    rounds_fitted: int
+    is_last: bool
 
 
 @dataclass(frozen=True)
@@ -80,32 +88,64 @@ def of_split(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def _attempts(settings: Settings) -> Iterator[int]:
-    """Ever larger numbers of trees to fit. The training error hardly stalls, so it gets one."""
-    trees = settings.patience + _HEAD_START
-    while settings.monitor == "test" and trees * _GROWTH <= settings.rounds:
-        yield trees
-        trees *= _GROWTH
-    yield settings.rounds
-
-
-def run_training(train: TrainingSet, test: DataFrame, settings: Settings, preset: str) -> Run:
+def _fit_at_once(
+    train: TrainingSet, test: DataFrame, settings: Settings
+) -> tuple[PipelineModel, dict[str, list[float]], Progress]:
+    model = train.fit(settings)
+    splits = {"train": train.vectors, "test": train.encoder.transform(test)}
+    curves = {split: rmse_by_round(model, rows) for split, rows in splits.items()}
+    *_, stop = until_stop(curves[settings.monitor], settings.patience)
+    if (kept := stop.iteration + 1) < settings.rounds:
+        model = train.model_of(model.stages[-1].trees[:kept], settings)
+    return model, {split: curve[:kept] for split, curve in curves.items()}, stop
+
+
+def _fit_by_round(
+    train: TrainingSet,
+    test: DataFrame,
+    settings: Settings,
+    publish: Callable[[Report], None] | None,
+    report_every: int,
+) -> tuple[PipelineModel, dict[str, list[float]], Progress]:
+    if test.isEmpty():
+        raise InputError("there are no test rows to watch")
+    rounds, watched = tee(train.grow(settings, test))
+    curves = {"train": [], "test": []}
+    for stop in until_stop((step.rmse[settings.monitor] for step in watched), settings.patience):
+        trees, rmse = next(rounds)
+        for split, curve in curves.items():
+            curve.append(rmse[split])
+        has_stalled = stop.iteration - stop.best_iteration >= settings.patience
+        is_last = has_stalled or len(trees) == settings.rounds
+        if is_last or stop.iteration % report_every == 0:
+            best = stop.best_iteration, stop.best_score
+            report = Report(stop.iteration, rmse["train"], rmse["test"], *best, len(trees), is_last)
+            log.info("%s", report)
+            if publish:
+                publish(report)
+    return train.model_of(trees, settings), curves, stop
+
+
+def run_training(
+    train: TrainingSet,
+    test: DataFrame,
+    settings: Settings,
+    preset: str,
+    publish: Callable[[Report], None] | None = None,
+    report_every: int = REPORT_EVERY,
+) -> Run:
     """Fit on ``train``, measure both splits after every tree, and keep the trees up to the stop.
 
-    MLlib's own early stopping has no patience, and its fits cannot be continued. So the rule is
-    applied to a finished curve, and a longer fit follows only if a short one did not stop. The
-    result is the model that stopping on the way would have given.
+    If the test error is watched, or ``publish`` asks for progress, the trees are fitted one at a
+    time and none after the stop. The first, the last and every ``report_every``-th round are then
+    logged and published before the next is begun. Otherwise all trees are fitted at once, which is
+    quicker, since the training error hardly ever stalls.
     """
-    splits = {"train": train.vectors, "test": train.encoder.transform(test)}
-    for trees in _attempts(settings):
-        model = train.fit(replace(settings, rounds=trees))
-        curves = {split: rmse_by_round(model, rows) for split, rows in splits.items()}
-        if not curves[settings.monitor]:
-            raise InputError(f"there are no {settings.monitor} rows to watch")
-        *_, stop = until_stop(curves[settings.monitor], settings.patience)
-        if stop.iteration - stop.best_iteration >= settings.patience:
-            break
-    curves = {split: curve[: stop.iteration + 1] for split, curve in curves.items()}
+    log.info("fitting up to %d trees to %d rows", settings.rounds, train.count)
+    if publish or settings.monitor == "test":
+        model, curves, stop = _fit_by_round(train, test, settings, publish, report_every)
+    else:
+        model, curves, stop = _fit_at_once(train, test, settings)
     scores = {f"{split}_score": round(c[-1], SCORE_DECIMALS) for split, c in curves.items() if c}
     summary = {
         "run_id": uuid.uuid4().hex,
@@ -120,15 +160,15 @@ def run_training(train: TrainingSet, test: DataFrame, settings: Settings, preset
         "label_mean_h": train.label_mean,
         "label_stddev_h": train.label_stddev,
     }
-    return Run(curves["train"], curves["test"], summary, first_trees(model, stop.iteration + 1))
+    return Run(curves["train"], curves["test"], summary, model)
 
 
 def train_and_test(
-    rows: DataFrame, features: Sequence[str], settings: Settings, preset: str
+    rows: DataFrame, features: Sequence[str], settings: Settings, preset: str, **reporting: Any
 ) -> Run:
     """:func:`run_training` on rows that carry their ``split``."""
     train = TrainingSet(of_split(rows, "train"), features)
-    return run_training(train, of_split(rows, "test"), settings, preset)
+    return run_training(train, of_split(rows, "test"), settings, preset, **reporting)
 
 
 def fingerprint(rows: DataFrame, settings: Settings) -> str:

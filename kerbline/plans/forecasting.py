@@ -13,7 +13,7 @@ from kerbline.operators.features import FULL_FEATURES, LABEL, PRE_TRIP_FEATURES,
 from kerbline.operators.profiling import ROUTE
 from kerbline.plans.inputs import split_by_delivery
 from kerbline.sources.tables import read_table
-from kerbline.storage import materialize, output_folder, save
+from kerbline.storage import materialize, output_folder, save, small_table
 
 # The payment type of a trip whose fare is in dispute.
 DISPUTED = 4
@@ -56,20 +56,26 @@ def prediction_lookup(
 ) -> DataFrame:
     """Look up the stored prediction for ``trip_ids``, by default for all disputed trips.
 
-    ``status`` is ``scored``, or says why there is none: ``rejected`` by cleaning or ``trained_on``.
-    ``scored_dir`` is the output of :func:`score_with_saved_model`, which runs first without it.
+    ``status`` is ``scored``, or says why there is none: ``rejected`` by cleaning, ``trained_on``,
+    or ``unknown`` if no trip has the id. ``scored_dir`` is the output of
+    :func:`score_with_saved_model`, which runs first without it.
     """
     if trip_ids is None:
         is_asked, needing = F.col("payment_type") == DISPUTED, ["payment_type"]
     else:
         is_asked, needing = F.col("trip_id").isin(list(trip_ids)), []
-    asked = read_table(spark, data_dir, "trips", needing).where(is_asked).select("trip_id")
+    asked = read_table(spark, data_dir, "trips", needing).where(is_asked)
+    asked = asked.select("trip_id", F.lit(True).alias("is_known"))
+    if trip_ids is not None:
+        listed = small_table(spark, ({"trip_id": n} for n in set(trip_ids)), "trip_id bigint")
+        asked = listed.join(asked, "trip_id", "left")
     cleaned = split_by_delivery(spark, data_dir, needing)
     stored = _predictions(spark, scored_dir, lambda: cleaned).select("trip_id", PREDICTION)
     status = (
         F.when(F.col("split") == "test", "scored")
         .when(F.col("split") == "train", "trained_on")
-        .otherwise("rejected")
+        .when(F.col("is_known"), "rejected")
+        .otherwise("unknown")
     )
     found = asked.join(cleaned.where(is_asked), "trip_id", "left").join(stored, "trip_id", "left")
     return found.select("trip_id", status.alias("status"), LABEL, PREDICTION)

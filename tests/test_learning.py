@@ -2,14 +2,17 @@ import math
 from dataclasses import replace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from kerbline.errors import InputError
+from kerbline.learning import boosting
 from kerbline.learning.boosting import (
     Settings,
     TrainingSet,
-    first_trees,
+    error_reductions,
     fit_encoder,
     importances,
     predict,
@@ -17,7 +20,7 @@ from kerbline.learning.boosting import (
 )
 from kerbline.learning.evaluation import largest_residuals, rmse, with_errors
 from kerbline.learning.runs import Run, fingerprint, run_training
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 FEATURES = ("distance_mi", "borough", "constant")
 SMALL = Settings(rounds=6, learning_rate=0.5, max_depth=2)
@@ -73,6 +76,31 @@ def test_the_model_does_not_depend_on_the_layout(spark, model):
     assert rows_of(predict(other, trips(spark))) == rows_of(predict(model, trips(spark)))
 
 
+def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    # So many different distances that MLlib samples its candidate splits.
+    rows = trips(spark, 100_000).withColumn("distance_mi", F.hash("trip_id") / 2**31)
+    rows = rows.withColumn("duration_h", F.sin(3 * F.col("distance_mi")))
+    predictions = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        fitted = TrainingSet(rows, FEATURES).fit(replace(SMALL, rounds=2))
+        predictions.append(predict(fitted, rows).select("predicted_h").toArrow())
+    assert predictions[0] == predictions[1]
+
+
+def test_the_gains_of_the_splits_add_up_to_the_fall_in_squared_error(spark, model):
+    errors = predict(model, trips(spark)).agg(F.var_pop("duration_h") - rmse() ** 2, F.count("*"))
+    gained = sum(error_reductions(model, FEATURES).values())
+    assert gained == pytest.approx(math.prod(errors.first()))
+
+
+def test_fitting_round_by_round_gives_the_same_model(spark, training_set, model, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 4)
+    run = run_training(training_set, trips(spark), replace(SMALL, monitor="test"), "trial")
+    assert_rows(predict(run.model, trips(spark)), rows_of(predict(model, trips(spark))))
+    assert run.train_rmse == pytest.approx(boosting.rmse_by_round(model, training_set.vectors))
+
+
 def test_a_loaded_model_predicts_the_same_even_for_unseen_values(spark, model, tmp_path):
     unseen = trips(spark, 30).replace("B", "New").replace(3.0, math.inf, ["distance_mi"])
     model.save(str(tmp_path / "model"))
@@ -100,19 +128,26 @@ def test_a_run_keeps_the_trees_up_to_the_stop(spark, training_set, tmp_path):
     assert predict(run.model, held_out).agg(rmse()).first()[0] == pytest.approx(run.test_rmse[-1])
 
 
-@pytest.mark.parametrize(("stalls", "fits"), [(True, [11]), (False, [11, 100])])
-def test_a_long_fit_follows_only_if_a_short_one_did_not_stop(
-    spark, training_set, model, monkeypatch, stalls, fits
+def test_progress_comes_before_the_next_tree_and_no_tree_after_the_stop(
+    spark, training_set, monkeypatch
 ):
-    asked = []
-    monkeypatch.setattr(training_set, "fit", lambda wanted: asked.append(wanted.rounds) or model)
-    held_out = trips(spark)
-    if stalls:
-        held_out = predict(first_trees(model, 1), held_out.drop("duration_h"))
-        held_out = held_out.withColumnRenamed("predicted_h", "duration_h")
-    settings = replace(SMALL, rounds=100, patience=1, monitor="test")
-    run_training(training_set, held_out, settings, "trial")
-    assert asked == fits
+    held_out = predict(training_set.fit(replace(SMALL, rounds=1)), trips(spark).drop("duration_h"))
+    held_out = held_out.withColumnRenamed("predicted_h", "duration_h")
+    events, fit = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *a: events.append("fit") or fit(*a))
+
+    def publish(report):
+        events.append((report.iteration, report.rounds_fitted, report.is_last))
+
+    settings = replace(SMALL, rounds=100, patience=3, monitor="test")
+    run_training(training_set, held_out, settings, "trial", publish, report_every=2)
+    assert events == ["fit", (0, 1, False), "fit", "fit", (2, 3, False), "fit", (3, 4, True)]
+
+
+def test_a_training_error_that_stalls_cuts_the_model_too(spark):
+    flat = trips(spark).withColumn("duration_h", F.lit(1.0))
+    run = run_training(TrainingSet(flat, FEATURES), flat, replace(SMALL, patience=2), "trial")
+    assert len(run.train_rmse) == run.model.stages[-1].getNumTrees == 3
 
 
 def test_a_fingerprint_changes_with_any_value_or_setting_but_not_with_the_layout(spark):

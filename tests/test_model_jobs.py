@@ -1,6 +1,7 @@
 """The jobs that fit models, judged by their error on held-out trips."""
 
 import json
+import shutil
 from dataclasses import replace
 
 import numpy as np
@@ -74,8 +75,8 @@ def test_the_full_model_beats_the_mean_and_is_logged(spark, cleaned, trained):
 
 def test_reports_describe_the_run_on_file(spark, data_dir, trained):
     out_dir, train, test = trained
-    saved_features = str(out_dir)
-    curve = training.learning_curve(spark, saved_features, str(out_dir), SHORT_FULL).toPandas()
+    saved = str(out_dir / "features_full")
+    curve = training.learning_curve(spark, "not read", str(out_dir), SHORT_FULL, saved).toPandas()
     assert list(curve.iteration) == list(range(SHORT_FULL.rounds))
     assert curve.train_rmse.is_monotonic_decreasing
     for final, rows in ((curve.train_rmse.iloc[-1], train), (curve.test_rmse.iloc[-1], test)):
@@ -88,8 +89,12 @@ def test_reports_describe_the_run_on_file(spark, data_dir, trained):
     assert pq.read_table(only_run / "top_residuals").num_rows == min(len(test), 800)
 
 
-def test_the_basic_model_scores_every_unfiltered_trip(spark, data_dir):
-    rows = training.train_duration_model_basic(spark, data_dir, settings=SHORT_BASIC).toPandas()
+def test_the_basic_model_scores_every_trip_and_ignores_stale_features(spark, data_dir, tmp_path):
+    for name in ("trips", "zones", "weather"):
+        shutil.copy(f"{data_dir}/{name}.parquet", tmp_path)
+    (tmp_path / "features_basic").mkdir()
+    pq.write_table(run_sql(data_dir, BASIC_FEATURES)[:99], tmp_path / "features_basic/old.parquet")
+    rows = training.train_duration_model_basic(spark, str(tmp_path), None, SHORT_BASIC).toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert sorted(rows.trip_id) == sorted(run_sql(data_dir, BASIC_FEATURES)["trip_id"].to_pylist())
     assert root_mean_square(train.abs_error_h) < train.duration_h.std(ddof=0)
@@ -107,6 +112,17 @@ def test_early_stopping_delivers_the_trees_up_to_the_stop(spark, data_dir, tmp_p
     assert PipelineModel.load(str(model)).stages[-1].getNumTrees == len(steps)
 
 
+def test_progress_is_published_up_to_the_last_round(spark, data_dir, tmp_path):
+    settings = replace(SHORT_BASIC, monitor="test")
+    reports = training.monitor_training(spark, data_dir, str(tmp_path), settings, report_every=2)
+    steps = reports.orderBy("iteration").toPandas()
+    assert list(steps.iteration) == list(steps.rounds_fitted - 1) == [0, 2, 3]
+    assert list(steps.is_last) == [False, False, True]
+    assert steps.train_rmse.is_monotonic_decreasing and (steps.best_score <= steps.test_rmse).all()
+    (model,) = tmp_path.glob("runs/*/*/model")
+    assert PipelineModel.load(str(model)).stages[-1].getNumTrees == 4
+
+
 def test_the_log_holds_both_presets_in_order(spark, data_dir):
     basic, full = sorted(training.model_run_log(spark, data_dir, None, 2, 3).collect())
     assert (basic.run, basic.preset, basic.feature_count) == (1, "basic", 16)
@@ -133,8 +149,8 @@ def test_a_lookup_says_why_there_is_no_prediction(spark, data_dir, cleaned, scor
         forecasting.prediction_lookup(spark, data_dir, scored_dir),
         ((n, statuses.get(n, "rejected"), hours.get(n), stored.get(n)) for (n,) in disputed),
     )
-    one = forecasting.prediction_lookup(spark, data_dir, scored_dir, [min(stored)])
-    assert_rows(one.select("trip_id", "status"), [(min(stored), "scored")])
+    listed = forecasting.prediction_lookup(spark, data_dir, scored_dir, [min(stored), -42, -42])
+    assert_rows(listed.select("trip_id", "status"), [(min(stored), "scored"), (-42, "unknown")])
 
 
 def test_errors_are_broken_down_by_borough_and_hour(spark, data_dir, cleaned, scored):
@@ -164,7 +180,8 @@ def test_feature_sets_are_compared_and_logged(spark, data_dir, cleaned, tmp_path
 
 
 def test_tuning_chooses_the_lowest_error(spark, data_dir, cleaned, tmp_path):
-    grid = experiments.tune_duration_model(spark, data_dir, str(tmp_path), rounds=2).toPandas()
+    grid = experiments.tune_duration_model(spark, data_dir, str(tmp_path)).toPandas()
+    assert set(grid.rounds) == {20}
     assert list(grid.max_depth) == [3, 3, 4, 4] and list(grid.learning_rate) == [0.01, 0.02] * 2
     assert list(grid[grid.chosen].index) == [grid.validation_rmse.idxmin()]
     assert set(grid.train_rows + grid.validation_rows) == {len(cleaned)}
