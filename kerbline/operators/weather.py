@@ -33,39 +33,35 @@ _STRICT_JSON = {
 _RECENCY = ("fetched_at", "payload_id", "position")
 
 
-def _envelope() -> Column:
-    """The body in a list, followed by an end marker.
-
-    Spark's JSON parsers ignore whatever follows the first value. Inside an envelope, such text
-    is an error.
-    """
-    return F.concat(F.lit('{"answers":['), "body", F.lit(',{"_end":true}]}'))
-
-
-def _envelope_schema(time_type: str, measure_type: str) -> str:
+def _hourly_type(measure_type: str) -> str:
     measures = ", ".join(f"{name}: array<{measure_type}>" for name in _MEASURE_ARRAYS)
-    answer = f"struct<hourly: struct<time: array<{time_type}>, {measures}>, _end: boolean>"
-    return f"struct<answers: array<{answer}>, corrupt: string>"
+    return f"struct<time: array<string>, {measures}>"
 
 
-def _only_answer(envelope: Column) -> Column:
-    answers = envelope["answers"]
-    return F.when((F.array_size(answers) == 2) & F.get(answers, 1)["_end"], F.get(answers, 0))
+def _read_answer(hourly_type: str) -> Column:
+    """The body as a struct; null unless it is one JSON object whose ``hourly`` fits the type.
 
+    Spark's parser ignores whatever follows the first value. So the body is put in a list, followed
+    by an end marker that no body can forge, because it holds the body's own hash.
+    """
+    marker = F.xxhash64("body").cast("string")
+    envelope = F.concat(F.lit('{"answers":['), "body", F.lit(',{"_end":"'), marker, F.lit('"}]}'))
+    schema = f"answers array<struct<hourly: {hourly_type}, _end: string>>, corrupt string"
 
-def _array_lengths(hourly: Column) -> list[Column]:
-    return [F.array_size(hourly[name]) for name in ("time", *_MEASURE_ARRAYS)]
+    def only_answer(parsed: Column) -> Column:
+        answers = parsed["answers"]
+        is_whole = (F.array_size(answers) == 2) & (F.get(answers, 1)["_end"] == marker)
+        return F.when(parsed["corrupt"].isNull() & is_whole, F.get(answers, 0))
 
+    # As the argument of a function, the parsed text is computed once however often it is used.
+    return F.get(F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), only_answer), 0)
 
-def _shape_fault(answer: Column) -> Column:
-    """What is wrong with the layout of a parsed answer; null if it has eight even arrays."""
-    lengths = _array_lengths(answer["hourly"])
-    return (
-        F.when(answer.isNull(), "unreadable")
-        .when(answer["hourly"].isNull(), "no_hourly")
-        .when(sum(lengths).isNull(), "missing_array")
-        .when(F.least(*lengths) != F.greatest(*lengths), "uneven")
-    )
+
+def _array_fault(hourly: Column) -> Column:
+    """What is wrong with the eight arrays; null if all are there and equally long."""
+    lengths = [F.array_size(hourly[name]) for name in ("time", *_MEASURE_ARRAYS)]
+    is_uneven = F.least(*lengths) != F.greatest(*lengths)
+    return F.when(sum(lengths).isNull(), "missing_array").when(is_uneven, "uneven")
 
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -78,24 +74,21 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
 
     The other statuses are ``unreadable``, ``no_hourly``, ``missing_array``, ``uneven`` and
     ``bad_value``; the first that applies is given. Usable bodies are parsed once. Only the
-    others are parsed again, without types, to tell a wrong layout from a wrong value.
+    others are parsed again, with fewer types, to tell a wrong layout from a wrong value. Of
+    repeated keys the last one counts.
     """
-    typed = F.from_json(_envelope(), _envelope_schema("string", "double"), _STRICT_JSON)
-    rows = _computed_once(payloads, "_typed", typed)
-    answer = F.when(F.col("_typed.corrupt").isNull(), _only_answer(F.col("_typed")))
-    rows = rows.withColumn("_answer", answer)
-    has_real_times = F.forall("_answer.hourly.time", is_iso_minute)
-    usable = _shape_fault(F.col("_answer")).isNull() & has_real_times
-    rows = _computed_once(rows, "hourly", F.when(usable, F.col("_answer.hourly")))
-
-    untyped = F.try_variant_get(
-        F.try_parse_json(_envelope()), "$", _envelope_schema("string", "string")
+    rows = _computed_once(payloads, "_typed", _read_answer(_hourly_type("double"))["hourly"])
+    usable = _array_fault(F.col("_typed")).isNull() & F.forall("_typed.time", is_iso_minute)
+    rows = _computed_once(rows, "hourly", F.when(usable, F.col("_typed")))
+    untyped = F.when(F.col("hourly").isNull(), _read_answer(_hourly_type("string"))["hourly"])
+    status = (
+        F.when(F.col("hourly").isNotNull(), USABLE)
+        .when(_read_answer("string").isNull(), "unreadable")
+        .when(_read_answer("struct<time: string>")["hourly"].isNull(), "no_hourly")
+        .otherwise(F.coalesce(_array_fault(F.col("_untyped")), F.lit("bad_value")))
     )
-    rows = _computed_once(rows, "_untyped", F.when(F.col("hourly").isNull(), untyped))
-    rows = rows.withColumn("_answer", _only_answer(F.col("_untyped")))
-    fault = F.coalesce(_shape_fault(F.col("_answer")), F.lit("bad_value"))
-    status = F.when(F.col("hourly").isNotNull(), USABLE).otherwise(fault)
-    return rows.select(*payloads.columns, status.alias("status"), "hourly")
+    rows = _computed_once(rows, "_untyped", untyped)
+    return rows.select(*payloads.drop("status").columns, status.alias("status"), "hourly")
 
 
 def unusable_payloads(parsed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Taking in the raw files: monthly trip deliveries and the CSV tables."""
+"""Taking in the raw files: monthly trip deliveries, saved weather answers and the CSV tables."""
 
 import logging
 from collections.abc import Sequence
@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.features import LABEL, METER_COLUMNS, enrich
+from kerbline.operators.weather import parse_payloads
 from kerbline.plans.inputs import read_trip_inputs
 from kerbline.sources.csv_files import read_aliases_csv, read_weather_csv, read_zones_csv
 from kerbline.sources.deliveries import find_deliveries, read_deliveries
 from kerbline.sources.stored_table import StoredTable, parts_of
 from kerbline.sources.tables import read_table
+from kerbline.sources.weather_files import read_weather_files
 from kerbline.storage import output_folder, save
 
 log = logging.getLogger(__name__)
@@ -33,6 +35,26 @@ def load_weather_csv(spark: SparkSession, csv: str, out_dir: str | None = None)
     return save(read_weather_csv(spark, csv), f"{output_folder(spark, out_dir)}/weather.parquet")
 
 
+def ingest_weather_files(
+    spark: SparkSession,
+    answers_dir: str,
+    out_dir: str | None = None,
+    lat: float | None = None,
+    lon: float | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """Load a folder of saved weather answers as ``weather_payloads.parquet``, replacing that table.
+
+    Files are named ``<lat>,<lon>/<payload_id>_<fetched_at>_<start_date>_<end_date>.json``, the time
+    as in ``20250131T235959.000000``. A point, or days that an answer must reach into, select the
+    files. Broken answers are kept: every row has its ``status``, and a usable one its ``readings``.
+    """
+    parsed = parse_payloads(read_weather_files(spark, answers_dir, lat, lon, first_day, last_day))
+    marked = parsed.withColumn("readings", F.array_size("hourly.time")).drop("hourly")
+    return save(marked, f"{output_folder(spark, out_dir)}/weather_payloads.parquet")
+
+
 def ingest_trip_files(
     spark: SparkSession,
     deliveries_dir: str,

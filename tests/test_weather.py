@@ -1,7 +1,11 @@
 import logging
+from datetime import date
 from pathlib import Path
 
+import pytest
+
 from kerbline.operators.weather import hourly_readings, parse_payloads
+from kerbline.plans.loading import ingest_weather_files
 from kerbline.plans.weather import (
     export_city_weather,
     flatten_weather_payloads,
@@ -20,6 +24,11 @@ STATUS_OF_BODY = {
     answer("2024-02-29T23:59", other_field=["x", "y"]): "ok",
     answer(): "ok",
     f"\r\n {answer(HOUR)}\t": "ok",
+    answer().replace('"elevation": 12', '"_end": "soon", "corrupt": 1'): "ok",
+    answer().replace("12", '12, "elevation": 13'): "ok",
+    answer(HOUR) + ',{"_end":true}]} junk': "unreadable",
+    '{"note": 1, "note": 2}': "no_hourly",
+    answer(HOUR, rain=[]).replace("12", '12, "elevation": 13'): "uneven",
     None: "unreadable",
     "": "unreadable",
     "null": "unreadable",
@@ -120,3 +129,30 @@ def test_unusable_payloads_are_quarantined_and_counted(spark, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "kerbline"):
         assert flatten_weather_payloads(spark, data_dir).count() == 1
     assert "1 of 3 weather payloads are unusable" in caplog.text
+
+
+def test_saved_answers_are_loaded_whole_and_described_by_their_paths(spark, tmp_path):
+    good = f"\r\n{answer(HOUR, town='Éastly')}\n"
+    files = {
+        "40.7128,-74.006/1_20250309T023000.000250_2025-01-05_2025-01-06.json": good,
+        "40.7128,-74.006/2_20250201T000000.000000_2025-01-07_2025-01-07.json": "<p>Büsy",
+        "1.0E-4,5.0/3_20250201T000000.000000_2025-01-05_2025-01-06.json": good,
+    }
+    for name, body in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_bytes(body.encode())
+
+    def load(**selection):
+        return ingest_weather_files(spark, f"{tmp_path}/in", str(tmp_path), **selection)
+
+    days = date(2025, 1, 5), date(2025, 1, 6)
+    assert_rows(
+        load(lat=40.7128, lon=-74.006, first_day="2025-01-06", last_day="2025-01-06"),
+        [(1, at("2025-03-09 02:30:00.000250"), 40.7128, -74.006, *days, good, "ok", 1)],
+    )
+    assert_rows(load().select("body"), ((body,) for body in files.values()))
+    statuses = [(1, "ok", 1), (2, "unreadable", None), (3, "ok", 1)]
+    assert_rows(validate_weather_payloads(spark, str(tmp_path)), statuses)
+    (tmp_path / "in" / "notes.json").write_text("{}")
+    with pytest.raises(Exception, match="notes.json is not named like a saved answer"):
+        load()
