@@ -2,16 +2,18 @@
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kerbline.errors import InputError
-from kerbline.storage import exists, list_names, read_record, write_record
+from kerbline.storage import exists, list_names, read_record, remove_own_folder, write_record
 
 _FILES_PER_TASK = 16
+PARTS_PER_COMPACTION = 8
+VERSIONS_KEPT = 32
 
 
 class StoredTable:
@@ -19,7 +21,8 @@ class StoredTable:
 
     A change writes new folders and then one small version file that lists the current folder of
     every part. Until that file appears readers get the earlier table, so a job may stop at any
-    point. Nothing is overwritten or removed. A table has one writer at a time.
+    point. Nothing is overwritten. A table has one writer at a time, which removes the folders that
+    it wrote itself once they have been out of use for ``VERSIONS_KEPT`` versions.
 
     Streams pass their ``batch_id`` with a change. A batch that the table already holds is then
     ignored, which makes the replay after a restart harmless.
@@ -28,6 +31,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._last_used: dict[str, int] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: StructType) -> "StoredTable":
@@ -56,13 +60,27 @@ class StoredTable:
     def put(self, part: str, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the content of one part, leaving the others as they are."""
         if not self.holds_batch(batch_id):
-            folder = f"data/{uuid.uuid4().hex}"
-            rows.write.parquet(f"{self.path}/{folder}")
-            self._commit({part: folder}, batch_id)
+            self._commit({part: self._write(rows)}, batch_id)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a stream batch as a part of their own."""
+    def append(self, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
+        """Add the rows of a stream batch as a part of their own, and :meth:`compact` such parts."""
         self.put(f"batch-{batch_id}", rows, batch_id)
+        self.compact("batch", sort_by)
+
+    def compact(self, kind: str, sort_by: Sequence[str] = ()) -> None:
+        """Merge every eight parts named ``<kind>-...`` into one, every eight of those, and so on.
+
+        A million batches thus leave at most 49 parts, and no row is rewritten more than six times.
+        Sorted parts let a reader skip the files that cannot hold what it looks for.
+        """
+        for level in count():
+            small = [part for part in self.parts() if part.startswith(f"{kind}{level or ''}-")]
+            if len(small) < PARTS_PER_COMPACTION:
+                return
+            rows = self.read(small)
+            folder = self._write(rows.orderBy(*sort_by) if sort_by else rows.hint("rebalance"))
+            merged = f"{kind}{level + 1}-{self._version()['number']}"
+            self._commit(dict.fromkeys(small) | {merged: folder}, None)
 
     def merge(
         self,
@@ -81,21 +99,26 @@ class StoredTable:
             return
         touched = parts_of(rows, part_of)
         merged = combine(self.read(touched).unionByName(rows)).withColumn("part", part_of)
-        folder = f"data/{uuid.uuid4().hex}"
         if len(touched) > _FILES_PER_TASK:
             # This gives small parts one file each and still spreads a large one over many tasks.
             merged = merged.hint("rebalance", "part")
-        merged.write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        folder = self._write(merged, "part")
         names = list_names(self.spark, f"{self.path}/{folder}")
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         self._commit(dict.fromkeys(touched) | written, batch_id)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the current version does not use, for the operator to clear away."""
-        used = {folder.split("/")[1] for folder in self._version()["parts"].values()}
+        used = _used_names(self._version())
         names = list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
+        name = uuid.uuid4().hex
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{name}")
+        self._last_used[name] = 0
+        return f"data/{name}"
+
     def _version(self) -> dict:
         # Versions are numbered without gaps, so a few probes find the last of however many.
         beyond = next(2**power for power in count() if self._lacks(2**power))
@@ -117,11 +140,25 @@ class StoredTable:
         if batch_id is not None:
             version["batch_id"] = batch_id
         self._publish(version)
+        self._expire(version)
+
+    def _expire(self, version: dict) -> None:
+        used = _used_names(version)
+        for name, last_used in list(self._last_used.items()):
+            if name in used:
+                self._last_used[name] = version["number"]
+            elif version["number"] - last_used > VERSIONS_KEPT:
+                remove_own_folder(self.spark, f"{self.path}/data/{name}")
+                del self._last_used[name]
 
     def _publish(self, version: dict) -> None:
         write_record(self.spark, self._file(version["number"]), version)
 
 
+def _used_names(version: dict) -> set[str]:
+    return {folder.split("/")[1] for folder in version["parts"].values()}
+
+
 def parts_of(rows: DataFrame, part_of: Column) -> list[str]:
     """The names of the parts that ``rows`` fall in."""
     return [name for (name,) in rows.select(part_of).distinct().collect()]

@@ -1,6 +1,7 @@
 """The stored table of the newest weather reading per point and hour."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbline.functions.clock import month_label
 from kerbline.operators.balancing import use_all_cores
@@ -9,6 +10,8 @@ from kerbline.sources.schemas import DOUBLE, INT, LONG, WALL_CLOCK, WEATHER_MEAS
 from kerbline.sources.stored_table import StoredTable
 from kerbline.storage import materialize
 
+_POINT_BUCKETS = 8
+
 WEATHER_HOURS = struct_of(
     lat=DOUBLE,
     lon=DOUBLE,
@@ -27,12 +30,15 @@ def open_weather_hours(spark: SparkSession, path: str) -> StoredTable:
 
 
 def merge_payloads(table: StoredTable, parsed: DataFrame, batch_id: int | None = None) -> None:
-    """Insert the new hours of parsed payloads and replace revised ones, a month at a time.
+    """Insert the new hours of parsed payloads and replace revised ones.
 
-    The newest reading wins whenever it arrives, so batches may come in any order or twice.
+    The newest reading wins whenever it arrives, so batches may come in any order or twice. A part
+    holds one month of a bucket of points, and only the parts with new readings are rewritten.
     ``parsed`` is read twice.
     """
-    table.merge(hourly_readings(parsed), month_label("weather_ts"), newest_readings, batch_id)
+    bucket = F.pmod(F.xxhash64("lat", "lon"), _POINT_BUCKETS)
+    part = F.concat_ws("-points-", month_label("weather_ts"), bucket)
+    table.merge(hourly_readings(parsed), part, newest_readings, batch_id)
 
 
 def upsert_payloads(payloads: DataFrame, path: str) -> DataFrame:

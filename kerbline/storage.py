@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from kerbline.errors import SetupError
 
 _SETUP_LOCK = threading.Lock()
-# The scratch folders that materialize() has made. No other folder is ever removed.
+# The scratch folders that materialize() has made.
 _SCOPED_PATHS: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 _PATH_OF_TABLE: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -123,7 +123,7 @@ def materialize(
         file_system, location = _locate(spark, path)
         file_system.deleteOnExit(location)
     if replaces in _PATH_OF_TABLE:
-        _remove_scratch(spark, _PATH_OF_TABLE.pop(replaces))
+        remove_own_folder(spark, _PATH_OF_TABLE.pop(replaces))
     table = spark.read.schema(rows.schema).parquet(path)
     _PATH_OF_TABLE[table] = path
     return table
@@ -139,10 +139,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _SCOPED_PATHS.reset(token)
         for path in made:
-            _remove_scratch(spark, path)
+            remove_own_folder(spark, path)
 
 
-def _remove_scratch(spark: SparkSession, made_here: str) -> None:
+@contextmanager
+def outside_scratch_scope() -> Iterator[None]:
+    """Let the scratch tables made inside the block outlast any enclosing :func:`scratch_scope`."""
+    token = _SCOPED_PATHS.set(None)
+    try:
+        yield
+    finally:
+        _SCOPED_PATHS.reset(token)
+
+
+def remove_own_folder(spark: SparkSession, made_here: str) -> None:
+    """Remove a folder that the caller has itself created, under a random name, in this run."""
     file_system, location = _locate(spark, made_here)
     file_system.delete(location, True)
 

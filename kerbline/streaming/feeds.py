@@ -2,11 +2,22 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from kerbline.sources.schemas import TABLES, conform
+from kerbline.sources.schemas import DATE, DOUBLE, INT, LONG, TABLES, TEXT, WALL_CLOCK, conform
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+# Values that no record has, as SQL. Spark reads them where a file lacks the whole column.
+_ABSENT = {
+    INT: "-2147483641",
+    LONG: "-9223372036854775801L",
+    DOUBLE: "-1.0000000000000007E-300D",
+    TEXT: r"'\u0000absent column'",
+    DATE: "DATE'1583-01-07'",
+    WALL_CLOCK: "TIMESTAMP_NTZ'1583-01-07 00:00:00.000007'",
+}
 
 
 @dataclass(frozen=True)
@@ -28,11 +39,25 @@ CATCH_UP = Pace()
 def stream_table(spark: SparkSession, inbox: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Stream the Parquet files that arrive in or below ``<inbox>/<name>`` as rows of that table.
 
-    The files are read with the declared schema, so a column that a file lacks is null in its rows.
+    A file may lack the columns that the job does not use. If it lacks one that is used, the batch
+    fails before it commits, naming file and column. Replace the file and start the job again.
     """
     if pace.files_per_batch:
         size = {"maxFilesPerTrigger": pace.files_per_batch}
     else:
         size = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
-    reader = spark.readStream.schema(TABLES[name]).options(**size, recursiveFileLookup=True)
-    return conform(reader.parquet(f"{inbox}/{name}"), TABLES[name], name)
+    declared = TABLES[name]
+    reader = spark.readStream.schema(StructType([_with_default(field) for field in declared]))
+    arriving = reader.options(**size, recursiveFileLookup=True).parquet(f"{inbox}/{name}")
+    return conform(arriving.select(*map(_present, declared)), declared, name)
+
+
+def _with_default(field: StructField) -> StructField:
+    metadata = {"EXISTS_DEFAULT": _ABSENT[field.dataType]}
+    return StructField(field.name, field.dataType, metadata=metadata)
+
+
+def _present(field: StructField) -> Column:
+    fault = F.concat("_metadata.file_path", F.lit(f": {field.name} is missing"))
+    is_absent = F.col(field.name) == F.expr(_ABSENT[field.dataType])
+    return F.when(is_absent, F.raise_error(fault)).otherwise(F.col(field.name)).alias(field.name)

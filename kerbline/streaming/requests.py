@@ -1,6 +1,9 @@
 """A stream of route requests, answered as they arrive."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.operators.cleaning import drop_by_id
@@ -13,6 +16,18 @@ from kerbline.streaming.sinks import RunningStream, handle_batches
 
 ANSWERS = struct_of(request_id=LONG, rank=INT, length_m=DOUBLE, path=TEXT)
 
+_ID_RANGE_BITS = 5
+
+
+def _near_ids_of(batch: DataFrame) -> Column:
+    """A few narrow ranges that cover the batch's ids. A late copy gets one of its own."""
+    ends = F.min("request_id"), F.max("request_id")
+    lowest, highest = batch.agg(*ends).fillna(0).first()
+    shift = max((highest - lowest).bit_length() - _ID_RANGE_BITS, 0)
+    ranges = batch.groupBy(F.shiftright("request_id", shift)).agg(*ends).collect()
+    tests = (F.col("request_id").between(low, high) for _, low, high in ranges)
+    return reduce(or_, tests, F.lit(False))
+
 
 def start_routing(
     requests: DataFrame,
@@ -24,15 +39,14 @@ def start_routing(
     """Append the ``k`` shortest routes of each request to a table, once however often it comes.
 
     The table itself is the record of what has been answered. It is consulted only for the batch's
-    range of ids, so Parquet's statistics skip the files that cannot hold them.
+    ranges of ids, so Parquet's statistics skip the files that cannot hold them.
     """
     table = StoredTable.create(requests.sparkSession, f"{out_dir}/table", ANSWERS)
 
     def answer_batch(batch: DataFrame, batch_id: int) -> None:
-        lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-        answered = table.read().where(F.col("request_id").between(lowest, highest))
+        answered = table.read().where(_near_ids_of(batch))
         new = street_map.snap_requests(drop_by_id(batch, answered, "request_id"))
-        table.append(street_map.with_routes(new, k).select(ANSWERS.names), batch_id)
+        table.append(street_map.with_routes(new, k).select(ANSWERS.names), batch_id, ["request_id"])
 
     query = handle_batches(requests, answer_batch, out_dir, pace, lambda batch: batch.distinct())
     return RunningStream(query, table.read)

@@ -61,6 +61,7 @@ def start_weather_matching(
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         matches = F.when(is_trip & F.col("has_weather"), f"{_MATCHED}-{batch_id}")
         table.merge(batch, matches.otherwise(month_label("weather_ts")), match, batch_id)
+        table.compact(_MATCHED)
 
     def output() -> DataFrame:
         matches = table.read(part for part in table.parts() if part.startswith(_MATCHED))

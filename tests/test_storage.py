@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbline import storage
 from kerbline.errors import InputError, SetupError
 from kerbline.session import side_by_side
+from kerbline.sources import stored_table
 from kerbline.sources.stored_table import StoredTable
 from tests.support import assert_rows
 
@@ -105,6 +106,19 @@ def test_replaced_folders_are_listed_but_kept(spark, table):
     assert_rows(earlier, [("a1", 1), ("b1", 1)])
 
 
+def test_many_batches_leave_few_folders_to_read_and_to_keep(spark, table, monkeypatch):
+    monkeypatch.setattr(stored_table, "PARTS_PER_COMPACTION", 3)
+    monkeypatch.setattr(stored_table, "VERSIONS_KEPT", 2)
+    of_earlier_run = folder_of(table.read())
+    writer = StoredTable(spark, table.path)
+    writer.merge(counts(spark, a1=0, b1=0), first_letter(), lambda rows: rows.limit(0))
+    for batch in range(1, 28):
+        writer.append(counts(spark, z=batch), batch, sort_by=["n"] * (batch % 2))
+        assert len(writer.parts()) <= 6 and len(writer.unused_folders()) <= 6
+    assert len(writer.parts()) == 1 and of_earlier_run.exists()
+    assert_rows(writer.read(), (("z", batch) for batch in range(1, 28)))
+
+
 def test_a_plain_folder_is_not_a_stored_table(spark, tmp_path):
     with pytest.raises(InputError, match="not a stored table"):
         StoredTable(spark, str(tmp_path)).read()

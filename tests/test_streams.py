@@ -66,6 +66,28 @@ def test_enriched_trips_are_appended_once(spark, tmp_path, deliver, run):
     assert_same_table(output, enrich(*read_trip_inputs(spark, data_dir)))
 
 
+def test_a_file_without_a_needed_column_is_refused_until_it_is_repaired(tmp_path, deliver, run):
+    data_dir = write_tables(tmp_path / "data", **lookups())
+    deliver(trips=[trip(1)])
+    late, path = arrow_table("trips", [trip(2), trip(3)]), tmp_path / "inbox/trips/late.parquet"
+    pq.write_table(late.drop_columns("cbd_congestion_fee"), path)
+    with pytest.raises(Exception, match="late.parquet: cbd_congestion_fee is missing"):
+        run(live.stream_enrich_trips, data_dir=data_dir)
+    pq.write_table(late.drop_columns("tip_amount"), path)
+    for _ in range(2):
+        output = run(live.stream_enrich_trips, data_dir=data_dir)
+        assert_rows(output.select("trip_id"), [(1,), (2,), (3,)])
+
+
+@pytest.mark.parametrize("name", ["payload_id", "fetched_at", "start_date", "body"])
+def test_an_absent_column_of_any_type_is_noticed(tmp_path, run, name):
+    (folder := tmp_path / "inbox" / "weather_payloads").mkdir(parents=True)
+    answers = arrow_table("weather_payloads", [payload(1, None)])
+    pq.write_table(answers.drop_columns(name), folder / "0.parquet")
+    with pytest.raises(Exception, match=f"{name} is missing"):
+        run(live.stream_weather_upsert)
+
+
 def test_a_stream_is_scored_like_a_table(spark, tmp_path, deliver, run):
     trips = [trip(n, seconds=60 * n - 150, distance_mi=n / 4) for n in range(1, 41)]
     data_dir = write_tables(tmp_path / "data", trips=trips, **lookups())
