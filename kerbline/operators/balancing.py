@@ -1,8 +1,13 @@
 """Ways to keep work evenly spread when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,11 +15,15 @@ from pyspark.sql.types import StructType
 from kerbline.functions import ColumnOrName
 from kerbline.storage import materialize
 
-Solver = Callable[[pa.Table, pa.Table], pa.Table]
+# Send the task function along with the job, so that executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Solver = Callable[[pa.Table, Any], pa.Table]
 
 # Hashing fills tasks unevenly, which matters less if there are more tasks than calls or cores.
 _SPARE_FACTOR = 3
-_COPIES_PER_TASK = 32
+# A copy of a block pays only if it has a row of work for about this many rows of its own.
+_BLOCK_ROWS_PER_WORK_ROW = 250
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -38,6 +47,14 @@ def look_up(
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def pack_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per block, which must be of bounded size, with its other columns as arrays."""
+    content = rows.drop(*keys).columns
+    blocks = rows.groupBy(*keys).agg(F.collect_list(F.struct(*content)).alias("_rows"))
+    arrays = F.struct(*(F.col("_rows")[name].alias(name) for name in content))
+    return blocks.select(*keys, F.size("_rows").alias("_size"), arrays.alias("_block"))
+
+
 def solve_by_block(
     work: DataFrame,
     blocks: DataFrame,
@@ -47,34 +64,59 @@ def solve_by_block(
     *,
     together: Sequence[ColumnOrName],
     rows_per_call: int,
+    index: Callable[[pa.Table], Any] = pa.table,
 ) -> DataFrame:
-    """Call ``solve(work rows, block rows)`` for the work that names each block by ``keys``.
+    """Call ``solve(work rows, index(block rows))`` for the work that names each block by ``keys``.
 
-    Blocks must be of bounded size, but any amount of work may name the same one. That work is
-    salted into shares of about ``rows_per_call`` rows, and each share gets its own copy of the
-    block, which is empty if there is no such block. Rows equal in ``together`` stay in one share.
+    ``blocks`` comes from :func:`pack_blocks`; a block that it lacks is empty. Any amount of work
+    may name the same block. That work is salted into shares, fewer for a large block and never more
+    than there are tasks. A share gets one copy of the block, indexes it once, and streams its work
+    past it, ``rows_per_call`` rows at a time. Rows equal in ``together`` come one after the other.
     ``work`` is read twice, so pass a stored table if it is costly.
     """
     spark, keys = work.sparkSession, list(keys)
-    share_count = F.ceil(F.count("*") / rows_per_call).alias("_shares")
-    shares = materialize(work.groupBy(keys).agg(share_count))
-    calls, most_copies = shares.agg(F.sum("_shares"), F.max("_shares")).fillna(1).first()
-    # Few bytes can mean much work here, so a fixed count keeps Spark from merging partitions.
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(_SPARE_FACTOR * calls, max(_SPARE_FACTOR * cores, usual))
-
-    salted = work.join(shares, keys).withColumn("_share", F.pmod(F.xxhash64(*together), "_shares"))
-    needed = blocks.join(shares, keys)
-    if most_copies > _COPIES_PER_TASK:
-        # The rows are dealt out first, or one task would make all copies of a very busy block.
-        needed = needed.repartition(tasks, *blocks.columns)
-    copies = needed.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
-
-    def grouped(side: DataFrame, columns: list[str]):
-        # Both sides can stem from one table; new aliases keep their columns apart.
-        own = side.selectExpr(*(f"{name} AS {name}" for name in (*columns, "_share")))
-        return own.repartition(tasks, *keys, "_share").groupBy(*keys, "_share")
-
-    pairs = grouped(salted, work.columns).cogroup(grouped(copies, blocks.columns))
-    return pairs.applyInArrow(lambda rows, block: solve(rows.drop_columns("_share"), block), schema)
+    most_tasks = max(_SPARE_FACTOR * spark.sparkContext.defaultParallelism, usual)
+    share_rows = F.greatest(F.lit(rows_per_call), F.col("_size") / _BLOCK_ROWS_PER_WORK_ROW)
+    share_count = F.least(F.ceil(F.col("count") / share_rows), F.lit(most_tasks))
+    demand = work.groupBy(keys).count().join(blocks.drop("_block"), keys, "left")
+    shares = materialize(demand.select(*keys, share_count.alias("_shares")))
+    # Few bytes can mean much work here, so a fixed count keeps Spark from merging partitions.
+    tasks = min(_SPARE_FACTOR * (shares.agg(F.sum("_shares")).first()[0] or 1), most_tasks)
+
+    party = F.xxhash64(*together)
+    salted = work.join(shares, keys).select(
+        *keys,
+        F.pmod(party, "_shares").alias("_share"),
+        party.alias("_party"),
+        F.struct(*work.columns).alias("_work"),
+    )
+    each_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
+    copies = shares.join(blocks, keys, "left").select(*keys, each_share.alias("_share"), "_block")
+    # A block has no party, so it sorts right before its work.
+    return (
+        salted.unionByName(copies, allowMissingColumns=True)
+        .repartition(tasks, *keys, "_share")
+        .sortWithinPartitions(*keys, "_share", "_party")
+        .select("_work", "_block")
+        .mapInArrow(lambda rows: _solve_in_turn(rows, index, solve, rows_per_call), schema)
+    )
+
+
+def _solve_in_turn(
+    batches: Iterator[pa.RecordBatch],
+    index: Callable[[pa.Table], Any],
+    solve: Solver,
+    rows_per_call: int,
+) -> Iterator[pa.RecordBatch]:
+    indexed = None
+    for batch in batches:
+        work, blocks = batch["_work"], batch["_block"]
+        heads = pc.indices_nonzero(work.is_null()).to_pylist()
+        for head, end in pairwise([-1, *heads, len(work)]):
+            if head >= 0:
+                arrays = [lists.flatten() for lists in blocks[head : head + 1].flatten()]
+                indexed = index(pa.table(arrays, [field.name for field in blocks.type]))
+            for start in range(head + 1, end, rows_per_call):
+                rows = pa.Table.from_struct_array(work[start : min(start + rows_per_call, end)])
+                yield from solve(rows, indexed).to_batches()

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import geojson_line
 from kerbline.operators.balancing import look_up
 from kerbline.operators.cleaning import drop_incomplete
+from kerbline.operators.skew import join_spread
 from kerbline.plans.inputs import read_snapped_requests
 from kerbline.routing.distances import distances_from
 from kerbline.routing.network import JOURNEY, MM_PER_METRE
 from kerbline.routing.paths import ROUTES_PER_JOURNEY, compare_with_best, path_legs, path_steps
 from kerbline.routing.street_map import DRIVING, MapOptions
 from kerbline.sources.tables import read_table
+from kerbline.storage import materialize
+
+_ARRIVAL = ("previous", "node_id")
 
 
 def plan_routes(
@@ -62,7 +66,8 @@ def route_waypoints(
 ) -> DataFrame:
     """Lay out every planned route junction by junction, ready to be drawn or followed.
 
-    Each ``step`` has the street that leads to its junction and the metres travelled so far.
+    Each ``step`` has the street that leads to its junction and the metres travelled so far. A
+    journey is laid out once, however many ask for it.
     """
     street_map, requests = read_snapped_requests(spark, data_dir, options, carry=["street_name"])
     along_street = street_map.segments.where(F.col("src") != F.col("dst")).selectExpr(
@@ -72,17 +77,13 @@ def route_waypoints(
         "node_id AS previous", "node_id", "lat", "lon"
     )
     arrivals = along_street.unionByName(at_start, allowMissingColumns=True)
-    steps = path_steps(street_map.with_routes(requests, k), "request_id", "rank")
-    return steps.join(arrivals, ["previous", "node_id"]).select(
-        "request_id",
-        "rank",
-        "step",
-        "node_id",
-        "lat",
-        "lon",
-        "street_name",
-        (F.col("cost") / MM_PER_METRE).alias("travelled_m"),
-    )
+    paths = materialize(street_map.routes(requests, k).select(*JOURNEY, "rank", "nodes", "costs"))
+    steps = join_spread(path_steps(paths, *JOURNEY, "rank"), arrivals, _ARRIVAL, JOURNEY)
+    travelled = (F.col("cost") / MM_PER_METRE).alias("travelled_m")
+    waypoint = F.struct("step", "node_id", "lat", "lon", "street_name", travelled)
+    laid_out = steps.groupBy(*JOURNEY, "rank").agg(F.collect_list(waypoint).alias("waypoints"))
+    asked = join_spread(requests, laid_out, JOURNEY, ["request_id"])
+    return asked.select("request_id", "rank", F.inline("waypoints"))
 
 
 def route_geometries(

@@ -47,12 +47,9 @@ def zone_distance_matrix(
     The table's size is fixed by the zone lookup, and it takes one search per zone, not per pair.
     """
     street_map, zone_nodes = read_snapped_zones(spark, data_dir, options, city)
-    sources = zone_nodes.select("area", F.col("node_id").alias("source")).distinct()
-    distances = (
-        distances_from(street_map.graph, sources)
-        .toDF(*JOURNEY, "cost")
-        .join(_as_destinations(zone_nodes), "destination_node", "left_semi")
-    )
+    ends = zone_nodes.select("area", "node_id").distinct()
+    sources, targets = ends.toDF("area", "source"), ends.toDF("area", "node")
+    distances = distances_from(street_map.graph, sources, targets).toDF(*JOURNEY, "cost")
     cells = _as_origins(zone_nodes).join(_as_destinations(zone_nodes), "area")
     return cells.join(distances, list(JOURNEY), "left").select(
         *ROUTE, "origin_node", "destination_node", (F.col("cost") / MM_PER_METRE).alias("road_m")

@@ -65,15 +65,18 @@ def paths_across_tiles(graph: TiledGraph, journeys: DataFrame, k: int) -> DataFr
     for rank in range(1, k + 1):
         wanted = k - rank + 1
         extend = partial(_extend_through_tile, wanted=wanted)
+        settled = []
         while True:
             work = visits.join(guides.join(shortest, list(JOURNEY)), list(JOURNEY))
             work = work.join(signposts, [*JOURNEY, "tile"], "left")
             found = graph.solve(work, extend, _SCHEMA, JOURNEY, SEARCHES_PER_CALL)
-            labels = _keep_best(labels, found)
-            if _frontier(labels).isEmpty():
+            labels, resting = _keep_best(labels, found)
+            settled.append(resting)
+            if labels.isEmpty():
                 break
             visits = _visits(graph, labels, wanted)
 
+        labels = reduce(DataFrame.unionByName, settled)
         place = F.row_number().over(Window.partitionBy(*JOURNEY).orderBy(_last("costs"), "nodes"))
         arrivals = materialize(labels.where(_has_arrived()).withColumn("place", place))
         labels = arrivals.where(F.col("place").between(2, wanted)).drop("place")
@@ -100,7 +103,7 @@ def _frontier(labels: DataFrame) -> DataFrame:
 def _search_backwards(graph: TiledGraph, journeys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The least cost of each journey that has a path, and per tile its gates' cost to the end."""
     searches = journeys.select(*JOURNEY).toDF("area", "goal", "source")
-    to_go = gate_distances(graph.reversed(), searches)
+    to_go = gate_distances(graph.reversed, searches)
     shortest = to_go.where(F.col("node") == F.col("goal")).drop("node")
     names = {"goal": "origin_node", "source": "destination_node", "cost": "shortest"}
     return tuple(
@@ -127,22 +130,30 @@ def _visits(graph: TiledGraph, labels: DataFrame, wanted: int) -> DataFrame:
     )
 
 
-def _keep_best(labels: DataFrame, found: DataFrame) -> DataFrame:
-    """The best label per branch and end node; ``fresh`` marks those that were just found."""
+def _keep_best(labels: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The best label per branch and end node; ``fresh`` marks those that were just found.
+
+    The first table has the journeys with labels still to extend. Of the others, the second keeps
+    only the arrivals, which later passes need not read.
+    """
     # Of two equal labels the stale one sorts first, so that it is not sent on again.
     best = F.min(F.struct(_last("costs").alias("cost"), "nodes", "fresh", "costs"))
-    return materialize(
+    goes_on = F.max(F.col("fresh") & ~_has_arrived()).over(Window.partitionBy(*JOURNEY))
+    kept = materialize(
         labels.withColumn("fresh", F.lit(False))
         .unionByName(found.withColumn("fresh", F.lit(True)))
+        .repartition(*JOURNEY)
         .groupBy(*JOURNEY, *_BRANCH, _last("nodes"))
         .agg(F.min("bound").alias("bound"), best.alias("best"))
-        .select(*JOURNEY, *_BRANCH, "bound", "best.nodes", "best.costs", "best.fresh"),
-        replaces=labels,
+        .select(*JOURNEY, *_BRANCH, "bound", "best.nodes", "best.costs", "best.fresh")
+        .withColumn("goes_on", goes_on)
+        .where(F.col("goes_on") | _has_arrived())
     )
+    return kept.where("goes_on").drop("goes_on"), kept.where("NOT goes_on").drop("goes_on")
 
 
-def _extend_through_tile(work: pa.Table, edges: pa.Table, *, wanted: int) -> pa.Table:
-    tile, visits = Tile(edges), work.to_pylist()
+def _extend_through_tile(work: pa.Table, tile: Tile, *, wanted: int) -> pa.Table:
+    visits = work.to_pylist()
     searches = [Search(dict(visit["seeds"] or ()), limit=visit["shortest"]) for visit in visits]
     rows = [
         {**visit, **label}

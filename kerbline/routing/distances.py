@@ -23,15 +23,34 @@ _SEARCH = ("area", "source", "goal")
 _SCHEMA = "area string, source bigint, goal bigint, node bigint, cost double"
 
 
-def distances_from(graph: TiledGraph, sources: DataFrame) -> DataFrame:
-    """The least ``cost`` from each distinct ``area`` and ``source`` to every ``node`` in reach."""
+def distances_from(
+    graph: TiledGraph, sources: DataFrame, targets: DataFrame | None = None
+) -> DataFrame:
+    """The least ``cost`` from each distinct ``area`` and ``source`` to every ``node`` in reach.
+
+    If ``targets`` lists an ``area`` and ``node`` per row, the tasks search for and report no others.
+    """
     searches = sources.select("area", "source", F.lit(None).cast("long").alias("goal"))
+
+    def within_tiles(work: DataFrame) -> DataFrame:
+        if targets is not None:
+            per_tile = graph.address(targets, "node").groupBy("area", "tile")
+            work = work.join(per_tile.agg(F.collect_set("node").alias("targets")), ["area", "tile"])
+        return _spread(graph, work, to_gates=False)
+
+    def from_sources(rows: DataFrame) -> DataFrame:
+        seeded = rows.withColumn("seeds", F.create_map("source", F.lit(0.0)))
+        return within_tiles(graph.address(seeded, "source"))
+
     if not graph.has_gates:
-        seeds = searches.withColumn("seeds", F.create_map("source", F.lit(0.0)))
-        return _spread(graph, graph.address(seeds, "source"), to_gates=False).drop("goal")
-    known = gate_distances(graph, searches)
-    inner = _spread(graph, costs_by_tile(graph, known), to_gates=False)
-    return known.unionByName(inner.where(F.col("node") != F.col("source"))).drop("goal")
+        return from_sources(searches).drop("goal")
+    cut_areas = graph.node_tiles.select("area").distinct()
+    known = gate_distances(graph, searches.join(cut_areas, "area", "left_semi"))
+    inner = within_tiles(costs_by_tile(graph, known)).where(F.col("node") != F.col("source"))
+    if targets is not None:
+        known = known.join(targets, ["area", "node"], "left_semi")
+    uncut = from_sources(searches.join(cut_areas, "area", "left_anti"))
+    return uncut.unionByName(known).unionByName(inner).drop("goal")
 
 
 def gate_distances(graph: TiledGraph, searches: DataFrame) -> DataFrame:
@@ -67,13 +86,18 @@ def _spread(graph: TiledGraph, work: DataFrame, to_gates: bool) -> DataFrame:
     return graph.solve(work, task, _SCHEMA, _SEARCH, SEARCHES_PER_CALL)
 
 
-def _spread_through_tile(work: pa.Table, edges: pa.Table, *, to_gates: bool) -> pa.Table:
-    """Report the costs of each search's gates and goal, or else those of all other nodes."""
-    tile, rows = Tile(edges), work.to_pylist()
-    searches = [Search(dict(row["seeds"]), [row["goal"]], row.get("limit", inf)) for row in rows]
+def _spread_through_tile(work: pa.Table, tile: Tile, *, to_gates: bool) -> pa.Table:
+    """Report the costs of each search's gates and goal, or else those of its other targets."""
+    rows = work.to_pylist()
+    searches = [
+        Search(dict(row["seeds"]), row.get("targets", [row["goal"]]), row.get("limit", inf))
+        for row in rows
+    ]
     nodes, costs = [], []
     for row, least in zip(rows, tile.least_costs(searches), strict=True):
         wanted = tile.is_gate | (tile.nodes == row["goal"]) if to_gates else ~tile.is_gate
+        if "targets" in row:
+            wanted &= np.isin(tile.nodes, row["targets"])
         reached = wanted & (least.found <= least.limit) & (least.found < inf)
         nodes.append(tile.nodes[reached])
         costs.append(least.found[reached])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import place_key
 from kerbline.operators.cleaning import drop_incomplete
+from kerbline.operators.skew import join_spread
 from kerbline.storage import materialize
 
 # The state and country that people often type after a place name.
@@ -35,7 +36,9 @@ class Geocoder:
 
     def locate(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the ``place_id``, ``lat`` and ``lon`` of ``text``; nulls if empty or unknown."""
-        return self._with_key(rows, text).join(self._index, "place_key", "left").drop("place_key")
+        named = self._with_key(rows, text)
+        located = join_spread(named, self._index, ["place_key"], rows.columns, "left")
+        return located.drop("place_key")
 
     def _with_key(self, rows: DataFrame, text: str) -> DataFrame:
         return rows.withColumn("place_key", place_key(text, self._suffix))

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructType
 
 from kerbline.functions.geo import great_circle_m, z_order
 from kerbline.functions.numbers import is_finite
-from kerbline.operators.balancing import Solver, solve_by_block
+from kerbline.operators.balancing import Solver, pack_blocks, solve_by_block
 from kerbline.operators.ordering import largest_group, number_rows
 from kerbline.sources.schemas import DOUBLE, LONG, struct_of
 from kerbline.storage import materialize
@@ -93,7 +93,7 @@ def _top_block() -> Column:
 def _descend(points: DataFrame, content: DataFrame, solve: Solver, **added: DataType) -> DataFrame:
     return solve_by_block(
         points,
-        content,
+        pack_blocks(content, ["scope", "block"]),
         ["scope", "block"],
         solve,
         StructType([*points.schema, *struct_of(**added)]),

@@ -100,12 +100,9 @@ def compare_with_best(paths: DataFrame) -> DataFrame:
     )
 
 
-def _paths_within_tile(work: pa.Table, edges: pa.Table, *, k: int) -> pa.Table:
+def _paths_within_tile(work: pa.Table, tile: Tile, *, k: int) -> pa.Table:
     """Rank the paths of each journey, or give it one row without a rank if the tile cannot tell."""
-    tile = Tile(edges)
-    gates = [Search(dict.fromkeys(tile.gates, 0.0))]
-    (to_gate,), (from_gate,) = tile.least_costs(gates, backwards=True), tile.least_costs(gates)
-
+    to_gate, from_gate = tile.gate_costs
     journeys = work.select(JOURNEY)
     on_map = (row for row in journeys.to_pylist() if row["origin_node"] in tile)
     parties = group_rows(on_map, ["destination_node"])

@@ -77,6 +77,16 @@ class Tile:
         """The edges that leave each node."""
         return Streets(*self.nodes[self._ends], self._costs)
 
+    @cached_property
+    def gate_costs(self) -> tuple[Costs, Costs]:
+        """The least cost from each node to any gate, and from any gate to each node."""
+        gates = [Search(dict.fromkeys(self.gates, 0.0))]
+        return next(self.least_costs(gates, backwards=True)), next(self.least_costs(gates))
+
+    @cached_property
+    def _edge_orders(self) -> np.ndarray:
+        return np.argsort(self._ends)
+
     def least_costs(self, searches: Sequence[Search], backwards: bool = False) -> Iterator[Costs]:
         """Run the searches, ignoring seeds and goals that lie outside the tile.
 
@@ -86,7 +96,7 @@ class Tile:
         # A spare last column, never reached, is the goal of the searches that have none.
         size = len(self.nodes) + 1
         starts, ends = self._ends[::-1] if backwards else self._ends
-        order = np.argsort(starts)
+        order = self._edge_orders[int(backwards)]
         leaps, steps = (ends - starts)[order], self._costs[order]
         degrees = np.bincount(starts, minlength=size)
         edges_up_to = np.cumsum(degrees)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.text import path_label
 from kerbline.operators.enrichment import zone_places
+from kerbline.operators.skew import join_spread
 from kerbline.routing.geocoding import REGION_SUFFIX, Geocoder
 from kerbline.routing.nearest import NodeIndex
 from kerbline.routing.network import (
@@ -113,4 +114,4 @@ class StreetMap:
 
     def with_routes(self, rows: DataFrame, k: int = ROUTES_PER_JOURNEY) -> DataFrame:
         """Join rows that name a journey to its :meth:`routes`, which are searched only once."""
-        return rows.join(self.routes(rows, k), list(JOURNEY))
+        return join_spread(rows, self.routes(rows, k), JOURNEY, rows.columns)

@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions import ColumnOrName
 from kerbline.functions.geo import z_order
-from kerbline.operators.balancing import Solver, solve_by_block
+from kerbline.operators.balancing import Solver, pack_blocks, solve_by_block
 from kerbline.operators.ordering import number_rows
 from kerbline.routing.network import length_mm
-from kerbline.storage import materialize
+from kerbline.routing.search import Tile
+from kerbline.storage import materialize, outside_scratch_scope
 
 # A few hundred MB in a Python worker, and enough for the whole of nearly every city.
 TILE_EDGES = 1_000_000
@@ -40,11 +42,18 @@ class TiledGraph:
         """Whether any area spans several tiles."""
         return self.node_tiles is not None
 
+    @cached_property
     def reversed(self) -> "TiledGraph":
         """The same tiles with every edge turned around."""
         turned = ("area", "tile", "dst", "src", "cost", "dst_is_gate", "src_is_gate")
         return TiledGraph(self.edges.select(*turned).toDF(*_EDGE_COLUMNS), self.node_tiles)
 
+    @cached_property
+    def _packed(self) -> DataFrame:
+        """Each tile as one row of arrays, stored once for all searches, passes and batches."""
+        with outside_scratch_scope():
+            return materialize(pack_blocks(self.edges, ["area", "tile"]))
+
     def address(self, rows: DataFrame, node: str, every_tile: bool = True) -> DataFrame:
         """Add the ``tile`` of each row's ``node``. A gate gets all its tiles, or the first."""
         only_tile = F.lit(0).cast("long")
@@ -63,15 +72,16 @@ class TiledGraph:
         together: Sequence[ColumnOrName],
         rows_per_call: int,
     ) -> DataFrame:
-        """Call ``task(work rows, edges)`` for addressed work, spreading that of a busy tile."""
+        """Call ``task(work rows, tile)`` for addressed work, spreading that of a busy tile."""
         return solve_by_block(
             materialize(work),
-            self.edges,
+            self._packed,
             ["area", "tile"],
             task,
             schema,
             together=together,
             rows_per_call=rows_per_call,
+            index=Tile,
         )
 
 

@@ -1,9 +1,12 @@
+import uuid
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.operators.balancing import look_up, solve_by_block, use_all_cores
-from tests.support import final_plan, rows_of
+from kerbline.operators.balancing import look_up, pack_blocks, solve_by_block, use_all_cores
+from kerbline.operators.skew import join_spread
+from tests.support import assert_same_table, final_plan, rows_of
 
 
 def test_only_inputs_with_too_few_partitions_are_spread(spark):
@@ -30,6 +33,7 @@ def test_a_lookup_splits_a_hot_key(spark, configure):
 def test_the_work_of_a_busy_block_is_shared_out_whole(spark, share):
     work = spark.range(1000).withColumn("block", F.expr("if(id < 990, 0, id % 2 + 1)"))
     blocks = spark.range(30).withColumn("block", F.expr("array(0, 1, 7)[id % 3]").cast("long"))
+    blocks = pack_blocks(blocks, ["block"])
 
     def sizes(rows: pa.Table, block: pa.Table) -> pa.Table:
         return pa.table({"block": rows["block"][:1], "work": [len(rows)], "seen": [len(block)]})
@@ -41,3 +45,35 @@ def test_the_work_of_a_busy_block_is_shared_out_whole(spark, share):
     assert sum(rows for _, rows, _ in calls) == 1000
     assert max(rows for _, rows, _ in calls) < share + 5 * share**0.5
     assert {(block, seen) for block, _, seen in calls} == {(0, 10), (1, 10), (2, 0)}
+
+
+def test_ten_times_the_work_needs_no_more_copies_of_a_block(spark):
+    blocks = pack_blocks(spark.range(500).withColumn("block", F.lit(0)), ["block"])
+
+    def copies(n_rows: int) -> int:
+        calls = solve_by_block(
+            spark.range(n_rows).withColumn("block", F.lit(0)),
+            blocks,
+            ["block"],
+            lambda rows, copy: pa.table({"copy": [copy]}),
+            "copy string",
+            together=["id"],
+            rows_per_call=100,
+            index=lambda block: uuid.uuid4().hex,
+        )
+        return calls.distinct().count()
+
+    enough = 1000 * spark.sparkContext.defaultParallelism
+    assert 1 < copies(enough) == copies(10 * enough)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_balances_hot_and_null_keys(spark, configure, unmerged_partitions, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(90_000).withColumn("key", F.expr("array(0, null, id)[id % 3]"))
+    other = spark.range(30_000).selectExpr("id % 29000 AS key", "id AS value")
+    joined = join_spread(rows, other, ["key"], ["id"], how)
+    digest = F.count("*"), F.bit_xor(F.xxhash64("key", "id", "value"))
+    assert_same_table(joined.agg(*digest), rows.join(other, "key", how).agg(*digest))
+    sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8

@@ -62,6 +62,20 @@ def test_the_distances_from_every_node(spark, graph):
     )
 
 
+def test_the_distances_to_a_few_targets(spark, graph):
+    ends = [*list(GRAPH)[::5], 70]
+    listed = spark.createDataFrame([(AREA_OF[n], n) for n in set(ends)], "area string, node bigint")
+    assert_rows(
+        distances_from(graph, listed.toDF("area", "source"), listed),
+        (
+            (AREA_OF[source], source, target, float(cost))
+            for source in set(ends)
+            for target, (cost, _) in shortest_paths(GRAPH, (source,)).items()
+            if target in ends
+        ),
+    )
+
+
 @pytest.mark.parametrize("directed", [False, True])
 def test_the_components(graph, directed):
     turned = [] if directed else [edge(row["dst"], row["src"], 1.0) for row in EDGES]
