@@ -101,6 +101,7 @@ GAZETTEER = struct_of(place_id=LONG, place=TEXT, lat=DOUBLE, lon=DOUBLE)
 ROUTE_REQUESTS = struct_of(
     request_id=LONG, requested_at=WALL_CLOCK, area=TEXT, origin=TEXT, destination=TEXT
 )
+TRIP_TRACES = struct_of(trace_id=LONG, step=INT, node_id=LONG, passed_at=WALL_CLOCK)
 
 TABLES = {
     "trips": TRIPS,
@@ -112,6 +113,7 @@ TABLES = {
     "road_edges": ROAD_EDGES,
     "gazetteer": GAZETTEER,
     "route_requests": ROUTE_REQUESTS,
+    "trip_traces": TRIP_TRACES,
 }
 
 

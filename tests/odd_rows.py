@@ -2,7 +2,18 @@
 
 from math import inf, nan
 
-from tests.records import answer, edge, node, payload, place, request, trip, weather_hour, zone
+from tests.records import (
+    answer,
+    edge,
+    node,
+    payload,
+    place,
+    request,
+    trace,
+    trip,
+    weather_hour,
+    zone,
+)
 
 _HOUR, _NEXT_HOUR = "2025-01-05T10:00", "2025-01-05T11:00"
 # An island on the date line, south of the equator.
@@ -135,4 +146,5 @@ ODD_ROWS = {
         request(9, "West Pier", "Loop", area=None),
         *(request(100 + n, "West Pier", "Éast Pier", area=_ISLE) for n in range(60)),
     ],
+    "trip_traces": trace(-1, "2025-03-09 02:30", (1, 0), (2, 9.5), (1, 9.5), (None, 20), (2, None)),
 }

@@ -96,3 +96,16 @@ def request(request_id: int, origin: str | None, destination: str | None, **chan
     asked = {"requested_at": at("2025-01-10 08:15"), "area": "Town"}
     ends = {"origin": origin, "destination": destination}
     return {"request_id": request_id} | asked | ends | changes
+
+
+def trace(trace_id: int, start: str, *stops: tuple[int | None, float | None]) -> list[dict]:
+    """The steps of one trace. A stop is a node and the seconds since ``start``."""
+    return [
+        {
+            "trace_id": trace_id,
+            "step": step,
+            "node_id": node_id,
+            "passed_at": None if seconds is None else at(start) + timedelta(seconds=seconds),
+        }
+        for step, (node_id, seconds) in enumerate(stops)
+    ]

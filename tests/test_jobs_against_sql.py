@@ -17,6 +17,8 @@ from kerbline.plans import (
     routes_sql,
     streets,
     streets_sql,
+    traces,
+    traces_sql,
     travel,
     travel_sql,
     weather,
@@ -71,6 +73,8 @@ SQL_OF_JOB = {
     routes.distances_from_busiest_origin: routes_sql.DISTANCES_FROM_BUSIEST_ORIGIN,
     zone_routes.zone_distance_matrix: zone_routes_sql.ZONE_DISTANCES,
     zone_routes.trip_detours: zone_routes_sql.TRIP_DETOURS,
+    traces.learn_street_speeds: traces_sql.STREET_SPEEDS,
+    traces.backtest_street_speeds: traces_sql.HELD_OUT_DRIVING_TIMES,
     forecasting.route_mean_baseline: forecasting_sql.ROUTE_MEAN_ERRORS,
 }
 
