@@ -131,19 +131,22 @@ def profile(trips: DataFrame) -> DataFrame:
 
 def column_statistics(rows: DataFrame, columns: Sequence[str], label: str) -> DataFrame:
     """Mean, sample deviation, extremes and correlation with ``label`` for each of ``columns``."""
-    values = rows.select(
-        F.col(label).alias("_label"), *(F.col(name).cast("double") for name in columns)
-    ).unpivot("_label", list(columns), "column_name", "value")
-    paired_label = F.when(F.col("value").isNotNull(), F.col("_label"))
-    both_vary = (F.min("value") < F.max("value")) & (F.min(paired_label) < F.max(paired_label))
-    # Spelled out because corr() fails on a constant column in ANSI mode.
-    correlation = F.try_divide(
-        F.covar_samp("value", "_label"), F.stddev_samp("value") * F.stddev_samp(paired_label)
-    )
-    return values.groupBy("column_name").agg(
-        nan_to_null(F.avg("value")).alias("mean"),
-        finite_or_null(F.stddev_samp("value")).alias("stddev"),
-        F.min("value").alias("minimum"),
-        F.max("value").alias("maximum"),
-        F.when(both_vary, finite_or_null(correlation)).alias("label_correlation"),
-    )
+
+    def figures(name: str) -> Column:
+        value = F.col(name).cast("double")
+        paired_label = F.when(value.isNotNull(), F.col(label))
+        both_vary = (F.min(value) < F.max(value)) & (F.min(paired_label) < F.max(paired_label))
+        # Spelled out because corr() fails on a constant column in ANSI mode.
+        correlation = F.try_divide(
+            F.covar_samp(value, label), F.stddev_samp(value) * F.stddev_samp(paired_label)
+        )
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            nan_to_null(F.avg(value)).alias("mean"),
+            finite_or_null(F.stddev_samp(value)).alias("stddev"),
+            F.min(value).alias("minimum"),
+            F.max(value).alias("maximum"),
+            F.when(both_vary, finite_or_null(correlation)).alias("label_correlation"),
+        )
+
+    return rows.agg(F.array(*map(figures, columns)).alias("figures")).select(F.inline("figures"))

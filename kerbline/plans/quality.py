@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import micros_between
@@ -143,14 +143,17 @@ def negative_fare_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     ``candidates`` counts the rides with the same vendor, times and zones, in any delivery, and
     ``original_trip_id`` is the lowest of their ids. A refund without any deserves a closer look.
     """
-    trips = read_table(spark, data_dir, "trips", needing=["vendor_id"])
-    trips = trips.withColumn("amount", F.abs("fare_amount"))
+
+    def charged(fare_test: Column) -> DataFrame:
+        trips = read_table(spark, data_dir, "trips", ["vendor_id"], where=fare_test)
+        return trips.withColumn("amount", F.abs("fare_amount"))
+
     ride = ["vendor_id", "pickup_ts", "dropoff_ts", *ROUTE, "amount"]
-    refunds = trips.where(F.col("fare_amount") < 0).select("trip_id", "fare_amount", *ride)
+    refunds = charged(F.col("fare_amount") < 0).select("trip_id", "fare_amount", *ride)
     # Refunds are rare, so a list of their hashes rules out most rides before any are grouped.
     hashes = materialize(refunds.select(F.xxhash64(*ride).alias("refunded")).distinct())
     originals = (
-        trips.where(F.col("fare_amount") > 0)
+        charged(F.col("fare_amount") > 0)
         .join(hashes, F.xxhash64(*ride) == F.col("refunded"), "left_semi")
         .groupBy(ride)
         .agg(F.count("*").alias("candidates"), F.min("trip_id").alias("original_trip_id"))

@@ -12,7 +12,7 @@ from kerbline.operators.features import (
 )
 from kerbline.operators.profiling import missing_counts
 from kerbline.plans.inputs import read_trip_inputs
-from kerbline.storage import output_folder, save
+from kerbline.storage import output_folder
 
 # The stages of cleaning that follow "raw" and "complete", each with the reason it rejects for.
 _VALUE_STAGES = {
@@ -52,14 +52,15 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the raw trips that cleaning rejects, with their reason, apart from those it accepts.
 
-    The tables are ``rejected_trips`` and ``accepted_trips``. Both follow from the same rules, which
-    spares the shuffle that removing the rejected ids with a join would take.
+    The tables are ``judged_trips/verdict=rejected`` and ``judged_trips/verdict=accepted``, whose
+    reason is null. One pass writes both, and spares the shuffle of a join on the rejected ids.
     """
-    out_dir = output_folder(spark, out_dir)
+    path = f"{output_folder(spark, out_dir)}/judged_trips"
     trips, zones, weather = read_trip_inputs(spark, data_dir)
-    judged = with_rejection_reason(trips, zones, weather).select(*trips.columns, "reason")
-    rejected = save(judged.where(F.col("reason").isNotNull()), f"{out_dir}/rejected_trips")
-    save(judged.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/accepted_trips")
+    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("verdict")
+    judged = with_rejection_reason(trips, zones, weather).select(*trips.columns, "reason", verdict)
+    judged.write.parquet(path, mode="overwrite", partitionBy="verdict")
+    rejected = spark.read.schema(judged.schema).parquet(path).where("verdict = 'rejected'")
     return rejected.select("trip_id", "file_month", "reason")
 
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from kerbline.operators.features import basic_features, enrich
-from kerbline.plans import preparation, quality, travel, weather
+from kerbline.plans import preparation, quality, rejections, routes, travel, weather, zone_routes
 from kerbline.plans.inputs import cleaned_trips, read_trip_inputs
 from kerbline.plans.preparation_sql import ENRICHED_TRIPS
 from tests.support import assert_same_table, final_plan, run_sql
@@ -58,3 +58,29 @@ def test_each_task_cuts_its_routes_to_the_best_before_they_are_ranked(spark, dat
 def test_outliers_per_route_need_no_shuffle_of_the_trips(spark, odd_dir):
     plan = final_plan(quality.route_duration_outliers(spark, odd_dir))
     assert not re.search("ShuffleQueryStage|Window", plan)
+
+
+def test_refunds_and_rides_are_filtered_by_their_scans(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(quality.negative_fare_matches(spark, data_dir))
+    assert "LessThan(fare_amount,0.0)" in plan and "GreaterThan(fare_amount,0.0)" in plan
+
+
+def test_features_are_aggregated_before_they_become_rows(spark, data_dir):
+    plan = final_plan(travel.feature_statistics(spark, data_dir))
+    assert "Expand" not in plan and plan.index("Generate") < plan.index("Aggregate")
+
+
+def test_rejected_trips_are_read_back_without_the_accepted_ones(spark, data_dir):
+    plan = final_plan(rejections.quarantine_trips(spark, data_dir))
+    assert re.search(r"PartitionFilters: \[.*verdict#\d+ = rejected", plan) and "Join" not in plan
+
+
+def test_waypoints_become_rows_per_request_only_after_all_joins(spark, data_dir):
+    plan = final_plan(routes.route_waypoints(spark, data_dir))
+    assert plan.index("Generate inline(waypoints") < plan.index("Join")
+
+
+def test_searches_between_zones_are_given_their_targets(spark, data_dir):
+    plan = final_plan(zone_routes.zone_distance_matrix(spark, data_dir))
+    assert "targets" in plan.partition("MapInArrow")[2] and "LeftSemi" not in plan

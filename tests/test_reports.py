@@ -29,10 +29,13 @@ def test_positions_that_coincide_or_do_not_exist_give_no_extra_rows(spark, tmp_p
 
 
 def test_every_column_of_every_table_is_described(spark, odd_dir):
-    described = rows_of(quality.describe_tables(spark, odd_dir))
-    ((rows, gaps),) = query(odd_dir, "SELECT count(*), count(*) - count(extra) FROM raw_trips")
-    assert len(described) == sum(map(len, TABLES.values()))
-    assert ("trips", "extra", "double", rows, gaps) in described
+    expected = []
+    for name, schema in TABLES.items():
+        table = pq.read_table(f"{odd_dir}/{name}.parquet")
+        for field in schema:
+            gaps = sum(table[field.name].is_null(nan_is_null=True).to_pylist())
+            expected.append((name, field.name, field.dataType.simpleString(), len(table), gaps))
+    assert_rows(quality.describe_tables(spark, odd_dir), expected)
 
 
 def test_estimated_quantiles_are_near_their_ranks(spark, odd_dir):
@@ -101,8 +104,11 @@ def test_saved_features_replace_earlier_ones(spark, data_dir, odd_dir, tmp_path)
 
 def test_quarantine_divides_the_raw_trips(spark, odd_dir, tmp_path):
     rejected = rejections.quarantine_trips(spark, odd_dir, str(tmp_path))
-    accepted = pq.read_table(tmp_path / "accepted_trips")
-    assert accepted.column_names == TRIPS.names
-    assert pq.read_table(tmp_path / "rejected_trips").column_names == [*TRIPS.names, "reason"]
+    accepted, set_aside = (
+        pq.read_table(tmp_path / f"judged_trips/verdict={verdict}", partitioning=None)
+        for verdict in ("accepted", "rejected")
+    )
+    assert accepted.column_names == set_aside.column_names == [*TRIPS.names, "reason"]
+    assert (accepted["reason"].null_count, set_aside["reason"].null_count) == (len(accepted), 0)
     assert_rows(accepted.select(["trip_id"]), query(odd_dir, "SELECT trip_id FROM cleaned"))
     assert [(len(accepted) + rejected.count(),)] == query(odd_dir, "SELECT count(*) FROM trips")
