@@ -103,7 +103,8 @@ def test_block_skipping_keeps_just_the_pairs_that_size_and_position_allow(postin
         if lists[entry] == lists[probe] and needed <= size[entry] and is_early:
             expected.append((probe, entry))
     found = candidates.skip_blocks(lists, size, rest, similarity)
-    assert sorted(pair for slab in found for pair in zip(*slab[:2], strict=True)) == sorted(expected)
+    pairs = [pair for slab in found for pair in zip(*slab[:2], strict=True)]
+    assert sorted(pairs) == sorted(expected)
 
 
 SETS = st.lists(st.sets(st.integers(0, 12), min_size=1), max_size=6)

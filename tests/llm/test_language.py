@@ -48,10 +48,8 @@ def plain_cross_entropy(training, text):
 
 def test_cross_entropies_are_those_of_the_textbook_formula(models):
     texts = [prose(900, 12, "de"), "Thing, 漢字 & QUEción!"]
-    expected = [
-        [plain_cross_entropy([t for t, of in TRAINING if of == name], text) for name in models.models]
-        for text in texts
-    ]
+    learned = [[text for text, lang in TRAINING if lang == name] for name in models.models]
+    expected = [[plain_cross_entropy(training, text) for training in learned] for text in texts]
     assert list(models.models) == ["de", "en", "es"]
     assert models.cross_entropies(pa.array(texts))[0] == pytest.approx(np.array(expected))
 

@@ -34,7 +34,7 @@ def test_a_line_in_three_documents_stays_only_in_the_last(spark):
 def test_rows_that_share_or_lack_an_id_add_no_holder(spark):
     other = "Held by only two documents"
     both = f"{NOTICE}\n{other}"
-    records = [(1, both), (1, both), (1, f"{other}\n{NOTICE}"), (None, both), (2, both), (3, NOTICE)]
+    records = [*[(1, both)] * 2, (1, f"{other}\n{NOTICE}"), (None, both), (2, both), (3, NOTICE)]
     rows = with_clashes(table(spark, "doc_id long, text string", records), "n_lines", "lines")
     kept = drop_repeated_lines(rows).select("doc_id", "kept_text", "lines")
     assert_rows(kept, [*((n, other, "mine") for n in (1, 1, 1, None, 2)), (3, NOTICE, "mine")])

@@ -10,7 +10,16 @@ from kerbline.errors import InputError
 from kerbline.llm.piece_codec import Decoder, Encoder, decode_texts, encode_and_check
 from kerbline.llm.pieces import PieceVocabulary, load_vocabulary
 from kerbline.llm.token_counts import TokenCounter, count_tokens
-from tests.llm.texts import ODD_TEXTS, SYLLABLES, documents, junk, prose, table, values, with_clashes
+from tests.llm.texts import (
+    ODD_TEXTS,
+    SYLLABLES,
+    documents,
+    junk,
+    prose,
+    table,
+    values,
+    with_clashes,
+)
 from tests.support import assert_rows
 
 UNIGRAM, BYTE_PAIR, WORD = 1, 2, 3
@@ -31,7 +40,8 @@ def model_file(scores, kind):
         return bytes([number << 3 | 2, len(content)]) + content
 
     pieces = [field(1, b"<unk>") + b"\x18\x02"]
-    pieces += [field(1, text.encode()) + b"\x15" + struct.pack("<f", n) for text, n in scores.items()]
+    for text, score in scores.items():
+        pieces.append(field(1, text.encode()) + b"\x15" + struct.pack("<f", score))
     settings = field(2, bytes([0x18, kind])) + field(3, field(1, b"identity") + b"\x20\x00")
     return b"".join(field(1, piece) for piece in pieces) + settings
 
