@@ -28,8 +28,8 @@ def learn_street_speeds(
 ) -> DataFrame:
     """Save the measured driving speed per street segment, hour and weather as ``street_speeds``.
 
-    ``speed_kmh`` is the kilometres of the segment's ``passages`` over their hours. Passages that are
-    far too slow or fast per metre, such as long waits, do not count.
+    ``speed_kmh`` is the kilometres of the segment's ``passages`` over their hours. Passages that
+    are far too slow or fast per metre, such as long waits, do not count.
     """
     speed = (F.col("km") / F.col("hours")).alias("speed_kmh")
     totals = add_up_passages(_passages(spark, data_dir))

@@ -36,7 +36,8 @@ past AS (
     SELECT trace_id FROM passages GROUP BY trace_id
     QUALIFY row_number() OVER (ORDER BY min(passed_at), trace_id) <= count(*) OVER () * 4 // 5),
 kept AS (SELECT * FROM passages SEMI JOIN past USING (trace_id) {_USUAL}),
-by_moment AS (SELECT src, dst, hour_of_day, condition, {_SPEED} AS at_moment FROM kept GROUP BY ALL),
+by_moment AS (
+    SELECT src, dst, hour_of_day, condition, {_SPEED} AS at_moment FROM kept GROUP BY ALL),
 by_edge AS (SELECT src, dst, {_SPEED} AS of_edge FROM kept GROUP BY ALL),
 later AS (
     SELECT *, (SELECT {_SPEED} FROM kept) AS overall FROM passages ANTI JOIN past USING (trace_id))

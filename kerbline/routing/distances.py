@@ -28,7 +28,7 @@ def distances_from(
 ) -> DataFrame:
     """The least ``cost`` from each distinct ``area`` and ``source`` to every ``node`` in reach.
 
-    If ``targets`` lists an ``area`` and ``node`` per row, the tasks search for and report no others.
+    If ``targets`` lists an ``area`` and ``node`` per row, tasks search for and report no others.
     """
     searches = sources.select("area", "source", F.lit(None).cast("long").alias("goal"))
 

@@ -114,7 +114,9 @@ def test_many_batches_leave_few_folders_to_read_and_to_keep(spark, table, monkey
     writer.merge(counts(spark, a1=0, b1=0), first_letter(), lambda rows: rows.limit(0))
     for batch in range(1, 28):
         writer.append(counts(spark, z=batch), batch, sort_by=["n"] * (batch % 2))
-        assert len(writer.parts()) <= 6 and len(writer.unused_folders()) <= 6
+        assert len(writer.parts()) <= 6
+        # Each of the two kept versions retires at most three folders, and one is not the writer's.
+        assert len(writer.unused_folders()) <= 2 * 3 + 1
     assert len(writer.parts()) == 1 and of_earlier_run.exists()
     assert_rows(writer.read(), (("z", batch) for batch in range(1, 28)))
 

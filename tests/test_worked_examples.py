@@ -89,7 +89,7 @@ def test_repeats_point_to_the_lowest_id(run):
 
 
 def test_the_chain_from_zones_to_places(run):
-    aliases = [("Dock", "Pier"), ("Dock", "Pier"), ("Dock", "Lost"), ("Dock", None), ("dock", "Pier")]
+    aliases = [*[("Dock", "Pier")] * 2, ("Dock", "Lost"), ("Dock", None), ("dock", "Pier")]
     coverage = run(
         quality.alias_coverage,
         trips=[trip(n, pickup_zone_id=zone_id) for n, zone_id in enumerate([1, 2, 3, 4])],
@@ -97,7 +97,8 @@ def test_the_chain_from_zones_to_places(run):
         zone_aliases=[{"zone_name": name, "place": spot} for name, spot in aliases],
         gazetteer=[place(1, "pier ", 40.0, -74.0), place(2, "Lost", None, None)],
     )
-    assert_rows(coverage, [("Dock", 2, 4, 2, 1, 2), ("dock", 0, 1, 1, 1, 0), ("Hill", 1, 0, 0, 0, 1)])
+    expected = [("Dock", 2, 4, 2, 1, 2), ("dock", 0, 1, 1, 1, 0), ("Hill", 1, 0, 0, 0, 1)]
+    assert_rows(coverage, expected)
 
 
 def test_an_hour_with_weather_or_without_trips_ends_a_gap(run):
@@ -140,7 +141,7 @@ def test_both_ends_of_a_trip_count_in_their_own_hour(run):
     trips = [trip(1, "2025-01-10 10:30"), trip(2, pickup_zone_id=None, dropoff_zone_id=1)]
     assert_rows(
         run(travel.hourly_zone_demand, trips=trips, **lookups()),
-        [(1, at("2025-01-10 10:00"), 1, 1, 4.0, 0.0), (2, at("2025-01-10 11:00"), 0, 1, None, None)],
+        [(1, at("2025-01-10 10"), 1, 1, 4.0, 0.0), (2, at("2025-01-10 11"), 0, 1, None, None)],
     )
 
 
