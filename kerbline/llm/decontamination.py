@@ -38,10 +38,11 @@ class LeakRule:
     its end; a shorter item is one passage. A passage leaks if a document holds it with at most
     ``edit_percent`` edits per hundred characters. Items below ``min_chars`` would match by chance
     and are not searched for. ``gram`` only tunes the filter, and does not change what is found.
+    The default passage is about thirteen words.
     """
 
-    passage_chars: int = 100
-    stride: int = 25
+    passage_chars: int = 75
+    stride: int = 10
     edit_percent: int = 10
     min_chars: int = 32
     gram: int = 8
