@@ -9,5 +9,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from kerbline import errors
+
 # Send the task functions along with the job, so that executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
