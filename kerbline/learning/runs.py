@@ -94,6 +94,8 @@ def _fit_at_once(
     model = train.fit(settings)
     splits = {"train": train.vectors, "test": train.encoder.transform(test)}
     curves = {split: rmse_by_round(model, rows) for split, rows in splits.items()}
+    if not curves[settings.monitor]:
+        raise InputError(f"there are no {settings.monitor} rows to watch")
     *_, stop = until_stop(curves[settings.monitor], settings.patience)
     if (kept := stop.iteration + 1) < settings.rounds:
         model = train.model_of(model.stages[-1].trees[:kept], settings)
@@ -104,7 +106,7 @@ def _fit_by_round(
     train: TrainingSet,
     test: DataFrame,
     settings: Settings,
-    publish: Callable[[Report], None] | None,
+    publish: Callable[[Report], None],
     report_every: int,
 ) -> tuple[PipelineModel, dict[str, list[float]], Progress]:
     if test.isEmpty():
@@ -121,8 +123,7 @@ def _fit_by_round(
             best = stop.best_iteration, stop.best_score
             report = Report(stop.iteration, rmse["train"], rmse["test"], *best, len(trees), is_last)
             log.info("%s", report)
-            if publish:
-                publish(report)
+            publish(report)
     return train.model_of(trees, settings), curves, stop
 
 
@@ -136,13 +137,12 @@ def run_training(
 ) -> Run:
     """Fit on ``train``, measure both splits after every tree, and keep the trees up to the stop.
 
-    If the test error is watched, or ``publish`` asks for progress, the trees are fitted one at a
-    time and none after the stop. The first, the last and every ``report_every``-th round are then
-    logged and published before the next is begun. Otherwise all trees are fitted at once, which is
-    quicker, since the training error hardly ever stalls.
+    With ``publish``, the trees are fitted one at a time and none after the stop. The first, the
+    last and every ``report_every``-th round are logged and published before the next is begun.
+    Without, all trees are fitted at once and then cut, which takes half the passes per tree.
     """
     log.info("fitting up to %d trees to %d rows", settings.rounds, train.count)
-    if publish or settings.monitor == "test":
+    if publish:
         model, curves, stop = _fit_by_round(train, test, settings, publish, report_every)
     else:
         model, curves, stop = _fit_at_once(train, test, settings)

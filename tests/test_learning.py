@@ -96,7 +96,7 @@ def test_the_gains_of_the_splits_add_up_to_the_fall_in_squared_error(spark, mode
 
 def test_fitting_round_by_round_gives_the_same_model(spark, training_set, model, monkeypatch):
     monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 4)
-    run = run_training(training_set, trips(spark), replace(SMALL, monitor="test"), "trial")
+    run = run_training(training_set, trips(spark), SMALL, "trial", publish=lambda report: None)
     assert_rows(predict(run.model, trips(spark)), rows_of(predict(model, trips(spark))))
     assert run.train_rmse == pytest.approx(boosting.rmse_by_round(model, training_set.vectors))
 
