@@ -7,7 +7,7 @@ from kerbline.llm.frames import column, packed, text_of
 from kerbline.llm.jaccard.candidates import candidate_families, index_entries
 from kerbline.llm.jaccard.components import component_roots
 from kerbline.llm.jaccard.links import find_links
-from kerbline.llm.jaccard.shingles import Similarity, with_prefixes, with_shingles
+from kerbline.llm.jaccard.shingles import Similarity, with_prefixes
 from kerbline.operators.skew import count_per_key, join_spread
 from kerbline.session import changed_settings
 from kerbline.storage import materialize
@@ -15,6 +15,7 @@ from kerbline.storage import materialize
 # Every step ends in a stored table, so its shuffle files can go as soon as it is done.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _ROW = ["id", "variant"]
+_MAX_BITMAP_WORDS = 1 << 22
 
 
 def similarity_classes(
@@ -54,10 +55,9 @@ def similarity_classes(
         entries = materialize(index_entries(prefixes, similarity), replaces=prefixes)
 
         visits = _visits(entries, materialize(candidate_families(entries, similarity)))
-        visits = visits.join(sets.select(*_ROW, F.col("n_rows").alias("copies")), "id")
-        visitors = texts.join(materialize(visits), _ROW).dropDuplicates([*_ROW, "home"])
-        visitors = materialize(with_shingles(visitors, similarity), replaces=entries)
-        links = find_links(visitors, similarity, count_links)
+        visitors = visits.join(sets.select(*_ROW, F.col("n_rows").alias("copies")), "id")
+        visitors = materialize(visitors, replaces=entries)
+        links = find_links(visitors, _texts_of(visitors, texts), similarity, count_links)
         sets = sets.join(component_roots(links), "id", "left")
 
     results = [F.coalesce("root", "id").alias("lowest")]
@@ -98,3 +98,17 @@ def _visits(entries: DataFrame, candidates: DataFrame) -> DataFrame:
     homes = families.where("n_rows > 1").select("family").union(candidates.select("home"))
     pairs = candidates.union(homes.distinct().select(F.col("family").alias("home"), "family"))
     return join_spread(members, pairs, ["family"], ["id"], counts=families)
+
+
+def _texts_of(visitors: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each visitor's ``id``, stored.
+
+    A bitmap of the hashed ids, of bounded size, drops most other texts before they are shuffled.
+    """
+    n_words = min(visitors.count() // 2 + 1, _MAX_BITMAP_WORDS)
+    word = F.pmod(F.shiftright(F.xxhash64("id"), 6), n_words)
+    bit = F.expr("shiftleft(1L, int(xxhash64(id) & 63))")
+    bitmap = visitors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    likely = texts.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    wanted = likely.where(bit.bitwiseAND(F.col("bits")) != 0).join(visitors, _ROW, "left_semi")
+    return materialize(wanted.dropDuplicates(_ROW).select("id", "text"))

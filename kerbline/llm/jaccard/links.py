@@ -6,6 +6,7 @@ shingles in which the two differ. A tile returns one row per linked set, never t
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import bounds_of, expand_ranges, factorize, from_lists, owners_of, run_sums
-from kerbline.llm.jaccard.shingles import Similarity
+from kerbline.llm.jaccard.shingles import Similarity, shingle_sets
 from kerbline.operators.skew import count_per_key, join_spread
 from kerbline.storage import materialize
 
@@ -23,30 +24,34 @@ TILE_WEIGHT = 1 << 19
 _SET_WEIGHT = 512
 
 
-def find_links(visitors: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+def find_links(
+    visitors: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
     """Rows of ``id``, a ``root`` that it is connected with, and a part of its ``n_links``.
 
     ``visitors`` has each set once per ``home`` that it must be compared with, its own ``family``
-    included. Unless every link is to be counted, a family too large for one tile first compares
-    one central set with all its guests. The sets linked with that one are connected already, and
-    are not compared with each other; so the work on a huge group of near copies stays linear.
+    included; its text joins it only when its tiles are known. Unless every link is to be counted, a
+    family too large for one tile first compares one central set with all its guests. The sets
+    linked with that one are connected already, and are not compared with each other; so the work on
+    a huge group of near copies stays linear.
     """
+    compare = partial(_compare, texts, similarity)
     at_home = F.col("family") == F.col("home")
     visitors = visitors.withColumn("at_home", at_home)
     central = F.max_by("id", F.struct(F.col("rest") / F.col("size"), "id")).alias("id")
     homes = visitors.where(at_home).groupBy("home").agg(central, _n_tiles(at_home).alias("tiles"))
     pivots = homes.where("tiles > 1").select("home", "id")
     if count_links or pivots.isEmpty():
-        return materialize(_compare(visitors, similarity, (at_home, F.lit(True))))
+        return compare(visitors, (at_home, F.lit(True)))
 
     def marked(sets: DataFrame) -> DataFrame:
-        marks = materialize(sets.select("home", "id", F.lit(True).alias("mark")).distinct())
-        return visitors.join(marks, ["home", "id"], "left")
+        marks = sets.select("home", "id", F.lit(True).alias("mark")).distinct()
+        return materialize(visitors.join(marks, ["home", "id"], "left"))
 
     is_marked = F.col("mark").isNotNull()
-    by_pivot = materialize(_compare(marked(pivots), similarity, (is_marked, F.lit(True))))
+    by_pivot = compare(marked(pivots), (is_marked, F.lit(True)))
     still_open = (at_home, ~is_marked), (at_home & ~is_marked, ~at_home & is_marked)
-    return by_pivot.union(materialize(_compare(marked(by_pivot), similarity, *still_open)))
+    return by_pivot.union(compare(marked(by_pivot), *still_open))
 
 
 def _n_tiles(is_counted: Column) -> Column:
@@ -54,7 +59,7 @@ def _n_tiles(is_counted: Column) -> Column:
 
 
 def _compare(
-    visitors: DataFrame, similarity: Similarity, *meetings: tuple[Column, Column]
+    texts: DataFrame, similarity: Similarity, visitors: DataFrame, *meetings: tuple[Column, Column]
 ) -> DataFrame:
     """Per home and meeting, compare the sets that pass its first test with those of its second."""
     roles = [
@@ -74,20 +79,21 @@ def _compare(
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(similarity, tile)
 
-    return (
+    tile = [*keys, "row", "column"]
+    seats = materialize(
         join_spread(cast, grids, keys, ["id"], counts=grids)
         .withColumn("row", places(is_host, "rows"))
         .withColumn("column", places(~is_host, "columns"))
-        .select(*keys, "row", "column", "id", "copies", "is_host", "at_home", "shingles")
-        .groupBy(*keys, "row", "column")
-        .applyInArrow(link_tile, "home long, id long, root long, n_links long")
+        .select(*tile, "id", "copies", "is_host", "at_home")
     )
+    tiles = join_spread(seats, texts, ["id"], tile).groupBy(tile)
+    return materialize(tiles.applyInArrow(link_tile, "home long, id long, root long, n_links long"))
 
 
 def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    ids, member = np.unique(tile["id"].to_numpy(), return_inverse=True)
+    ids, first, member = np.unique(tile["id"].to_numpy(), return_index=True, return_inverse=True)
     copies, is_host, at_home = (tile[name].to_numpy() for name in ("copies", "is_host", "at_home"))
-    sets = tile["shingles"].combine_chunks()
+    sets = shingle_sets(tile["text"].combine_chunks().take(first), similarity.words).take(member)
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
     roots, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)

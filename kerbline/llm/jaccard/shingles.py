@@ -62,13 +62,9 @@ def shingle_hashes(texts: pa.Array, width: int) -> list[np.ndarray]:
     ]
 
 
-def with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Replace the column ``text`` by its set, ``shingles``."""
-
-    def shingle(block: pa.Array) -> list[pa.Array]:
-        return [_to_column(list(map(sorted_distinct, shingle_hashes(block, similarity.words))))]
-
-    return with_text_results(texts, "text", "shingles array<bigint>", shingle).drop("text")
+def shingle_sets(texts: pa.Array, width: int) -> pa.ListArray:
+    """The different :func:`shingle_hashes` of each text."""
+    return _to_column([sorted_distinct(hashes) for hashes in shingle_hashes(texts, width)])
 
 
 def with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
