@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from kerbline.llm.arrays import slabs
 
+Compute = Callable[[pa.Array], Sequence]
+
 _BLOCK_BYTES = 1 << 20
 _BYTES_PER_ROW = 256
 
@@ -31,37 +33,48 @@ def packed(rows: DataFrame, *replaced: str) -> Column:
     return F.struct(*kept).alias("row")
 
 
-def text_blocks(texts: pa.Array) -> Iterator[slice]:
-    """Slices of whole texts, of about a megabyte each, so that a task's memory stays small."""
-    return slabs(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, _BLOCK_BYTES)
+def text_blocks(texts: pa.Array, block_bytes: int = _BLOCK_BYTES) -> Iterator[slice]:
+    """Slices of whole texts, of about ``block_bytes`` each, which keep a task's memory small."""
+    return slabs(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW, block_bytes)
 
 
-def row_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def row_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = _BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The rows of the batches in :func:`text_blocks` of their column ``text``."""
-    return (batch[block] for batch in batches for block in text_blocks(batch["text"]))
+    return (batch[block] for batch in batches for block in text_blocks(batch["text"], block_bytes))
 
 
-def with_text_results(
-    rows: DataFrame, text_col: str, results: str, compute: Callable[[pa.Array], Sequence]
-) -> DataFrame:
-    """Add the columns ``results``, given as DDL, which ``compute`` derives from a block of texts.
+def text_results(
+    text_col: str, results: str, compute: Compute, block_bytes: int = _BLOCK_BYTES
+) -> Column:
+    """A struct of the ``results``, given as DDL, which ``compute`` derives from a block of texts.
 
     Only the texts go to Python, and nothing is shuffled.
     """
     schema = StructType.fromDDL(results)
     fields = list(to_arrow_schema(schema))
 
+    def of_block(texts: pa.Array) -> pa.Array:
+        found = zip(compute(texts), fields, strict=True)
+        arrays = [pa.array(values, field.type) for values, field in found]
+        return pa.StructArray.from_arrays(arrays, fields=fields)
+
     @F.arrow_udf(schema)
-    def text_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for block in text_blocks(texts):
-                found = zip(compute(texts[block]), fields, strict=True)
-                arrays = [pa.array(values, field.type) for values, field in found]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+    def of_batch(texts: pa.Array) -> pa.Array:
+        blocks = text_blocks(texts, block_bytes)
+        return pa.concat_arrays([of_block(texts[block]) for block in blocks])
 
     # Otherwise Spark would compute the results again for every filter on them.
-    once = text_results.asNondeterministic()
-    both = rows.select(packed(rows, *schema.names), once(text_of(text_col)).alias("results"))
+    return of_batch.asNondeterministic()(text_of(text_col))
+
+
+def with_text_results(
+    rows: DataFrame, text_col: str, results: str, compute: Compute, block_bytes: int = _BLOCK_BYTES
+) -> DataFrame:
+    """Add each of the :func:`text_results` as a column."""
+    found = text_results(text_col, results, compute, block_bytes).alias("results")
+    both = rows.select(packed(rows, *StructType.fromDDL(results).names), found)
     return both.select("row.*", "results.*")
 
 

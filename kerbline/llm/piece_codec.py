@@ -1,24 +1,20 @@
 """SentencePiece encoding by a batched Viterbi search, and decoding."""
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import batched, pairwise
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import HASH_BASE, bounds_of, expand_ranges, look_up, slabs, to_lists
-from kerbline.llm.frames import column, packed, with_text_results
-from kerbline.llm.pieces import WORD_START, AllowedSteps, PieceVocabulary, remembered
+from kerbline.llm.arrays import HASH_BASE, bounds_of, factorize, look_up, slabs, to_lists
+from kerbline.llm.frames import column, with_text_results
+from kerbline.llm.pieces import BLOCK_BYTES, WORD_START, PieceVocabulary
+from kerbline.llm.viterbi import NO_PIECE, Viterbi
 
 UNKNOWN_TEXT = " ⁇ "
-_CHARS_AT_ONCE = 1 << 17
-_TOKENS_AT_ONCE = 1 << 19
-# What a substring is if not a piece: the beginning of one, or not even that.
-_PREFIX, _NOTHING = -1, -2
+_TOKENS_AT_ONCE = 1 << 17
+# A substring that is not even the beginning of a piece.
+_DEAD_END = -2
 
 
 def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text") -> DataFrame:
@@ -27,7 +23,8 @@ def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "
     A null or empty text gives an empty array. Of equally good paths, the one with the longest last
     piece wins. Each row stands alone.
     """
-    return with_text_results(docs, text_col, "token_ids array<int>", Encoder(vocabulary).encode)
+    encoder = Encoder(vocabulary)
+    return with_text_results(docs, text_col, "token_ids array<int>", encoder.encode, BLOCK_BYTES)
 
 
 def decode_texts(
@@ -42,10 +39,8 @@ def decode_texts(
     decoder = Decoder(vocabulary)
 
     @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            for block in slabs(ids.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE):
-                yield decoder.decode(ids[block])
+    def decoded(ids: pa.Array) -> pa.Array:
+        return decoder.decode(ids)
 
     return rows.withColumn("decoded_text", decoded(column(ids_col)))
 
@@ -57,31 +52,27 @@ def encode_and_check(
 
     A null text counts as empty.
     """
-    text = F.coalesce(column(text_col), F.lit("")).alias("text")
-    rows = docs.select(packed(docs, "token_ids", "n_tokens", "round_trip"), text)
-    return decode_texts(encode_texts(rows, vocabulary), vocabulary).select(
-        "row.*",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded_text") == F.col("text")).alias("round_trip"),
-    )
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        (ids,) = encoder.encode(texts)
+        return [ids, ids.value_lengths(), pc.equal(decoder.decode(ids), texts)]
+
+    results = "token_ids array<int>, n_tokens long, round_trip boolean"
+    return with_text_results(docs, text_col, results, there_and_back, BLOCK_BYTES)
 
 
 class Encoder:
-    """Finds the best pieces for many words of one length at once."""
+    """Substring hashes probe the sorted piece keys, and backpointers lead along the best path."""
 
     def __init__(self, vocabulary: PieceVocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._allowed = AllowedSteps(vocabulary)
-        self._known: dict[bytes, bytes] = {}
-        self._longest = max(map(len, vocabulary.pieces.values()))
-        self._scores = np.array([*vocabulary.scores, -np.inf, -np.inf])
+        self._vocabulary, self._viterbi = vocabulary, Viterbi(vocabulary)
         piece_of = {}
         for piece, text in vocabulary.pieces.items():
             key = 0
             for char in text:
                 key = (key * HASH_BASE + ord(char) + 1) % (1 << 64)
-                piece_of.setdefault(key, _PREFIX)
+                piece_of.setdefault(key, NO_PIECE)
             piece_of[key] = piece
         self._keys = np.array(sorted(piece_of), np.uint64)
         self._pieces = np.array([piece_of[key] for key in self._keys.tolist()], np.int32)
@@ -89,72 +80,43 @@ class Encoder:
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         """The piece ids of each text, as a list of one column."""
         words = self._vocabulary.split(texts)
-        encoded = remembered(self._known, words.distinct, self._encode_words)
-        bounds = bounds_of([len(ids) // 4 for ids in encoded])
-        starts, ends = bounds[:-1][words.codes], bounds[1:][words.codes]
-        ids = np.frombuffer(b"".join(encoded), np.int32)[expand_ranges(starts, ends)[1]]
-        return [to_lists(ids, bounds_of(ends - starts)[words.bounds])]
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, packed as 32-bit integers."""
-        encoded, by_length = {}, defaultdict(list)
-        for word in words:
-            if chr(int.from_bytes(word[:4], "little")) in self._vocabulary.characters:
-                by_length[len(word) // 4].append(word)
-            else:
-                ids = self._vocabulary.fallback(word.decode("utf-32-le"))
-                encoded[word] = np.array(ids, np.int32).tobytes()
-        for length, equally_long in by_length.items():
-            for batch in batched(equally_long, _CHARS_AT_ONCE // length + 1):
-                points = np.frombuffer(b"".join(batch), np.uint32).reshape(-1, length)
-                ids, counts = self._best_paths(self._lattice(points))
-                packed, bounds = ids.tobytes(), (4 * bounds_of(counts)).tolist()
-                encoded.update(zip(batch, (packed[a:b] for a, b in pairwise(bounds)), strict=True))
-        return [encoded[word] for word in words]
+        fallbacks = dict(self._vocabulary.fallbacks(words.distinct))
+        places = [np.array(list(fallbacks), np.int64)]
+        encoded = [pa.array(fallbacks.values(), pa.list_(pa.int32()))]
+        for batch, points in self._vocabulary.equally_long(words.distinct):
+            places.append(batch)
+            encoded.append(self._best_paths(self._lattice(points)))
+        by_word = pa.concat_arrays(encoded).take(np.argsort(np.concatenate(places)))
+        in_texts = by_word.take(words.codes)
+        return [to_lists(in_texts.flatten(), in_texts.offsets.to_numpy()[words.bounds])]
 
     def _lattice(self, points: np.ndarray) -> np.ndarray:
-        """The piece for each last character, word and length, longest first; negative if none.
-
-        Substrings grow by one character per pass, as long as they are the beginning of a piece.
-        """
+        """Substrings grow by one character per pass, as long as they are the start of a piece."""
         n_words, length = points.shape
-        depth = min(length, self._longest)
-        lattice = np.full((length, n_words, depth), _NOTHING, np.int32)
+        lattice = self._viterbi.empty_lattice(n_words, length)
         word, end = np.divmod(np.arange(points.size), length)
         hashes = np.zeros(points.size, np.uint64)
-        for size in range(1, depth + 1):
+        for size in range(1, lattice.shape[2] + 1):
             hashes = hashes * HASH_BASE + points[word, end] + 1
-            lattice[end, word, -size] = found = look_up(self._keys, self._pieces, hashes, _NOTHING)
-            growing = np.flatnonzero((found != _NOTHING) & (end < length - 1))
+            distinct, codes = factorize(hashes)
+            found = look_up(self._keys, self._pieces, distinct, _DEAD_END)[codes]
+            lattice[end, word, -size] = np.maximum(found, NO_PIECE)
+            growing = np.flatnonzero((found != _DEAD_END) & (end < length - 1))
             word, end, hashes = word[growing], end[growing] + 1, hashes[growing]
         return lattice
 
-    def _best_paths(self, lattice: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of all words, one word after the other, and how many each word has."""
-        length, n_words, depth = lattice.shape
-        words = np.arange(n_words)
-        # Column depth - 1 is the start of the word. Those before it cannot be reached.
-        best = np.full((n_words, depth + length), -np.inf)
-        best[:, depth - 1] = 0
-        last = np.full(best.shape, self._vocabulary.unknown, np.int64)
-        back = np.zeros(best.shape, np.int64)
-        for at, pieces in enumerate(lattice):
-            totals = best[:, at : at + depth] + self._scores[pieces]
-            if self._vocabulary.follows_merges:
-                word, step = np.nonzero(totals > -np.inf)
-                keys = last[word, at + step] * self._vocabulary.size + pieces[word, step]
-                barred = ~np.fromiter(map(self._allowed.__getitem__, keys.tolist()), bool)
-                totals[word[barred], step[barred]] = -np.inf
-            step = totals.argmax(axis=1)
-            best[:, at + depth], last[:, at + depth] = totals[words, step], pieces[words, step]
-            back[:, at + depth] = at + step
-        on_path = np.zeros(best.shape, bool)
-        ends = np.full(n_words, depth + length - 1)
-        while ends.max() >= depth:
-            on_path[words, ends] = True
-            ends = back[words, ends]
-        on_path[:, :depth] = False
-        return last[on_path].astype(np.int32), on_path.sum(axis=1)
+    def _best_paths(self, lattice: np.ndarray) -> pa.ListArray:
+        length, n_words, _ = lattice.shape
+        backpointers = np.fromiter(self._viterbi.best_steps(lattice), (np.int64, (n_words,)))
+        on_path = np.zeros((n_words, length), bool)
+        word, end = np.arange(n_words), np.full(n_words, length - 1)
+        while len(word):
+            on_path[word, end] = True
+            end = end - backpointers[end, word]
+            word, end = word[end >= 0], end[end >= 0]
+        word, end = np.nonzero(on_path)
+        pieces = lattice[end, word, -backpointers[end, word]]
+        return to_lists(pieces, bounds_of(on_path.sum(axis=1)))
 
 
 class Decoder:
@@ -176,6 +138,10 @@ class Decoder:
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
+        blocks = slabs(lists.value_lengths().fill_null(0).to_numpy(), _TOKENS_AT_ONCE)
+        return pa.concat_arrays([self._decode_block(lists[block]) for block in blocks])
+
+    def _decode_block(self, lists: pa.ListArray) -> pa.Array:
         bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(self._unknown).to_numpy().astype(np.int64)
         ids[(ids < 0) | (ids >= self._size)] = self._unknown

@@ -1,23 +1,19 @@
-"""The vocabulary of a SentencePiece model, and what counting and encoding with it have in common.
+"""The vocabulary of a SentencePiece model, and texts as the words that it encodes one by one."""
 
-Both search a word's lattice of pieces for the path with the best total score. For a unigram model
-that is the tokenizer's own rule. A byte-pair model merges greedily instead, but its result is the
-only path on which every two neighbours would stay as they are if they stood alone. Barring all
-other steps therefore makes the same search give exactly that tokenizer's pieces.
-"""
-
-import math
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from kerbline.errors import InputError, SetupError
-from kerbline.llm.arrays import bounds_of
+from kerbline.llm.arrays import bounds_of, starts_run
+from kerbline.llm.frames import text_blocks
 from kerbline.llm.text import Words, code_points
 from kerbline.storage import read_bytes
 
@@ -25,7 +21,9 @@ Segmentation = Literal["model", "unigram"]
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 WORD_START = "▁"
-_MAX_REMEMBERED = 1 << 18
+# Each different word is searched once per block, so blocks are large.
+BLOCK_BYTES = 1 << 24
+_CHARS_PER_BATCH = 1 << 16
 
 # Field numbers and enum values of the model file, a protocol buffer.
 _PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -67,9 +65,11 @@ class PieceVocabulary:
         self.byte_pieces = [piece for piece, kind in enumerate(kinds) if kind == _BYTE]
         self.hides_first_space = any(normalizer.get(n, 1) for n in (_ADDS_PREFIX, _SQUEEZES_SPACES))
         self.follows_merges = model_kind == _BYTE_PAIR and segmentation == "model"
+        self.longest = max(map(len, self.pieces.values()))
+        self.merges, self.merge_scores = self._merges()
 
         # Character 0 is any unknown one, and 1 any that only stands alone.
-        pairs = {pair for text in self.pieces.values() for pair in zip(text, text[1:])}
+        pairs = {pair for text in self.pieces.values() for pair in pairwise(text)}
         joining = sorted({char for pair in pairs for char in pair})
         self._number = np.zeros(ord(max(self.characters)) + 2, np.int32)
         self._number[code_points("".join(self.characters))] = 1
@@ -84,6 +84,50 @@ class PieceVocabulary:
 
         A word has either only characters of the vocabulary, or none.
         """
+        blocks = [self._split_block(texts[block]) for block in text_blocks(texts)]
+        words = pa.concat_arrays([block.distinct for block in blocks]).dictionary_encode()
+        firsts = bounds_of([len(block.distinct) for block in blocks])
+        renumbered = zip(blocks, np.split(words.indices.to_numpy(), firsts[1:-1]), strict=True)
+        codes = np.concatenate([numbers[block.codes] for block, numbers in renumbered])
+        bounds = bounds_of(np.concatenate([np.diff(block.bounds) for block in blocks]))
+        return Words(words.dictionary, codes, bounds)
+
+    def equally_long(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of the words of known characters: their places, and their code points as rows."""
+        points, starts, lengths, is_known = self._lay_out(words)
+        by_length = np.flatnonzero(is_known)[np.argsort(lengths[is_known])]
+        for same in np.split(by_length, np.flatnonzero(starts_run(lengths[by_length])))[1:]:
+            length = lengths[same[0]]
+            for first in range(0, len(same), size := _CHARS_PER_BATCH // length + 1):
+                batch = same[first : first + size]
+                yield batch, points[starts[batch, None] + np.arange(length)]
+
+    def fallbacks(self, words: pa.Array) -> Iterator[tuple[int, list[int]]]:
+        """The place and pieces of each other word: its bytes if the model has such, or else one."""
+        *_, is_known = self._lay_out(words)
+        for word in np.flatnonzero(~is_known).tolist():
+            spelled = words[word].as_py().decode("utf-32-le").encode() if self.byte_pieces else b""
+            yield word, [self.byte_pieces[byte] for byte in spelled] or [self.unknown]
+
+    def _lay_out(self, words: pa.Array) -> tuple[np.ndarray, ...]:
+        lengths = pc.binary_length(words).to_numpy() // 4
+        starts = bounds_of(lengths)[:-1]
+        points = np.frombuffer(words.buffers()[2], np.uint32, lengths.sum())
+        return points, starts, lengths, self._number.take(points[starts], mode="clip") > 0
+
+    def _merges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys ``left * size + right`` of the pairs that spell a piece, and its score."""
+        piece_of = {text: piece for piece, text in self.pieces.items()}
+        scores = {
+            piece_of[text[:cut]] * self.size + piece_of[text[cut:]]: self.scores[piece]
+            for piece, text in self.pieces.items()
+            for cut in range(1, len(text))
+            if text[:cut] in piece_of and text[cut:] in piece_of
+        }
+        keys = sorted(scores)
+        return np.array(keys, np.int64), np.array([scores[key] for key in keys])
+
+    def _split_block(self, texts: pa.Array) -> Words:
         normalized = [self.processor.normalize(text) for text in texts.to_pylist()]
         points = code_points("".join(normalized))
         text_bounds = bounds_of([len(text) for text in normalized])
@@ -96,12 +140,6 @@ class PieceVocabulary:
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
         return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
-    def fallback(self, word: str) -> list[int]:
-        """The pieces for unknown characters: their bytes if the model has such, or else one."""
-        if not self.byte_pieces:
-            return [self.unknown]
-        return [self.byte_pieces[byte] for byte in word.encode()]
-
 
 def load_vocabulary(
     spark: SparkSession, path: str | None = None, segmentation: Segmentation = "model"
@@ -114,74 +152,6 @@ def load_vocabulary(
     return PieceVocabulary(read_bytes(spark, path), segmentation)
 
 
-class AllowedSteps(dict[int, bool]):
-    """Whether piece ``right`` may follow ``left``, under the key ``left * size + right``.
-
-    At the start of a word, ``left`` is the unknown piece. Answers are worked out when first needed.
-    """
-
-    def __init__(self, vocabulary: PieceVocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._scores = {text: vocabulary.scores[piece] for piece, text in vocabulary.pieces.items()}
-        self._histories = {vocabulary.unknown: []}
-
-    def __missing__(self, key: int) -> bool:
-        if len(self) >= 2 * _MAX_REMEMBERED:
-            self.clear()
-        left, right = divmod(key, self._vocabulary.size)
-        self[key] = not self._vocabulary.follows_merges or self._stay_apart(left, right)
-        return self[key]
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Replay both pieces' merges, best first and leftmost on ties, watching their border."""
-        ours, theirs = self._history(left), self._history(right)
-        if not ours or not theirs:
-            return bool(theirs)
-        on_left = on_right = 0
-        while True:
-            (_, tail, left_score), (head, _, right_score) = ours[on_left], theirs[on_right]
-            across = self._scores.get(tail + head, -math.inf)
-            if across > left_score and across >= right_score:
-                return False
-            if left_score == right_score == -math.inf:
-                return True
-            if left_score >= right_score:
-                on_left += 1
-            else:
-                on_right += 1
-
-    def _history(self, piece: int) -> list[tuple[str, str, float]]:
-        """First part, last part and next merge's score as a piece forms; empty if it never does."""
-        if piece not in self._histories:
-            parts, history = list(self._vocabulary.pieces[piece]), []
-            while True:
-                merges = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-                best = max(merges, default=-math.inf)
-                history.append((parts[0], parts[-1], best))
-                if best == -math.inf:
-                    break
-                at = merges.index(best)
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._histories[piece] = history if len(parts) == 1 else []
-        return self._histories[piece]
-
-
-def remembered[T](
-    known: dict[bytes, T], words: pa.Array, compute: Callable[[list[bytes]], list[T]]
-) -> list[T]:
-    """The result for each word; ``compute`` gets those that the bounded cache ``known`` lacks."""
-    if len(known) >= _MAX_REMEMBERED:
-        known.clear()
-    wanted = words.to_numpy(zero_copy_only=False).tolist()
-    new = [word for word in wanted if word not in known]
-    known.update(zip(new, compute(new), strict=True))
-    results = [known[word] for word in wanted]
-    for word in new:
-        if len(word) > 256:
-            del known[word]
-    return results
-
-
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol buffer. The library does not show a model's settings."""
     at = 0

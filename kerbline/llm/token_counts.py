@@ -1,6 +1,6 @@
 """Counting a text's SentencePiece tokens without producing them."""
 
-import math
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from kerbline.llm.arrays import run_sums
 from kerbline.llm.frames import with_text_results
-from kerbline.llm.pieces import AllowedSteps, PieceVocabulary, remembered
+from kerbline.llm.pieces import BLOCK_BYTES, PieceVocabulary
+from kerbline.llm.viterbi import Viterbi
 
 
 def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text") -> DataFrame:
@@ -17,44 +18,41 @@ def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "
 
     A null or empty text has none. Each row stands alone.
     """
-    return with_text_results(docs, text_col, "n_tokens long", TokenCounter(vocabulary).count)
+    counter = TokenCounter(vocabulary)
+    return with_text_results(docs, text_col, "n_tokens long", counter.count, BLOCK_BYTES)
 
 
 class TokenCounter:
-    """A Viterbi search that keeps no path, only the best score and its number of pieces."""
+    """Aho-Corasick finds the pieces. The search keeps no path, only its number of pieces."""
 
     def __init__(self, vocabulary: PieceVocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._allowed = AllowedSteps(vocabulary)
-        self._known: dict[bytes, int] = {}
-        self._matcher = ahocorasick.Automaton()
+        self._vocabulary, self._viterbi = vocabulary, Viterbi(vocabulary)
+        self._sizes = np.zeros(vocabulary.size, np.int64)
+        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for piece, text in vocabulary.pieces.items():
-            self._matcher.add_word(text, (piece, len(text), vocabulary.scores[piece]))
+            self._matcher.add_word(text, piece)
+            self._sizes[piece] = len(text)
         self._matcher.make_automaton()
 
     def count(self, texts: pa.Array) -> list[np.ndarray]:
         """The number of pieces of each text, as a list of one column."""
         words = self._vocabulary.split(texts)
-        counts = remembered(self._known, words.distinct, self._count_words)
-        return [run_sums(np.array(counts, np.int64)[words.codes], words.bounds).astype(np.int64)]
-
-    def _count_words(self, words: list[bytes]) -> list[int]:
-        return [self._count_word(word.decode("utf-32-le")) for word in words]
-
-    def _count_word(self, word: str) -> int:
-        """Matches come by their end, longest first, and only a better score replaces another.
-
-        So a tie goes to the longest last piece, as it does in the tokenizer. The lists hold one
-        entry per character, and a last one, at index -1, for the start of the word.
-        """
-        vocabulary, allowed, size = self._vocabulary, self._allowed, self._vocabulary.size
-        if word[0] not in vocabulary.characters:
-            return len(vocabulary.fallback(word))
-        best = [-math.inf] * len(word) + [0.0]
-        counts, last = [0] * len(best), [vocabulary.unknown] * len(best)
-        for end, (piece, length, score) in self._matcher.iter(word):
-            before = end - length
-            total = best[before] + score
-            if total > best[end] and allowed[last[before] * size + piece]:
-                best[end], counts[end], last[end] = total, counts[before] + 1, piece
-        return counts[-2]
+        counts = np.zeros(len(words.distinct), np.int32)
+        for word, pieces in self._vocabulary.fallbacks(words.distinct):
+            counts[word] = len(pieces)
+        for batch, points in self._vocabulary.equally_long(words.distinct):
+            counts[batch] = self._count_batch(points)
+        return [run_sums(counts[words.codes], words.bounds).astype(np.int64)]
+
+    def _count_batch(self, points: np.ndarray) -> np.ndarray:
+        n_words, length = points.shape
+        matches = self._matcher.iter(points.tobytes().decode("utf-32-le"))
+        at, piece = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
+        (word, end), size = np.divmod(at, length), self._sizes[piece]
+        inside = np.flatnonzero(size <= end + 1)
+        lattice = self._viterbi.empty_lattice(n_words, length)
+        lattice[end[inside], word[inside], -size[inside]] = piece[inside]
+        counts, words = np.zeros((length + 1, n_words), np.int32), np.arange(n_words)
+        for reached, sizes in enumerate(self._viterbi.best_steps(lattice), 1):
+            counts[reached] = counts[reached - sizes, words] + 1
+        return counts[-1]

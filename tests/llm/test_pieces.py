@@ -63,6 +63,7 @@ def vocabulary(spark):
 
 def test_a_published_byte_pair_model(vocabulary):
     assert_same_as_library(vocabulary, [*TEXTS, "a▁b"])
+    assert_same_as_library(vocabulary, [""])
 
 
 def test_its_pieces_as_a_unigram_model(vocabulary):
