@@ -25,9 +25,10 @@ from kerbline.llm.frames import column, packed, row_blocks, text_of
 from kerbline.llm.text import Folded, fold_texts, is_letter_or_mark
 from kerbline.storage import materialize
 
+_BLOCK_BYTES = 1 << 18
 _HITS_AT_ONCE = 1 << 19
 _REGIONS_AT_ONCE = 1 << 13
-_COUNTER_BITS = 20
+_COUNTER_BITS = 19
 
 
 @dataclass(frozen=True)
@@ -215,7 +216,7 @@ class _PassageIndex:
 def _scan(
     item_ids: pa.Array, index: _PassageIndex, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in row_blocks(batches):
+    for block in row_blocks(batches, _BLOCK_BYTES):
         texts = _fold(block["text"])
         stretches = _merged([match for found in index.matches(texts) for match in found.tolist()])
         if stretches:
