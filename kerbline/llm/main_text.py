@@ -89,7 +89,7 @@ def main_text(html: str) -> str:
     return "\n".join(filter(None, lines))
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Element:
     """A node of the page. All counts but ``own_chars`` include what lies below it."""
 
@@ -139,12 +139,11 @@ class _Page(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])
         parent, given = self._open[-1], {name: value or "" for name, value in attrs}
-        names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
         element = _Element(
             tag,
             parent,
-            frozenset(word.lower() for word in _NAME_WORD.findall(names)),
-            is_hidden=parent.is_hidden or tag in _NOT_TEXT or _hides(given),
+            _names(given) if given else frozenset(),
+            is_hidden=parent.is_hidden or tag in _NOT_TEXT or (bool(given) and _hides(given)),
             in_link=parent.in_link or (tag == "a" and "href" in given),
             in_paragraph=parent.in_paragraph or tag in _PARAGRAPHS,
             in_article=parent.in_article or tag in ("article", "main"),
@@ -178,6 +177,11 @@ class _Page(HTMLParser):
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
 
+def _names(attributes: dict[str, str]) -> frozenset[str]:
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
+    return frozenset(map(str.lower, _NAME_WORD.findall(names)))
+
+
 def _hides(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes
