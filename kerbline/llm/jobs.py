@@ -19,7 +19,7 @@ from kerbline.llm.pieces import Segmentation, load_vocabulary
 from kerbline.llm.quality import MIN_GOOD_SCORE, fit_quality_model, score_quality
 from kerbline.llm.sharding import assign_shards, write_shards
 from kerbline.llm.token_counts import count_tokens
-from kerbline.llm.winnowing import with_fingerprints
+from kerbline.llm.winnowing import GRAM, WINDOW, with_fingerprints
 
 _RECORD_HEADER_BYTES = 16
 
@@ -108,7 +108,7 @@ def group_similar_documents(
 
 
 def fingerprint_documents(
-    spark: SparkSession, data_dir: str, gram: int = 16, window: int = 17
+    spark: SparkSession, data_dir: str, gram: int = GRAM, window: int = WINDOW
 ) -> DataFrame:
     """Winnow every document to its fingerprint: ``doc_id``, ``hashes`` and their ``positions``."""
     docs = read_corpus_table(spark, data_dir, "documents")

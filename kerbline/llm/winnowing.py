@@ -9,16 +9,23 @@ from pyspark.sql import functions as F
 
 from kerbline.errors import InputError
 from kerbline.llm.arrays import bounds_of, mix, starts_run, to_lists, window_hashes
-from kerbline.llm.frames import with_text_results
+from kerbline.llm.frames import packed, text_results
 from kerbline.llm.text import fold_texts
 
+GRAM, WINDOW = 16, 17
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 def with_fingerprints(
-    docs: DataFrame, gram: int = 16, window: int = 17, text_col: str = "text", prefix: str = ""
+    docs: DataFrame, gram: int = GRAM, window: int = WINDOW, text_col: str = "text"
 ) -> DataFrame:
-    """Add the arrays ``<prefix>hashes`` and ``<prefix>positions``: a text's fingerprint.
+    """Add the ``hashes`` and ``positions`` of each text's :func:`fingerprint`."""
+    found = fingerprint(text_col, gram, window).alias("found")
+    return docs.select(packed(docs, "hashes", "positions"), found).select("row.*", "found.*")
+
+
+def fingerprint(text_col: str, gram: int = GRAM, window: int = WINDOW) -> Column:
+    """A struct of the arrays ``hashes`` and ``positions``, which stand for the whole text.
 
     Of every ``window`` consecutive ``gram``-character hashes the smallest is chosen, the rightmost
     on ties. Two texts that share ``gram + window - 1`` characters therefore share a hash, and its
@@ -31,7 +38,7 @@ def with_fingerprints(
     if min(gram, window) < 1:
         raise InputError("gram and window must be at least 1")
 
-    def fingerprint(texts: pa.Array) -> list[pa.Array]:
+    def select(texts: pa.Array) -> list[pa.Array]:
         folded = fold_texts(texts, lambda char: not char.isspace())
         hashes, positions = [], []
         for text, (start, end) in enumerate(pairwise(folded.bounds.tolist())):
@@ -42,8 +49,7 @@ def with_fingerprints(
         bounds = bounds_of([len(chosen) for chosen in hashes])
         return [to_lists(np.concatenate(values), bounds) for values in (hashes, positions)]
 
-    results = f"{prefix}hashes array<bigint>, {prefix}positions array<int>"
-    return with_text_results(docs, text_col, results, fingerprint)
+    return text_results(text_col, "hashes array<bigint>, positions array<int>", select)
 
 
 def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
