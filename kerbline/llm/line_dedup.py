@@ -11,6 +11,7 @@ from kerbline.storage import materialize
 
 # Two 64-bit halves. With one, some of a trillion different lines would be taken for each other.
 _LINE_HASH = ("high", "low")
+_RESULTS = ("kept_text", "n_lines", "n_dropped")
 
 
 def drop_repeated_lines(
@@ -33,7 +34,7 @@ def drop_repeated_lines(
     """
     lines = F.split("text", "\n")
     rows = docs.select(
-        packed(docs, "kept_text", "n_lines", "n_dropped"),
+        packed(docs, *_RESULTS),
         column(id_col).alias("id"),
         F.xxhash64(column(text_col)).alias("variant"),
         text_of(text_col).alias("text"),
@@ -55,11 +56,12 @@ def drop_repeated_lines(
         rows.join(dropped, is_same_row, "left")
         .withColumn("lines", lines)
         .select(
-            "row.*",
+            "row",
             F.when(is_whole, F.col("text")).otherwise(reassembled).alias("kept_text"),
             F.size("lines").cast("long").alias("n_lines"),
             F.when(is_whole, 0).otherwise(F.size("positions")).cast("long").alias("n_dropped"),
         )
+        .select("row.*", *_RESULTS)
     )
 
 

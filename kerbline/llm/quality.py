@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import (
     factorize,
-    from_lists,
     mix,
     owners_of,
     run_sums,
