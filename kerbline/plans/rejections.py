@@ -52,15 +52,15 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the raw trips that cleaning rejects, with their reason, apart from those it accepts.
 
-    The tables are ``judged_trips/verdict=rejected`` and ``judged_trips/verdict=accepted``, whose
+    The tables are ``judged_trips/outcome=rejected`` and ``judged_trips/outcome=accepted``, whose
     reason is null. One pass writes both, and spares the shuffle of a join on the rejected ids.
     """
     path = f"{output_folder(spark, out_dir)}/judged_trips"
     trips, zones, weather = read_trip_inputs(spark, data_dir)
-    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("verdict")
-    judged = with_rejection_reason(trips, zones, weather).select(*trips.columns, "reason", verdict)
-    judged.write.parquet(path, mode="overwrite", partitionBy="verdict")
-    rejected = spark.read.schema(judged.schema).parquet(path).where("verdict = 'rejected'")
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome")
+    judged = with_rejection_reason(trips, zones, weather).select(*trips.columns, "reason", outcome)
+    judged.write.parquet(path, mode="overwrite", partitionBy="outcome")
+    rejected = spark.read.schema(judged.schema).parquet(path).where("outcome = 'rejected'")
     return rejected.select("trip_id", "file_month", "reason")
 
 

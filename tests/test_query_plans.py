@@ -73,7 +73,7 @@ def test_features_are_aggregated_before_they_become_rows(spark, data_dir):
 
 def test_rejected_trips_are_read_back_without_the_accepted_ones(spark, data_dir):
     plan = final_plan(rejections.quarantine_trips(spark, data_dir))
-    assert re.search(r"PartitionFilters: \[.*verdict#\d+ = rejected", plan) and "Join" not in plan
+    assert re.search(r"PartitionFilters: \[.*outcome#\d+ = rejected", plan) and "Join" not in plan
 
 
 def test_waypoints_become_rows_per_request_only_after_all_joins(spark, data_dir):

@@ -105,8 +105,8 @@ def test_saved_features_replace_earlier_ones(spark, data_dir, odd_dir, tmp_path)
 def test_quarantine_divides_the_raw_trips(spark, odd_dir, tmp_path):
     rejected = rejections.quarantine_trips(spark, odd_dir, str(tmp_path))
     accepted, set_aside = (
-        pq.read_table(tmp_path / f"judged_trips/verdict={verdict}", partitioning=None)
-        for verdict in ("accepted", "rejected")
+        pq.read_table(tmp_path / f"judged_trips/outcome={outcome}", partitioning=None)
+        for outcome in ("accepted", "rejected")
     )
     assert accepted.column_names == set_aside.column_names == [*TRIPS.names, "reason"]
     assert (accepted["reason"].null_count, set_aside["reason"].null_count) == (len(accepted), 0)
