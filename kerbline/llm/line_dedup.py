@@ -49,8 +49,8 @@ def drop_repeated_lines(
     )
     dropped = materialize(_dropped_positions(hashed, min_docs))
     is_same_row = F.col("id").eqNullSafe(F.col("of_id")) & (F.col("variant") == F.col("of_variant"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
-    reassembled = F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n")
+    # As the argument of a function the text is split once, even in a filter that Spark pushes down.
+    reassembled = F.get(F.transform(F.array("lines"), _without_dropped), 0)
     is_whole = F.col("positions").isNull()
     return (
         rows.join(dropped, is_same_row, "left")
@@ -65,6 +65,11 @@ def drop_repeated_lines(
     )
 
 
+def _without_dropped(lines: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "positions")
+    return F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n")
+
+
 def _ascii_lower(line: Column) -> Column:
     """``lower`` would change other letters too, but it is much faster where there are none."""
     is_ascii = F.octet_length(line) == F.length(line)

@@ -46,6 +46,7 @@ def test_a_hot_line_and_a_very_long_text_stay_inside_the_jvm(spark):
     emptied = ((n, "", 1, 1) for n in range(1, 600))
     long_one = (0, "\n".join(["kept"] * 50_000), 100_000, 50_000)
     assert_rows(kept, [long_one, *emptied, (600, NOTICE, 1, 0)])
+    assert_rows(kept.where("kept_text LIKE 'kept%'"), [long_one])
     assert not re.search("Python|Arrow|Pandas", final_plan(kept))
 
 
