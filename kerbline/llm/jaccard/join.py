@@ -110,5 +110,7 @@ def _texts_of(visitors: DataFrame, texts: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, int(xxhash64(id) & 63))")
     bitmap = visitors.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     likely = texts.withColumn("word", word).join(F.broadcast(bitmap), "word")
-    wanted = likely.where(bit.bitwiseAND(F.col("bits")) != 0).join(visitors, _ROW, "left_semi")
+    likely = likely.where(bit.bitwiseAND(F.col("bits")) != 0)
+    # Not a semi join, which Spark would move in front of the bitmap.
+    wanted = likely.join(visitors.select(_ROW).distinct(), _ROW)
     return materialize(wanted.dropDuplicates(_ROW).select("id", "text"))
