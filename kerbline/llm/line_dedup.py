@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.frames import column, packed, text_of
+from kerbline.llm.frames import column, text_of
 from kerbline.operators.skew import count_per_key, join_spread
 from kerbline.storage import materialize
 
@@ -32,12 +32,16 @@ def drop_repeated_lines(
     as one document, and each is returned. A row without an id counts as none, but loses repeated
     lines like any other.
     """
-    lines = F.split("text", "\n")
+    text = text_of("text")
+    lines = F.split(text, "\n")
+    given = [name for name in docs.columns if name.lower() not in _RESULTS]
+    # Renamed rather than packed, so that the text is shuffled once and unused columns not at all.
+    others = {name: f"other_{place}" for place, name in enumerate(given) if name != text_col}
     rows = docs.select(
-        packed(docs, *_RESULTS),
+        *(column(name).alias(safe_name) for name, safe_name in others.items()),
         column(id_col).alias("id"),
         F.xxhash64(column(text_col)).alias("variant"),
-        text_of(text_col).alias("text"),
+        column(text_col).alias("text"),
     )
     hashed = materialize(
         rows.select("id", "variant", F.posexplode(lines).alias("position", "line"))
@@ -56,12 +60,11 @@ def drop_repeated_lines(
         rows.join(dropped, is_same_row, "left")
         .withColumn("lines", lines)
         .select(
-            "row",
-            F.when(is_whole, F.col("text")).otherwise(reassembled).alias("kept_text"),
+            *(F.col(others.get(name, "text")).alias(name) for name in given),
+            F.when(is_whole, text).otherwise(reassembled).alias("kept_text"),
             F.size("lines").cast("long").alias("n_lines"),
             F.when(is_whole, 0).otherwise(F.size("positions")).cast("long").alias("n_dropped"),
         )
-        .select("row.*", *_RESULTS)
     )
 
 

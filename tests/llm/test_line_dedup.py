@@ -1,5 +1,6 @@
 import re
 
+from kerbline.llm.corpus import read_corpus_table
 from kerbline.llm.line_dedup import drop_repeated_lines
 from tests.llm.texts import documents, table, with_clashes
 from tests.support import assert_rows, final_plan
@@ -50,5 +51,20 @@ def test_a_hot_line_and_a_very_long_text_stay_inside_the_jvm(spark):
     assert not re.search("Python|Arrow|Pandas", final_plan(kept))
 
 
+def test_given_columns_come_back_unchanged_and_in_order(spark):
+    schema = "other_1 string, body string, text int, id long"
+    records = [("a", None, 7, 1), (None, NOTICE, None, 2)]
+    kept = drop_repeated_lines(table(spark, schema, records), id_col="id", text_col="body")
+    assert kept.columns == ["other_1", "body", "text", "id", *RESULTS[1:]]
+    assert_rows(kept, [(*records[0], "", 1, 0), (*records[1], NOTICE, 1, 0)])
+
+
+def test_a_shuffled_join_reads_no_unused_column(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = read_corpus_table(spark, data_dir, "documents")
+    plan = final_plan(drop_repeated_lines(docs).select(*RESULTS))
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
 def test_no_documents_give_no_rows(spark):
     assert_rows(drop_repeated_lines(documents(spark, [])), [])
