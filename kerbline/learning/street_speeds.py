@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from kerbline.errors import InputError
 from kerbline.functions.numbers import METRES_PER_MILE
 from kerbline.operators.balancing import look_up
+from kerbline.operators.skew import join_spread
 from kerbline.routing.network import GRAPH_COLUMNS, JOURNEY, MM_PER_METRE, length_mm
 from kerbline.routing.paths import k_shortest_paths, path_legs
 from kerbline.routing.street_map import StreetMap
-from kerbline.routing.tiles import cut_into_tiles
+from kerbline.routing.tiles import cut_into_tiles, layer_name
 from kerbline.storage import materialize
 
 MOMENT = ("hour_of_day", "condition")
@@ -96,23 +97,26 @@ def fastest_routes(street_map: StreetMap, speeds: StreetSpeeds, requests: DataFr
 
     ``requests`` names journeys and moments. Those without a path are left out.
     """
-    # Where no street has a speed of its own, the quickest path is the same at every moment, so
-    # one graph serves. Any other area gets a copy of its graph for each moment that is asked for.
-    observed = speeds.by_street.select("area").distinct().withColumn("observed", F.lit(True))
-    layer = F.struct("area", *(F.when(F.col("observed"), F.col(n)).alias(n) for n in MOMENT))
-    asked = materialize(look_up(requests, observed, "area").withColumn("layer", layer))
-    layers = materialize(asked.select("layer", "layer.*").distinct())
-
     # An edge costs the millimetres that would take as long at the general speed of the moment.
-    copies = street_map.segments.join(layers, "area")
-    edges = _with_effects(copies, speeds.by_street, speeds.by_street_moment)
-    edges = materialize(_layers_as_areas(edges).select(*GRAPH_COLUMNS, "effects"))
     cost = F.rint(length_mm() / F.exp("effects"))
-    graph = cut_into_tiles(edges, cost, street_map.options.tile_edges)
+    usual = _with_effects(street_map.segments, speeds.by_street)
+    usual = materialize(usual.select(*GRAPH_COLUMNS, "effects"))
+    changes = (
+        usual.join(speeds.by_street_moment, list(_SEGMENT))
+        .withColumn("effects", F.col("effects") + F.col("effect"))
+        .select(*_SEGMENT, layer_name(*MOMENT).alias("layer"), cost.alias("cost"))
+    )
+    graph = cut_into_tiles(usual, cost, street_map.options.tile_edges).with_layers(changes)
+
+    # Where no street has a speed of its own, the quickest path is the same at every moment.
+    observed = speeds.by_street.select("area").distinct().withColumn("observed", F.lit(True))
+    layer = layer_name(*(F.when(F.col("observed"), F.col(name)).alias(name) for name in MOMENT))
+    asked = look_up(requests, observed, "area")
+    asked = materialize(asked.withColumns({"asked_area": F.col("area"), "area": layer}))
 
-    asked = _layers_as_areas(asked)
     paths = materialize(k_shortest_paths(graph, asked, 1).select(*JOURNEY, "nodes", "cost"))
-    legs = path_legs(paths, *JOURNEY).join(edges, list(_SEGMENT))
+    streets = usual.select("src", "dst", "length_m")
+    legs = join_spread(path_legs(paths, *JOURNEY), streets, ["src", "dst"], JOURNEY)
     lengths = legs.groupBy(*JOURNEY).agg((F.sum(length_mm()) / MM_PER_METRE).alias("length_m"))
     routes = paths.join(lengths, list(JOURNEY), "left").fillna({"length_m": 0.0})
 
@@ -120,15 +124,11 @@ def fastest_routes(street_map: StreetMap, speeds: StreetSpeeds, requests: DataFr
     timed = _with_effects(routed, speeds.by_hour, speeds.by_moment)
     miles = F.col("cost") / MM_PER_METRE / METRES_PER_MILE
     hours = miles / F.exp(F.col("effects") + speeds.overall)
-    return timed.withColumn("area", F.col("layer.area")).select(
+    return timed.withColumn("area", F.col("asked_area")).select(
         *requests.columns, "nodes", "length_m", hours.alias("predicted_h")
     )
 
 
-def _layers_as_areas(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("area", F.to_json("layer"))
-
-
 def _with_effects(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """Add ``effects``, the sum of those that the tables have for each row."""
     rows = rows.withColumn("effects", F.lit(0.0))

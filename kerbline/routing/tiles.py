@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +46,7 @@ class TiledGraph:
     @cached_property
     def reversed(self) -> "TiledGraph":
         """The same tiles with every edge turned around."""
-        turned = ("area", "tile", "dst", "src", "cost", "dst_is_gate", "src_is_gate")
-        return TiledGraph(self.edges.select(*turned).toDF(*_EDGE_COLUMNS), self.node_tiles)
+        return TiledGraph(_turned(self.edges), self.node_tiles)
 
     @cached_property
     def _packed(self) -> DataFrame:
@@ -73,17 +73,86 @@ class TiledGraph:
         rows_per_call: int,
     ) -> DataFrame:
         """Call ``task(work rows, tile)`` for addressed work, spreading that of a busy tile."""
+        work = materialize(work)
         return solve_by_block(
-            materialize(work),
-            self._packed,
+            work,
+            self._blocks_for(work),
             ["area", "tile"],
             task,
             schema,
             together=together,
             rows_per_call=rows_per_call,
-            index=Tile,
+            index=self._index,
         )
 
+    def with_layers(self, changes: DataFrame) -> "LayeredGraph":
+        """Variants in which an edge (``area``, ``src``, ``dst``) has a ``cost`` per ``layer``."""
+        changed = changes.join(self.edges.drop("cost"), ["area", "src", "dst"])
+        changed = changed.withColumn("area", F.col("layer")).select(*_EDGE_COLUMNS)
+        return LayeredGraph(self.edges, self.node_tiles, TiledGraph(changed, None))
+
+    def _blocks_for(self, work: DataFrame) -> DataFrame:
+        return self._packed
+
+    @staticmethod
+    def _index(edges: pa.Table) -> Tile:
+        return Tile(edges)
+
+
+@dataclass(frozen=True)
+class LayeredGraph(TiledGraph):
+    """Variants of a graph, such as one per hour, that share its tiles and differ only in costs.
+
+    A search gives a :func:`layer_name` as its area. ``changes`` holds, under that name, only the
+    edges that cost something else there. They are applied in the tasks that search the layer.
+    """
+
+    changes: TiledGraph
+
+    @cached_property
+    def reversed(self) -> "LayeredGraph":
+        """The same tiles and layers with every edge turned around."""
+        return LayeredGraph(_turned(self.edges), self.node_tiles, self.changes.reversed)
+
+    def address(self, rows: DataFrame, node: str, every_tile: bool = True) -> DataFrame:
+        """Add the ``tile`` of each row's ``node``, which is the same in all layers."""
+        placed = super().address(_with_plain_area(rows), node, every_tile)
+        return placed.withColumn("area", F.col("_layer")).drop("_layer")
+
+    def _blocks_for(self, work: DataFrame) -> DataFrame:
+        """For each layer and tile that has work, the tile's edges followed by the changed ones."""
+        wanted = _with_plain_area(work.select("area", "tile").distinct())
+        changes = self.changes._packed.selectExpr("area AS _layer", "tile", "_block AS _changes")
+        arrays = (
+            F.concat(f"_block.{name}", F.coalesce(f"_changes.{name}", F.array())).alias(name)
+            for name in _EDGE_COLUMNS[2:]
+        )
+        return (
+            wanted.join(changes, ["_layer", "tile"], "left")
+            .join(self._packed, ["area", "tile"])
+            .withColumns({"area": F.col("_layer"), "_block": F.struct(*arrays)})
+            .drop("_layer", "_changes")
+        )
+
+    @staticmethod
+    def _index(edges: pa.Table) -> Tile:
+        same_edge = edges.group_by(edges.drop_columns("cost").column_names, use_threads=False)
+        return Tile(same_edge.aggregate([("cost", "last")]).rename_columns({"cost_last": "cost"}))
+
+
+def layer_name(*keys: ColumnOrName) -> Column:
+    """The name of the layer of a row's ``area`` that these keys stand for."""
+    return F.to_json(F.struct("area", *keys))
+
+
+def _with_plain_area(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_layer": F.col("area"), "area": F.get_json_object("area", "$.area")})
+
+
+def _turned(edges: DataFrame) -> DataFrame:
+    turned = ("area", "tile", "dst", "src", "cost", "dst_is_gate", "src_is_gate")
+    return edges.select(*turned).toDF(*_EDGE_COLUMNS)
+
 
 def cut_into_tiles(
     segments: DataFrame, cost: Column | None = None, tile_edges: int = TILE_EDGES

@@ -3,13 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbline.routing.components import components
 from kerbline.routing.distances import distances_from
 from kerbline.routing.nearest import BLOCK_NODES, NodeIndex
 from kerbline.routing.network import project_to_utm, street_segments
 from kerbline.routing.paths import k_shortest_paths
-from kerbline.routing.tiles import TILE_EDGES, cut_into_tiles
+from kerbline.routing.tiles import TILE_EDGES, cut_into_tiles, layer_name
 from kerbline.storage import materialize
 from tests.brute_force import best_paths, graph_of, great_circle_m, grid_town, shortest_paths
 from tests.records import edge, node, place
@@ -50,6 +51,33 @@ def test_the_shortest_paths_and_their_ties(spark, graph):
     )
 
 
+def test_each_layer_is_searched_with_its_own_costs(spark, graph):
+    draw, changes, by_hour = random.Random(4), [], {}
+    for hour, n_changed in enumerate((0, 40, len(EDGES))):
+        by_hour[hour] = graph_of(EDGES)
+        for src, dst in draw.sample([(row["src"], row["dst"]) for row in EDGES], n_changed):
+            by_hour[hour][src][dst] = cost = round(GRAPH[src][dst] * draw.uniform(0.3, 3))
+            changes.append((AREA_OF[src], hour, src, dst, float(cost)))
+    changes = spark.createDataFrame(changes, ["area", "hour", "src", "dst", "cost"])
+    layered = graph.with_layers(materialize(changes.withColumn("layer", layer_name("hour"))))
+    assert layered.edges is graph.edges and layered.changes.edges.count() == 40 + len(EDGES)
+
+    pairs = draw.sample([(a, b) for a in GRAPH for b in GRAPH if AREA_OF[a] == AREA_OF[b]], 60)
+    asked = [(AREA_OF[a], hour, a, b) for a, b in pairs for hour in by_hour]
+    columns = ["area", "hour", "origin_node", "destination_node"]
+    journeys = spark.createDataFrame([*asked, ("Nowhere", 1, 1, 2), (None, 1, 1, 2)], columns)
+    paths = k_shortest_paths(layered, journeys.withColumn("area", layer_name("hour")), 1)
+    hour_of_path = F.get_json_object("area", "$.hour").cast("int")
+    assert_rows(
+        paths.select(hour_of_path, "nodes", "cost"),
+        (
+            (hour, list(nodes), float(cost))
+            for _, hour, origin, destination in asked
+            for cost, nodes in best_paths(by_hour[hour], origin, destination, 1)
+        ),
+    )
+
+
 def test_the_distances_from_every_node(spark, graph):
     sources = spark.createDataFrame([(AREA_OF[n], n) for n in GRAPH], "area string, source bigint")
     assert_rows(
