@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import groupby
 from typing import NamedTuple
 
@@ -57,6 +57,19 @@ _LAYOUT_WORDS = _words(
 )
 _OTHER_TEXT_WORDS = _words("comment comments discussion recommended related replies reply")
 
+# Every branch runs to the end of a page that leaves it unfinished, so scanning takes linear time.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+_MARKUP = re.compile(
+    rf"""<(?:
+        (?P<code>script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</(?P=code)\b[^>]*+>?|\Z)
+      | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
+      | !--(?:-?>|.*?(?:--!?>|\Z))
+      | [!?/][^>]*+>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_SELF_CLOSING = ("/", " /", '"/', "'/")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
@@ -116,70 +129,88 @@ class _Run(NamedTuple):
     block: int
 
 
-class _Page(HTMLParser):
-    """The elements of a page, parents before children and the body first, and its runs of text."""
+class _Page:
+    """The elements of a page, parents before children and the body first, and its runs of text.
+
+    Scripts, styles, comments, declarations and markup that the page leaves unfinished are skipped.
+    """
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.elements = [_Element("body")]
         self.runs: list[_Run] = []
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block = 0
-        # The last tag flushes the text before it. Markup that the page leaves unfinished is lost.
-        self.feed(_OVERLONG_REFERENCE.sub("�", html) + "<br>")
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        parts = iter(_MARKUP.split(html))
+        self._add_text(next(parts))
+        for _, slash, tag, attributes, text in zip(*[parts] * (_MARKUP.groups + 1), strict=True):
+            if tag:
+                tag = tag.lower()
+                if not slash:
+                    self._start(tag, attributes)
+                if slash or attributes[-2:] in _SELF_CLOSING:
+                    self._end(tag)
+            if text:
+                self._add_text(text)
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _FRAME:
             return
         if tag in _BLOCKS:
             self._block += 1
-            if tag != "br":
-                self._end(["p"], ["button", "noscript", "object", "template"])
+            if tag != "br" and self._depths["p"]:
+                self._end_implied(["p"], ["button", "noscript", "object", "template"])
         if tag in _IMPLIED_ENDS:
-            self._end(*_IMPLIED_ENDS[tag])
-        parent, given = self._open[-1], {name: value or "" for name, value in attrs}
+            self._end_implied(*_IMPLIED_ENDS[tag])
+        parent = self._open[-1]
         element = _Element(
             tag,
             parent,
-            _names(given) if given else frozenset(),
-            is_hidden=parent.is_hidden or tag in _NOT_TEXT or (bool(given) and _hides(given)),
-            in_link=parent.in_link or (tag == "a" and "href" in given),
+            is_hidden=parent.is_hidden or tag in _NOT_TEXT,
+            in_link=parent.in_link,
             in_paragraph=parent.in_paragraph or tag in _PARAGRAPHS,
             in_article=parent.in_article or tag in ("article", "main"),
         )
+        if attributes:
+            found = _ATTRIBUTE.findall(attributes)
+            given = {name.lower(): value.strip("\"'") for name, value in found}
+            element.names = _names(given)
+            element.is_hidden |= _hides(given)
+            element.in_link |= tag == "a" and "href" in given
         self.elements.append(element)
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
             self._open.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         self._block += tag in _BLOCKS
-        self._end([tag], [])
+        if depths := self._depths[tag]:
+            self._close_from(depths[-1])
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         element = self._open[-1]
         if not element.is_hidden:
-            element.own_chars += len(data.strip())
-            self.runs.append(_Run(data, element, self._block))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read ``<![...>`` as a comment, where the standard parser raises."""
-        return self.parse_bogus_comment(i, report)
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub("�", text))
+            element.own_chars += len(text.strip())
+            self.runs.append(_Run(text, element, self._block))
 
-    def _end(self, tags: Collection[str], shields: Collection[str]) -> None:
+    def _end_implied(self, tags: Collection[str], shields: Collection[str]) -> None:
         depth = self._innermost(tags)
         if depth and depth > self._innermost(shields):
-            while len(self._open) > depth:
-                self._depths[self._open.pop().tag].pop()
+            self._close_from(depth)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
 
     def _innermost(self, tags: Collection[str]) -> int:
-        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
+        return max([0, *[depths[-1] for tag in tags if (depths := self._depths[tag])]])
 
 
 def _names(attributes: dict[str, str]) -> frozenset[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    return frozenset(map(str.lower, _NAME_WORD.findall(names)))
+    names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
+    return frozenset(map(str.lower, _NAME_WORD.findall(names)) if names else ())
 
 
 def _hides(attributes: dict[str, str]) -> bool:

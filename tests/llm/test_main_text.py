@@ -29,6 +29,13 @@ LAYOUTS = {
     "own header": "<article><header><h1>{}</h1></header><p><b>{}<br><p>{}<p>{}".format(*BLOCKS),
     "cut off": f'<![if old]><article>{STORY}<a href="/next',
     "deep": "<div>" * 20_000 + STORY,
+    "odd attributes": f'<ARTICLE title="a > b" lang=en>{STORY}<DIV CLASS = ad>Buy</DIV>'
+    f"<p style='display: none' title=it's>{OTHER}",
+    "self-closed": f'<script src="a.js"/><svg/><article>{STORY}<STYLE>p > a {{}}</Style >',
+    "odd comments": f"<!--><?xml?><article>{STORY}<!-- <p>{OTHER}</p> --!></ ><!-- {OTHER}",
+    "endless script": f"{STORY}<script>if (a <b) write('<p>{OTHER}')",
+    "endless tags": STORY + "<a " * 200_000,
+    "endless comments": STORY + "<!-- " * 200_000,
 }
 
 
@@ -42,6 +49,10 @@ def test_references_are_decoded_and_inline_markup_splits_nothing():
     assert main_text(html) == "A&B <i> unbroken é"
 
 
+def test_signs_that_begin_no_markup_are_text():
+    assert main_text("<p>1 < 2 <3 & 5 > 4 <é <") == "1 < 2 <3 & 5 > 4 <é <"
+
+
 def test_the_density_of_a_worked_example():
     base = math.log(100 / 80 * 20 + 0.25 * 100 + math.e)
     assert composite_density(100, 4, 20, 2, 0.25) == pytest.approx(25 * math.log(10, base))
