@@ -4,7 +4,7 @@ from dataclasses import replace
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from kerbline.errors import InputError
@@ -20,6 +20,7 @@ from kerbline.learning.boosting import (
 )
 from kerbline.learning.evaluation import largest_residuals, rmse, with_errors
 from kerbline.learning.runs import Run, fingerprint, run_training
+from kerbline.learning.trees import Errors
 from tests.support import assert_rows, rows_of
 
 FEATURES = ("distance_mi", "borough", "constant")
@@ -88,6 +89,21 @@ def test_the_model_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     assert predictions[0] == predictions[1]
 
 
+def test_the_model_is_the_one_that_mllib_fits(spark):
+    # More rows than are drawn for the bin edges, and few enough for one partition.
+    rows = trips(spark, 20_000, 1).withColumn("distance_mi", F.hash("trip_id") / 2**31)
+    noise = F.hash("distance_mi") / 2**33
+    rows = rows.withColumn("duration_h", F.col("duration_h") * F.sin("distance_mi") + noise)
+    train = TrainingSet(rows, FEATURES)
+    settings = replace(SMALL, rounds=8, max_depth=3, max_bins=32)
+    booster = GBTRegressor(
+        labelCol="duration_h", maxIter=8, maxDepth=3, stepSize=0.25, minInstancesPerNode=8, seed=123
+    )
+    expected = booster.fit(train.vectors).transform(train.vectors).toPandas().prediction
+    predicted = predict(train.fit(settings), rows).toPandas().predicted_h
+    assert list(predicted) == pytest.approx(list(expected), abs=1e-9)
+
+
 def test_the_gains_of_the_splits_add_up_to_the_fall_in_squared_error(spark, model):
     errors = predict(model, trips(spark)).agg(F.var_pop("duration_h") - rmse() ** 2, F.count("*"))
     gained = sum(error_reductions(model, FEATURES).values())
@@ -133,8 +149,8 @@ def test_progress_comes_before_the_next_tree_and_no_tree_after_the_stop(
 ):
     held_out = predict(training_set.fit(replace(SMALL, rounds=1)), trips(spark).drop("duration_h"))
     held_out = held_out.withColumnRenamed("predicted_h", "duration_h")
-    events, fit = [], DecisionTreeRegressor.fit
-    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda *a: events.append("fit") or fit(*a))
+    events, fit = [], Errors.fit_tree
+    monkeypatch.setattr(Errors, "fit_tree", lambda *a: events.append("fit") or fit(*a))
 
     def publish(report):
         events.append((report.iteration, report.rounds_fitted, report.is_last))
