@@ -45,3 +45,18 @@ def test_a_tree_takes_one_stage_per_level(spark, train):
     one = stages_of(spark, lambda: train.fit(replace(SMALL, rounds=1)))
     three = stages_of(spark, lambda: train.fit(replace(SMALL, rounds=3)))
     assert three - one == 2 * SMALL.max_depth
+
+
+def test_watching_both_errors_takes_no_further_stage(spark, train):
+    rounds = train.grow(SMALL, trips(spark))
+    assert next(rounds).rmse.keys() == {"train", "test"}
+    assert stages_of(spark, lambda: next(rounds)) == SMALL.max_depth
+    rounds.close()
+
+
+def test_a_long_fit_leaves_no_cache_or_checkpoint_behind(spark, train, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    files, rdds = checkpoint_files(spark), set(cached())
+    assert len(list(train.grow(SMALL, trips(spark)))) == SMALL.rounds
+    assert checkpoint_files(spark) <= files and set(cached()) <= rdds
