@@ -60,3 +60,14 @@ def test_a_long_fit_leaves_no_cache_or_checkpoint_behind(spark, train, monkeypat
     files, rdds = checkpoint_files(spark), set(cached())
     assert len(list(train.grow(SMALL, trips(spark)))) == SMALL.rounds
     assert checkpoint_files(spark) <= files and set(cached()) <= rdds
+
+
+def test_rounds_beyond_the_stop_cost_nothing(spark):
+    flat = trips(spark).withColumn("duration_h", F.lit(1.0))
+
+    def cost(rounds):
+        settings = replace(SMALL, rounds=rounds, patience=1, monitor="test")
+        train = TrainingSet(flat, FEATURES)
+        return stages_of(spark, lambda: run_training(train, flat, settings, "trial"))
+
+    assert cost(12) == cost(2)
