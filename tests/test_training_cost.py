@@ -71,3 +71,9 @@ def test_rounds_beyond_the_stop_cost_nothing(spark):
         return stages_of(spark, lambda: run_training(train, flat, settings, "trial"))
 
     assert cost(12) == cost(2)
+
+
+def test_other_depths_and_rates_reuse_the_bins(spark, train):
+    stump = replace(SMALL, rounds=1, max_depth=1, learning_rate=0.1)
+    # One stage deals out the binned rows, one sums the root, and one measures the error.
+    assert stages_of(spark, lambda: train.fit(stump)) == 3
