@@ -77,3 +77,12 @@ def test_other_depths_and_rates_reuse_the_bins(spark, train):
     stump = replace(SMALL, rounds=1, max_depth=1, learning_rate=0.1)
     # One stage deals out the binned rows, one sums the root, and one measures the error.
     assert stages_of(spark, lambda: train.fit(stump)) == 3
+
+
+def test_a_stored_row_takes_its_label_and_a_byte_per_feature(spark, monkeypatch):
+    stored, freeze = [], boosting.freeze
+    monkeypatch.setattr(boosting, "freeze", lambda rows: stored.append(rows) or freeze(rows))
+    train = TrainingSet(trips(spark), FEATURES)
+    train.fit(replace(SMALL, rounds=1))
+    size = sum(rows.toArrow().nbytes for rows in stored)
+    assert size / train.count == pytest.approx(8 + len(FEATURES), abs=1)
