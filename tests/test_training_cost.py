@@ -86,3 +86,13 @@ def test_a_stored_row_takes_its_label_and_a_byte_per_feature(spark, monkeypatch)
     train.fit(replace(SMALL, rounds=1))
     size = sum(rows.toArrow().nbytes for rows in stored)
     assert size / train.count == pytest.approx(8 + len(FEATURES), abs=1)
+
+
+def test_no_unbinned_feature_is_repartitioned(spark, monkeypatch):
+    rows, moved = trips(spark, 20_000), set()
+    repartition = type(rows).repartition
+    monkeypatch.setattr(
+        type(rows), "repartition", lambda *a: moved.update(a[0].columns) or repartition(*a)
+    )
+    TrainingSet(rows, FEATURES).fit(replace(SMALL, rounds=1, max_bins=32))
+    assert moved and moved.isdisjoint(FEATURES)
