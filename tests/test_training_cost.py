@@ -8,11 +8,15 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.learning import boosting
+from kerbline.learning import blocks, boosting
 from kerbline.learning.boosting import TrainingSet
 from kerbline.learning.runs import run_training
+from kerbline.learning.trees import Errors
+from tests.support import rows_of
 from tests.test_learning import FEATURES, SMALL, trips
 
+SLOW = replace(SMALL, rounds=16, learning_rate=0.1, max_depth=3)
+
 
 def stages_of(spark, action):
     """The number of stages in the Spark jobs that ``action`` starts."""
@@ -96,3 +100,43 @@ def test_no_unbinned_feature_is_repartitioned(spark, monkeypatch):
     )
     TrainingSet(rows, FEATURES).fit(replace(SMALL, rounds=1, max_bins=32))
     assert moved and moved.isdisjoint(FEATURES)
+
+
+def curved_trips(spark):
+    """Durations that take many trees to fit, and two more features that matter a little."""
+    names = "distance_mi", "rain", "wind"
+    draw = {name: F.hash("trip_id", F.lit(name)) / 2**31 for name in names}
+    weather = 0.1 * F.col("rain") + 0.1 * F.col("wind")
+    hours = F.sin(3 * F.col("distance_mi")) * (1 + F.col("trip_id") % 3) + weather
+    return trips(spark, 3000).withColumns(draw).withColumn("duration_h", hours)
+
+
+def test_later_trees_take_one_stage_for_all_levels(spark):
+    rounds = TrainingSet(curved_trips(spark), FEATURES).grow(SLOW)
+    for _ in range(10):
+        next(rounds)
+    assert stages_of(spark, lambda: list(rounds)) == SLOW.rounds - 10
+
+
+def test_right_wrong_or_no_guesses_give_the_same_model(spark, monkeypatch):
+    rows = curved_trips(spark)
+    train = TrainingSet(rows, (*FEATURES, "rain", "wind"))
+
+    def predictions():
+        return rows_of(boosting.predict(train.fit(replace(SLOW, rounds=13)), rows))
+
+    guessed = predictions()
+    monkeypatch.setattr(Errors, "outline", lambda *_: [(0, 0, 127), (1, 3, 9)])
+    assert predictions() == guessed
+    monkeypatch.setattr(Errors, "outline", lambda *_: [])
+    assert predictions() == guessed
+
+
+def test_a_joint_histogram_with_too_many_cells_is_given_up(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_MAX_PREVIEW_CELLS", 2)
+    rows = curved_trips(spark)
+    rounds = TrainingSet(rows, FEATURES).grow(SLOW, rows)
+    for _ in range(10):
+        next(rounds)
+    assert stages_of(spark, lambda: next(rounds)) == SLOW.max_depth
+    rounds.close()
