@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from threading import get_ident
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -140,3 +141,16 @@ def test_a_joint_histogram_with_too_many_cells_is_given_up(spark, monkeypatch):
         next(rounds)
     assert stages_of(spark, lambda: next(rounds)) == SLOW.max_depth
     rounds.close()
+
+
+def test_a_tree_reaches_the_jvm_in_a_few_calls(spark, monkeypatch):
+    train, deep = TrainingSet(curved_trips(spark), FEATURES), replace(SMALL, rounds=1, max_depth=4)
+    ((trees, _),) = train.grow(deep)
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(
+        client, "send_command", lambda *a, **k: calls.append(get_ident()) or send(*a, **k)
+    )
+    model = train.model_of(trees * 100, deep)
+    assert calls.count(get_ident()) < 10 * 100
+    assert model.stages[-1].totalNumNodes == 31 * 100
