@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from kerbline.learning import blocks, boosting
@@ -154,3 +155,14 @@ def test_a_tree_reaches_the_jvm_in_a_few_calls(spark, monkeypatch):
     model = train.model_of(trees * 100, deep)
     assert calls.count(get_ident()) < 10 * 100
     assert model.stages[-1].totalNumNodes == 31 * 100
+
+
+def test_the_test_curve_is_mllibs_without_walking_each_row_down_each_tree(spark, monkeypatch):
+    train = TrainingSet(curved_trips(spark), FEATURES)
+    test = curved_trips(spark).where("trip_id % 7 = 0").replace("B", "New")
+    with monkeypatch.context() as patch:
+        patch.delattr(GBTRegressionModel, "evaluateEachIteration")
+        run = run_training(train, test, SMALL, "trial")
+    expected = boosting.rmse_by_round(run.model, train.encoder.transform(test))
+    assert run.test_rmse == pytest.approx(expected, rel=1e-12)
+    assert run_training(train, test.limit(0), replace(SMALL, rounds=1), "trial").test_rmse == []
