@@ -8,9 +8,10 @@ from uuid import uuid4
 
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kerbline.learning import blocks, boosting
+from kerbline.learning import binning, blocks, boosting
 from kerbline.learning.boosting import TrainingSet
 from kerbline.learning.runs import run_training
 from kerbline.learning.trees import Errors
@@ -166,3 +167,30 @@ def test_the_test_curve_is_mllibs_without_walking_each_row_down_each_tree(spark,
     expected = boosting.rmse_by_round(run.model, train.encoder.transform(test))
     assert run.test_rmse == pytest.approx(expected, rel=1e-12)
     assert run_training(train, test.limit(0), replace(SMALL, rounds=1), "trial").test_rmse == []
+
+
+def edges_of(rows):
+    edges = binning.bin_edges(rows, rows.count(), ["distance_mi"], "trip_id", 32, 1)
+    return edges["distance_mi"].tolist()
+
+
+def test_the_draw_shuffles_only_keys_and_to_few_partitions_at_once(spark, monkeypatch):
+    rows = trips(spark, 150_000).withColumn("distance_mi", F.hash("trip_id") / 2**31)
+    at_once, shuffles = edges_of(rows), []
+    monkeypatch.setattr(binning, "_MAX_UNBUFFERED_TASKS", 3)
+
+    def noting(shuffle):
+        return lambda *a: shuffles.append((a[0].columns, a[1])) or shuffle(*a)
+
+    for name in ("repartition", "repartitionById"):
+        monkeypatch.setattr(type(rows), name, noting(getattr(type(rows), name)))
+    assert edges_of(rows) == at_once
+    assert shuffles == [(["trip_id"], 2), (["trip_id"], 3)]
+
+
+@pytest.mark.parametrize("key", ["trip_id div 2", "if(trip_id % 9 = 0, null, trip_id)"])
+def test_rows_with_repeated_or_null_keys_are_drawn_one_by_one(spark, key):
+    rows = trips(spark, 20_000).withColumn("distance_mi", F.hash("trip_id") / 2**31)
+    rows = rows.withColumn("trip_id", F.expr(key))
+    place = F.row_number().over(Window.orderBy("trip_id", F.xxhash64("distance_mi")))
+    assert edges_of(rows) == edges_of(rows.withColumn("trip_id", place))
