@@ -155,7 +155,7 @@ def test_a_tree_reaches_the_jvm_in_a_few_calls(spark, monkeypatch):
     )
     model = train.model_of(trees * 100, deep)
     assert calls.count(get_ident()) < 10 * 100
-    assert model.stages[-1].totalNumNodes == 31 * 100
+    assert [tree.numNodes for tree in model.stages[-1].trees] == [31] * 100
 
 
 def test_the_test_curve_is_mllibs_without_walking_each_row_down_each_tree(spark, monkeypatch):
@@ -194,3 +194,14 @@ def test_rows_with_repeated_or_null_keys_are_drawn_one_by_one(spark, key):
     rows = rows.withColumn("trip_id", F.expr(key))
     place = F.row_number().over(Window.orderBy("trip_id", F.xxhash64("distance_mi")))
     assert edges_of(rows) == edges_of(rows.withColumn("trip_id", place))
+
+
+def test_binned_rows_are_dealt_evenly_without_a_sort(spark, configure, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(boosting, "Errors", lambda *a: dealt.append(a[0]) or Errors(*a))
+    monkeypatch.setattr(boosting, "_task_count", lambda *_: 4)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    TrainingSet(trips(spark), FEATURES).fit(replace(SMALL, rounds=1))
+    (packed,) = dealt
+    assert packed.rdd.glom().map(len).collect() == [10] * 4
+    assert "RoundRobinPartitioning" not in packed._jdf.queryExecution().executedPlan().toString()
