@@ -205,3 +205,13 @@ def test_binned_rows_are_dealt_evenly_without_a_sort(spark, configure, monkeypat
     (packed,) = dealt
     assert packed.rdd.glom().map(len).collect() == [10] * 4
     assert "RoundRobinPartitioning" not in packed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_watched_fit_looks_ahead_except_at_a_report_or_the_stop(spark, train, monkeypatch):
+    held_out = boosting.predict(train.fit(replace(SMALL, rounds=1)), trips(spark))
+    held_out = held_out.withColumn("duration_h", F.col("predicted_h"))
+    events, outline = [], Errors.outline
+    monkeypatch.setattr(Errors, "outline", lambda *a: events.append("ahead") or outline(*a))
+    settings = replace(SMALL, rounds=100, patience=5, monitor="test")
+    run_training(train, held_out, settings, "trial", lambda step: events.append(step.iteration), 3)
+    assert events == [0, "ahead", "ahead", 3, "ahead", 5]
