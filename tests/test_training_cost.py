@@ -6,6 +6,7 @@ from threading import get_ident
 from urllib.parse import urlparse
 from uuid import uuid4
 
+import numpy as np
 import pytest
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Window
@@ -215,3 +216,19 @@ def test_a_watched_fit_looks_ahead_except_at_a_report_or_the_stop(spark, train,
     settings = replace(SMALL, rounds=100, patience=5, monitor="test")
     run_training(train, held_out, settings, "trial", lambda step: events.append(step.iteration), 3)
     assert events == [0, "ahead", "ahead", 3, "ahead", 5]
+
+
+def test_rows_are_binned_without_calling_the_encoder_for_each(spark, monkeypatch):
+    stored, freeze = [], boosting.freeze
+    monkeypatch.setattr(boosting, "freeze", lambda rows: stored.append(rows) or freeze(rows))
+    rows = trips(spark).replace("B", None)
+    train = TrainingSet(rows, FEATURES)
+    run = run_training(train, rows, replace(SMALL, rounds=2), "trial")
+    assert "UDF" not in stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert run.train_rmse == pytest.approx(boosting.rmse_by_round(run.model, train.vectors))
+
+
+@pytest.mark.parametrize("count", [0, 1, 80, 81, 300])
+def test_a_value_on_an_edge_belongs_to_the_lower_bin(count):
+    edges, values = np.arange(count, dtype=float), np.r_[-np.inf, np.arange(-1, 302, 0.5), np.inf]
+    assert blocks.bin_of(values, edges).tolist() == edges.searchsorted(values).tolist()
