@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kerbline.learning import binning, blocks, boosting
 from kerbline.learning.boosting import TrainingSet
 from kerbline.learning.runs import run_training
+from kerbline.learning.tally import Tally
 from kerbline.learning.trees import Errors
 from tests.support import rows_of
 from tests.test_learning import FEATURES, SMALL, trips
@@ -136,6 +137,46 @@ def test_right_wrong_or_no_guesses_give_the_same_model(spark, monkeypatch):
     assert predictions() == guessed
 
 
+def test_one_stage_serves_several_trees_and_changes_none(spark, monkeypatch):
+    train = TrainingSet(curved_trips(spark), FEATURES)
+    settings = replace(SLOW, rounds=40, max_depth=2)
+    growing = train.grow(settings)
+    rounds = [next(growing) for _ in range(20)]
+    assert stages_of(spark, lambda: rounds.extend(growing)) <= 8
+
+    monkeypatch.setattr(boosting, "_MAX_TREES_PER_PASS", 1)
+    singly = list(train.grow(settings))
+    assert repr(rounds[-1].trees) == repr(singly[-1].trees)
+    curve = [step.rmse["train"] for step in singly]
+    assert [step.rmse["train"] for step in rounds] == pytest.approx(curve, rel=1e-12)
+
+
+def test_a_tally_follows_trees_exactly_until_one_divides_a_group():
+    random, sizes = np.random.default_rng(1), [8, 3, 5]
+    bins = [random.integers(size, size=500, dtype=np.uint8) for size in sizes]
+    block = False, bins, random.integers(-999, 999, 500).astype(float)
+    middle = np.array([False, True, False])
+    outline = [(0, 0, 3), (0, 1, middle), (1, 1, middle), (0, 0, 6)]
+    before, sums = blocks.outline_sums(block, [], sizes, outline)
+    tally, step = Tally(sums, sizes), ([(0, 1, middle)], np.array([7.0, -20.0]))
+
+    after, expected = blocks.outline_sums(block, [step], sizes, [(0, 0, 3)])
+    assert tally.advance(step) == before[0, 1] - after[0, 1]
+    unforeseen = [(0, 0, 3), (1, 2, 1)]
+    known = tally.leaf_sums(unforeseen, [0, 1, 2])
+    assert known.keys() == {0} and known[0].tolist() == expected[0].tolist()
+    assert tally.advance((unforeseen, np.array([1.0, 2.0, 3.0]))) is None
+
+
+def test_sums_for_many_leaves_are_added_up_on_the_executors(spark, train, monkeypatch):
+    monkeypatch.setattr(boosting, "_task_count", lambda *_: 16)
+    monkeypatch.setattr(Errors, "outline", lambda *_: [(n, 0, n) for n in range(127)])
+    rounds = train.grow(replace(SMALL, max_depth=1))
+    next(rounds)
+    assert stages_of(spark, lambda: next(rounds)) == 2
+    rounds.close()
+
+
 def test_a_joint_histogram_with_too_many_cells_is_given_up(spark, monkeypatch):
     monkeypatch.setattr(blocks, "_MAX_PREVIEW_CELLS", 2)
     rows = curved_trips(spark)
