@@ -77,7 +77,9 @@ def prediction_lookup(
         .when(F.col("is_known"), "rejected")
         .otherwise("unknown")
     )
-    found = asked.join(cleaned.where(is_asked), "trip_id", "left").join(stored, "trip_id", "left")
+    # A task holds only its share of the trips asked for. A merge join would sort all predictions.
+    judged = asked.join(cleaned.where(is_asked).hint("shuffle_hash"), "trip_id", "left")
+    found = judged.hint("shuffle_hash").join(stored, "trip_id", "left")
     return found.select("trip_id", status.alias("status"), LABEL, PREDICTION)
 
 

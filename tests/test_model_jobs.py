@@ -17,7 +17,7 @@ from kerbline.plans.inputs_sql import TRIP_STAGES
 from kerbline.plans.preparation_sql import BASIC_FEATURES
 from kerbline.plans.weather_sql import CITY_WEATHER
 from kerbline.sources.run_log import read_run_log
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, final_plan, rows_of, run_sql
 
 # The presets take minutes however few the rows are. These do the same with fewer, larger steps.
 SHORT_FULL = replace(FULL, rounds=10, learning_rate=0.5)
@@ -153,6 +153,18 @@ def test_a_lookup_says_why_there_is_no_prediction(spark, data_dir, cleaned, scor
     assert_rows(listed.select("trip_id", "status"), [(min(stored), "scored"), (-42, "unknown")])
 
 
+def test_a_lookup_holds_only_the_trips_asked_for(spark, data_dir, scored, configure):
+    scored_dir, _ = scored
+    expected = rows_of(forecasting.prediction_lookup(spark, data_dir, scored_dir))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = forecasting.prediction_lookup(spark, data_dir, scored_dir)
+    by_id = [step for step in final_plan(found).splitlines() if "Join [trip_id" in step]
+    with_predictions, with_cleaned = by_id
+    assert "ShuffledHashJoin" in with_predictions and "BuildLeft" in with_predictions
+    assert "ShuffledHashJoin" in with_cleaned
+    assert_rows(found, expected)
+
+
 def test_errors_are_broken_down_by_borough_and_hour(spark, data_dir, cleaned, scored):
     scored_dir, predictions = scored
     rows = cleaned.merge(predictions[["trip_id", "predicted_h"]])
