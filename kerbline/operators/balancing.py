Send no null arrays to Python with the points (nearest_nodes)

Symptom: Snapping 298,117 places to 200,000 junctions took 6,085 CPU seconds a GB, 5,083 of them in the JVM.
Evidence: The two stages that hand rows to Python used 56 of 63 JVM seconds. Thread dumps of that row layout show Arrow's ListVector.setValueCount: every point carried a null block, and Spark walks back over all those null arrays each time it adds a row to a batch.
Fix: solve_by_block gives work rows empty arrays instead of nulls, after the shuffle and sort. Route searches use the same helper.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1566 -> 736 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 29 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8259 -> 2682 s, shuffle 5.14 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 96 -> 18 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1665 -> 711 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 28 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -93,12 +93,15 @@ def solve_by_block(
     )
     each_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
     copies = shares.join(blocks, keys, "left").select(*keys, each_share.alias("_share"), "_block")
+    # Work rows get empty arrays for a block, not nulls. Spark measures an Arrow batch after every
+    # row, and each time walks back over all null arrays since the last one that was set.
+    no_block = F.struct(*(F.array().alias(name) for name in blocks.select("_block.*").columns))
     # A block has no party, so it sorts right before its work.
     return (
         salted.unionByName(copies, allowMissingColumns=True)
         .repartition(tasks, *keys, "_share")
         .sortWithinPartitions(*keys, "_share", "_party")
-        .select("_work", "_block")
+        .select("_work", F.coalesce("_block", no_block).alias("_block"))
         .mapInArrow(lambda rows: _solve_in_turn(rows, index, solve, rows_per_call), schema)
     )
 

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.operators import balancing
 from kerbline.operators.balancing import look_up, pack_blocks, solve_by_block, use_all_cores
 from kerbline.operators.skew import join_spread
 from tests.support import assert_same_table, final_plan, rows_of
@@ -67,6 +68,21 @@ def test_ten_times_the_work_needs_no_more_copies_of_a_block(spark):
     assert 1 < copies(enough) == copies(10 * enough)
 
 
+def test_no_null_arrays_are_sent_along_with_the_work(spark, monkeypatch):
+    def count_nulls(batches, *_):
+        for batch in batches:
+            nulls = sum(arrays.null_count for arrays in batch["_block"].flatten())
+            yield pa.record_batch({"rows": [len(batch)], "nulls": [nulls]})
+
+    monkeypatch.setattr(balancing, "_solve_in_turn", count_nulls)
+    work = spark.range(100).withColumn("block", F.col("id") % 2)
+    blocks = pack_blocks(spark.range(5).selectExpr("0L AS block", "id", "id / 2 AS x"), ["block"])
+    schema = "rows bigint, nulls bigint"
+    sent = solve_by_block(work, blocks, ["block"], None, schema, together=["id"], rows_per_call=50)
+    # Besides the work there is one row for the block, and one for the block that is lacking.
+    assert rows_of(sent.agg(F.sum("rows"), F.sum("nulls"))) == [(102, 0)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_spread_join_balances_hot_and_null_keys(spark, configure, unmerged_partitions, how):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -146,6 +146,16 @@ def test_the_nearest_node_however_far(spark, block_nodes, within):
     assert sorted(rows_of(snapped.select("place_id", "node_id", "distance_m"))) == expected
 
 
+def test_repeated_points_are_snapped_once_and_unplaced_ones_not_at_all(spark):
+    twice = [place(1, "A", 5.0, 5.0)] * 2
+    unplaced = [place(2, "B", None, 5.0), place(3, "C", 5.0, float("nan"))]
+    points = input_table(spark, "gazetteer", [*twice, *unplaced, place(None, None, 6.0, 6.0)])
+    nodes = [node(8, 5.0, 5.0), node(7, 5.0, 5.0), node(9, 6.0, 6.0, None), node(1, None, 5.0)]
+    snapped = NodeIndex(input_table(spark, "road_nodes", nodes)).snap(points)
+    assert_rows(snapped.select("place_id", "node_id", "distance_m"), [(1, 7, 0.0), (None, 9, 0.0)])
+    assert NodeIndex(input_table(spark, "road_nodes", [])).snap(points).isEmpty()
+
+
 def test_segments_can_be_chosen_by_type_and_area(spark):
     nodes = [node(1, 0.0, 0.0), node(2, 0.0, 0.1), node(3, 1.0, 1.0, "Far")]
     edges = [edge(1, 2, 7.0), *(edge(a, b, 9.0, network_type="bike") for a, b in [(2, 1), (3, 3)])]
