@@ -8,7 +8,7 @@ from kerbline.learning.street_speeds import MOMENT
 from kerbline.operators.cleaning import is_complete, outlier_test
 from kerbline.operators.enrichment import attach_weather
 from kerbline.operators.features import weather_condition
-from kerbline.operators.skew import join_spread
+from kerbline.operators.skew import count_joinable, join_spread
 from kerbline.storage import materialize
 
 EDGE = ("src", "dst")
@@ -26,7 +26,7 @@ def find_passages(traces: DataFrame, segments: DataFrame, weather: DataFrame) ->
     # Every row starts one leg and ends another. Grouping by the leg pairs the steps and drops
     # copies in one shuffle, however long a trace is.
     is_start = F.col("back") == 0
-    legs = (
+    legs = materialize(
         traces.withColumn("back", F.explode(F.lit([0, 1])))
         .groupBy("trace_id", F.col("step").cast("long") - F.col("back"))
         .agg(
@@ -39,7 +39,7 @@ def find_passages(traces: DataFrame, segments: DataFrame, weather: DataFrame) ->
         .select(*_PASSAGE, *EDGE, hours_between("entered_at", "left_at").alias("hours"))
     )
     streets = segments.select(*EDGE, "area", "length_m")
-    driven = join_spread(materialize(legs), streets, EDGE, _PASSAGE)
+    driven = join_spread(legs, streets, EDGE, _PASSAGE, counts=count_joinable(legs, EDGE))
     condition = F.when(is_complete(["snowfall", "precipitation"]), weather_condition())
     return attach_weather(driven, weather, "entered_at").select(
         *driven.columns,
@@ -79,7 +79,8 @@ def predict_hours(passages: DataFrame, totals: DataFrame) -> DataFrame:
     def hours_at(*speeds_kmh: Column) -> Column:
         return F.col("length_m") / METRES_PER_KM / F.coalesce(*speeds_kmh)
 
-    return join_spread(passages, speeds, EDGE, _PASSAGE, "left").select(
+    counts = count_joinable(passages, EDGE)
+    return join_spread(passages, speeds, EDGE, _PASSAGE, "left", counts=counts).select(
         *passages.columns,
         hours_at(F.col("by_moment")[moment], F.col("of_edge"), overall).alias("predicted_h"),
         hours_at(overall).alias("length_only_h"),

@@ -16,6 +16,15 @@ def count_per_key(rows: DataFrame, keys: Sequence[str], *more: Column) -> DataFr
     return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), *more)
 
 
+def count_joinable(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``counts`` for :func:`join_spread`, in a form for which it scans ``rows`` only once.
+
+    The join consults them twice, and Spark drops null keys from just one of the two scans. With
+    those dropped beforehand both are equal, and share one scan and one shuffle.
+    """
+    return count_per_key(rows.where(is_complete(keys)), keys)
+
+
 def join_spread(
     rows: DataFrame,
     other: DataFrame,

@@ -1,8 +1,11 @@
 import pyarrow.parquet as pq
+import pytest
 
 from kerbline.plans.traces import backtest_street_speeds, learn_street_speeds
+from kerbline.plans.traces_sql import HELD_OUT_DRIVING_TIMES
+from kerbline.storage import materialize
 from tests.records import edge, node, trace, weather_hour
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, assert_same_table, run_sql, write_tables
 
 
 def town(folder, *traces):
@@ -49,3 +52,39 @@ def test_later_trips_are_predicted_by_moment_then_edge_then_overall(spark, tmp_p
 def test_without_earlier_trips_nothing_is_predicted(spark, tmp_path):
     data_dir = town(tmp_path, trace(1, "2025-01-05 08:00", (1, 0), (2, 36)))
     assert_rows(backtest_street_speeds(spark, data_dir), [(1, 1, 1000.0, 0.01, None, None)])
+
+
+def test_a_busy_street_with_copied_and_incomplete_steps(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    busy = [trace(n, "2025-01-10 08:40", (1, -n), (2, 60 + n % 7 - n)) for n in range(2000)]
+    gappy = trace(2000, "2025-01-11 08:00", (2, 0), (3, 40), (None, 50), (1, 60), (2, None))
+    data_dir = town(tmp_path, *busy, *busy[:50], gappy)
+    tested = backtest_street_speeds(spark, data_dir)
+    assert tested.count() == 401
+    assert_same_table(tested, run_sql(data_dir, HELD_OUT_DRIVING_TIMES))
+
+
+@pytest.fixture
+def rows_read(spark, tmp_path, monkeypatch):
+    """Backtests ten one-passage traces; gives the rows read per scratch table, by its columns."""
+    reads = {}
+
+    def watched(rows, **options):
+        seen = reads[" ".join(rows.columns)] = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        return materialize(rows, **options).mapInArrow(count, rows.schema)
+
+    for module in ("kerbline.learning.passages", "kerbline.plans.traces"):
+        monkeypatch.setattr(f"{module}.materialize", watched)
+    hourly = (trace(n, f"2025-01-10 0{n}:00", (1, 0), (2, 90 + n)) for n in range(10))
+    backtest_street_speeds(spark, town(tmp_path, *hourly))
+    return {columns: seen.value for columns, seen in reads.items()}
+
+
+def test_legs_are_read_once_to_be_counted_and_once_to_be_joined(rows_read):
+    assert rows_read["trace_id entered_at src dst hours"] == 2 * 10
