Merge weather readings in one shuffle (stream_weather_upsert)

Symptom: Streaming 10 MB of weather answers into the table wrote and read 192 MB of shuffle.
Evidence: A batch that touched many parts moved stored and new readings twice, once to pick the newest and once to group them into files: 48 and 38 MB in the last batch.
Fix: Each part gets as many tasks as its size needs, and readings go straight to the task that picks the newest and writes them. Only one row per part is broadcast. A batch that may hold over 50,000 readings of one point and hour still combines them first. upsert_weather_hours uses the same merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 383 -> 354 s, shuffle 2.17 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.61 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 201 -> 135 MB; at 6 GB of input CPU 1329 -> 1273 s, shuffle 13.49 -> 7.16 GB, spill 0.00 -> 0.39 GB, read 4.13 -> 3.99 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 839 -> 940 MB; with hot keys, at 1 GB of input CPU 366 -> 344 s, shuffle 2.25 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.60 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 201 -> 135 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import add_hours, is_iso_minute, round_to_hour
@@ -115,17 +115,42 @@ def hourly_readings(parsed: DataFrame) -> DataFrame:
     )
 
 
-def newest_readings(readings: DataFrame) -> DataFrame:
+def newest_readings(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The newest whole reading per point and hour, with the number of ``versions`` seen.
 
     The latest fetch wins, then the highest payload id, then the last position. Results of this
     function can be united and passed in again, which is how a stored table takes in a batch.
+
+    If each point and hour already lies in one partition, name the columns that place it there as
+    ``within``. They are kept, and no reading is shuffled.
     """
+    if within:
+        return _newest_in_place(readings, within)
     newest = F.max(F.struct(*_RECENCY, *WEATHER_MEASURES)).alias("newest")
     merged = readings.groupBy(*POINT_HOUR).agg(F.sum("versions").alias("versions"), newest)
     return merged.select(*POINT_HOUR, "versions", "newest.*")
 
 
+def _newest_in_place(readings: DataFrame, within: Sequence[str]) -> DataFrame:
+    # A window sorts once. An aggregate by doubles would hold two sorts in the same task.
+    newest_first = map(F.desc, (*_RECENCY, *WEATHER_MEASURES))
+    hour = Window.partitionBy(*within, *POINT_HOUR).orderBy(*newest_first)
+    whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = readings.withColumns(
+        {"versions": F.sum("versions").over(whole_hour), "_rank": F.row_number().over(hour)}
+    )
+    # Adding zero turns -0.0 into 0.0, as grouping does.
+    point = {name: F.col(name) + 0.0 for name in ("lat", "lon")}
+    return ranked.where(F.col("_rank") == 1).drop("_rank").withColumns(point)
+
+
+def most_versions(parsed: DataFrame) -> int:
+    """An upper bound on the readings that parsed payloads give for any one point and hour."""
+    repeats = F.array_size("hourly.time") - F.array_size(F.array_distinct("hourly.time"))
+    per_point = parsed.groupBy("lat", "lon").agg(F.sum(1 + repeats).alias("versions"))
+    return per_point.agg(F.max("versions")).first()[0] or 0
+
+
 def uncovered_stretches(
     trips: DataFrame, weather: DataFrame, measures: Sequence[str] = WEATHER_FEATURES
 ) -> DataFrame:

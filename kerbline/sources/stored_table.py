@@ -1,17 +1,30 @@
 """A Parquet table whose parts can be replaced without a reader ever seeing half a change."""
 
+import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.errors import InputError
-from kerbline.storage import exists, list_names, read_record, remove_own_folder, write_record
+from kerbline.storage import (
+    exists,
+    folder_bytes,
+    list_names,
+    read_record,
+    remove_own_folder,
+    small_table,
+    write_record,
+)
 
 _FILES_PER_TASK = 16
+# What one task sorts in a merge by key: some tens of megabytes, once the rows are unpacked.
+_NEW_ROWS_PER_TASK = 250_000
+_STORED_BYTES_PER_TASK = 2 * 2**20
 PARTS_PER_COMPACTION = 8
 VERSIONS_KEPT = 32
 
@@ -86,22 +99,32 @@ class StoredTable:
         self,
         rows: DataFrame,
         part_of: Column,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[..., DataFrame],
         batch_id: int | None = None,
+        key: Sequence[str] = (),
     ) -> None:
         """Rewrite the parts that ``rows`` fall in as ``combine(stored rows and new rows)``.
 
         ``part_of`` names a row's part, in letters, digits and hyphens. Parts that get no new
         rows are neither read nor written, so the cost follows the batch and not the table.
         ``combine`` may move rows on to parts that do not exist yet. ``rows`` is read twice.
+
+        Naming the ``key`` that ``combine`` groups by saves a merge of many parts one of its two
+        shuffles. Rows then go straight to the task that writes them, so no key may have very many.
+        ``combine`` gets as ``within`` the columns that it must keep and group by first.
         """
         if self.holds_batch(batch_id):
             return
         touched = parts_of(rows, part_of)
-        merged = combine(self.read(touched).unionByName(rows)).withColumn("part", part_of)
-        if len(touched) > _FILES_PER_TASK:
+        united = self.read(touched).unionByName(rows)
+        if len(touched) <= _FILES_PER_TASK:
+            merged = combine(united).withColumn("part", part_of)
+        elif key:
+            dealt = self._deal_to_tasks(united.withColumn("part", part_of), touched, key)
+            merged = combine(dealt, within=["part", "_task"]).drop("_task")
+        else:
             # This gives small parts one file each and still spreads a large one over many tasks.
-            merged = merged.hint("rebalance", "part")
+            merged = combine(united).withColumn("part", part_of).hint("rebalance", "part")
         folder = self._write(merged, "part")
         names = list_names(self.spark, f"{self.path}/{folder}")
         written = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
@@ -113,6 +136,23 @@ class StoredTable:
         names = list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
+    def _deal_to_tasks(
+        self, rows: DataFrame, new_rows: dict[str, int], key: Sequence[str]
+    ) -> DataFrame:
+        """Give each ``part`` as many tasks as its size needs; move each key to its ``_task``."""
+        folders, shares, total = self._version()["parts"], [], 0
+        for part, arriving in new_rows.items():
+            load = arriving / _NEW_ROWS_PER_TASK
+            if folder := folders.get(part):
+                load += folder_bytes(self.spark, f"{self.path}/{folder}") / _STORED_BYTES_PER_TASK
+            shares.append({"part": part, "_first": total, "_tasks": math.ceil(load)})
+            total += math.ceil(load)
+        # One row per part, however many rows the parts hold: safe to broadcast.
+        shares = small_table(self.spark, shares, "part string, _first int, _tasks int")
+        task = F.col("_first") + F.pmod(F.hash(*key), "_tasks")
+        dealt = rows.join(F.broadcast(shares), "part").select(*rows.columns, task.alias("_task"))
+        return dealt.repartitionById(total, "_task")
+
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         name = uuid.uuid4().hex
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{name}")
@@ -159,6 +199,6 @@ def _used_names(version: dict) -> set[str]:
     return {folder.split("/")[1] for folder in version["parts"].values()}
 
 
-def parts_of(rows: DataFrame, part_of: Column) -> list[str]:
-    """The names of the parts that ``rows`` fall in."""
-    return [name for (name,) in rows.select(part_of).distinct().collect()]
+def parts_of(rows: DataFrame, part_of: Column) -> dict[str, int]:
+    """The names of the parts that ``rows`` fall in, each with its number of rows."""
+    return dict(rows.groupBy(part_of).count().collect())

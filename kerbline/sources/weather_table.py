@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import month_label
 from kerbline.operators.balancing import use_all_cores
-from kerbline.operators.weather import hourly_readings, newest_readings, parse_payloads
+from kerbline.operators.weather import (
+    POINT_HOUR,
+    hourly_readings,
+    most_versions,
+    newest_readings,
+    parse_payloads,
+)
 from kerbline.sources.schemas import DOUBLE, INT, LONG, WALL_CLOCK, WEATHER_MEASURES, struct_of
 from kerbline.sources.stored_table import StoredTable
 from kerbline.storage import materialize
 
 _POINT_BUCKETS = 8
+# If one point and hour may have more readings than this, they are combined before the shuffle.
+_VERSIONS_PER_TASK = 50_000
 
 WEATHER_HOURS = struct_of(
     lat=DOUBLE,
@@ -34,11 +42,12 @@ def merge_payloads(table: StoredTable, parsed: DataFrame, batch_id: int | None =
 
     The newest reading wins whenever it arrives, so batches may come in any order or twice. A part
     holds one month of a bucket of points, and only the parts with new readings are rewritten.
-    ``parsed`` is read twice.
+    ``parsed`` is read several times, so pass a stored table.
     """
     bucket = F.pmod(F.xxhash64("lat", "lon"), _POINT_BUCKETS)
     part = F.concat_ws("-points-", month_label("weather_ts"), bucket)
-    table.merge(hourly_readings(parsed), part, newest_readings, batch_id)
+    key = POINT_HOUR if most_versions(parsed) <= _VERSIONS_PER_TASK else ()
+    table.merge(hourly_readings(parsed), part, newest_readings, batch_id, key)
 
 
 def upsert_payloads(payloads: DataFrame, path: str) -> DataFrame:

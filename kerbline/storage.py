@@ -47,6 +47,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in or below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Write a small JSON file that appears whole or not at all. It must not exist yet."""
     file_system, location = _locate(spark, path)

@@ -4,18 +4,20 @@ from pathlib import Path
 
 import pytest
 
-from kerbline.operators.weather import hourly_readings, parse_payloads
+from kerbline.operators.weather import hourly_readings, newest_readings, parse_payloads
 from kerbline.plans.loading import ingest_weather_files
 from kerbline.plans.weather import (
     export_city_weather,
     flatten_weather_payloads,
     validate_weather_payloads,
 )
+from kerbline.sources.stored_table import StoredTable
 from kerbline.sources.weather_table import upsert_payloads
 from tests.records import answer, at, payload
-from tests.support import assert_rows, input_table, write_tables
+from tests.support import assert_rows, assert_same_table, final_plan, input_table, write_tables
 
 HOUR, NEXT_HOUR = "2025-01-05T10:00", "2025-01-05T11:00"
+MONTHLY = [f"{year}-{month:02}-05T10:00" for year in (2024, 2025) for month in range(1, 13)]
 
 # The broken bodies are made up for the test.
 STATUS_OF_BODY = {
@@ -100,6 +102,58 @@ def test_the_newest_whole_reading_wins_whenever_it_comes(spark, tmp_path):
     )
 
 
+@pytest.fixture
+def merge_plans(monkeypatch):
+    """The physical plans of what stored tables write during the test."""
+    plans, write = [], StoredTable._write
+
+    def noted(table, rows, *partition_by):
+        plans.append(final_plan(rows))
+        return write(table, rows, *partition_by)
+
+    monkeypatch.setattr(StoredTable, "_write", noted)
+    return plans
+
+
+def test_a_merge_of_many_months_shuffles_and_sorts_once(spark, tmp_path, merge_plans):
+    for payload_id in (1, 2):
+        batch = input_table(spark, "weather_payloads", [payload(payload_id, answer(*MONTHLY))])
+        table = upsert_payloads(batch, str(tmp_path))
+    assert [(p.count("ShuffleQueryStage"), p.count("Sort [")) for p in merge_plans] == [(1, 1)] * 2
+    assert len(table.inputFiles()) == len(MONTHLY)
+
+
+def test_a_much_revised_hour_is_combined_before_it_moves(spark, tmp_path, monkeypatch, merge_plans):
+    monkeypatch.setattr("kerbline.sources.weather_table._VERSIONS_PER_TASK", 5)
+    batch = [payload(n, answer(*MONTHLY, HOUR, HOUR)) for n in (1, 2)]
+    table = upsert_payloads(input_table(spark, "weather_payloads", batch), str(tmp_path))
+    assert "partial_max" in merge_plans[0].rpartition("Exchange")[2]
+    assert_rows(table.select("weather_ts", "payload_id"), ((at(hour), 2) for hour in MONTHLY))
+
+
+def test_odd_readings_merge_alike_when_parts_span_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kerbline.sources.stored_table._NEW_ROWS_PER_TASK", 8)
+    hours = [*MONTHLY[6:18], *(f"2025-01-05T{hour:02}:00" for hour in range(24))]
+    first = [
+        *(payload(1, answer(*hours, value=value), lat=-0.0) for value in (None, 2, 2, 1)),
+        payload(2, answer(*hours, value=3), lat=None, fetched_at=None),
+        payload(3, None),
+    ]
+    second = [
+        payload(0, answer(*hours[3:], value=4), lat=0.0),
+        payload(None, answer(*hours[3:], value=None), lat=float("nan")),
+        payload(4, answer()),
+    ]
+    for batch in (first, [], second):
+        upsert_payloads(input_table(spark, "weather_payloads", batch), str(tmp_path))
+    table = StoredTable(spark, str(tmp_path))
+    stored = table.read()
+    assert len(stored.inputFiles()) > len(table.parts())
+    parsed = parse_payloads(input_table(spark, "weather_payloads", first + second))
+    assert_same_table(stored, newest_readings(hourly_readings(parsed)).select(stored.columns))
+    assert_rows(stored.selectExpr("string(lat)").distinct(), [("0.0",), (None,)])
+
+
 def test_the_export_takes_one_point_and_whole_days(spark, tmp_path):
     times = ("2025-05-01T23:00", "2025-05-02T23:00", "2025-05-02T00:00", "2025-05-03T00:00")
     payloads = [
