@@ -9,7 +9,7 @@ from kerbline.operators.cleaning import is_complete, outlier_test
 from kerbline.operators.enrichment import attach_weather
 from kerbline.operators.features import weather_condition
 from kerbline.operators.skew import count_joinable, join_spread
-from kerbline.storage import materialize
+from kerbline.storage import materialize, materialize_and_measure
 
 EDGE = ("src", "dst")
 METRES_PER_KM = 1000
@@ -63,12 +63,13 @@ def add_up_passages(passages: DataFrame) -> DataFrame:
 
 
 def predict_hours(passages: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add ``predicted_h`` and ``length_only_h``, from the stored result of :func:`add_up_passages`.
+    """Add ``predicted_h`` and ``length_only_h``, from the result of :func:`add_up_passages`.
 
     The second takes the overall speed. The first takes the edge's speed at the passage's moment, or
     else the edge's speed over all moments, or else the overall speed too.
     """
-    overall = F.lit(totals.agg(F.sum("km") / F.sum("hours")).first()[0]).cast("double")
+    totals, overall_kmh = materialize_and_measure(totals, F.sum("km") / F.sum("hours"))
+    overall = F.lit(overall_kmh).cast("double")
     moment = F.concat_ws(" ", *MOMENT)
     by_moment = F.collect_list(F.struct(moment, F.col("km") / F.col("hours")))
     speeds = totals.groupBy(*EDGE).agg(

@@ -11,7 +11,7 @@ from kerbline.operators.ordering import number_rows
 from kerbline.operators.skew import count_per_key, join_spread
 from kerbline.routing.network import street_segments
 from kerbline.sources.tables import read_tables
-from kerbline.storage import materialize, output_folder, save
+from kerbline.storage import materialize, materialize_and_measure, output_folder, save
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +47,13 @@ def backtest_street_speeds(
     predictions as ``backtest_errors``.
     """
     out_dir, passages = output_folder(spark, out_dir), _passages(spark, data_dir)
-    traces = materialize(count_per_key(passages, ["trace_id"], F.min("entered_at").alias("start")))
-    is_past = F.col("number") < traces.count() * train_percent // 100
+    traces = count_per_key(passages, ["trace_id"], F.min("entered_at").alias("start"))
+    traces, n_traces = materialize_and_measure(traces, F.count("*"))
+    is_past = F.col("number") < n_traces * train_percent // 100
     numbered = number_rows(traces, ["start", "trace_id"], "number").select("trace_id", "number")
     marked = join_spread(passages, numbered, ["trace_id"], ["entered_at"], counts=traces)
     marked = materialize(marked, replaces=passages)
-    totals = materialize(add_up_passages(marked.where(is_past)))
+    totals = add_up_passages(marked.where(is_past))
     predictions = ("predicted_h", "length_only_h")
     later = predict_hours(marked.where(~is_past), totals).groupBy("trace_id")
     sums = later.agg(

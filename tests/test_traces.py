@@ -54,6 +54,12 @@ def test_without_earlier_trips_nothing_is_predicted(spark, tmp_path):
     assert_rows(backtest_street_speeds(spark, data_dir), [(1, 1, 1000.0, 0.01, None, None)])
 
 
+def test_traces_without_passages_give_an_empty_backtest(spark, tmp_path):
+    off_street = trace(1, "2025-01-05 08:00", (2, 0), (1, 36), (None, 50))
+    assert backtest_street_speeds(spark, town(tmp_path / "a", off_street)).isEmpty()
+    assert backtest_street_speeds(spark, town(tmp_path / "b")).isEmpty()
+
+
 def test_a_busy_street_with_copied_and_incomplete_steps(spark, tmp_path, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     busy = [trace(n, "2025-01-10 08:40", (1, -n), (2, 60 + n % 7 - n)) for n in range(2000)]
@@ -79,7 +85,7 @@ def rows_read(spark, tmp_path, monkeypatch):
 
         return materialize(rows, **options).mapInArrow(count, rows.schema)
 
-    for module in ("kerbline.learning.passages", "kerbline.plans.traces"):
+    for module in ("kerbline.learning.passages", "kerbline.plans.traces", "kerbline.storage"):
         monkeypatch.setattr(f"{module}.materialize", watched)
     hourly = (trace(n, f"2025-01-10 0{n}:00", (1, 0), (2, 90 + n)) for n in range(10))
     backtest_street_speeds(spark, town(tmp_path, *hourly))
@@ -88,3 +94,7 @@ def rows_read(spark, tmp_path, monkeypatch):
 
 def test_legs_are_read_once_to_be_counted_and_once_to_be_joined(rows_read):
     assert rows_read["trace_id entered_at src dst hours"] == 2 * 10
+
+
+def test_the_overall_speed_needs_no_second_scan_of_the_totals(rows_read):
+    assert rows_read["area src dst hour_of_day condition passages km hours"] == 8
